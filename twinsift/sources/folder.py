@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.registry import Entity
-from twinsift.runtime import concurrently
 from twinsift.sources.lakehouse import Lakehouse
 from twinsift.sources.schemas import ENTITY_SCHEMAS, FEED_SCHEMAS
 
@@ -35,21 +34,20 @@ class TableFolder:
         """The table of each entity."""
         return {entity: self.read(entity.name) for entity in entities}
 
-    def as_bronze(self, entities: Iterable[Entity]) -> Lakehouse:
-        """A new lakehouse whose bronze tables are these files, registered in place.
-
-        An entity without files gets no table, so that the steps skip and report it.
-        """
-        house = Lakehouse.scratch(self.spark)
-
-        def attach(entity: Entity) -> None:
+    def available(self, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
+        """The tables of those entities that the folder has files for."""
+        found = {}
+        for entity in entities:
             try:
-                schema = self.read(entity.name).schema
+                found[entity] = self.read(entity.name)
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
-            else:
-                house.bronze(entity.name).attach(self.path(entity.name), schema)
+        return found
 
-        concurrently(self.spark, attach, entities)
+    def as_bronze(self, entities: Iterable[Entity]) -> Lakehouse:
+        """A new lakehouse whose bronze tables are the available files, registered in place."""
+        house = Lakehouse.scratch(self.spark)
+        for entity, table in self.available(entities).items():
+            house.bronze(entity.name).attach(self.path(entity.name), table.schema)
         return house
