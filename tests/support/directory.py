@@ -235,7 +235,8 @@ class Directory:
 
     @cached_property
     def existing_vectors(self):
-        return {key: each for key, each in self.vectors().items() if key in self.records("provider")}
+        providers = self.records("provider")
+        return {key: vector for key, vector in self.vectors().items() if key in providers}
 
     @cached_property
     def latest_changes(self):

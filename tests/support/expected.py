@@ -403,7 +403,7 @@ def candidate_field_differences(data):
 
     for low, high, score in data.ranking("provider").pairs(0.85):
         if (low, high) not in data.verdicts:
-            sides = {name: {value(low, name), value(high, name)} for name in data.compared("provider")}
+            sides = {c: {value(low, c), value(high, c)} for c in data.compared("provider")}
             differing = [name for name, both in sides.items() if len(both) > 1 and "" not in both]
             one_sided = [name for name, both in sides.items() if len(both) > 1 and "" in both]
             yield low, high, score, ",".join(differing), ",".join(one_sided)

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift import jobs
-from twinsift.embeddings import BUILT_IN, WORD_TOKENS
+from twinsift.embeddings import BUILT_IN, WORD_TOKENS, Embedding
 from twinsift.learning.pretrained import onnx_embedding
 from twinsift.operators.gold_rules import RULES
 from twinsift.plans import bronze
@@ -30,6 +30,7 @@ from twinsift.sources.lakehouse import Lakehouse
 from twinsift.sources.schemas import FEED_SCHEMAS
 
 Job = Callable[[SparkSession, str], DataFrame]
+Parser = argparse.ArgumentParser
 SHOWN_ROWS = 200
 
 
@@ -65,7 +66,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(detect(Lakehouse(spark, options.catalog), options.registry, _search(spark, options)))
+    search = Search(_embedding(spark, options), options.num_results, options.min_score)
+    _show(detect(Lakehouse(spark, options.catalog), options.registry, search))
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,9 +91,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         spark,
         options.catalog,
         options.registry,
-        sources,
-        thresholds=dict(options.threshold),
-        search=_search(spark, options),
+        dict(options.threshold),
+        options.num_results,
+        sources=sources,
+        embedding=_embedding(spark, options),
         rule=options.rule,
         location=options.location,
     )
@@ -112,9 +115,8 @@ def _show(outcomes: Sequence[Outcome]) -> None:
         print(f"{each.step} {each.entity_name}: {each.outcome}")
 
 
-def _search(spark: SparkSession, options: argparse.Namespace) -> Search:
-    model = options.model and onnx_embedding(spark, options.model)
-    return Search(model or BUILT_IN[options.embedding], options.num_results, options.min_score)
+def _embedding(spark: SparkSession, options: argparse.Namespace) -> Embedding:
+    return onnx_embedding(spark, options.model) if options.model else BUILT_IN[options.embedding]
 
 
 def _registry_file(path: str) -> list[Entity]:
@@ -127,7 +129,7 @@ def _named_threshold(text: str) -> tuple[str, float]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, placing, searching, ruling = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    target, placing, searching, ruling = (Parser(add_help=False) for _ in range(4))
     target.add_argument("--catalog", required=True, help="the catalog that holds the four layers")
     target.add_argument(
         "--registry",
@@ -139,16 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     searching.add_argument("--embedding", choices=BUILT_IN, default=WORD_TOKENS.name)
     searching.add_argument("--model", help="a folder with model.onnx and tokenizer.json")
     searching.add_argument("--num-results", type=int, default=NUM_RESULTS)
-    searching.add_argument("--min-score", type=float, help="list only candidates from this score")
     ruling.add_argument("--rule", choices=RULES, default="original")
     ruling.add_argument(
         "--threshold", type=_named_threshold, action="append", default=[], metavar="ENTITY=SCORE"
     )
 
-    parser = argparse.ArgumentParser(prog="twinsift", description=__doc__)
+    parser = Parser(prog="twinsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable | None, summary: str, *parents: argparse.ArgumentParser):
+    def command(name: str, action: Callable | None, summary: str, *parents: Parser) -> Parser:
         added = commands.add_parser(name, help=summary, parents=parents)
         added.set_defaults(action=action)
         return added
@@ -158,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="the files that hold the submissions")
     load.add_argument("--format", default="parquet")
     load.add_argument("--load-id", help="repeat a stopped load under its id to finish it")
-    command("detect", _detect, "write silver, index and candidates", target, searching)
+    search = command("detect", _detect, "write silver, index and candidates", target, searching)
+    search.add_argument("--min-score", type=float, help="list only candidates from this score up")
     command("analyze", _analyze, "report what each threshold would flag", target)
     gold = command("gold", _gold, "write the deduplicated tables", target, ruling)
     gold.add_argument("--keep-candidates", action="store_true")

@@ -14,6 +14,7 @@ from twinsift.functions.arrays import as_unit_vectors
 from twinsift.functions.text import character_grams, hashed_set, spaced_tokens, tokens
 from twinsift.functions.vectors import hashed_counts
 from twinsift.operators import set_search, vector_search
+from twinsift.operators.metrics import COSINE, Metric
 from twinsift.operators.relational import stack
 
 TextModel = Callable[[list[str]], np.ndarray]
@@ -55,30 +56,25 @@ class DenseEmbedding:
 
     name: str
     encode: Callable[[Column], Column]
-    metric: str = "cosine"
+    metric: Metric = COSINE
     approximate: bool = False
     is_costly: bool = False
 
     def __post_init__(self) -> None:
-        if self.metric not in vector_search.METRICS:
-            raise ValueError(f"The metric must be one of {sorted(vector_search.METRICS)}.")
-        if self.approximate and self.metric != "cosine":
+        if self.approximate and self.metric is not COSINE:
             raise ValueError("The approximate search scores by cosine only.")
 
     def fill_lists(self, indexes: list[DataFrame], count: int, exact_from: Column) -> DataFrame:
         """Each record's ``count`` best others, however low."""
-        return self.search(indexes, count, floor=-1.0)
+        return self.search(indexes, count, vector_search.ANY_SCORE)
 
     def search(
         self, indexes: list[DataFrame], count: int, floor: float, focus: DataFrame | None = None
     ) -> DataFrame:
         """Each record's best others from ``floor`` up, among the pairs that touch ``focus``."""
-        if self.approximate:
-            lists = stack(vector_search.nearest_vectors_approximate(one, count) for one in indexes)
-        elif focus is None:
-            lists = vector_search.nearest_vectors(stack(indexes), count, self.metric)
-        else:
-            lists = vector_search.nearest_vectors_around(stack(indexes), focus, count, self.metric)
+        if not self.approximate:
+            return vector_search.nearest_vectors(stack(indexes), count, self.metric, floor, focus)
+        lists = stack(vector_search.nearest_vectors_approximate(one, count) for one in indexes)
         return lists.where(F.col("search_score") >= floor)
 
 

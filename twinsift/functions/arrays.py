@@ -23,8 +23,9 @@ def as_lists(values: np.ndarray, sizes: np.ndarray, nulls: np.ndarray | None = N
 
 
 def as_matrix(vectors: Lists) -> np.ndarray:
-    """One or more vectors of equal length as the rows of a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
+    """Vectors of equal length as the rows of a matrix of doubles."""
+    values = np.asarray(pc.list_flatten(vectors), np.float64)
+    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

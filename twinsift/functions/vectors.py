@@ -16,13 +16,20 @@ DIMENSIONS = 64
 def is_finite(name: str, dimensions: int = DIMENSIONS) -> Column:
     """Whether the column holds exactly ``dimensions`` finite, non-null values. Never null."""
     vector = quoted(name)
-    finite = f"forall({vector}, value -> abs(value) < double('Infinity'))"
-    return F.expr(f"coalesce(size({vector}) = {dimensions} AND {finite}, false)")
+    # NaN counts as the highest value, and looking for an absent value among nulls gives null.
+    bounded = f"greatest(array_max({vector}), -array_min({vector})) < double('Infinity')"
+    complete = f"NOT array_contains({vector}, float('Infinity'))"
+    return F.expr(f"coalesce(size({vector}) = {dimensions} AND {bounded} AND {complete}, false)")
+
+
+def is_non_zero(name: str) -> Column:
+    """Whether any value of the vector differs from zero."""
+    return F.expr(f"array_max({quoted(name)}) != 0 OR array_min({quoted(name)}) != 0")
 
 
 def has_direction(name: str, dimensions: int = DIMENSIONS) -> Column:
     """Whether the vector is finite and not all zero, so that it has a cosine with others."""
-    return is_finite(name, dimensions) & F.expr(f"exists({quoted(name)}, value -> value != 0)")
+    return is_finite(name, dimensions) & is_non_zero(name)
 
 
 def vector_cosine(left: str, right: str) -> Column:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import tokens
-from twinsift.learning import pair_classifier
+from twinsift.learning.pair_classifier import (
+    agreement_features,
+    fit_classifier,
+    held_out_error,
+    rescored_pairs,
+    with_match_probability,
+)
 from twinsift.learning.text_embedding import TextEmbeddingModel
 from twinsift.learning.threshold import best_threshold, labelled_pairs, threshold_quality
-from twinsift.operators.duplicate_graph import DuplicateGraph
-from twinsift.operators.pairs import PAIR, with_values
-from twinsift.operators.records import record_texts
+from twinsift.operators.pairs import PAIR, value_index
+from twinsift.operators.records import record_texts, token_index
 from twinsift.plans.thresholds import store_thresholds
 from twinsift.registry import PROVIDER, SIMILAR_FROM
 from twinsift.runtime import fresh_folder, materialize, spread
@@ -34,7 +38,8 @@ def learned_record_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the provider threshold from judged pairs, store it, and test it on held-out ones."""
-    labelled = _labelled_providers(TableFolder(spark, data_dir))
+    folder = TableFolder(spark, data_dir)
+    labelled = labelled_pairs(token_index(folder.tables([PROVIDER])), folder.read("match_reviews"))
     labelled = materialize(labelled.select("token_score", "is_match", "is_held_out"))
     threshold = best_threshold(labelled.where("NOT is_held_out"), default=PROVIDER.threshold)
     store_thresholds(Lakehouse.scratch(spark), {PROVIDER.name: threshold})
@@ -45,24 +50,19 @@ def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell duplicates from lookalikes, and rescore the similar and held-out pairs."""
     folder = TableFolder(spark, data_dir)
     providers = folder.read(PROVIDER.name)
-    columns = PROVIDER.compared(providers.columns)
-    agreement = pair_classifier.agreement_features(columns)
-    labelled = _labelled_providers(folder).select(*PAIR, "is_match", "is_held_out", agreement)
-    labelled = materialize(labelled)
+    index = value_index(PROVIDER, providers)
+    labelled = labelled_pairs(index, folder.read("match_reviews"), "values")
+    labelled = materialize(labelled.select(*PAIR, "is_match", "is_held_out", agreement_features()))
 
+    training = labelled.where("NOT is_held_out")
+    model = fit_classifier(training, len(PROVIDER.compared(providers.columns)))
     model_path = fresh_folder(spark, "pair-classifier")
-    pair_classifier.fit_classifier(labelled.where("NOT is_held_out"), columns).save(model_path)
-    model = LogisticRegressionModel.load(model_path)
-    errors = pair_classifier.held_out_error(labelled, model)
-    report = Lakehouse.scratch(spark).analysis("pair_classifier_quality")
-    report.overwrite(errors.withColumn("model_path", F.lit(model_path)))
-
-    similar = DuplicateGraph.of_tables({PROVIDER: providers}, SIMILAR_FROM).pairs().select(*PAIR)
-    held_out = labelled.where("is_held_out").selectExpr(*PAIR, "is_match AS held_out_label")
-    pairs = with_values(similar.join(held_out, list(PAIR), "full"), PROVIDER, providers)
-    described = pairs.select(*PAIR, "held_out_label", agreement)
-    return pair_classifier.with_match_probability(described, model)
+    model.save(model_path)
+    quality = held_out_error(labelled, model).withColumn("model_path", F.lit(model_path))
+    Lakehouse.scratch(spark).analysis("pair_classifier_quality").overwrite(quality)
 
-
-def _labelled_providers(folder: TableFolder) -> DataFrame:
-    return labelled_pairs(PROVIDER, folder.read(PROVIDER.name), folder.read("match_reviews"))
+    held_out = with_match_probability(labelled.where("is_held_out"), model).selectExpr(
+        *PAIR, "is_match AS held_out_label", "match_probability"
+    )
+    others = rescored_pairs(index, SIMILAR_FROM, model).join(held_out, list(PAIR), "left_anti")
+    return held_out.unionByName(others, allowMissingColumns=True)

@@ -43,9 +43,8 @@ def similar_pairs_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the similar pairs that nobody has judged yet, showing which columns differ."""
     folder = TableFolder(spark, data_dir)
-    judged = latest_verdicts(folder.read("match_reviews"))
-    waiting = _provider_pairs(folder, SIMILAR_FROM).join(judged, list(PAIR), "left_anti")
-    return field_differences(waiting, PROVIDER, folder.read(PROVIDER.name))
+    pairs = field_differences(PROVIDER, folder.read(PROVIDER.name), SIMILAR_FROM)
+    return pairs.join(latest_verdicts(folder.read("match_reviews")), list(PAIR), "left_anti")
 
 
 def child_evidence_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +54,4 @@ def child_evidence_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _provider_pairs(folder: TableFolder, floor: float) -> DataFrame:
-    return DuplicateGraph.of_tables(folder.tables([PROVIDER]), floor).pairs().drop("entity_name")
+    return DuplicateGraph.of_tables(folder.tables([PROVIDER]), floor).pairs()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.operators.candidate_lists import LIST_COLUMNS
 from twinsift.operators.records import RECORD
 from twinsift.plans.bronze import loaded_records
-from twinsift.plans.detect import Search
+from twinsift.plans.detect import Search, detect
 from twinsift.registry import DIRECTORY, PROVIDER
 from twinsift.sources.folder import TableFolder
 from twinsift.sources.lakehouse import Lakehouse
@@ -41,8 +41,10 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the providers' index and duplicate candidates whenever change files land."""
     folder = TableFolder(spark, data_dir)
     house = folder.as_bronze([PROVIDER])
+    search = Search(min_score=PROVIDER.threshold)
+    detect(house, [PROVIDER], search)
     for feed in replay(folder.read("provider_changes")):
-        ingest.refresh_candidates(house, PROVIDER, feed, Search(min_score=PROVIDER.threshold))
+        ingest.refresh_candidates(house, PROVIDER, feed, search)
     return house.candidates(PROVIDER.name).read().select(*LIST_COLUMNS)
 
 

@@ -20,7 +20,7 @@ def provider_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each threshold against the verdicts given on provider pairs."""
     folder = TableFolder(spark, data_dir)
-    labelled = labelled_pairs(PROVIDER, folder.read(PROVIDER.name), folder.read("match_reviews"))
+    labelled = labelled_pairs(token_index(folder.tables([PROVIDER])), folder.read("match_reviews"))
     return thresholds.precision_and_recall(labelled)
 
 

@@ -7,44 +7,40 @@ logistic regression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import quoted
+from twinsift.operators.duplicate_graph import SET_PAIR, DuplicateGraph
+from twinsift.operators.pairs import (
+    BOTH_PRESENT_AND_DIFFERENT,
+    BOTH_PRESENT_AND_EQUAL,
+    ONE_MISSING,
+    with_token_score,
+)
 from twinsift.operators.relational import literal_rows
 
-TYPO_EDITS = 2
-COMPARISONS = (
-    "{0} = {1}",
-    "{0} != {1}",
-    f"levenshtein({{0}}, {{1}}, {TYPO_EDITS}) < 0",
-    "isnull({0}) != isnull({1})",
-)
+MORE_THAN_A_TYPO = BOTH_PRESENT_AND_DIFFERENT + " AND levenshtein({0}, {1}, 2) < 0"
+COMPARISONS = (BOTH_PRESENT_AND_EQUAL, BOTH_PRESENT_AND_DIFFERENT, MORE_THAN_A_TYPO, ONE_MISSING)
 REGULARISATION = 0.01
 MAX_ITERATIONS = 30
 
 
-def agreement_features(columns: Sequence[str]) -> Column:
-    """For a pair from ``with_values``: its token score, and how each column's two values relate."""
-    flags = [
-        f"if({comparison.format(quoted(f'low_{name}'), quoted(f'high_{name}'))}, 1D, 0D)"
-        for name in columns
-        for comparison in COMPARISONS
-    ]
-    return F.expr(f"array(coalesce(token_score, 0D), {', '.join(flags)})").alias("agreement")
+def agreement_features() -> Column:
+    """From a pair's ``token_score`` and both sides' ``values``: how each column relates."""
+    flags = ", ".join(f"double({test.format('low', 'high')})" for test in COMPARISONS)
+    per_column = f"zip_with(low_values, high_values, (low, high) -> array({flags}))"
+    return F.expr(f"concat(array(coalesce(token_score, 0D)), flatten({per_column})) AS agreement")
 
 
-def fit_classifier(training: DataFrame, columns: Sequence[str]) -> LogisticRegressionModel:
-    """Fit on pairs with ``agreement`` and ``is_match``.
+def fit_classifier(training: DataFrame, column_count: int) -> LogisticRegressionModel:
+    """Fit on pairs with ``is_match`` and the ``agreement`` of ``column_count`` columns.
 
     One faint example of each verdict acts as a prior, so that a model exists even while no pair,
     or only one kind, has been judged.
     """
-    nothing_known = [0.0] * (1 + len(columns) * len(COMPARISONS))
+    nothing_known = [0.0] * (1 + column_count * len(COMPARISONS))
     prior = literal_rows(
         training.sparkSession,
         [(nothing_known, label, 0.5) for label in (0.0, 1.0)],
@@ -60,7 +56,16 @@ def fit_classifier(training: DataFrame, columns: Sequence[str]) -> LogisticRegre
 def with_match_probability(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Replace each pair's ``agreement`` by the model's ``match_probability``."""
     probability = vector_to_array(F.col("probability"))[1].alias("match_probability")
-    return model.transform(_with_vector(pairs)).select(*pairs.drop("agreement").columns, probability)
+    scored = model.transform(_with_vector(pairs))
+    return scored.select(*pairs.drop("agreement").columns, probability)
+
+
+def rescored_pairs(index: DataFrame, floor: float, model: LogisticRegressionModel) -> DataFrame:
+    """The ``match_probability`` of every pair in a value index that scores at least ``floor``."""
+    graph = DuplicateGraph.of_index(index, floor, keep_apart=["values"])
+    pairs = with_token_score(graph.set_pairs(), index, "values")
+    described = pairs.select(*SET_PAIR, agreement_features())
+    return graph.record_pairs(with_match_probability(described, model))
 
 
 def held_out_error(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:

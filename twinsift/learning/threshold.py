@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.operators.pairs import latest_verdicts, with_values
+from twinsift.operators.pairs import latest_verdicts, with_token_score
 from twinsift.operators.relational import for_every, literal_rows
-from twinsift.registry import Entity
 from twinsift.reports.thresholds import CONFUSION
 
 # Splitting by the lower key keeps all pairs of that record on one side.
 HELD_OUT_ONE_IN = 5
 
 
-def labelled_pairs(entity: Entity, table: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Judged pairs of existing records with their values, ``token_score`` and ``is_held_out``."""
-    pairs = with_values(latest_verdicts(reviews), entity, table)
+def labelled_pairs(index: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+    """Judged pairs of indexed records with ``token_score``, ``is_held_out`` and their columns."""
+    pairs = with_token_score(latest_verdicts(reviews), index, *columns)
     return pairs.withColumn("is_held_out", F.col("low_id") % HELD_OUT_ONE_IN == 0)
 
 
@@ -41,16 +40,17 @@ def best_threshold(training: DataFrame, default: float) -> float:
 
 def threshold_quality(labelled: DataFrame, threshold: float) -> DataFrame:
     """The errors and F1 of ``threshold`` on the training pairs and on the held-out pairs."""
+    value = f"{threshold!r}D"
     errors = ("true_positives", "false_positives", "false_negatives")
     counts = labelled.groupBy(F.expr("if(is_held_out, 'held_out', 'train') AS split_name")).agg(
         F.count("*").alias("pair_count"),
-        *[F.expr(CONFUSION[name].format(threshold=f"{threshold!r}D")).alias(name) for name in errors],
+        *[F.expr(CONFUSION[name].format(threshold=value)).alias(name) for name in errors],
     )
     splits = literal_rows(labelled.sparkSession, [("train",), ("held_out",)], "split_name string")
     f1 = "try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives)"
     return for_every(splits, counts).selectExpr(
         "split_name",
-        f"{threshold!r}D AS threshold",
+        f"{value} AS threshold",
         "pair_count",
         *errors,
         f"coalesce({f1}, 0) AS f1",

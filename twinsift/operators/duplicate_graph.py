@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from twinsift.operators import tiles
 from twinsift.operators.candidate_lists import fingerprinted, searchable, with_focus
 from twinsift.operators.graph import connected_components, greedy_removals
+from twinsift.operators.pairs import PAIR
 from twinsift.operators.records import RECORD, Tables, token_index
 from twinsift.operators.relational import first_rows, look_up
 from twinsift.operators.set_join import ordered_nodes, similar_sets
@@ -22,6 +23,8 @@ from twinsift.registry import threshold_of
 from twinsift.runtime import materialize
 
 CLUSTER = ("entity_name", "cluster_id")
+SET_PAIR = (*PAIR, "low_fingerprint", "high_fingerprint")
+PARTNER = ("entity_name", "other_id")
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,21 @@ class DuplicateGraph:
         threshold: Column | float,
         within: Sequence[str] = (),
         focus: DataFrame | None = None,
+        keep_apart: Sequence[str] = (),
     ) -> DuplicateGraph:
         """Link records of one entity and ``within`` group that score at least ``threshold``.
 
         With ``focus``, a part of the index, only links that involve its records are sought.
+        Records that differ in a ``keep_apart`` column are different sets, though they may link.
         """
+        identity = [*within, *keep_apart]
         sets = (
             searchable(index, within)
-            .groupBy("entity_name", *within, "features")
+            .groupBy("entity_name", *identity, "features")
             .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
         )
-        sets = with_focus(fingerprinted(sets, within), focus, within)
-        return cls(fingerprinted(index, within), ordered_nodes(sets, index, threshold, within))
+        sets = with_focus(fingerprinted(sets, identity), focus, identity)
+        return cls(fingerprinted(index, identity), ordered_nodes(sets, index, threshold, within))
 
     @classmethod
     def of_tables(cls, tables: Tables, threshold: float | None = None) -> DuplicateGraph:
@@ -107,22 +113,34 @@ class DuplicateGraph:
         keys = reached.select("fingerprint", "key")
         return first_rows(keys, ["fingerprint"], ["key"], count, rank="place")
 
-    def pairs(self) -> DataFrame:
-        """Every pair of duplicates once, as ``low_id``, ``high_id`` and ``search_score``."""
-        members = self.records.select("fingerprint", "record_id")
+    def set_pairs(self) -> DataFrame:
+        """Every link once: the columns ``SET_PAIR`` and its ``search_score``."""
         links = self.links().where("record_id <= other_id")
-        links = links.select("entity_name", "fingerprint", "other_fingerprint", "search_score")
-        halves = materialize(look_up(members, links, ["fingerprint"]))
-        others = members.toDF("other_fingerprint", "other_id")
+        ends = ("record_id", "other_id", "fingerprint", "other_fingerprint")
+        return links.select(*ends, "search_score").toDF(*SET_PAIR, "search_score")
+
+    def record_pairs(self, set_pairs: DataFrame) -> DataFrame:
+        """The pairs of records that ``set_pairs`` stand for, with their other columns.
+
+        Whatever is costly about a pair is best worked out before, once per pair of sets.
+        """
+        facts = [name for name in set_pairs.columns if name not in SET_PAIR]
+        members = self.records.select("fingerprint", "record_id")
+        firsts = members.toDF("low_fingerprint", "record_id")
+        halves = materialize(look_up(firsts, set_pairs.drop(*PAIR), ["low_fingerprint"]))
+        seconds = members.toDF("high_fingerprint", "other_id")
         ids = ("record_id", "other_id")
-        met = tiles.tile(halves, others, ["other_fingerprint"], ids, tiles.JOIN_TILE_ROWS).joined()
-        return met.where("fingerprint != other_fingerprint OR record_id < other_id").selectExpr(
-            "entity_name",
+        met = tiles.tile(halves, seconds, ["high_fingerprint"], ids, tiles.JOIN_TILE_ROWS).joined()
+        return met.where("low_fingerprint != high_fingerprint OR record_id < other_id").selectExpr(
             "least(record_id, other_id) AS low_id",
             "greatest(record_id, other_id) AS high_id",
-            "search_score",
+            *facts,
         )
 
+    def pairs(self) -> DataFrame:
+        """Each pair of one entity's duplicates once: ``low_id``, ``high_id``, ``search_score``."""
+        return self.record_pairs(self.set_pairs())
+
     def clustered_sets(self, links: DataFrame | None = None) -> DataFrame:
         """Every set with its ``cluster_id``. Takes the links if the caller has them already."""
         components = connected_components(self.links(1) if links is None else links)
@@ -143,24 +161,26 @@ class DuplicateGraph:
     def greedy_survivors(self) -> DataFrame:
         """Every record with ``survivor_id``: itself if no lower duplicate is kept, else that one.
 
-        A set whose lowest partner has no lower partner itself is settled at once, which takes
-        tight groups of any size out before all links among the rest are listed.
+        A set whose lowest partner has no lower partner itself goes at once, which takes tight
+        groups of any size out before all links among the rest are listed.
         """
         lowest = materialize(
             self.links(1)
             .groupBy(*RECORD, "fingerprint")
             .agg(F.least(F.min("other_id"), F.col("record_id")).alias("other_id"))
         )
-        roots = lowest.where("other_id = record_id").select("entity_name", "other_id")
-        settled = lowest.join(roots, roots.columns, "left_semi")
-        unsettled = materialize(lowest.join(roots, roots.columns, "left_anti"))
-        remaining = materialize(self.sets.join(unsettled, "fingerprint", "left_semi"))
+        roots = lowest.where("other_id = record_id").selectExpr(*PARTNER, "true AS is_root")
+        marked = materialize(look_up(lowest, roots, PARTNER, "left"))
+        goes_at_once = F.expr("is_root IS NOT NULL AND other_id < record_id")
+        undecided = marked.where(~goes_at_once).withColumn("other_id", F.col("record_id"))
+        remaining = materialize(self.sets.join(undecided, "fingerprint", "left_semi"))
         links = materialize(similar_sets(remaining, carry=["fingerprint"]).select(*lowest.columns))
-        removed = greedy_removals(links).toDF("entity_name", "other_id")
-        to_itself = unsettled.withColumn("other_id", F.col("record_id"))
-        to_kept = links.unionByName(to_itself).join(removed, removed.columns, "left_anti")
+        choices = links.unionByName(undecided.drop("is_root"))
+        to_kept = choices.join(greedy_removals(links).toDF(*PARTNER), list(PARTNER), "left_anti")
         survivors = (
-            settled.unionByName(to_kept).groupBy("fingerprint").agg(F.min("other_id").alias("kept"))
+            to_kept.unionByName(marked.where(goes_at_once).drop("is_root"))
+            .groupBy("fingerprint")
+            .agg(F.min("other_id").alias("kept"))
         )
         return self._per_record(survivors, "coalesce(kept, record_id) AS survivor_id")
 

@@ -1,7 +1,8 @@
 """Scoring one bounded tile of queries against one bounded tile of targets inside a task.
 
 A *scorer* takes the targets' features and returns a function from queries' features to the
-matrix of their scores, in millionths.
+matrix of their scores, in millionths. A *screen* likewise returns a function that tells, from
+some queries' features and floors, which targets are worth scoring.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from twinsift.functions.arrays import Lists, as_matrix, flattened, unit_rows
+from twinsift.functions.arrays import Lists, flattened
 from twinsift.functions.text import SCORE_DECIMALS
 
 Scorer = Callable[[Lists], Callable[[Lists], np.ndarray]]
+Screen = Callable[[Lists], Callable[[Lists, np.ndarray], np.ndarray]]
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 LINK_SCHEMA = "entity_name string, record_id bigint, other_id bigint, search_score double"
@@ -62,78 +64,56 @@ def set_distances(targets: Lists) -> Callable[[Lists], np.ndarray]:
     return lambda queries: SCALE - np.floor(cosines(queries) + 0.5)
 
 
-def vector_cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
-    """Cosine of non-zero vectors, in double precision."""
-    scaled = unit_rows(as_matrix(targets)) * SCALE
-    return lambda queries: unit_rows(as_matrix(queries)) @ scaled.T
-
-
-def inverse_distances(targets: Lists) -> Callable[[Lists], np.ndarray]:
-    """``1 / (1 + squared Euclidean distance)``, in double precision."""
-    held = as_matrix(targets)
-    held_squares = (held * held).sum(axis=1)
-
-    def score(queries: Lists) -> np.ndarray:
-        asked = as_matrix(queries)
-        squares = (asked * asked).sum(axis=1)[:, None] + held_squares
-        distances = squares - 2 * asked @ held.T
-        # The expansion above loses its digits for long vectors that lie close together.
-        rows, columns = np.nonzero(distances + 1 < squares * 1e-4)
-        distances[rows, columns] = ((asked[rows] - held[columns]) ** 2).sum(axis=1)
-        return SCALE / (1 + distances)
-
-    return score
-
-
-def _select(scores: np.ndarray, count: int | None, floor: float) -> list[Matches]:
-    """Per row the ``count`` best rounded scores (all if None) from ``floor`` up, ties leftmost."""
-    lowest = np.ceil(floor * SCALE - 1e-3) - 0.5
-    if count is None:
-        rows, columns = np.divmod(np.flatnonzero(scores >= lowest), scores.shape[1])
-        return [(rows, columns, np.floor(scores[rows, columns] + 0.5))]
-    picked = []
-    for _ in range(min(count, scores.shape[1])):
-        best = np.floor(scores.max(axis=1) + 0.5)
-        rows = np.flatnonzero(best >= lowest)
-        columns = (scores >= best[:, None] - 0.5).argmax(axis=1)[rows]
-        scores[rows, columns] = -np.inf
-        picked.append((rows, columns, best[rows]))
-    return picked
-
-
 def best_in_tile(
-    queries: pa.Table, targets: pa.Table, scorer: Scorer, count: int | None, floor: float = -1.0
+    queries: pa.Table, targets: pa.Table, scorer: Scorer, count: int | None
 ) -> Matches:
-    """Query rows, target rows and scores of each query's best other targets.
+    """Query rows, target rows and scores of each query's ``count`` best (or all) other targets.
 
-    Ties go to the lower ``record_id``. If the tiles have a ``block`` column, only records of the
-    same block match.
+    Ties go to the lower ``record_id``. If the queries have a ``floor`` column, lower scores are
+    left out; if they have a ``block`` column, only targets of the same block match.
     """
     if not queries.num_rows or not targets.num_rows:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    target_ids, target_rows = np.unique(np.asarray(targets["record_id"]), return_index=True)
-    targets = targets.take(target_rows)
-    score = scorer(targets["features"])
+    target_ids, target_rows = np.unique(targets["record_id"].to_numpy(), return_index=True)
+    score = scorer(targets["features"].take(target_rows))
     height = max(64, SCORES_AT_ONCE // len(target_ids))
     found = []
     for start in range(0, queries.num_rows, height):
         strip = queries.slice(start, height)
         scores = score(strip["features"])
-        ids = np.asarray(strip["record_id"])
-        own = np.searchsorted(target_ids, ids).clip(max=len(target_ids) - 1)
+        ids = strip["record_id"].to_numpy()
+        own = np.minimum(np.searchsorted(target_ids, ids), len(target_ids) - 1)
         present = np.flatnonzero(target_ids[own] == ids)
         scores[present, own[present]] = -np.inf
         if "block" in strip.column_names:
-            scores[np.asarray(strip["block"])[:, None] != np.asarray(targets["block"])] = -np.inf
-        for rows, columns, values in _select(scores, count, floor):
+            blocks = targets["block"].to_numpy()[target_rows]
+            scores[strip["block"].to_numpy()[:, None] != blocks] = -np.inf
+        floors = strip["floor"].to_numpy() if "floor" in strip.column_names else -np.ones(len(ids))
+        for rows, columns, values in _select(scores, count, floors):
             found.append((rows + start, target_rows[columns], values / SCALE))
     rows, columns, values = map(np.concatenate, zip(*found))
     return rows, columns, values
 
 
-def as_links(queries: pa.Table, targets: pa.Table, matches: Matches) -> pa.Table:
-    """Matches as rows of ``entity_name``, ``record_id``, ``other_id`` and ``search_score``."""
+def link_rows(queries: pa.Table, targets: pa.Table, matches: Matches) -> pa.Table:
+    """Matches as rows of ``LINK_SCHEMA``."""
     rows, columns, scores = matches
     links = queries.select(["entity_name", "record_id"]).take(rows)
     links = links.append_column("other_id", targets["record_id"].take(columns))
     return links.append_column("search_score", pa.array(scores))
+
+
+def _select(scores: np.ndarray, count: int | None, floors: np.ndarray) -> list[Matches]:
+    """Per row the ``count`` best rounded scores (all if None) from its floor up, ties leftmost."""
+    lowest = np.ceil(floors * SCALE - 1e-3) - 0.5
+    if count is None:
+        rows, columns = np.divmod(np.flatnonzero(scores >= lowest[:, None]), scores.shape[1])
+        return [(rows, columns, np.floor(scores[rows, columns] + 0.5))]
+    picked = []
+    for _ in range(min(count, scores.shape[1])):
+        best = np.floor(scores.max(axis=1) + 0.5)
+        rows = np.flatnonzero(best >= lowest)
+        columns = (scores >= best[:, None] - 0.5).argmax(axis=1)[rows]
+        scores[rows, columns] = -np.inf
+        picked.append((rows, columns, best[rows]))
+    return picked

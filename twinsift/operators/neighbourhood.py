@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.kernels import LINK_SCHEMA, as_links, best_in_tile, set_cosines
+from twinsift.operators.kernels import LINK_SCHEMA, best_in_tile, link_rows, set_cosines
 from twinsift.operators.relational import first_rows, stack
 from twinsift.runtime import cores
 
@@ -138,6 +138,6 @@ def _scan(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBa
             entity, carried = window["entity_name"][0], []
         targets = pa.concat_tables([*carried, surroundings]).combine_chunks()
         rows, columns, scores = best_in_tile(window, targets, set_cosines, count)
-        yield from as_links(window, targets, (rows, columns, scores)).to_batches()
+        yield from link_rows(window, targets, (rows, columns, scores)).to_batches()
         end = max(0, window.num_rows - OVERLAP_ROWS)
         carried = [window.slice(end), targets.take(np.unique(columns[rows >= end]))]

@@ -5,39 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import hashed_set, quoted, set_cosine, stripped, tokens, value_text_sql
-from twinsift.operators.records import record_text
+from twinsift.functions.text import hashed_set, set_cosine, stripped, tokens, value_text_sql
+from twinsift.operators.records import record_text, tagged
 from twinsift.operators.relational import first_rows
 from twinsift.registry import Entity
+from twinsift.runtime import materialize, spread
 
 PAIR = ("low_id", "high_id")
 
+# How two entries of ``values`` can relate, as SQL with a place for each.
+BOTH_PRESENT_AND_EQUAL = "{0} = {1} AND {0} != ''"
+BOTH_PRESENT_AND_DIFFERENT = "{0} != {1} AND '' NOT IN ({0}, {1})"
+ONE_MISSING = "{0} != {1} AND '' IN ({0}, {1})"
 
-def with_both_sides(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add each other column of ``table`` as ``low_NAME`` and ``high_NAME``.
 
-    Pairs that name a record which the table lacks are dropped.
+def value_index(entity: Entity, table: DataFrame) -> DataFrame:
+    """A token index that also has ``values``, the compared columns in order.
+
+    Values are lower-cased, stripped texts, and empty where they are missing.
     """
-    values = [name for name in table.columns if name != key]
-    for side in ("low", "high"):
-        renamed = [f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in values]
-        pairs = pairs.join(table.selectExpr(f"{quoted(key)} AS {side}_id", *renamed), f"{side}_id")
-    return pairs
+    types = dict(table.dtypes)
+    texts = [value_text_sql(name, types[name]) for name in entity.compared(table.columns)]
+    values = F.transform(
+        F.expr(f"array({', '.join(texts)})"),
+        lambda text: F.coalesce(F.lower(stripped(text)), F.lit("")),
+    )
+    features = hashed_set(tokens(record_text(entity, table))).alias("features")
+    return materialize(tagged(entity, spread(table), features, values.alias("values")))
 
 
-def with_values(pairs: DataFrame, entity: Entity, table: DataFrame) -> DataFrame:
-    """Add both records' compared values and ``token_score``, null if a side has no tokens.
+def with_both_sides(pairs: DataFrame, records: DataFrame, *columns: str) -> DataFrame:
+    """Add the given columns of both ``records`` as ``low_NAME`` and ``high_NAME``.
 
-    Values are lower-cased, stripped texts, with null for an empty one.
+    Pairs that name a ``record_id`` which is not there are dropped.
     """
-    types = dict(table.dtypes)
-    values = [
-        F.nullif(F.lower(stripped(F.expr(value_text_sql(name, types[name])))), F.lit("")).alias(name)
-        for name in entity.compared(table.columns)
-    ]
-    token_set = hashed_set(tokens(record_text(entity, table))).alias("token_set")
-    both = with_both_sides(pairs, table.select(entity.key, token_set, *values), entity.key)
-    return both.withColumn("token_score", set_cosine("low_token_set", "high_token_set"))
+    for side in ("low", "high"):
+        renamed = [f"{name} AS {side}_{name}" for name in columns]
+        pairs = pairs.join(records.selectExpr(f"record_id AS {side}_id", *renamed), f"{side}_id")
+    return pairs
+
+
+def with_token_score(pairs: DataFrame, index: DataFrame, *columns: str) -> DataFrame:
+    """Add both sides' ``columns`` and their ``token_score``, null if a side has no tokens."""
+    both = with_both_sides(pairs, index, "features", *columns)
+    return both.withColumn("token_score", set_cosine("low_features", "high_features"))
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:

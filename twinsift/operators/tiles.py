@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.kernels import LINK_SCHEMA, Scorer, as_links, best_in_tile
+from twinsift.operators.kernels import LINK_SCHEMA, Scorer, Screen, best_in_tile, link_rows
 from twinsift.operators.relational import broadcast_if_small
 from twinsift.runtime import cores, materialize, shuffle_width
 
@@ -19,6 +19,8 @@ JOIN_TILE_ROWS = 2_048
 SEARCH_TILE_ROWS = 16_384
 MIN_SEARCH_TILE_ROWS = 1_024
 MAX_PARTITIONS = 200_000
+SCREENED_QUERIES = 128
+SEARCH_COLUMNS = ("record_id", "features", "block", "floor")
 PARTS = ("left_part", "right_part")
 
 
@@ -88,30 +90,49 @@ def search_tiles(
     scorer: Scorer,
     rows: int,
     count: int | None,
-    floor: float = -1.0,
+    screen: Screen | None = None,
 ) -> DataFrame:
-    """Score each query against every target of its group ``on`` and keep the best per tile.
+    """Score each query against the targets of its group ``on`` and keep the best per tile.
 
     Scores live only inside a task; what leaves it is at most ``count`` links per query, or with
-    ``count=None`` the links from ``floor`` up. The latter is meant for a table against itself
-    and gives each unordered pair once.
+    ``count=None`` all that reach the query's ``floor``. A table searched against itself in that
+    way gives each unordered pair once.
     """
-    columns = dict.fromkeys([*on, "record_id", "features", *{"block"} & set(targets.columns)])
-    ids = ("record_id", "record_id")
-    tiling = tile(queries.select(*columns), targets.select(*columns), on, ids, rows)
+    pairs_once = count is None and queries is targets
+
+    def needed(side: DataFrame) -> DataFrame:
+        return side.select([name for name in side.columns if name in (*on, *SEARCH_COLUMNS)])
+
+    tiling = tile(needed(queries), needed(targets), on, ("record_id", "record_id"), rows)
     both = tiling.left.selectExpr("*", "true AS is_query").unionByName(
-        tiling.right.selectExpr("*", "false AS is_query")
+        tiling.right.selectExpr("*", "false AS is_query"), allowMissingColumns=True
     )
-    if count is None:
+    if pairs_once:
         both = both.where("left_part <= right_part")
 
-    def search(members: pa.Table) -> pa.Table:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = pa.Table.from_batches(batches).combine_chunks()
         is_query = members["is_query"].to_numpy()
-        asking, offered = members.filter(is_query), members.filter(~is_query)
-        links = as_links(asking, offered, best_in_tile(asking, offered, scorer, count, floor))
-        if count is None and members["left_part"][0] == members["right_part"][0]:
-            return links.filter(pc.less(links["record_id"], links["other_id"]))
-        return links
+        is_mirrored = pairs_once and members["left_part"][0] == members["right_part"][0]
+        sides = members.filter(is_query), members.filter(~is_query)
+        for asking, offered in _screened(*sides, screen):
+            links = link_rows(asking, offered, best_in_tile(asking, offered, scorer, count))
+            if is_mirrored:
+                links = links.filter(pc.less(links["record_id"], links["other_id"]))
+            yield from links.to_batches()
 
     tiles = both.repartition(tiling.partitions, *tiling.keys).groupBy(*tiling.keys)
     return tiles.applyInArrow(search, LINK_SCHEMA)
+
+
+def _screened(
+    queries: pa.Table, targets: pa.Table, screen: Screen | None
+) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """A few queries at a time with the targets in their reach; the whole tile without floors."""
+    if not screen or not targets.num_rows or not (queries["floor"].to_numpy() > 0).any():
+        yield queries, targets
+        return
+    in_reach = screen(targets["features"])
+    for start in range(0, queries.num_rows, SCREENED_QUERIES):
+        strip = queries.slice(start, SCREENED_QUERIES)
+        yield strip, targets.filter(in_reach(strip["features"], strip["floor"].to_numpy()))

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.arrays import as_matrix, as_vectors, unit_rows
+from twinsift.functions.vectors import is_non_zero
+from twinsift.runtime import materialize
 
 # Bounds the centres that are broadcast: 64 MB at 64 dimensions.
 MAX_CELLS = 2**17
+SAMPLED_VECTORS_PER_CELL = 128
+SAMPLED_PASSES = 2
 DISTANCES_AT_ONCE = 2_000_000
 # Sums are taken in fixed point, so the order in which tasks finish cannot change a result.
 FIXED_POINT = 2.0**26
@@ -22,7 +26,7 @@ FIXED_POINT = 2.0**26
 
 @dataclass(frozen=True)
 class Cells:
-    """A vector belongs to the nearest of ``centres``; ``means`` and ``sizes`` describe the cells."""
+    """A vector belongs to the nearest of ``centres``; ``means`` and ``sizes`` are the result."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -52,6 +56,17 @@ class Cells:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> Cells:
+        """The cells that ``as_frame`` described."""
+        rows = stored.toArrow().sort_by("cell_id")
+        sizes = rows["vector_count"].to_numpy()
+        return cls(as_matrix(rows["centre"]), as_matrix(rows["mean"]), sizes)
+
+    def directions(self) -> np.ndarray:
+        """The means scaled to length 1, leaving out any that have none."""
+        return unit_rows(self.means[self.means.any(axis=1)])
+
 
 def cell_count(vector_count: int) -> int:
     """The square root of the number of vectors, which balances cells against their size."""
@@ -90,6 +105,15 @@ def learn_cells(
     return cells
 
 
+def sampled_cells(index: DataFrame, vector_count: int, count: int) -> Cells:
+    """Cells that are good enough for a search, from a few passes over a sample of the index."""
+    step = max(1, vector_count // (SAMPLED_VECTORS_PER_CELL * max(1, min(count, MAX_CELLS))))
+    sample = index.where(is_non_zero("features"))
+    if step > 1:
+        sample = materialize(sample.where(f"pmod(xxhash64(record_id), {step}) = 0"))
+    return learn_cells(sample, count, max_passes=SAMPLED_PASSES)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     half_squares = (centres * centres).sum(axis=1) / 2
     nearest = np.empty((len(points), count), np.int32)

@@ -1,35 +1,48 @@
-"""Nearest neighbours among dense vectors: exact by tiles, or approximate by learned cells.
+"""Nearest neighbours among dense vectors, organised by learned cells.
 
-The vectors of an entity must be finite and of one length, and non-zero for the cosine.
+A query is scored against its own cell first. The exact search then visits every other cell that
+could still hold a better partner; the approximate search visits a fixed number of the nearest.
+All vectors must be finite and of one length, and non-zero for the cosine.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.arrays import as_lists
 from twinsift.functions.vectors import DIMENSIONS, has_direction, is_finite
 from twinsift.operators.candidate_lists import (
+    as_links,
     leading_copies,
     lists_for_all_copies,
     ranked,
     searchable,
     with_focus,
 )
-from twinsift.operators.kernels import inverse_distances, vector_cosines
-from twinsift.operators.records import tagged
-from twinsift.operators.relational import stack
+from twinsift.operators.metrics import COSINE, Metric
+from twinsift.operators.records import RECORD, tagged
 from twinsift.operators.tiles import search_tile_rows, search_tiles
-from twinsift.operators.vector_cells import cell_count, learn_cells, nearest_cells
+from twinsift.operators.vector_cells import (
+    DISTANCES_AT_ONCE,
+    Cells,
+    cell_count,
+    nearest_cells,
+    sampled_cells,
+)
 from twinsift.registry import Entity
 from twinsift.runtime import materialize
 
-METRICS = {"cosine": vector_cosines, "inverse_l2": inverse_distances}
-
-TRAINING_VECTORS_PER_CELL = 128
-TRAINING_PASSES = 2
+ANY_SCORE = -1.0
+# An exact search sends a query to a cell only if that buys it thousands of comparisons.
+EXACT_CELL_VECTORS = 8_192
+QUERIES_PER_EXACT_CELL = 16
 MIN_PROBES = 16
 
 
@@ -37,91 +50,163 @@ def vector_index(
     entity: Entity,
     table: DataFrame,
     column: str = "embedding",
-    metric: str = "cosine",
+    metric: Metric = COSINE,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """The rows of ``table`` whose vector can be scored by ``metric``, as an index."""
-    usable = has_direction if metric == "cosine" else is_finite
+    usable = has_direction if metric is COSINE else is_finite
     return tagged(entity, table.where(usable(column, dimensions)), table[column].alias("features"))
 
 
 def nearest_vectors(
-    index: DataFrame, count: int, metric: str = "cosine", queries: DataFrame | None = None
+    index: DataFrame,
+    count: int,
+    metric: Metric = COSINE,
+    floor: float = ANY_SCORE,
+    focus: DataFrame | None = None,
 ) -> DataFrame:
-    """The exact ``count`` best others of each record, or of ``queries``, a part of the index.
+    """Each record's ``count`` best others that score at least ``floor``. Exact.
 
-    Every query is scored against every distinct vector, tile by tile; only the best leave a task.
+    With ``focus``, a part of the index, just the pairs that involve one of its records are scored.
     """
     records = searchable(index)
-    leading = materialize(leading_copies(records, count))
-    rows = search_tile_rows(leading, leading.count())
-    asking = leading if queries is None else queries
-    links = search_tiles(asking, leading, ["entity_name"], METRICS[metric], rows, count)
-    if queries is not None:
-        return ranked(links, count)
-    return lists_for_all_copies(records, leading, links, count)
-
-
-def nearest_vectors_around(
-    index: DataFrame, focus: DataFrame, count: int, metric: str = "cosine"
-) -> DataFrame:
-    """Like ``nearest_vectors``, scoring only the pairs that involve a record of ``focus``."""
-    records = searchable(index)
     leading = materialize(with_focus(leading_copies(records, count), focus))
-    rows = search_tile_rows(leading, leading.count())
-    inside, outside = leading.where("in_focus"), leading.where("NOT in_focus")
-    links = stack(
-        search_tiles(queries, targets, ["entity_name"], METRICS[metric], rows, count)
-        for queries, targets in ((inside, leading), (outside, inside))
-    )
+    if focus is None:
+        links = exact_links(leading, leading, count, metric, floor)
+    else:
+        inside, outside = leading.where("in_focus"), leading.where("NOT in_focus")
+        links = exact_links(inside, leading, count, metric, floor)
+        links = links.unionByName(exact_links(outside, inside, count, metric, floor))
     return lists_for_all_copies(records, leading, links, count)
 
 
 def nearest_vectors_approximate(
-    index: DataFrame, count: int, probes: int | None = None, queries: DataFrame | None = None
+    index: DataFrame, count: int, probes: int | None = None, cells: Cells | None = None
 ) -> DataFrame:
-    """Like ``nearest_vectors`` by cosine for one entity, looking only into the nearest cells.
-
-    This is an inverted-file search (Jegou et al., 2011) over about ``sqrt(N)`` cells. Scores are
-    true scores. Only filled cells are probed and at least ``count + 1`` of them, so every list
-    is full.
-    """
+    """Like ``nearest_vectors`` by cosine for one entity, looking only into the nearest cells."""
     records = searchable(index)
     leading = materialize(leading_copies(records, count))
-    vector_count = leading.count()
-    wanted = cell_count(vector_count)
-    step = max(1, vector_count // max(1, TRAINING_VECTORS_PER_CELL * wanted))
-    training = leading.where(f"pmod(xxhash64(record_id), {step}) = 0")
-    if step > 1:
-        training = materialize(training)
-    cells = learn_cells(training, wanted, max_passes=TRAINING_PASSES)
-    centres = cells.centres[cells.sizes > 0]
-    probes = max(count + 1, probes or max(MIN_PROBES, math.isqrt(2 * len(centres))))
-    nearest = nearest_cells(index.sparkSession, centres, min(probes, len(centres)))
-
-    placed = materialize(leading.withColumn("cells", nearest))
-    asking = placed if queries is None else materialize(queries.withColumn("cells", nearest))
-    links = search_tiles(
-        asking.withColumn("cell", F.explode("cells")),
-        placed.withColumn("cell", F.get("cells", 0)),
-        ["entity_name", "cell"],
-        vector_cosines,
-        search_tile_rows(placed, vector_count * probes),
-        count,
-    )
-    if queries is not None:
-        return ranked(links, count)
+    links = approximate_links(leading, leading, count, probes, cells)
     return lists_for_all_copies(records, leading, links, count)
 
 
 def vector_pairs(index: DataFrame, threshold: float) -> DataFrame:
     """Every pair whose cosine reaches ``threshold``, once, as ``low_id`` and ``high_id``."""
     vectors = materialize(index)
-    rows = search_tile_rows(vectors, vectors.count())
-    links = search_tiles(vectors, vectors, ["entity_name"], vector_cosines, rows, None, threshold)
-    return links.selectExpr(
+    return exact_links(vectors, vectors, None, COSINE, threshold).selectExpr(
         "entity_name",
         "least(record_id, other_id) AS low_id",
         "greatest(record_id, other_id) AS high_id",
         "search_score",
     )
+
+
+def exact_links(
+    queries: DataFrame,
+    targets: DataFrame,
+    count: int | None,
+    metric: Metric = COSINE,
+    floor: float = ANY_SCORE,
+) -> DataFrame:
+    """Links that include each query's ``count`` best targets from ``floor`` up.
+
+    ``count=None`` gives every such pair of a table with itself, once. A cell is skipped when the
+    plane between it and the query's own lies farther away than any partner still wanted. How much
+    that saves depends on the data: most for a high floor or clustered vectors, nothing for the
+    distant neighbours of evenly spread ones, where the approximate search is the tool to use.
+    """
+    target_count = targets.count()
+    query_count = target_count if queries is targets else queries.count()
+    wanted = min(target_count // EXACT_CELL_VECTORS, query_count // QUERIES_PER_EXACT_CELL)
+    rows = search_tile_rows(targets, target_count)
+
+    def search(asking: DataFrame, offered: DataFrame, *on: str) -> DataFrame:
+        groups = ["entity_name", *on]
+        return search_tiles(asking, offered, groups, metric.scorer, rows, count, metric.screen)
+
+    directions = sampled_cells(targets, target_count, wanted).directions() if wanted > 1 else []
+    if len(directions) < 2:
+        asking = queries.withColumn("floor", F.lit(floor))
+        return search(asking, asking if queries is targets else targets)
+
+    shared = targets.sparkSession.sparkContext.broadcast(directions)
+    offered = _in_home_cells(targets, shared, metric, floor)
+    asking = offered if queries is targets else _in_home_cells(queries, shared, metric, floor)
+    at_home = search(asking, offered, "cell")
+    if count is not None:
+        lists = materialize(ranked(at_home, count))
+        at_home, last_places = as_links(lists), as_links(lists.where(f"candidate_rank = {count}"))
+        asking = asking.join(last_places, list(RECORD), "left").selectExpr(
+            *RECORD, "features", "cell", "coalesce(search_score, floor) AS floor"
+        )
+    visits = _visits(asking, shared, metric, later_cells_only=count is None)
+    return at_home.unionByName(search(visits, offered, "cell"))
+
+
+def approximate_links(
+    queries: DataFrame,
+    targets: DataFrame,
+    count: int,
+    probes: int | None = None,
+    cells: Cells | None = None,
+) -> DataFrame:
+    """Links to each query's best targets in its ``probes`` nearest cells, with true scores.
+
+    This is an inverted-file search (Jegou et al., 2011) over about ``sqrt(N)`` cells, which are
+    learned unless ``cells`` learned earlier from these targets are given. Only filled cells are
+    probed and at least ``count + 1`` of them, so every list is full.
+    """
+    target_count = targets.count()
+    cells = cells or sampled_cells(targets, target_count, cell_count(target_count))
+    centres = cells.centres[cells.sizes > 0]
+    probes = max(count + 1, probes or max(MIN_PROBES, math.isqrt(2 * len(centres))))
+    nearest = nearest_cells(targets.sparkSession, centres, min(probes, len(centres)))
+    offered = materialize(targets.withColumn("cells", nearest))
+    asking = offered if queries is targets else materialize(queries.withColumn("cells", nearest))
+    return search_tiles(
+        asking.withColumn("cell", F.explode("cells")),
+        offered.withColumn("cell", F.get("cells", 0)),
+        ["entity_name", "cell"],
+        COSINE.scorer,
+        search_tile_rows(offered, target_count * probes),
+        count,
+    )
+
+
+def _in_home_cells(
+    vectors: DataFrame, directions: Broadcast, metric: Metric, floor: float
+) -> DataFrame:
+    """The vectors with their ``floor`` and the ``cell`` whose direction they follow most."""
+
+    @F.arrow_udf("int")
+    def home(features: pa.Array) -> pa.Array:
+        points, axes = metric.points(features), directions.value
+        strips = np.array_split(points, len(points) * len(axes) // DISTANCES_AT_ONCE + 1)
+        return pa.array(np.concatenate([(each @ axes.T).argmax(1) for each in strips]), pa.int32())
+
+    cell = home("features").alias("cell")
+    return materialize(vectors.select(*RECORD, "features", cell, F.lit(floor).alias("floor")))
+
+
+def _visits(
+    queries: DataFrame, directions: Broadcast, metric: Metric, later_cells_only: bool
+) -> DataFrame:
+    """Each query once for every other ``cell`` in which a target could reach its ``floor``."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = directions.value
+        height = max(1, DISTANCES_AT_ONCE // len(axes))
+        for batch in batches:
+            for strip in pa.Table.from_batches([batch]).to_batches(height):
+                home = strip["cell"].to_numpy()[:, None]
+                along = metric.points(strip["features"]) @ axes.T
+                apart = np.sqrt((2 - 2 * axes[home[:, 0]] @ axes.T).clip(min=0)) + 1e-6
+                to_plane = (np.take_along_axis(along, home, axis=1) - along) / apart
+                in_reach = to_plane <= metric.radius(strip["floor"].to_numpy())[:, None]
+                cells = np.arange(len(axes))
+                in_reach &= cells > home if later_cells_only else cells != home
+                reached = as_lists(np.nonzero(in_reach)[1].astype(np.int32), in_reach.sum(axis=1))
+                yield strip.append_column("reached", reached)
+
+    schema = queries.selectExpr("*", "cast(NULL AS array<int>) AS reached").schema
+    return materialize(queries.mapInArrow(visit, schema)).withColumn("cell", F.explode("reached"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.values import percent
+from twinsift.operators.candidate_lists import leading_copies, ranked, searchable
 from twinsift.operators.records import (
     RECORD,
     Tables,
@@ -22,7 +23,7 @@ from twinsift.operators.relational import (
     stack,
 )
 from twinsift.operators.set_search import best_matches
-from twinsift.operators.vector_search import nearest_vectors, nearest_vectors_approximate
+from twinsift.operators.vector_search import approximate_links, exact_links
 from twinsift.registry import LIST_LENGTH, by_entity, threshold_of
 from twinsift.reports.thresholds import threshold_rows
 from twinsift.runtime import concurrently, materialize
@@ -106,10 +107,12 @@ def recall_sample(index: DataFrame, size: int = RECALL_SAMPLE_SIZE) -> DataFrame
 
 def both_searches(index: DataFrame, sample: DataFrame) -> DataFrame:
     """The sample's candidate lists by each ``search``, ``exact`` and ``approximate``."""
-    searches = {"exact": nearest_vectors, "approximate": nearest_vectors_approximate}
+    targets = materialize(leading_copies(searchable(index), LIST_LENGTH))
+    searches = {"exact": exact_links, "approximate": approximate_links}
 
     def lists(name: str) -> DataFrame:
-        return searches[name](index, LIST_LENGTH, queries=sample).withColumn("search", F.lit(name))
+        links = searches[name](sample, targets, LIST_LENGTH)
+        return ranked(links, LIST_LENGTH).withColumn("search", F.lit(name))
 
     return stack(concurrently(index.sparkSession, lists, searches))
 

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.text import set_cosine
 from twinsift.functions.vectors import vector_cosine
-from twinsift.operators.duplicate_graph import DuplicateGraph
+from twinsift.operators.duplicate_graph import SET_PAIR, DuplicateGraph
 from twinsift.operators.merging import child_contents
-from twinsift.operators.pairs import PAIR, with_both_sides, with_values
+from twinsift.operators.pairs import (
+    BOTH_PRESENT_AND_DIFFERENT,
+    ONE_MISSING,
+    PAIR,
+    value_index,
+    with_both_sides,
+)
 from twinsift.operators.records import RECORD, Tables
-from twinsift.operators.relational import first_rows, look_up, stack
+from twinsift.operators.relational import first_rows, look_up
 from twinsift.operators.vector_search import vector_pairs
 from twinsift.registry import LIST_LENGTH, PARENT_KEY, Entity
-from twinsift.runtime import concurrently, materialize
+from twinsift.runtime import materialize
 
 
 def with_list_coverage(pairs: DataFrame, places: int = LIST_LENGTH) -> DataFrame:
@@ -30,20 +36,24 @@ def with_list_coverage(pairs: DataFrame, places: int = LIST_LENGTH) -> DataFrame
     return pairs.join(coverage, list(PAIR), "left").fillna(0, ["listed_by"])
 
 
-def field_differences(pairs: DataFrame, entity: Entity, table: DataFrame) -> DataFrame:
-    """Per pair the columns whose values differ, and those that only one record fills."""
+def field_differences(entity: Entity, table: DataFrame, floor: float) -> DataFrame:
+    """Per pair from ``floor`` up, the columns that differ and those that only one record fills."""
 
     def columns_where(test: str) -> str:
-        names = entity.compared(table.columns)
-        named = [f"if({test.format(f'low_{name}', f'high_{name}')}, '{name}', NULL)" for name in names]
+        named = [
+            f"if({test.format(f'low_values[{place}]', f'high_values[{place}]')}, '{name}', NULL)"
+            for place, name in enumerate(entity.compared(table.columns))
+        ]
         return f"concat_ws(',', {', '.join(named)})"
 
-    return with_values(pairs, entity, table).selectExpr(
-        *PAIR,
+    graph = DuplicateGraph.of_index(value_index(entity, table), floor, keep_apart=["values"])
+    compared = with_both_sides(graph.set_pairs(), graph.sets, "values").selectExpr(
+        *SET_PAIR,
         "search_score",
-        f"{columns_where('{} != {}')} AS differing_columns",
-        f"{columns_where('isnull({}) != isnull({})')} AS one_sided_columns",
+        f"{columns_where(BOTH_PRESENT_AND_DIFFERENT)} AS differing_columns",
+        f"{columns_where(ONE_MISSING)} AS one_sided_columns",
     )
+    return graph.record_pairs(compared)
 
 
 def shared_children(pairs: DataFrame, children: Tables, labels: Mapping[Entity, str]) -> DataFrame:
@@ -55,8 +65,8 @@ def shared_children(pairs: DataFrame, children: Tables, labels: Mapping[Entity,
     pairs = materialize(pairs.select(*PAIR, "search_score"))
     contents = child_contents(children).select(PARENT_KEY, "entity_name", "content")
     held = materialize(contents.dropna().distinct())
-    sizes = materialize(held.groupBy(PARENT_KEY).agg(F.count("*").alias("size")))
-    oriented = with_both_sides(pairs, sizes, PARENT_KEY).selectExpr(
+    sizes = materialize(held.groupBy(PARENT_KEY).count().toDF("record_id", "size"))
+    oriented = with_both_sides(pairs, sizes, "size").selectExpr(
         *PAIR,
         f"if(low_size <= high_size, low_id, high_id) AS {PARENT_KEY}",
         "if(low_size <= high_size, high_id, low_id) AS larger_id",
@@ -74,15 +84,12 @@ def shared_children(pairs: DataFrame, children: Tables, labels: Mapping[Entity,
 def embedding_agreement(sets: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The pairs that token sets or vectors flag, among one entity's records that have both."""
     both = materialize(sets.join(vectors.withColumnRenamed("features", "vector"), list(RECORD)))
-    both = both.where("size(features) > 0")
-    searches = [
-        lambda: DuplicateGraph.of_index(both.drop("vector"), threshold).pairs(),
-        lambda: vector_pairs(both.selectExpr(*RECORD, "vector AS features"), threshold),
-    ]
-    flagged = stack(concurrently(both.sparkSession, lambda search: search(), searches))
-    scored = with_both_sides(flagged.select(*PAIR).distinct(), both, "record_id").select(
-        *PAIR,
-        set_cosine("low_features", "high_features").alias("token_score"),
+    graph = DuplicateGraph.of_index(both, threshold, keep_apart=["vector"])
+    by_vectors = vector_pairs(graph.sets.selectExpr(*RECORD, "vector AS features"), threshold)
+    flagged = graph.set_pairs().select(*PAIR).union(by_vectors.select(*PAIR)).distinct()
+    scored = with_both_sides(flagged, graph.sets, "fingerprint", "tokens", "vector").select(
+        *SET_PAIR,
+        set_cosine("low_tokens", "high_tokens").alias("token_score"),
         vector_cosine("low_vector", "high_vector").alias("vector_score"),
     )
     flagged_by = (
@@ -90,4 +97,4 @@ def embedding_agreement(sets: DataFrame, vectors: DataFrame, threshold: float) -
         .when(F.col("vector_score") < threshold, "tokens")
         .otherwise("both")
     )
-    return scored.withColumn("flagged_by", flagged_by)
+    return graph.record_pairs(scored.withColumn("flagged_by", flagged_by))

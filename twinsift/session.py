@@ -16,7 +16,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "twinsift") -> SparkSession:
-    """The application's session. Whatever ``spark-submit`` or the cluster has set takes priority."""
+    """The application's session. What ``spark-submit`` or the cluster has set takes priority."""
     spark = SparkSession.builder.appName(name).getOrCreate()
     given = spark.sparkContext.getConf()
     for setting, value in RECOMMENDED_SETTINGS.items():

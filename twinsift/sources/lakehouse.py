@@ -96,10 +96,14 @@ class Table:
         draft = f"{self.name}_{uuid.uuid4().hex[:8]}"
         writer = rows.writeTo(draft).using(self._format)
         (writer.tableProperty(STAMP_PROPERTY, stamp) if stamp else writer).create()
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+        self._take_over(draft)
 
     def _promote_successor(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self._successor.name} RENAME TO {self.name}")
+        self._take_over(self._successor.name)
+
+    def _take_over(self, other: str) -> None:
+        name_within_catalog = ".".join(self.name.split(".")[-2:])
+        self.spark.sql(f"ALTER TABLE {other} RENAME TO {name_within_catalog}")
 
 
 @dataclass(frozen=True)

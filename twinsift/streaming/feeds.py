@@ -16,7 +16,7 @@ REPLAY_DELIVERIES = 3
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files of one declared ``schema`` under ``path``, read by one job that saves to ``progress``."""
+    """Files of a declared ``schema`` under ``path``, for one job that saves to ``progress``."""
 
     spark: SparkSession
     path: str
