@@ -216,6 +216,16 @@ def learned_record_embedding(data, rows):
         assert len(close) <= 0.05 * math.comb(len(vectors), 2)
 
 
+@tolerates
+def learned_embedding_candidates(data, rows):
+    by_tokens = data.ranking("provider").lists()
+    assert sorted(row[:2] for row in rows) == [place[:2] for place in by_tokens]
+    sets = data.sets("provider")
+    duplicated = {key for key, _, _, score in by_tokens if score >= 0.9}
+    noticed = {key for key, _, other, _ in rows if cosine(sets[key], sets[other]) >= 0.85}
+    assert len(duplicated & noticed) >= 0.95 * len(duplicated)
+
+
 @tolerates
 def learned_pair_classifier(data, rows):
     held_out = {pair: label for pair, label in data.verdicts.items() if pair[0] % 5 == 0}

@@ -20,9 +20,13 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 
 def test_step_by_step(spark, sample_dir, tmp_path, capsys):
+    # Made-up rows for a table that no submission is meant for.
+    (tmp_path / "sites.csv").write_text("platform_name,reviews_count\nblog,85.0\nforum,\n")
+    sites = ["--rows", str(tmp_path / "sites.csv"), "--format", "csv"]
     for step in (
         ["setup", "--location", str(tmp_path)],
         ["load", "--landing", str(sample_dir / "landing_rows.parquet")],
+        ["insert", "--entity", "digital_presence", *sites],
         ["detect", "--num-results", "3"],
         ["analyze"],
         ["gold", "--rule", "distinct", "--threshold", "provider=0.9"],
@@ -30,6 +34,8 @@ def test_step_by_step(spark, sample_dir, tmp_path, capsys):
         main([*step, "--catalog", "stepwise"], spark)
     assert "gold digital_presence: done" in capsys.readouterr().out
     house = Lakehouse(spark, "stepwise")
+    kept = house.gold("digital_presence").read().select("digital_presence_id", "reviews_count")
+    assert sorted(kept.collect()) == [(1, 85), (2, None)]
     assert 0 < house.gold("provider").read().count() <= house.bronze("provider").read().count()
 
 

@@ -65,6 +65,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     bronze.load_submissions(house, options.registry, landing, options.load_id)
 
 
+def _insert(spark: SparkSession, options: argparse.Namespace) -> None:
+    entities = {entity.name: entity for entity in options.registry}
+    if options.entity not in entities:
+        raise ValueError(f"The entity must be one of {sorted(entities)}.")
+    rows = spark.read.load(options.rows, options.format, header=True)
+    house = Lakehouse(spark, options.catalog)
+    bronze.insert_rows(house, entities[options.entity], rows, options.order_by or rows.columns)
+
+
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     search = Search(_embedding(spark, options), options.num_results, options.min_score)
     _show(detect(Lakehouse(spark, options.catalog), options.registry, search))
@@ -159,6 +168,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="the files that hold the submissions")
     load.add_argument("--format", default="parquet")
     load.add_argument("--load-id", help="repeat a stopped load under its id to finish it")
+    insert = command("insert", _insert, "append the rows of a file under new keys", target)
+    insert.add_argument("--entity", required=True)
+    insert.add_argument("--rows", required=True, help="the files that hold the rows")
+    insert.add_argument("--format", default="parquet", help="parquet, json, csv (with header), ...")
+    insert.add_argument("--order-by", nargs="+", help="the columns that keys follow (default: all)")
     search = command("detect", _detect, "write silver, index and candidates", target, searching)
     search.add_argument("--min-score", type=float, help="list only candidates from this score up")
     command("analyze", _analyze, "report what each threshold would flag", target)

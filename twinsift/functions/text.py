@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 TOKEN_SEPARATORS = r"[,.\s]+"
-SCORE_DECIMALS = 6
+# Scores are rounded to millionths before they are ranked or compared with a threshold.
+SCORE_SCALE = 1_000_000
 
 # Significant digits that identify any value of a floating-point type.
 FLOAT_DIGITS = {"float": 9, "double": 17}
@@ -81,10 +82,16 @@ def hashed_set(pieces: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece))))
 
 
-def set_cosine(left: Column | str, right: Column | str) -> Column:
-    """``shared / sqrt(size1 * size2)`` of two sets, rounded; null if either is empty."""
-    scale = F.sqrt(F.size(left).cast("double") * F.size(right))
-    return F.round(F.try_divide(F.size(F.array_intersect(left, right)), scale), SCORE_DECIMALS)
+def rounded_sql(score: str) -> str:
+    """SQL that rounds a score to six decimals, in the same arithmetic as the tile kernels."""
+    return f"(floor(({score}) * {SCORE_SCALE}D + 0.5D) / {SCORE_SCALE}D)"
+
+
+def set_cosine(left: str, right: str) -> Column:
+    """``shared / sqrt(size1 * size2)`` of two set columns, rounded; null if either is empty."""
+    left, right = quoted(left), quoted(right)
+    scale = f"sqrt(double(size({left})) * size({right}))"
+    return F.expr(rounded_sql(f"try_divide(size(array_intersect({left}, {right})), {scale})"))
 
 
 def fingerprint(*values_sql: str) -> Column:

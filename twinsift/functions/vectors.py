@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twinsift.functions.arrays import as_unit_vectors, flattened
-from twinsift.functions.text import SCORE_DECIMALS, quoted, tokens
+from twinsift.functions.text import quoted, rounded_sql, tokens
 
 DIMENSIONS = 64
 
@@ -40,7 +40,7 @@ def vector_cosine(left: str, right: str) -> Column:
         return f"aggregate({products}, 0D, (total, product) -> total + product)"
 
     cosine = f"{dot(left, right)} / sqrt({dot(left, left)} * {dot(right, right)})"
-    return F.expr(f"round({cosine}, {SCORE_DECIMALS})")
+    return F.expr(rounded_sql(cosine))
 
 
 def position_counts(positions: pa.Array, width: int) -> np.ndarray:

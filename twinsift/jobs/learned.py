@@ -15,8 +15,10 @@ from twinsift.learning.pair_classifier import (
 )
 from twinsift.learning.text_embedding import TextEmbeddingModel
 from twinsift.learning.threshold import best_threshold, labelled_pairs, threshold_quality
+from twinsift.operators.candidate_lists import LIST_COLUMNS
 from twinsift.operators.pairs import PAIR, value_index
 from twinsift.operators.records import record_texts, token_index
+from twinsift.plans.detect import Search, detect
 from twinsift.plans.thresholds import store_thresholds
 from twinsift.registry import PROVIDER, SIMILAR_FROM
 from twinsift.runtime import fresh_folder, materialize, spread
@@ -36,6 +38,18 @@ def learned_record_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learned_embedding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect provider duplicates with a learned dense embedding and an approximate search.
+
+    This is detection as it runs with a language model, for teams that have none.
+    """
+    folder = TableFolder(spark, data_dir)
+    model = TextEmbeddingModel.fit(spread(record_texts(folder.tables([PROVIDER]))))
+    house = folder.as_bronze([PROVIDER])
+    detect(house, [PROVIDER], Search(model.as_embedding()))
+    return house.candidates(PROVIDER.name).read().select(*LIST_COLUMNS)
+
+
 def learned_match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the provider threshold from judged pairs, store it, and test it on held-out ones."""
     folder = TableFolder(spark, data_dir)

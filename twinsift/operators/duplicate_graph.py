@@ -127,10 +127,14 @@ class DuplicateGraph:
         facts = [name for name in set_pairs.columns if name not in SET_PAIR]
         members = self.records.select("fingerprint", "record_id")
         firsts = members.toDF("low_fingerprint", "record_id")
-        halves = materialize(look_up(firsts, set_pairs.drop(*PAIR), ["low_fingerprint"]))
+        halves = look_up(firsts, set_pairs.drop(*PAIR), ["low_fingerprint"])
         seconds = members.toDF("high_fingerprint", "other_id")
-        ids = ("record_id", "other_id")
-        met = tiles.tile(halves, seconds, ["high_fingerprint"], ids, tiles.JOIN_TILE_ROWS).joined()
+        on, rows = ["high_fingerprint"], tiles.JOIN_TILE_ROWS
+        if self.sets.where(f"copies > {rows}").isEmpty():
+            met = halves.join(seconds, on)
+        else:
+            met = tiles.tile(materialize(halves), seconds, on, ("record_id", "other_id"), rows)
+            met = met.joined()
         return met.where("low_fingerprint != high_fingerprint OR record_id < other_id").selectExpr(
             "least(record_id, other_id) AS low_id",
             "greatest(record_id, other_id) AS high_id",

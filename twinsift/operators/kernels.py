@@ -13,14 +13,13 @@ import numpy as np
 import pyarrow as pa
 
 from twinsift.functions.arrays import Lists, flattened
-from twinsift.functions.text import SCORE_DECIMALS
+from twinsift.functions.text import SCORE_SCALE
 
 Scorer = Callable[[Lists], Callable[[Lists], np.ndarray]]
 Screen = Callable[[Lists], Callable[[Lists, np.ndarray], np.ndarray]]
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 LINK_SCHEMA = "entity_name string, record_id bigint, other_id bigint, search_score double"
-SCALE = 10.0**SCORE_DECIMALS
 SCORES_AT_ONCE = 500_000
 
 
@@ -52,7 +51,7 @@ def set_cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
         places = np.repeat(starts[words] - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
         np.add.at(shared.ravel(), np.repeat(rows, hits) * len(target_sizes) + holders[places], 1.0)
         distinct, size_of = np.unique(sizes, return_inverse=True)
-        shared *= (SCALE / np.sqrt(np.outer(distinct.astype(np.float64), target_sizes)))[size_of]
+        shared *= (SCORE_SCALE / np.sqrt(np.outer(distinct.astype(float), target_sizes)))[size_of]
         return shared
 
     return score
@@ -61,7 +60,7 @@ def set_cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
 def set_distances(targets: Lists) -> Callable[[Lists], np.ndarray]:
     """One minus the cosine of token sets, which makes the least similar target the best."""
     cosines = set_cosines(targets)
-    return lambda queries: SCALE - np.floor(cosines(queries) + 0.5)
+    return lambda queries: SCORE_SCALE - np.floor(cosines(queries) + 0.5)
 
 
 def best_in_tile(
@@ -90,7 +89,7 @@ def best_in_tile(
             scores[strip["block"].to_numpy()[:, None] != blocks] = -np.inf
         floors = strip["floor"].to_numpy() if "floor" in strip.column_names else -np.ones(len(ids))
         for rows, columns, values in _select(scores, count, floors):
-            found.append((rows + start, target_rows[columns], values / SCALE))
+            found.append((rows + start, target_rows[columns], values / SCORE_SCALE))
     rows, columns, values = map(np.concatenate, zip(*found))
     return rows, columns, values
 
@@ -105,7 +104,7 @@ def link_rows(queries: pa.Table, targets: pa.Table, matches: Matches) -> pa.Tabl
 
 def _select(scores: np.ndarray, count: int | None, floors: np.ndarray) -> list[Matches]:
     """Per row the ``count`` best rounded scores (all if None) from its floor up, ties leftmost."""
-    lowest = np.ceil(floors * SCALE - 1e-3) - 0.5
+    lowest = np.ceil(floors * SCORE_SCALE - 1e-3) - 0.5
     if count is None:
         rows, columns = np.divmod(np.flatnonzero(scores >= lowest[:, None]), scores.shape[1])
         return [(rows, columns, np.floor(scores[rows, columns] + 0.5))]

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from twinsift.functions.arrays import Lists, as_matrix, unit_rows
-from twinsift.operators.kernels import SCALE, Scorer
+from twinsift.functions.text import SCORE_SCALE
+from twinsift.operators.kernels import Scorer
 
 # Single precision is off by far less than this share of the squared lengths.
 SINGLE_PRECISION_MARGIN = 1e-4
@@ -26,7 +27,7 @@ class Metric:
 
     def radius(self, floors: np.ndarray) -> np.ndarray:
         """The distance beyond which no score is rounded up to ``floors``."""
-        return np.sqrt(self.squared_distance(floors - 1 / SCALE))
+        return np.sqrt(self.squared_distance(floors - 1 / SCORE_SCALE))
 
     def screen(self, targets: Lists) -> Callable[[Lists, np.ndarray], np.ndarray]:
         """A quick test of which targets may reach the floor of any of some queries.
@@ -61,7 +62,7 @@ def _unit_points(vectors: Lists) -> np.ndarray:
 
 
 def _cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
-    scaled = _unit_points(targets) * SCALE
+    scaled = _unit_points(targets) * SCORE_SCALE
     return lambda queries: _unit_points(queries) @ scaled.T
 
 
@@ -76,7 +77,7 @@ def _inverse_distances(targets: Lists) -> Callable[[Lists], np.ndarray]:
         # The expansion above loses its digits for long vectors that lie close together.
         rows, columns = np.nonzero(distances + 1 < squares * 1e-4)
         distances[rows, columns] = ((asked[rows] - held[columns]) ** 2).sum(axis=1)
-        return SCALE / (1 + distances)
+        return SCORE_SCALE / (1 + distances)
 
     return score
 

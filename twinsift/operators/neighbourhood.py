@@ -10,8 +10,10 @@ join supplies every partner from the duplicate threshold up.
 
 from __future__ import annotations
 
-import math
+import json
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.kernels import LINK_SCHEMA, best_in_tile, link_rows, set_cosines
-from twinsift.operators.relational import first_rows, stack
+from twinsift.operators.relational import first_rows, literal_rows, stack
 from twinsift.runtime import cores
 
 # Suffixes start at every token that can be the first shared one of a pair scoring this much.
@@ -32,50 +34,38 @@ OVERLAP_ROWS = 24
 SETS_PER_RANGE = 200_000
 MAX_RANGES = 50_000
 SAMPLED_SETS_PER_RANGE = 16
+MIN_SAMPLED_SETS = 2_000
 
-SORT_KEY = ("head", "tail", "salt")
 # Bits that the tokens after a suffix's first contribute to its sort key.
 TAIL_BITS = (10, 8, 7, 6, 5, 5, 4, 4, 3, 3, 2, 2, 2, 2)
 
 
+class SortKey(NamedTuple):
+    """A suffix's first token, a digest of the following ones, and a salt to spread equal ones."""
+
+    head: int
+    tail: int
+    salt: int
+
+
 def nearby_sets(nodes: DataFrame, count: int) -> DataFrame:
     """Links from every node to its ``count`` best neighbours of each window, with repeats.
 
     Every node gets at least ``count`` different partners if its entity has that many.
     """
-    spark = nodes.sparkSession
-    node_count = nodes.count()
-    ranges = min(MAX_RANGES, max(cores(spark), math.ceil(node_count / SETS_PER_RANGE)))
+    node_count, width = nodes.count(), cores(nodes.sparkSession)
+    ranges = min(MAX_RANGES, width * (node_count // (width * SETS_PER_RANGE) + 1))
     borders = _range_borders(nodes, node_count, ranges)
-    border_keys = _comparable(*borders.columns)
-
-    @F.arrow_udf("int")
-    def range_of(head: pa.Array, tail: pa.Array, salt: pa.Array) -> pa.Array:
-        places = np.searchsorted(border_keys, _comparable(head, tail, salt), side="right")
-        return pa.array(places, pa.int32())
-
     suffixes = _suffixes(nodes)
-    filed = suffixes.withColumn("range", range_of(*SORT_KEY))
-    # Among equal suffixes the shortest sets are everyone's best partners, so a run of them that
-    # a border cuts has its shortest sets repeated on both sides.
-    cuts = spark.createDataFrame(
-        borders.append_column("border", pa.array(range(borders.num_rows), pa.int32()))
-    ).selectExpr("head", "tail", "explode(array(border, border + 1)) AS range")
-    cut_runs = suffixes.join(F.broadcast(cuts), ["head", "tail"], "left_semi")
-    shortest = first_rows(cut_runs, ["head", "tail"], [F.size("features"), "record_id"], count + 1)
-    # Each range opens with an entity's first sets, so that no list can come up short.
-    openers = first_rows(nodes, ["entity_name"], ["record_id"], count + 1).selectExpr(
-        "entity_name",
-        "record_id",
-        "tokens AS features",
-        *[f"{np.iinfo(np.int64).min}L AS {name}" for name in SORT_KEY],
-        "true AS is_last",
-        f"explode(sequence(0, {ranges - 1})) AS range",
-    )
+    filed = [
+        _with_range(suffixes, borders),
+        _shortest_at_borders(suffixes, borders, count + 1),
+        _openers(nodes, ranges, count + 1),
+    ]
     ordered = (
-        stack([filed, shortest.join(F.broadcast(cuts), ["head", "tail"]), openers])
+        stack(filed)
         .repartitionById(ranges, "range")
-        .sortWithinPartitions("entity_name", "head", "tail", F.size("features"), "record_id")
+        .sortWithinPartitions("head", "tail", F.size("features"), "record_id")
         .select("entity_name", "record_id", "features", "head", "is_last")
     )
     return ordered.mapInArrow(lambda batches: _scan(batches, count), LINK_SCHEMA)
@@ -101,20 +91,55 @@ def _suffixes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(*columns: pa.Array) -> np.ndarray:
-    """Integer columns as one array of byte strings, which numpy can sort and search."""
-    return np.stack(columns, axis=1).astype(">i8").view(f"S{8 * len(columns)}").ravel()
+def _range_borders(nodes: DataFrame, node_count: int, ranges: int) -> list[SortKey]:
+    """Sort keys that cut the suffixes into even ranges.
 
-
-def _range_borders(nodes: DataFrame, node_count: int, ranges: int) -> pa.Table:
-    """Sort keys that cut the suffixes into even ranges, the same ones in every run."""
-    step = max(1, node_count // max(2_000, SAMPLED_SETS_PER_RANGE * ranges))
+    Spark's own range partitioning samples differently in each run and keeps its borders to itself.
+    """
+    step = max(1, node_count // max(MIN_SAMPLED_SETS, SAMPLED_SETS_PER_RANGE * ranges))
     sampled = nodes.where(f"pmod(hash(entity_name, record_id), {step}) = 0")
-    sample = _suffixes(sampled).select(*SORT_KEY).toArrow()
-    if not sample.num_rows:
-        return sample
-    order = np.argsort(_comparable(*sample.columns))
-    return sample.take(order[np.arange(1, ranges) * len(order) // ranges])
+    keys = _suffixes(sampled).select(*SortKey._fields).toArrow()
+    keys = keys.sort_by([(name, "ascending") for name in SortKey._fields])
+    if not keys.num_rows:
+        return []
+    chosen = keys.take(np.arange(1, ranges) * keys.num_rows // ranges)
+    return [SortKey(**row) for row in chosen.to_pylist()]
+
+
+def _with_range(suffixes: DataFrame, borders: list[SortKey]) -> DataFrame:
+    """Add ``range``, the number of borders at or before each suffix, found by bisection."""
+    as_json = json.dumps([border._asdict() for border in borders])
+    known = F.from_json(F.lit(as_json), "array<struct<head bigint, tail bigint, salt bigint>>")
+    located = suffixes.withColumn("range", F.lit(0))
+    for bit in reversed(range(len(borders).bit_length())):
+        further = F.col("range") + 2**bit
+        is_past = F.get(known, further - 1) <= F.struct(*SortKey._fields)
+        located = located.withColumn("range", F.when(is_past, further).otherwise(F.col("range")))
+    return located
+
+
+def _shortest_at_borders(suffixes: DataFrame, borders: list[SortKey], count: int) -> DataFrame:
+    """The shortest sets of each run of equal suffixes that a border cuts, for both its sides.
+
+    They are the best partners of the whole run, however many ranges it fills.
+    """
+    sides = [(*key[:2], place + side) for place, key in enumerate(borders) for side in (0, 1)]
+    cuts = literal_rows(suffixes.sparkSession, sides, "head bigint, tail bigint, range int")
+    cut_runs = suffixes.join(F.broadcast(cuts), ["head", "tail"], "left_semi")
+    shortest = first_rows(cut_runs, ["head", "tail"], [F.size("features"), "record_id"], count)
+    return shortest.join(F.broadcast(cuts), ["head", "tail"])
+
+
+def _openers(nodes: DataFrame, ranges: int, count: int) -> DataFrame:
+    """Each entity's first sets at the start of every range, so that no list comes up short."""
+    return first_rows(nodes, ["entity_name"], ["record_id"], count).selectExpr(
+        "entity_name",
+        "record_id",
+        "tokens AS features",
+        *[f"{np.iinfo(np.int64).min}L AS {name}" for name in SortKey._fields],
+        "true AS is_last",
+        f"explode(sequence(0, {ranges - 1})) AS range",
+    )
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -132,12 +157,11 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.T
 
 def _scan(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """Score each window against itself, the end of the last one, and that end's partners."""
-    entity, carried = None, []
+    carried = defaultdict(list)
     for window, surroundings in _windows(batches):
-        if window["entity_name"][0] != entity:
-            entity, carried = window["entity_name"][0], []
-        targets = pa.concat_tables([*carried, surroundings]).combine_chunks()
+        entity = window["entity_name"][0].as_py()
+        targets = pa.concat_tables([*carried[entity], surroundings]).combine_chunks()
         rows, columns, scores = best_in_tile(window, targets, set_cosines, count)
         yield from link_rows(window, targets, (rows, columns, scores)).to_batches()
         end = max(0, window.num_rows - OVERLAP_ROWS)
-        carried = [window.slice(end), targets.take(np.unique(columns[rows >= end]))]
+        carried[entity] = [window.slice(end), targets.take(np.unique(columns[rows >= end]))]

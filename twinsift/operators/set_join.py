@@ -24,13 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.arrays import as_lists, flattened
-from twinsift.functions.text import SCORE_DECIMALS
+from twinsift.functions.text import SCORE_SCALE, rounded_sql
 from twinsift.operators import tiles
-from twinsift.operators.relational import first_rows, look_up, stack
+from twinsift.operators.relational import broadcast_if_small, first_rows, look_up, stack
 from twinsift.runtime import cores, materialize
 
 # The token order comes from a sample and lists only the most frequent tokens. Any order gives
@@ -46,12 +46,18 @@ PAIRS_PER_CORE = 50_000_000
 PAIRS_PER_TASK = 20_000_000
 MAX_SPLITS = 5
 
-ROUNDING_MARGIN = 10.0**-SCORE_DECIMALS
+ROUNDING_MARGIN = 1 / SCORE_SCALE
 ROLES = ("is_query", "is_target", "in_focus")
-POSTING = ("node", *ROLES, "mass", "bound", "sketch", "bucket", "lost", "position", "steps")
+
+# A posting stands at a ``position`` in its node's tokens. Of the mass before it, ``matched`` names
+# the bucket and ``lost`` was passed over; ``steps`` tokens may be the next one shared.
+NODE_FACTS = ("node", *ROLES, "mass", "bound", "sketch")
+POSTING = (*NODE_FACTS, "bucket", "position", "matched", "lost", "steps")
 
 # A posting that has lost little can meet a set of any size; the others only smaller sets.
 IS_NEAR = "mass - lost >= bound * mass"
+# A very short set may reach the floor with the tokens of its bucket alone.
+IS_COMPLETE = "matched >= bound * bound * mass"
 
 
 @dataclass(frozen=True)
@@ -165,7 +171,7 @@ def similar_sets(
     targets = nodes.selectExpr(*[f"{name} AS other_{name}" for name in ("node", "tokens", *own)])
     proposed = _proposed_pairs(nodes, partners, measure)
     scored = proposed.join(queries, "node").join(targets, "other_node")
-    score = f"round({measure.shared} / sqrt(mass * other_mass), {SCORE_DECIMALS})"
+    score = rounded_sql(f"{measure.shared} / sqrt(mass * other_mass)")
     return scored.where(f"{score} >= floor").selectExpr(
         "entity_name",
         "record_id",
@@ -208,19 +214,19 @@ def _balanced_postings(
     """All postings after relieving crowded buckets, and whether some still need tiles."""
     postings = _first_postings(nodes, measure)
     worth_a_pass = PAIRS_PER_CORE * cores(nodes.sparkSession)
-    load = _total_load(postings)
+    load = _Load.of(postings)
     if partners is not None and load.heaviest > CROWDED_PAIRS:
-        postings = _without_interchangeable_targets(postings, partners)
+        postings = _without_interchangeable_targets(load.marking(postings), partners)
         if load.avoidable > worth_a_pass or load.heaviest > PAIRS_PER_TASK:
-            postings = materialize(postings)
-            load = _total_load(postings)
+            load = _Load.of(postings)
     postings = postings.select(*POSTING)
-    settled = []
+    settled, heaviest = [], 0.0
     while load.avoidable > worth_a_pass and len(settled) < MAX_SPLITS:
-        staying, postings = _split_crowded(postings, nodes, measure)
+        staying, postings = _split_crowded(load.marking(postings), nodes, measure)
         settled.append(staying)
-        load = _total_load(postings)
-    return stack([*settled, postings]), bool(settled) or load.heaviest > PAIRS_PER_TASK
+        heaviest = max(heaviest, load.heaviest_after_split)
+        load = _Load.of(postings)
+    return stack([*settled, postings]), max(heaviest, load.heaviest) > PAIRS_PER_TASK
 
 
 def _first_postings(nodes: DataFrame, measure: Measure) -> DataFrame:
@@ -230,6 +236,7 @@ def _first_postings(nodes: DataFrame, measure: Measure) -> DataFrame:
         *[f"true AS {role}" for role in ROLES if role not in nodes.columns],
         f"floor - {ROUNDING_MARGIN}D AS bound",
         "0L AS bucket",
+        "0D AS matched",
         "0D AS lost",
         "0 AS position",
     )
@@ -253,12 +260,15 @@ def _advance(postings: DataFrame, measure: Measure) -> DataFrame:
     choices = postings.selectExpr(
         "*", "posexplode(slice(tokens, position + 1, steps)) AS (step, token)"
     )
-    before = measure.mass_before.format
-    passed = f"{before(position='position + step')} - {before(position='position')}"
+    start, chosen, end = (
+        measure.mass_before.format(position=f"position + {offset}")
+        for offset in ("0", "step", "step + 1")
+    )
     moved = choices.withColumns(
         {
             "bucket": F.expr("xxhash64(bucket, token)"),
-            "lost": F.expr(f"lost + ({passed})"),
+            "matched": F.expr(f"matched + ({end} - {chosen})"),
+            "lost": F.expr(f"lost + ({chosen} - {start})"),
             "position": F.expr("position + step + 1"),
         }
     )
@@ -271,42 +281,57 @@ def _bucket_load(postings: DataFrame) -> DataFrame:
         + double(count_if(is_query AND NOT {IS_NEAR})) * count_if(is_target AND {IS_NEAR})"""
     return postings.groupBy("bucket").agg(
         F.expr(f"{pairs} AS pairs"),
-        F.expr(f"{pairs} > {PAIRS_PER_POSTING} * sum(steps) AS is_crowded"),
-    )
-
-
-def _total_load(postings: DataFrame) -> Row:
-    """The pairs of the heaviest bucket, and those of all buckets worth splitting."""
-    totals = _bucket_load(postings).selectExpr(
-        "coalesce(max(pairs), 0) AS heaviest",
-        "coalesce(sum(if(is_crowded, pairs, 0)), 0) AS avoidable",
+        F.expr(f"{pairs} > {PAIRS_PER_POSTING} * sum(steps) AS is_worth_splitting"),
+        F.expr(f"pow(count_if({IS_COMPLETE}), 2) AS complete_pairs"),
     )
-    return totals.first()
 
 
-def _without_interchangeable_targets(postings: DataFrame, partners: int) -> DataFrame:
-    """Offer only the lowest keys among sets that look the same from a bucket onwards.
+@dataclass(frozen=True)
+class _Load:
+    """The crowded buckets of some postings, and the pairs that they cost."""
+
+    crowded: DataFrame
+    heaviest: float
+    avoidable: float
+    heaviest_after_split: float
+
+    @classmethod
+    def of(cls, postings: DataFrame) -> _Load:
+        buckets = _bucket_load(postings).where(f"is_worth_splitting OR pairs > {CROWDED_PAIRS}")
+        crowded = materialize(buckets)
+        count, *costs = crowded.selectExpr(
+            "count(*)",
+            "max(pairs)",
+            "sum(if(is_worth_splitting, pairs, 0))",
+            "max(if(is_worth_splitting, complete_pairs, pairs))",
+        ).first()
+        return cls(broadcast_if_small(crowded, count), *(cost or 0.0 for cost in costs))
+
+    def marking(self, postings: DataFrame) -> DataFrame:
+        """The postings with their bucket's load, which is null unless it is crowded."""
+        return postings.join(self.crowded, "bucket", "left")
+
+
+def _without_interchangeable_targets(marked: DataFrame, partners: int) -> DataFrame:
+    """In a crowded bucket, offer only the lowest keys among sets that look the same from there on.
 
     Whoever first meets such sets in this bucket scores the same with all of them. Records that
     differ only in a serial number thus cost a few links each instead of one per pair.
     """
+    is_contested = F.expr(f"is_target AND (pairs > {CROWDED_PAIRS}) IS TRUE")
     alike = ["bucket", "remainder", "mass"]
-    offered = first_rows(postings.where("is_target"), alike, ["record_id"], partners + 1)
-    asking = postings.where("is_query").withColumn("is_target", F.lit(False))
-    return stack([asking, offered.withColumn("is_query", F.lit(False))]).select(*POSTING)
+    lowest = first_rows(marked.where(is_contested), alike, ["record_id"], partners + 1)
+    others = marked.withColumn("is_target", F.col("is_target") & ~is_contested)
+    return stack([others, lowest.withColumn("is_query", F.lit(False))]).select(*POSTING)
 
 
 def _split_crowded(
-    postings: DataFrame, nodes: DataFrame, measure: Measure
+    marked: DataFrame, nodes: DataFrame, measure: Measure
 ) -> tuple[DataFrame, DataFrame]:
-    """The postings that stay where they are, and those of crowded buckets moved one token on."""
-    crowded = _bucket_load(postings).where("is_crowded").select("bucket", "is_crowded")
-    marked = materialize(look_up(postings, crowded, ["bucket"], "left"))
-    moving = marked.where("is_crowded").join(nodes.select("node", *measure.arrays), "node")
-    # A very short set may need no further shared token, so it also stays, with the rest lost.
-    shared = f"({measure.mass_before.format(position='position')} - lost)"
-    complete = moving.where(f"{shared} >= bound * bound * mass")
-    complete = complete.withColumn("lost", F.expr(f"mass - {shared}"))
-    staying = [marked.where("is_crowded IS NULL"), complete]
-    moved = materialize(_advance(moving, measure).select(*POSTING))
-    return stack(part.select(*POSTING) for part in staying), moved
+    """The postings that stay where they are, and those of split buckets moved one token on."""
+    moving = marked.where("is_worth_splitting")
+    moved = _advance(moving.join(nodes.select("node", *measure.arrays), "node"), measure)
+    # A complete posting also stays, for the partners with which it shares nothing further.
+    complete = moving.where(IS_COMPLETE).withColumn("lost", F.expr("mass - matched"))
+    staying = stack([marked.where("is_worth_splitting IS NOT TRUE"), complete])
+    return staying.select(*POSTING), materialize(moved.select(*POSTING))

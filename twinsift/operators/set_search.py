@@ -53,7 +53,9 @@ def filled_lists(index: DataFrame, count: int, exact_from: Column | float) -> Da
     records = searchable(index)
     nodes = ordered_nodes(leading_copies(records, count), index, exact_from)
     links = similar_sets(nodes, count).unionByName(nearby_sets(nodes, count))
-    return lists_for_all_copies(records, nodes, links, count)
+    # A record has few links, all in different tasks, so limiting them before the shuffle would
+    # cost a sort and save nothing.
+    return lists_for_all_copies(records, nodes, links.repartition("record_id"), count)
 
 
 def best_matches(

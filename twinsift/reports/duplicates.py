@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import SCORE_DECIMALS
+from twinsift.functions.text import rounded_sql
 from twinsift.functions.values import percent
 from twinsift.operators.duplicate_graph import CLUSTER, DuplicateGraph
 from twinsift.operators.gold_rules import gold_rows, tally_of_graph
@@ -108,7 +108,7 @@ def cluster_cohesion(graph: DuplicateGraph) -> DataFrame:
         .groupBy(*RECORD)
         .agg(F.max("search_score").alias("distance"))
     )
-    min_score = f"round(1 - coalesce(max(distance), 0), {SCORE_DECIMALS})"
+    min_score = rounded_sql("1 - coalesce(max(distance), 0)")
     return (
         sets.join(distances, list(RECORD), "left")
         .groupBy(*CLUSTER)
