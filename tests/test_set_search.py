@@ -9,7 +9,7 @@ from tests.support.directory import Ranking, components, cosine, grouped
 from tests.support.expected import rarity, with_sizes
 from tests.support.frames import crowded_sets, list_rows, set_index
 from tests.support.tolerances import assert_close_lists
-from twinsift.operators import neighbourhood, set_join, set_search, tiles
+from twinsift.operators import neighbourhood, set_join, set_search, tiles, token_order
 from twinsift.operators.duplicate_graph import DuplicateGraph
 
 SETS = crowded_sets(seed=1)
@@ -24,8 +24,8 @@ def regime(request, monkeypatch):
             monkeypatch.setattr(set_join, limit, 0)
         monkeypatch.setattr(set_join, "PAIRS_PER_POSTING", 1)
         monkeypatch.setattr(set_join, "MAX_SPLITS", 2)
-        monkeypatch.setattr(set_join, "CENSUS_RECORDS", 50)
-        monkeypatch.setattr(set_join, "CENSUS_TOKENS", 20)
+        monkeypatch.setattr(token_order, "CENSUS_RECORDS", 50)
+        monkeypatch.setattr(token_order, "MAX_BROADCAST_TOKENS", 20)
         monkeypatch.setattr(tiles, "JOIN_TILE_ROWS", 16)
 
 
@@ -84,6 +84,13 @@ def test_near_copies_cost_a_few_links_each(spark):
     assert graph.clusters().select("cluster_id", "cluster_size").distinct().collect() == [(0, 3000)]
 
 
+def test_a_focus_narrows_the_search_to_its_surroundings(spark):
+    sets = {key: {*range(10), 100 + key // 4, 1000 + key // 2} for key in range(400)}
+    index = set_index(spark, sets)
+    graph = DuplicateGraph.of_index(index, 0.92, focus=index.where("record_id = 9"))
+    assert sorted(row.record_id for row in graph.records.collect()) == [8, 9, 10, 11]
+
+
 def test_splitting_lowers_the_pairs_to_look_at(spark, monkeypatch):
     chance = random.Random(3)
     sets = {key: {100 * n + chance.randrange(12) for n in range(8)} for key in range(6000)}

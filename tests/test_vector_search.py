@@ -6,7 +6,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, dense_index, list_rows
-from twinsift.operators import tiles, vector_search
+from twinsift.operators import tiles, vector_cells, vector_search
 from twinsift.operators.metrics import INVERSE_L2
 from twinsift.operators.vector_cells import Cells, learn_cells
 
@@ -57,7 +57,9 @@ def test_stored_cells_serve_a_later_search(spark, house):
     assert len(found & set(RANKING.lists())) > 0.85 * len(found)
 
 
-def test_cells_do_not_depend_on_partitioning(spark):
+def test_cells_do_not_depend_on_partitioning(spark, monkeypatch):
     index = dense_index(spark, VECTORS)
-    one, other = learn_cells(index.coalesce(1), 20), learn_cells(index.repartition(7), 20)
+    one = learn_cells(index.coalesce(1), 20)
+    monkeypatch.setattr(vector_cells, "MANY_SEEDS", 10)
+    other = learn_cells(index.repartition(7), 20)
     assert np.array_equal(one.means, other.means) and np.array_equal(one.sizes, other.sizes)

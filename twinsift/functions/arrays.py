@@ -15,6 +15,14 @@ def flattened(lists: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.asarray(pc.list_flatten(lists)), np.repeat(np.arange(len(sizes)), sizes), sizes
 
 
+def positions_in(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` occur in the sorted array ``known``, and where those that do are."""
+    places = np.searchsorted(known, values)
+    is_known = places < len(known)
+    is_known[is_known] = known[places[is_known]] == values[is_known]
+    return is_known, places[is_known]
+
+
 def as_lists(values: np.ndarray, sizes: np.ndarray, nulls: np.ndarray | None = None) -> pa.Array:
     """``values`` cut into consecutive lists of the given sizes."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())

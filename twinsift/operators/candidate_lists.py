@@ -25,14 +25,6 @@ def searchable(index: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return fingerprinted(index.where(" AND ".join(conditions)), within)
 
 
-def with_focus(sets: DataFrame, focus: DataFrame | None, within: Sequence[str] = ()) -> DataFrame:
-    """Mark the fingerprinted sets that equal a record of the index ``focus``, if one is given."""
-    if focus is None:
-        return sets
-    marks = searchable(focus, within).selectExpr("fingerprint", "true AS in_focus").distinct()
-    return sets.join(marks, "fingerprint", "left").fillna({"in_focus": False})
-
-
 def leading_copies(records: DataFrame, count: int) -> DataFrame:
     """The copies that can appear on a list of ``count`` places, with their ``copy_number``.
 

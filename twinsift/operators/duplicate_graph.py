@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators import tiles
-from twinsift.operators.candidate_lists import fingerprinted, searchable, with_focus
+from twinsift.operators.candidate_lists import fingerprinted, searchable
 from twinsift.operators.graph import connected_components, greedy_removals
 from twinsift.operators.pairs import PAIR
 from twinsift.operators.records import RECORD, Tables, token_index
 from twinsift.operators.relational import first_rows, look_up
-from twinsift.operators.set_join import ordered_nodes, similar_sets
+from twinsift.operators.set_join import as_nodes, similar_sets
+from twinsift.operators.token_order import TokenOrder
 from twinsift.registry import threshold_of
 from twinsift.runtime import materialize
 
@@ -48,17 +49,19 @@ class DuplicateGraph:
     ) -> DuplicateGraph:
         """Link records of one entity and ``within`` group that score at least ``threshold``.
 
-        With ``focus``, a part of the index, only links that involve its records are sought.
+        With ``focus``, a part of the index, the graph covers only it and its surroundings.
         Records that differ in a ``keep_apart`` column are different sets, though they may link.
         """
-        identity = [*within, *keep_apart]
+        order, identity = TokenOrder.of(index, within), [*within, *keep_apart]
+        if focus is not None:
+            index = order.within_reach(index, focus, threshold)
         sets = (
             searchable(index, within)
             .groupBy("entity_name", *identity, "features")
             .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
         )
-        sets = with_focus(fingerprinted(sets, identity), focus, identity)
-        return cls(fingerprinted(index, identity), ordered_nodes(sets, index, threshold, within))
+        nodes = as_nodes(order.applied(fingerprinted(sets, identity)), threshold)
+        return cls(fingerprinted(index, identity), nodes)
 
     @classmethod
     def of_tables(cls, tables: Tables, threshold: float | None = None) -> DuplicateGraph:

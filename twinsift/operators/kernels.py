@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from twinsift.functions.arrays import Lists, flattened
+from twinsift.functions.arrays import Lists, flattened, positions_in
 from twinsift.functions.text import SCORE_SCALE
 
 Scorer = Callable[[Lists], Callable[[Lists], np.ndarray]]
@@ -43,9 +43,8 @@ def set_cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
 
     def score(queries: Lists) -> np.ndarray:
         asked, rows, sizes = flattened(queries)
-        words = np.searchsorted(vocabulary, asked).clip(max=len(vocabulary) - 1)
-        known = vocabulary[words] == asked
-        rows, words = rows[known], words[known]
+        is_known, words = positions_in(vocabulary, asked)
+        rows = rows[is_known]
         shared = (incidence(rows, words, len(sizes)) @ held.T).astype(np.float64)
         hits = np.where(is_common[words], 0, counts[words])
         places = np.repeat(starts[words] - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
@@ -81,9 +80,8 @@ def best_in_tile(
         strip = queries.slice(start, height)
         scores = score(strip["features"])
         ids = strip["record_id"].to_numpy()
-        own = np.minimum(np.searchsorted(target_ids, ids), len(target_ids) - 1)
-        present = np.flatnonzero(target_ids[own] == ids)
-        scores[present, own[present]] = -np.inf
+        is_target, own_columns = positions_in(target_ids, ids)
+        scores[is_target, own_columns] = -np.inf
         if "block" in strip.column_names:
             blocks = targets["block"].to_numpy()[target_rows]
             scores[strip["block"].to_numpy()[:, None] != blocks] = -np.inf

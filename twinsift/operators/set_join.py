@@ -22,23 +22,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.arrays import as_lists, flattened
-from twinsift.functions.text import SCORE_SCALE, rounded_sql
+from twinsift.functions.text import rounded_sql
 from twinsift.operators import tiles
-from twinsift.operators.relational import broadcast_if_small, first_rows, look_up, stack
+from twinsift.operators.relational import broadcast_if_small, first_rows, stack
+from twinsift.operators.token_order import ROUNDING_MARGIN
 from twinsift.runtime import cores, materialize
 
-# The token order comes from a sample and lists only the most frequent tokens. Any order gives
-# the same links; a good one merely gives small buckets.
-CENSUS_RECORDS = 20_000_000
-CENSUS_TOKENS = 1_000_000
-CENSUS_MIN_COUNT = 3
-
 # Costs, in pairs that the join has to look at.
 CROWDED_PAIRS = 250_000
 PAIRS_PER_POSTING = 100
@@ -46,8 +38,7 @@ PAIRS_PER_CORE = 50_000_000
 PAIRS_PER_TASK = 20_000_000
 MAX_SPLITS = 5
 
-ROUNDING_MARGIN = 1 / SCORE_SCALE
-ROLES = ("is_query", "is_target", "in_focus")
+ROLES = ("is_query", "is_target")
 
 # A posting stands at a ``position`` in its node's tokens. Of the mass before it, ``matched`` names
 # the bucket and ``lost`` was passed over; ``steps`` tokens may be the next one shared.
@@ -96,45 +87,11 @@ WEIGHTED = Measure(
 )
 
 
-def rarest_first(index: DataFrame, within: Sequence[str]) -> Column:
-    """``features`` as ``tokens`` for the join, ordered by their frequency in ``index``.
-
-    The ``within`` columns are mixed into each token, so sets of different groups share nothing.
-    """
-    scope = F.xxhash64(*within)
-    share = CENSUS_RECORDS / max(index.count(), CENSUS_RECORDS)
-    census = (
-        index.where(f"pmod(xxhash64(record_id), 1000000) < {share * 1_000_000}")
-        .select(scope.alias("scope"), F.explode("features").alias("token"))
-        .groupBy(F.expr("token ^ scope AS token"))
-        .count()
-        .where(f"count >= {CENSUS_MIN_COUNT}")
-        .orderBy(F.desc("count"), "token")
-        .limit(CENSUS_TOKENS)
-        .toArrow()
-        .sort_by("token")
-    )
-    frequent = index.sparkSession.sparkContext.broadcast(
-        (np.append(census["token"], np.iinfo(np.int64).max), np.append(census["count"], 0))
-    )
-
-    @F.arrow_udf("array<bigint>")
-    def ordered(features: pa.Array, scopes: pa.Array) -> pa.Array:
-        known, counts = frequent.value
-        values, rows, sizes = flattened(features)
-        values = values ^ scopes.to_numpy()[rows]
-        places = np.searchsorted(known, values)
-        frequency = np.where(known[places] == values, counts[places], 0)
-        return as_lists(values[np.argsort((rows << 32) | frequency, kind="stable")], sizes)
-
-    return ordered("features", scope).alias("tokens")
-
-
 def as_nodes(sets: DataFrame, floor: Column | float, measure: Measure = PLAIN) -> DataFrame:
     """Number and store non-empty sets whose ``tokens`` all follow one order.
 
-    Optional boolean columns narrow the join: only an ``is_query`` set asks, only an ``is_target``
-    set is found, and one side of each link must be ``in_focus``.
+    Optional boolean columns narrow the join: only an ``is_query`` set asks, and only an
+    ``is_target`` set is found.
     """
     nodes = sets.withColumn("floor", F.lit(floor)).selectExpr(
         "*",
@@ -145,14 +102,6 @@ def as_nodes(sets: DataFrame, floor: Column | float, measure: Measure = PLAIN) -
     return materialize(nodes)
 
 
-def ordered_nodes(
-    sets: DataFrame, index: DataFrame, floor: Column | float, within: Sequence[str] = ()
-) -> DataFrame:
-    """Nodes for ``sets`` taken from ``index``, to be matched per entity and ``within`` group."""
-    ordered = sets.withColumn("tokens", rarest_first(index, ["entity_name", *within]))
-    return as_nodes(ordered.drop("features"), floor)
-
-
 def similar_sets(
     nodes: DataFrame,
     partners: int | None = None,
@@ -185,7 +134,7 @@ def similar_sets(
 def _proposed_pairs(nodes: DataFrame, partners: int | None, measure: Measure) -> DataFrame:
     """The distinct node pairs that share a bucket and pass the size and sketch bounds."""
     postings, needs_tiles = _balanced_postings(nodes, partners, measure)
-    sides = ("node", "in_focus", "mass", "lost", "sketch")
+    sides = ("node", "mass", "lost", "sketch")
     # Two lanes per bucket keep the join from pairing postings of which neither is near.
     asking = postings.where("is_query").selectExpr(
         *sides, "bound", f"bucket ^ if({IS_NEAR}, 0, 1) AS lane"
@@ -202,8 +151,7 @@ def _proposed_pairs(nodes: DataFrame, partners: int | None, measure: Measure) ->
     most_shared = """least(mass - lost, other_mass - other_lost,
                            (mass + other_mass - bit_count(sketch ^ other_sketch)) * 0.5D)"""
     possible = met.where(
-        f"pow({most_shared}, 2) >= bound * bound * mass * other_mass"
-        " AND node != other_node AND (in_focus OR other_in_focus)"
+        f"pow({most_shared}, 2) >= bound * bound * mass * other_mass AND node != other_node"
     )
     return possible.select("node", "other_node").distinct()
 
@@ -240,13 +188,9 @@ def _first_postings(nodes: DataFrame, measure: Measure) -> DataFrame:
         "0D AS lost",
         "0 AS position",
     )
-    postings = _advance(_with_steps(roots, measure), measure).selectExpr(
+    return _advance(_with_steps(roots, measure), measure).selectExpr(
         *POSTING, "record_id", "xxhash64(slice(tokens, position + 1, size(tokens))) AS remainder"
     )
-    if "in_focus" in nodes.columns:
-        touched = postings.where("in_focus").select("bucket").distinct()
-        postings = look_up(postings, touched, ["bucket"], "left_semi")
-    return postings
 
 
 def _with_steps(postings: DataFrame, measure: Measure) -> DataFrame:

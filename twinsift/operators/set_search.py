@@ -12,14 +12,14 @@ from twinsift.operators.candidate_lists import (
     lists_for_all_copies,
     ranked,
     searchable,
-    with_focus,
 )
 from twinsift.operators.kernels import Scorer, set_cosines
 from twinsift.operators.neighbourhood import nearby_sets
 from twinsift.operators.records import RECORD
 from twinsift.operators.relational import first_rows, look_up, stack
-from twinsift.operators.set_join import WEIGHTED, as_nodes, ordered_nodes, similar_sets
+from twinsift.operators.set_join import WEIGHTED, as_nodes, similar_sets
 from twinsift.operators.tiles import search_tile_rows, search_tiles
+from twinsift.operators.token_order import TokenOrder
 from twinsift.operators.token_weights import token_weights
 from twinsift.runtime import materialize
 
@@ -36,11 +36,13 @@ def nearest_sets(
     """Each record's up to ``count`` best others that score at least ``floor``. Exact.
 
     Only records that agree in the ``within`` columns match. With ``focus``, a part of the index,
-    just the pairs that involve one of its records are sought.
+    pairs that involve none of its records may be left out.
     """
+    order = TokenOrder.of(index, within)
+    if focus is not None:
+        index = order.within_reach(index, focus, floor)
     records = searchable(index, within)
-    leading = with_focus(leading_copies(records, count), focus, within)
-    nodes = ordered_nodes(leading, index, floor, within)
+    nodes = as_nodes(order.applied(leading_copies(records, count)), floor)
     return lists_for_all_copies(records, nodes, similar_sets(nodes, count), count)
 
 
@@ -51,7 +53,7 @@ def filled_lists(index: DataFrame, count: int, exact_from: Column | float) -> Da
     the sorted-neighbourhood search finds.
     """
     records = searchable(index)
-    nodes = ordered_nodes(leading_copies(records, count), index, exact_from)
+    nodes = as_nodes(TokenOrder.of(index).applied(leading_copies(records, count)), exact_from)
     links = similar_sets(nodes, count).unionByName(nearby_sets(nodes, count))
     # A record has few links, all in different tasks, so limiting them before the shuffle would
     # cost a sort and save nothing.
@@ -65,15 +67,14 @@ def best_matches(
 
     Queries are not compared with each other, and their keys need not be those of the index.
     """
-    columns = (*RECORD, "features")
-    asked = searchable(queries.select(*columns))
-    sides = [
-        first_rows(asked, ["fingerprint"], ["record_id"]).selectExpr("*", "true AS is_query"),
-        first_rows(searchable(index.select(*columns)), ["fingerprint"], ["record_id"], count)
-        .selectExpr("*", "false AS is_query"),
-    ]
-    both = stack(sides).selectExpr("*", "NOT is_query AS is_target")
-    links = similar_sets(ordered_nodes(both, index, floor), count, carry=["fingerprint"])
+    order = TokenOrder.of(index)
+    asked = searchable(queries.select(*RECORD, "features"))
+    offered = searchable(order.within_reach(index.select(*RECORD, "features"), queries, floor))
+    asking = first_rows(asked, ["fingerprint"], ["record_id"]).withColumn("is_query", F.lit(True))
+    targets = first_rows(offered, ["fingerprint"], ["record_id"], count)
+    both = stack([asking, targets.withColumn("is_query", F.lit(False))])
+    both = both.withColumn("is_target", ~F.col("is_query"))
+    links = similar_sets(as_nodes(order.applied(both), floor), count, carry=["fingerprint"])
     lists = ranked(links.withColumn("record_id", F.col("fingerprint")), count)
     by_fingerprint = lists.withColumnRenamed("original_id", "fingerprint")
     owners = asked.selectExpr("fingerprint", "record_id AS original_id")

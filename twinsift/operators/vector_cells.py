@@ -17,6 +17,7 @@ from twinsift.runtime import materialize
 
 # Bounds the centres that are broadcast: 64 MB at 64 dimensions.
 MAX_CELLS = 2**17
+MANY_SEEDS = 1_000
 SAMPLED_VECTORS_PER_CELL = 128
 SAMPLED_PASSES = 2
 DISTANCES_AT_ONCE = 2_000_000
@@ -92,7 +93,7 @@ def learn_cells(
     Stops when at most ``settled_share`` of the vectors are nearer to another cell's mean than to
     their own. Each pass scans ``index`` once and shuffles only per-task sums.
     """
-    seeds = index.orderBy("record_id").limit(min(count, MAX_CELLS)).select("features").toArrow()
+    seeds = _lowest_keys(index, min(count, MAX_CELLS)).select("features").toArrow()
     if not seeds.num_rows:
         return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
     centres = unit_rows(as_matrix(seeds["features"]))
@@ -114,6 +115,15 @@ def sampled_cells(index: DataFrame, vector_count: int, count: int) -> Cells:
     return learn_cells(sample, count, max_passes=SAMPLED_PASSES)
 
 
+def _lowest_keys(index: DataFrame, count: int) -> DataFrame:
+    """The ``count`` first rows. If they are many, not every task sends that many to be merged."""
+    if count > MANY_SEEDS:
+        share = min(0.25, count / max(1, index.count()))
+        for cut_off in index.approxQuantile("record_id", [3 * share], share):
+            index = index.where(F.col("record_id") <= cut_off)
+    return index.orderBy("record_id").limit(count)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     half_squares = (centres * centres).sum(axis=1) / 2
     nearest = np.empty((len(points), count), np.int32)

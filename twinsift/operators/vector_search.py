@@ -24,7 +24,6 @@ from twinsift.operators.candidate_lists import (
     lists_for_all_copies,
     ranked,
     searchable,
-    with_focus,
 )
 from twinsift.operators.metrics import COSINE, Metric
 from twinsift.operators.records import RECORD, tagged
@@ -70,13 +69,14 @@ def nearest_vectors(
     With ``focus``, a part of the index, just the pairs that involve one of its records are scored.
     """
     records = searchable(index)
-    leading = materialize(with_focus(leading_copies(records, count), focus))
+    leading = materialize(leading_copies(records, count))
     if focus is None:
         links = exact_links(leading, leading, count, metric, floor)
     else:
-        inside, outside = leading.where("in_focus"), leading.where("NOT in_focus")
+        changed = searchable(focus).select("fingerprint").distinct()
+        inside = materialize(leading.join(changed, "fingerprint", "left_semi"))
         links = exact_links(inside, leading, count, metric, floor)
-        links = links.unionByName(exact_links(outside, inside, count, metric, floor))
+        links = links.unionByName(exact_links(leading, inside, count, metric, floor))
     return lists_for_all_copies(records, leading, links, count)
 
 

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.runtime import fresh_folder
+from twinsift.runtime import cores, fresh_folder
 
 REPLAY_DELIVERIES = 3
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files of a declared ``schema`` under ``path``, for one job that saves to ``progress``."""
+    """Files of a declared ``schema`` under ``path``, for one job that saves to ``progress``.
+
+    Every batch commits each of the ``partitions`` of a stream's state, and their number is fixed
+    by the first run. The default is one per core.
+    """
 
     spark: SparkSession
     path: str
@@ -24,10 +28,16 @@ class FileFeed:
     progress: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
+    partitions: int | None = None
 
     def stream(self) -> DataFrame:
-        """The feed as a streaming frame."""
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        """The feed as a streaming frame, in a session that differs only in its partitions."""
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if session.conf.get(setting, None) != value:
+                session.conf.set(setting, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.partitions or cores(self.spark))
+        reader = session.readStream.format(self.file_format).schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path)
