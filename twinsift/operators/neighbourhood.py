@@ -2,10 +2,11 @@
 
 A candidate list is filled however low its scores are, and an exact search for low scores would
 have to compare nearly all pairs. This is a sorted-neighbourhood search (Hernandez and Stolfo,
-1995) instead: each set is filed under several suffixes of its rarest-first tokens, the suffixes
-are sorted, and every set is scored against the few hundred filed around it. Sets that share a
-rare token, or a run of common ones, lie side by side. Scores are always true scores; the exact
-join supplies every partner from the duplicate threshold up.
+1995) instead. Each set is filed several times: under its rarest-first tokens from the first, the
+second, ... onwards, and under its tokens commonest first. The filings are sorted, and every set is
+scored, whole, against the few hundred filed around it. Sets that share a rare token, or a run of
+common ones, lie side by side. Scores are always true scores, and the exact join supplies every
+partner from the duplicate threshold up.
 """
 
 from __future__ import annotations
@@ -25,23 +26,24 @@ from twinsift.operators.kernels import LINK_SCHEMA, best_in_tile, link_rows, set
 from twinsift.operators.relational import first_rows, literal_rows, stack
 from twinsift.runtime import cores
 
-# Suffixes start at every token that can be the first shared one of a pair scoring this much.
+# Filings start only at tokens that can be the first shared one of a pair scoring this much.
 LOWEST_SOUGHT_SCORE = 0.75
-MAX_SUFFIXES = 12
+MAX_RARE_FILINGS = 7
 
 WINDOW_ROWS = 320
 OVERLAP_ROWS = 24
 SETS_PER_RANGE = 200_000
+MIN_SETS_PER_RANGE = 1_000
 MAX_RANGES = 50_000
 SAMPLED_SETS_PER_RANGE = 16
 MIN_SAMPLED_SETS = 2_000
 
-# Bits that the tokens after a suffix's first contribute to its sort key.
+# Bits that the tokens after a filing's first contribute to its sort key.
 TAIL_BITS = (10, 8, 7, 6, 5, 5, 4, 4, 3, 3, 2, 2, 2, 2)
 
 
 class SortKey(NamedTuple):
-    """A suffix's first token, a digest of the following ones, and a salt to spread equal ones."""
+    """A filing's first token, a digest of the following ones, and a salt to spread equal ones."""
 
     head: int
     tail: int
@@ -53,64 +55,63 @@ def nearby_sets(nodes: DataFrame, count: int) -> DataFrame:
 
     Every node gets at least ``count`` different partners if its entity has that many.
     """
-    node_count, width = nodes.count(), cores(nodes.sparkSession)
+    node_count = nodes.count()
+    width = min(cores(nodes.sparkSession), node_count // MIN_SETS_PER_RANGE + 1)
     ranges = min(MAX_RANGES, width * (node_count // (width * SETS_PER_RANGE) + 1))
-    borders = _range_borders(nodes, node_count, ranges)
-    suffixes = _suffixes(nodes)
-    filed = [
-        _with_range(suffixes, borders),
-        _shortest_at_borders(suffixes, borders, count + 1),
-        _openers(nodes, ranges, count + 1),
-    ]
+    borders = _range_borders(nodes, node_count, ranges) if ranges > 1 else []
+    filings = _filings(nodes)
+    placed = [_with_range(filings, borders), _openers(nodes, ranges, count + 1)]
+    if borders:
+        placed.append(_shortest_at_borders(filings, borders, count + 1))
     ordered = (
-        stack(filed)
+        stack(placed)
         .repartitionById(ranges, "range")
         .sortWithinPartitions("head", "tail", F.size("features"), "record_id")
-        .select("entity_name", "record_id", "features", "head", "is_last")
+        .select("entity_name", "record_id", "features", "head", "is_commonest")
     )
     return ordered.mapInArrow(lambda batches: _scan(batches, count), LINK_SCHEMA)
 
 
-def _suffixes(nodes: DataFrame) -> DataFrame:
-    """Each whole set once per suffix, with the suffix's first token and a digest of the rest."""
-    starts = f"least({MAX_SUFFIXES}, int(size(tokens) * {1 - LOWEST_SOUGHT_SCORE**2}D) + 1)"
+def _filings(nodes: DataFrame) -> DataFrame:
+    """Each whole set once per filing, with that filing's sort key."""
+    spare = f"int(size(tokens) * {1 - LOWEST_SOUGHT_SCORE**2}D)"
     tail = "0L"
     for distance, bits in enumerate(TAIL_BITS, start=1):
-        token = f"coalesce(get(tokens, start + {distance}), 0)"
+        token = f"coalesce(get(tokens, start + direction * {distance}), 0)"
         tail = f"shiftleft({tail}, {bits}) | ({token} & {2**bits - 1})"
-    return nodes.selectExpr(
-        "*", f"posexplode(slice(tokens, 1, {starts})) AS (start, head)"
-    ).selectExpr(
-        "entity_name",
-        "record_id",
-        "tokens AS features",
-        "head",
-        f"{tail} AS tail",
-        "xxhash64(record_id) AS salt",
-        f"start + 1 = {starts} AS is_last",
+    return (
+        nodes.selectExpr("*", f"explode(sequence(-1, least({MAX_RARE_FILINGS - 1}, {spare}))) AS n")
+        .selectExpr("*", "pmod(n, size(tokens)) AS start", "if(n < 0, -1, 1) AS direction")
+        .selectExpr(
+            "entity_name",
+            "record_id",
+            "tokens AS features",
+            "tokens[start] ^ direction AS head",
+            f"{tail} AS tail",
+            "xxhash64(record_id) AS salt",
+            "n < 0 AS is_commonest",
+        )
     )
 
 
 def _range_borders(nodes: DataFrame, node_count: int, ranges: int) -> list[SortKey]:
-    """Sort keys that cut the suffixes into even ranges.
+    """Sort keys that cut the filings into even ranges.
 
     Spark's own range partitioning samples differently in each run and keeps its borders to itself.
     """
     step = max(1, node_count // max(MIN_SAMPLED_SETS, SAMPLED_SETS_PER_RANGE * ranges))
     sampled = nodes.where(f"pmod(hash(entity_name, record_id), {step}) = 0")
-    keys = _suffixes(sampled).select(*SortKey._fields).toArrow()
+    keys = _filings(sampled).select(*SortKey._fields).toArrow()
     keys = keys.sort_by([(name, "ascending") for name in SortKey._fields])
-    if not keys.num_rows:
-        return []
     chosen = keys.take(np.arange(1, ranges) * keys.num_rows // ranges)
     return [SortKey(**row) for row in chosen.to_pylist()]
 
 
-def _with_range(suffixes: DataFrame, borders: list[SortKey]) -> DataFrame:
-    """Add ``range``, the number of borders at or before each suffix, found by bisection."""
+def _with_range(filings: DataFrame, borders: list[SortKey]) -> DataFrame:
+    """Add ``range``, the number of borders at or before each filing, found by bisection."""
     as_json = json.dumps([border._asdict() for border in borders])
     known = F.from_json(F.lit(as_json), "array<struct<head bigint, tail bigint, salt bigint>>")
-    located = suffixes.withColumn("range", F.lit(0))
+    located = filings.withColumn("range", F.lit(0))
     for bit in reversed(range(len(borders).bit_length())):
         further = F.col("range") + 2**bit
         is_past = F.get(known, further - 1) <= F.struct(*SortKey._fields)
@@ -118,14 +119,14 @@ def _with_range(suffixes: DataFrame, borders: list[SortKey]) -> DataFrame:
     return located
 
 
-def _shortest_at_borders(suffixes: DataFrame, borders: list[SortKey], count: int) -> DataFrame:
-    """The shortest sets of each run of equal suffixes that a border cuts, for both its sides.
+def _shortest_at_borders(filings: DataFrame, borders: list[SortKey], count: int) -> DataFrame:
+    """The shortest sets of each run of equal filings that a border cuts, for both its sides.
 
     They are the best partners of the whole run, however many ranges it fills.
     """
     sides = [(*key[:2], place + side) for place, key in enumerate(borders) for side in (0, 1)]
-    cuts = literal_rows(suffixes.sparkSession, sides, "head bigint, tail bigint, range int")
-    cut_runs = suffixes.join(F.broadcast(cuts), ["head", "tail"], "left_semi")
+    cuts = literal_rows(filings.sparkSession, sides, "head bigint, tail bigint, range int")
+    cut_runs = filings.join(F.broadcast(cuts), ["head", "tail"], "left_semi")
     shortest = first_rows(cut_runs, ["head", "tail"], [F.size("features"), "record_id"], count)
     return shortest.join(F.broadcast(cuts), ["head", "tail"])
 
@@ -137,7 +138,7 @@ def _openers(nodes: DataFrame, ranges: int, count: int) -> DataFrame:
         "record_id",
         "tokens AS features",
         *[f"{np.iinfo(np.int64).min}L AS {name}" for name in SortKey._fields],
-        "true AS is_last",
+        "true AS is_commonest",
         f"explode(sequence(0, {ranges - 1})) AS range",
     )
 
@@ -145,10 +146,11 @@ def _openers(nodes: DataFrame, ranges: int, count: int) -> DataFrame:
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Consecutive rows of one entity, each time with the few rows that follow them."""
     for batch in batches:
-        # A token that nobody else files under leads to no partner.
+        # A rare token that nobody else is filed under leads to no partner.
         same_head = np.diff(batch["head"].to_numpy()) == 0
         has_company = np.append(same_head, True) | np.append(True, same_head)
-        rows = pa.Table.from_batches([batch]).filter(has_company | np.asarray(batch["is_last"]))
+        is_useful = has_company | np.asarray(batch["is_commonest"])
+        rows = pa.Table.from_batches([batch]).filter(is_useful)
         for entity in pc.unique(rows["entity_name"]):
             run = rows.filter(pc.equal(rows["entity_name"], entity))
             for start in range(0, run.num_rows, WINDOW_ROWS):
