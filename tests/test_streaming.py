@@ -51,7 +51,7 @@ def test_a_replayed_batch_loads_nothing_twice(house, folder, data):
 def test_a_replayed_batch_changes_no_verdict(folder, data):
     house = folder.as_bronze([PROVIDER])
     for feed in with_replayed_last_batch(folder.read("landing_rows")):
-        arrivals.judge_arrivals(house, PROVIDER, feed)
+        arrivals.screen_arrivals(house, PROVIDER, feed)
     verdicts = list(expected.stream_deduplicate_arrivals(data))
     assert_same_rows(arrivals.verdicts(house, PROVIDER).collect(), verdicts)
     kept = house.gold("provider_new_submissions").read().selectExpr("arrival_id", "'new'")

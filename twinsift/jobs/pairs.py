@@ -1,4 +1,4 @@
-"""Jobs that list similar provider pairs, with the evidence needed to judge them."""
+"""Jobs that list similar provider pairs, with the evidence needed to decide on them."""
 
 from __future__ import annotations
 

@@ -49,11 +49,11 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each landing provider as existing, a repeat of an earlier submission, or new."""
+    """Class each landing provider as existing, a repeat of an earlier submission, or new."""
     folder = TableFolder(spark, data_dir)
     house = folder.as_bronze([PROVIDER])
     for feed in replay(folder.read("landing_rows")):
-        arrivals.judge_arrivals(house, PROVIDER, feed)
+        arrivals.screen_arrivals(house, PROVIDER, feed)
     return arrivals.verdicts(house, PROVIDER)
 
 

@@ -16,6 +16,7 @@ from twinsift.functions.vectors import DIMENSIONS
 MODEL_SETTING = "spark.twinsift.model.dir"
 WINDOW_TOKENS = 256
 WINDOWS_AT_ONCE = 64
+HASH_MULTIPLIER = 2_654_435_761
 
 logger = logging.getLogger(__name__)
 
@@ -91,9 +92,10 @@ def load_onnx_model(folder: str, window_tokens: int = WINDOW_TOKENS) -> TextMode
 
 def byte_trigram_vectors(texts: list[str]) -> np.ndarray:
     """Signed, hashed counts of each text's byte trigrams: a model that needs no weights."""
-    vectors = np.zeros((len(texts), DIMENSIONS))
-    for vector, text in zip(vectors, texts):
-        data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.int64)
-        mixed = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 2_654_435_761 >> 24
-        vector += np.bincount((mixed >> 1) % DIMENSIONS, (mixed & 1) * 2 - 1, DIMENSIONS)
-    return vectors
+    encoded = [f" {text.lower()} ".encode() for text in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+    rows = np.repeat(np.arange(len(texts)), [len(each) for each in encoded])
+    mixed = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * HASH_MULTIPLIER >> 24
+    signs = ((mixed & 1) * 2 - 1) * (rows[:-2] == rows[2:])
+    places = rows[:-2] * DIMENSIONS + (mixed >> 1) % DIMENSIONS
+    return np.bincount(places, signs, len(texts) * DIMENSIONS).reshape(-1, DIMENSIONS)

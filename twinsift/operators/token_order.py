@@ -6,6 +6,7 @@ links; a good one merely gives few pairs to look at.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,11 @@ from twinsift.functions.arrays import as_lists, flattened, positions_in
 from twinsift.functions.text import SCORE_SCALE
 from twinsift.runtime import materialize
 
-CENSUS_RECORDS = 20_000_000
+# A table this large is counted whole; beyond it the sample grows with the table's square root.
+CENSUS_RECORDS = 100_000
 CENSUS_MIN_COUNT = 3
 MAX_BROADCAST_TOKENS = 1_000_000
+SLOTS_PER_TOKEN = 16
 
 # A score this far below a floor may still be rounded up to it.
 ROUNDING_MARGIN = 1 / SCORE_SCALE
@@ -29,7 +32,10 @@ ROUNDING_MARGIN = 1 / SCORE_SCALE
 
 @dataclass(frozen=True)
 class TokenOrder:
-    """``census`` holds frequent tokens and their counts. ``scope`` is mixed into every token."""
+    """``scope`` is mixed into every token, whose low bits then name its slot in ``census``.
+
+    A slot holds the token's count on a logarithmic scale, or 0 for a rare one.
+    """
 
     census: Broadcast
     scope: Column
@@ -38,7 +44,7 @@ class TokenOrder:
     def of(cls, index: DataFrame, within: Sequence[str] = ()) -> TokenOrder:
         """The order for an index, in which other entities and ``within`` groups share no token."""
         scope = F.xxhash64("entity_name", *within)
-        step = index.count() // CENSUS_RECORDS + 1
+        step = max(1, math.isqrt(index.count() // CENSUS_RECORDS))
         frequent = (
             index.where(f"pmod(xxhash64(record_id), {step}) = 0")
             .select(scope.alias("scope"), F.explode("features").alias("token"))
@@ -48,9 +54,10 @@ class TokenOrder:
             .orderBy(F.desc("count"), "token")
             .limit(MAX_BROADCAST_TOKENS)
             .toArrow()
-            .sort_by("token")
         )
-        census = frequent["token"].to_numpy(), frequent["count"].to_numpy()
+        census = np.zeros(2 ** (SLOTS_PER_TOKEN * frequent.num_rows).bit_length(), np.uint8)
+        levels = (6 * np.log2(frequent["count"].to_numpy())).astype(np.uint8)
+        np.maximum.at(census, frequent["token"].to_numpy() & (len(census) - 1), levels)
         return cls(index.sparkSession.sparkContext.broadcast(census), scope)
 
     def applied(self, sets: DataFrame) -> DataFrame:
@@ -99,10 +106,10 @@ def _rarest_first(
     features: pa.Array, scopes: pa.Array, census: Broadcast
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``flattened``, with each row's scoped tokens by rising count and then by hash."""
-    frequent, counts = census.value
     tokens, rows, sizes = flattened(features)
     tokens = tokens ^ scopes.to_numpy()[rows]
-    is_frequent, places = positions_in(frequent, tokens)
-    keys = rows << 32
-    keys[is_frequent] += counts[places]
-    return tokens[np.argsort(keys, kind="stable")], rows, sizes
+    levels = census.value[tokens & (len(census.value) - 1)]
+    # One sort of (row, level, place) packed into integers is far quicker than a stable argsort.
+    place_bits = len(tokens).bit_length()
+    order = np.sort((rows << 8 | levels) << place_bits | np.arange(len(tokens)))
+    return tokens[order & (2**place_bits - 1)], rows, sizes

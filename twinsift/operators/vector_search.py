@@ -133,7 +133,7 @@ def exact_links(
     offered = _in_home_cells(targets, shared, metric, floor)
     asking = offered if queries is targets else _in_home_cells(queries, shared, metric, floor)
     at_home = search(asking, offered, "cell")
-    if count is not None:
+    if count is not None and floor == ANY_SCORE:
         lists = materialize(ranked(at_home, count))
         at_home, last_places = as_links(lists), as_links(lists.where(f"candidate_rank = {count}"))
         asking = asking.join(last_places, list(RECORD), "left").selectExpr(

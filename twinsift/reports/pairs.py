@@ -1,4 +1,4 @@
-"""Evidence on similar provider pairs, for the people who must judge them."""
+"""Evidence on similar provider pairs, for the people who must decide on them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Judging submissions as they stream in: already on file, a repeat of an earlier one, or new."""
+"""Screening submissions as they stream in: already on file, a repeat of an earlier one, or new."""
 
 from __future__ import annotations
 
@@ -18,8 +18,8 @@ from twinsift.sources.lakehouse import Lakehouse, Table
 from twinsift.streaming.feeds import FileFeed
 
 
-def judge_arrivals(house: Lakehouse, entity: Entity, landing: FileFeed) -> None:
-    """Judge the landed submissions, and keep those judged new in ``gold.NAME_new_submissions``.
+def screen_arrivals(house: Lakehouse, entity: Entity, landing: FileFeed) -> None:
+    """Screen the landed submissions, and keep the new ones in ``gold.NAME_new_submissions``.
 
     A batch seeks only the pairs that involve one of its rows. A late row can turn an earlier
     ``new`` into a ``repeat`` but never the reverse, so findings are only ever added to.
@@ -28,7 +28,7 @@ def judge_arrivals(house: Lakehouse, entity: Entity, landing: FileFeed) -> None:
     on_file = sync_index(house.index(entity.name), texts, WORD_TOKENS).rows
     seen = _submissions(house, entity)
 
-    def judge(batch: DataFrame, _: int) -> None:
+    def screen(batch: DataFrame, _: int) -> None:
         rows = submissions_of(batch, entity, "arrival_id", "received_at")
         text = combined_text(rows, entity.compared(entity.column_types))
         arrived = materialize(rows.withColumn("features", WORD_TOKENS.encode(text)))
@@ -38,7 +38,7 @@ def judge_arrivals(house: Lakehouse, entity: Entity, landing: FileFeed) -> None:
         new = seen.read().join(_findings(house, entity).read(), "arrival_id", "left_anti")
         house.gold(f"{entity.name}_new_submissions").overwrite(new.drop("features"))
 
-    landing.drain(judge)
+    landing.drain(screen)
 
 
 def verdicts(house: Lakehouse, entity: Entity) -> DataFrame:
