@@ -1,6 +1,7 @@
 """The token-set searches against brute force, with the limits for large tables turned down."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -9,8 +10,11 @@ from tests.support.directory import Ranking, components, cosine, grouped
 from tests.support.expected import rarity, with_sizes
 from tests.support.frames import crowded_sets, list_rows, set_index
 from tests.support.tolerances import assert_close_lists
-from twinsift.operators import neighbourhood, set_join, set_search, tiles, token_order
+from twinsift.operators import block_search, neighbourhood, set_join, set_search, tiles, token_order
 from twinsift.operators.duplicate_graph import DuplicateGraph
+from twinsift.operators.families import Families
+from twinsift.reports.duplicates import cluster_cohesion
+from twinsift.reports.thresholds import exact_sweep
 
 SETS = crowded_sets(seed=1)
 RANKING = Ranking.of_sets(SETS)
@@ -72,6 +76,33 @@ def test_graph_answers(spark, regime):
     assert_same_rows(found.collect(), survivors)
 
 
+def test_pairs_are_counted_without_being_listed(spark):
+    thresholds, expected = [0.8, 0.923077, 0.95, 1.0], []
+    for threshold in thresholds:
+        pairs = [pair[:2] for pair in RANKING.pairs(threshold)]
+        flagged, removable = {key for pair in pairs for key in pair}, {high for _, high in pairs}
+        expected.append((threshold, len(pairs), len(flagged), len(removable), len(SETS)))
+    found = exact_sweep(set_index(spark, SETS), thresholds).drop("percent_duplicates")
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.9, 0.95, 0.97])
+def test_cohesion_of_families_that_link_inside_or_only_through_others(spark, threshold):
+    sets = SETS | {max(SETS) + 1: set(range(30, 42))}
+    best = Ranking.of_sets(sets).best
+    others = {key: dict(best(key, floor=threshold)) for key in sets}
+    clusters = grouped((cluster, key) for key, cluster in components(sets, others.get).items())
+    expected = []
+    for cluster, keys in clusters.items():
+        if len(keys) > 1:
+            lowest = min(cosine(sets[a], sets[b]) for a, b in combinations(keys, 2))
+            links = sum(len(others[key]) for key in keys) // 2
+            central = max(keys, key=lambda key: (len(others[key]), -key))
+            expected.append((cluster, len(keys), links, lowest, bool(lowest < threshold), central))
+    found = cluster_cohesion(set_index(spark, sets), threshold).drop("entity_name")
+    assert_same_rows(found.collect(), expected)
+
+
 def test_score_that_rounds_up_to_the_floor_counts(spark):
     index = set_index(spark, {1: {1, 2, 3}, 2: {2, 3, 4}})
     assert DuplicateGraph.of_index(index, 0.666667).pairs().collect() == [(1, 2, 0.666667)]
@@ -81,6 +112,7 @@ def test_near_copies_cost_a_few_links_each(spark):
     sets = {key: {*range(30), 1000 + key} for key in range(3000)}
     graph = DuplicateGraph.of_index(set_index(spark, sets), 0.95)
     assert graph.links(partners=3).count() <= 4 * len(sets)
+    assert Families.of(graph).links().count() == 1
     assert graph.clusters().select("cluster_id", "cluster_size").distinct().collect() == [(0, 3000)]
 
 
@@ -105,11 +137,15 @@ def test_splitting_lowers_the_pairs_to_look_at(spark, monkeypatch):
     assert pairs_looked_at() < unsplit / 5
 
 
-def test_blocks_are_searched_whole_when_cut_into_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("settle_first", [False, True])
+def test_blocks_are_searched_whole_when_cut_into_tiles(spark, monkeypatch, settle_first):
+    if settle_first:
+        monkeypatch.setattr(block_search, "SCORES_PER_RECORD", 0)
+        monkeypatch.setattr(block_search, "SCORES_PER_CORE", 0)
     monkeypatch.setattr(tiles, "SEARCH_TILE_ROWS", 60)
-    monkeypatch.setattr(set_search, "RECORDS_PER_BIN", 50)
+    monkeypatch.setattr(block_search, "RECORDS_PER_BIN", 50)
     blocks = {key: None if key % 11 == 0 else 0 if key % 2 else key % 37 for key in SETS}
-    lists = set_search.nearest_in_blocks(set_index(spark, SETS, area=blocks), "area", 3)
+    lists = block_search.nearest_in_blocks(set_index(spark, SETS, area=blocks), "area", 3)
     members = grouped((block, key) for key, block in blocks.items() if block is not None)
     rankings = [Ranking.of_sets({key: SETS[key] for key in keys}) for keys in members.values()]
     assert_same_rows(list_rows(lists), [place for each in rankings for place in each.lists()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift import registry
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.merging import identifier_clusters, provider_profiles, text_clusters
-from twinsift.operators.records import RECORD
+from twinsift.operators.records import RECORD, token_index
 from twinsift.plans.consolidate import write_consolidated, write_golden_records
 from twinsift.registry import CHILDREN, DIRECTORY, PROVIDER
 from twinsift.reports.duplicates import cluster_cohesion
@@ -40,8 +40,8 @@ def identifier_linked_providers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cluster_cohesion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the provider clusters that only chains hold together, which may join strangers."""
-    graph = DuplicateGraph.of_tables(TableFolder(spark, data_dir).tables([PROVIDER]))
-    return cluster_cohesion(graph).drop("entity_name")
+    index = token_index(TableFolder(spark, data_dir).tables([PROVIDER]))
+    return cluster_cohesion(index, PROVIDER.threshold).drop("entity_name")
 
 
 def golden_provider_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from twinsift.embeddings import CHARACTER_TRIGRAMS
 from twinsift.functions.text import stripped
+from twinsift.operators.block_search import nearest_in_blocks
 from twinsift.operators.candidate_lists import LIST_COLUMNS, with_owner_columns
 from twinsift.operators.landing import submissions_of
 from twinsift.operators.records import token_index
-from twinsift.operators.set_search import (
-    best_matches,
-    nearest_in_blocks,
-    nearest_sets,
-    nearest_weighted_sets,
-)
+from twinsift.operators.set_search import best_matches, nearest_sets, nearest_weighted_sets
 from twinsift.plans.detect import detect_table
 from twinsift.registry import (
     ADDRESS,

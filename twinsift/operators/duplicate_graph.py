@@ -148,18 +148,14 @@ class DuplicateGraph:
         """Each pair of one entity's duplicates once: ``low_id``, ``high_id``, ``search_score``."""
         return self.record_pairs(self.set_pairs())
 
-    def clustered_sets(self, links: DataFrame) -> DataFrame:
-        """The sets that have copies or one of the ``links``, each with its ``cluster_id``."""
-        return (
-            self.sets.join(connected_components(links), list(RECORD), "left")
+    def clusters(self) -> DataFrame:
+        """Every record with the lowest key and the size of its cluster of linked records."""
+        sets = materialize(
+            self.sets.join(connected_components(self.links(1)), list(RECORD), "left")
             .where("cluster_id IS NOT NULL OR copies > 1")
             .withColumn("cluster_id", F.coalesce("cluster_id", "record_id"))
+            .select(*CLUSTER, "fingerprint", "copies")
         )
-
-    def clusters(self) -> DataFrame:
-        """Every record with the lowest key and the size of its cluster of linked records."""
-        linked = self.clustered_sets(self.links(1))
-        sets = materialize(linked.select(*CLUSTER, "fingerprint", "copies"))
         sizes = sets.groupBy(*CLUSTER).agg(F.sum("copies").alias("size"))
         return self._per_record(
             look_up(sets, sizes, CLUSTER).select("fingerprint", "cluster_id", "size"),

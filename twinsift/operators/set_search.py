@@ -13,17 +13,12 @@ from twinsift.operators.candidate_lists import (
     ranked,
     searchable,
 )
-from twinsift.operators.kernels import Scorer, set_cosines
 from twinsift.operators.neighbourhood import nearby_sets
 from twinsift.operators.records import RECORD
 from twinsift.operators.relational import first_rows, look_up, stack
 from twinsift.operators.set_join import WEIGHTED, as_nodes, similar_sets
-from twinsift.operators.tiles import search_tile_rows, search_tiles
 from twinsift.operators.token_order import TokenOrder
 from twinsift.operators.token_weights import token_weights
-from twinsift.runtime import materialize
-
-RECORDS_PER_BIN = 256
 
 
 def nearest_sets(
@@ -101,23 +96,3 @@ def nearest_weighted_sets(index: DataFrame, count: int, floor: Column | float) -
     )
     nodes = as_nodes(sets.drop("entries"), floor, WEIGHTED)
     return lists_for_all_copies(records, nodes, similar_sets(nodes, count, measure=WEIGHTED), count)
-
-
-def nearest_in_blocks(index: DataFrame, block: str, count: int) -> DataFrame:
-    """Each record's ``count`` best others with the same ``block``, however low. Exact."""
-    records = searchable(index, [block])
-    leading = materialize(leading_copies(records, count).withColumn("block", F.xxhash64(block)))
-    return lists_for_all_copies(records, leading, block_links(leading, set_cosines, count), count)
-
-
-def block_links(sets: DataFrame, scorer: Scorer, count: int) -> DataFrame:
-    """Links that include each set's ``count`` best within its integer ``block``.
-
-    Small blocks are packed into bins so that one task call scores many of them; a large block is
-    cut into tiles.
-    """
-    set_count = sets.count()
-    bins = set_count // RECORDS_PER_BIN + 1
-    binned = sets.withColumn("bin", F.expr(f"pmod(xxhash64(block), {bins})"))
-    rows = search_tile_rows(sets, set_count)
-    return search_tiles(binned, binned, ["entity_name", "bin"], scorer, rows, count)

@@ -25,6 +25,7 @@ CENSUS_RECORDS = 100_000
 CENSUS_MIN_COUNT = 3
 MAX_BROADCAST_TOKENS = 1_000_000
 SLOTS_PER_TOKEN = 16
+MIN_SLOTS = 2**18
 
 # A score this far below a floor may still be rounded up to it.
 ROUNDING_MARGIN = 1 / SCORE_SCALE
@@ -32,9 +33,9 @@ ROUNDING_MARGIN = 1 / SCORE_SCALE
 
 @dataclass(frozen=True)
 class TokenOrder:
-    """``scope`` is mixed into every token, whose low bits then name its slot in ``census``.
+    """``census`` is a count-min sketch of the tokens, into each of which ``scope`` is mixed.
 
-    A slot holds the token's count on a logarithmic scale, or 0 for a rare one.
+    It holds a frequent token's count on a logarithmic scale, and 0 for a rare one.
     """
 
     census: Broadcast
@@ -55,9 +56,11 @@ class TokenOrder:
             .limit(MAX_BROADCAST_TOKENS)
             .toArrow()
         )
-        census = np.zeros(2 ** (SLOTS_PER_TOKEN * frequent.num_rows).bit_length(), np.uint8)
+        size = max(MIN_SLOTS, 2 ** (SLOTS_PER_TOKEN * frequent.num_rows).bit_length())
+        census = np.zeros(size, np.uint8)
         levels = (6 * np.log2(frequent["count"].to_numpy())).astype(np.uint8)
-        np.maximum.at(census, frequent["token"].to_numpy() & (len(census) - 1), levels)
+        for slots in _slots(frequent["token"].to_numpy(), census):
+            np.maximum.at(census, slots, levels)
         return cls(index.sparkSession.sparkContext.broadcast(census), scope)
 
     def applied(self, sets: DataFrame) -> DataFrame:
@@ -102,13 +105,17 @@ class TokenOrder:
         return materialize(index.where(is_in_reach(*arguments)))
 
 
+def _slots(tokens: np.ndarray, census: np.ndarray) -> list[np.ndarray]:
+    return [(tokens >> shift) & (len(census) - 1) for shift in (0, 20, 40)]
+
+
 def _rarest_first(
     features: pa.Array, scopes: pa.Array, census: Broadcast
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``flattened``, with each row's scoped tokens by rising count and then by hash."""
     tokens, rows, sizes = flattened(features)
     tokens = tokens ^ scopes.to_numpy()[rows]
-    levels = census.value[tokens & (len(census.value) - 1)]
+    levels = np.min([census.value[slots] for slots in _slots(tokens, census.value)], axis=0)
     # One sort of (row, level, place) packed into integers is far quicker than a stable argsort.
     place_bits = len(tokens).bit_length()
     order = np.sort((rows << 8 | levels) << place_bits | np.arange(len(tokens)))

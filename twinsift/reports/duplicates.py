@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.text import rounded_sql
 from twinsift.functions.values import percent
+from twinsift.operators.block_search import block_links
 from twinsift.operators.duplicate_graph import CLUSTER, DuplicateGraph
+from twinsift.operators.families import Families
 from twinsift.operators.gold_rules import gold_rows, tally_of_graph
+from twinsift.operators.graph import connected_components
 from twinsift.operators.kernels import set_distances
 from twinsift.operators.records import (
     RECORD,
@@ -18,8 +21,7 @@ from twinsift.operators.records import (
     row_counts,
     token_index,
 )
-from twinsift.operators.relational import for_every
-from twinsift.operators.set_search import block_links
+from twinsift.operators.relational import first_rows, for_every, look_up
 from twinsift.registry import PARENT_KEY, Entity, threshold_of
 from twinsift.runtime import materialize
 
@@ -97,14 +99,19 @@ def orphans_by_rule(providers: DuplicateGraph, children: Tables) -> DataFrame:
     return for_every(names.withColumn("gold_rule", F.explode(rules)), counts)
 
 
-def cluster_cohesion(graph: DuplicateGraph) -> DataFrame:
+def cluster_cohesion(index: DataFrame, threshold: float) -> DataFrame:
     """Per cluster of two or more records: how densely it is linked, and its least similar pair."""
-    links = materialize(graph.links().select(*RECORD, "other_id", "other_copies"))
-    degrees = links.groupBy(*RECORD).agg(F.sum("other_copies").alias("degree"))
-    sets = materialize(graph.clustered_sets(links).join(degrees, list(RECORD)))
-    blocks = sets.selectExpr(*RECORD, "tokens AS features", "cluster_id AS block")
+    families = Families.of(DuplicateGraph.of_index(index, threshold))
+    links = materialize(families.links())
+    linked = families.degrees(links, [threshold]).withColumn("degree", F.get("degree", 0))
+    components = connected_components(links).withColumnRenamed("record_id", "head_id")
+    sets = look_up(linked.where("degree > 0"), components, ["entity_name", "head_id"], "left")
+    sets = materialize(sets.withColumn("cluster_id", F.coalesce("cluster_id", "head_id")))
+    # Two sets of a family show every score that the family has.
+    shown = first_rows(sets, ["family", "cluster_id"], ["record_id"], 2)
+    blocks = materialize(shown.selectExpr(*RECORD, "tokens AS features", "cluster_id AS block"))
     distances = (
-        block_links(blocks, set_distances, 1)
+        block_links(blocks, blocks, set_distances, 1)
         .groupBy(*RECORD)
         .agg(F.max("search_score").alias("distance"))
     )
@@ -116,7 +123,7 @@ def cluster_cohesion(graph: DuplicateGraph) -> DataFrame:
             F.sum("copies").alias("member_count"),
             F.expr("sum(copies * degree) DIV 2 AS linked_pairs"),
             F.expr(f"{min_score} AS min_score"),
-            F.expr(f"{min_score} < min(floor) AS is_chained"),
+            (F.expr(min_score) < threshold).alias("is_chained"),
             F.expr("min_by(record_id, struct(-degree, record_id)) AS central_id"),
         )
     )

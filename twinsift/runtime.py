@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
+SPLITS_PER_CORE = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,8 +61,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A large input already has plenty of splits and is returned without a shuffle.
     """
-    width = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > 8 * width else scan.repartition(width)
+    width, splits = cores(scan.sparkSession), scan.rdd.getNumPartitions()
+    return scan if splits > SPLITS_PER_CORE * width else scan.repartition(max(width, splits))
 
 
 def concurrently(

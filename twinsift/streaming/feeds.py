@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,7 @@ REPLAY_DELIVERIES = 3
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files of a declared ``schema`` under ``path``, for one job that saves to ``progress``.
-
-    Every batch commits each of the ``partitions`` of a stream's state, and their number is fixed
-    by the first run. The default is one per core.
-    """
+    """Files of a declared ``schema`` under ``path``, for one job that saves to ``progress``."""
 
     spark: SparkSession
     path: str
@@ -28,26 +24,34 @@ class FileFeed:
     progress: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
-    partitions: int | None = None
+    state_partitions: int | None = None
 
     def stream(self) -> DataFrame:
-        """The feed as a streaming frame, in a session that differs only in its partitions."""
+        """The feed as a streaming frame."""
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.path)
+
+    def stateful_stream(self) -> DataFrame:
+        """The feed in a session of its own, whose aggregates keep ``state_partitions`` stores.
+
+        Every batch commits every store and their number is fixed by the first run, so it should
+        not follow the batch jobs' shuffle partitions. The default is one per core.
+        """
         session = self.spark.newSession()
         for setting, value in self.spark.conf.getAll.items():
             if session.conf.get(setting, None) != value:
                 session.conf.set(setting, value)
-        session.conf.set("spark.sql.shuffle.partitions", self.partitions or cores(self.spark))
-        reader = session.readStream.format(self.file_format).schema(self.schema)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.path)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions or cores(session))
+        return replace(self, spark=session).stream()
 
     def drain(
         self, handle: Callable[[DataFrame, int], None], updates: DataFrame | None = None
     ) -> None:
         """Pass each batch of the waiting files and its number to ``handle``, then stop.
 
-        With ``updates``, an aggregate of ``stream()``, the batches hold its changed rows instead.
+        With ``updates``, an aggregate of ``stateful_stream()``, batches hold its changed rows.
         """
         rows, mode = (self.stream(), "append") if updates is None else (updates, "update")
         query = (

@@ -25,7 +25,7 @@ def count_submissions(house: Lakehouse, landing: FileFeed) -> None:
     """Count how often each source has sent each payload. The state holds digests, not payloads."""
     arrival = F.struct("received_at", "arrival_id")
     totals = (
-        landing.stream()
+        landing.stateful_stream()
         .dropna(subset=["entity_name", "payload"])
         .withColumn("payload_digest", fingerprint("payload"))
         .groupBy(*SUBMISSION, "source_name")
@@ -59,7 +59,7 @@ def count_changes(house: Lakehouse, changes: FileFeed, key: str) -> None:
     """Count each record's changes per commit day and type, a repeated delivery once."""
     delay = F.unix_micros("published_at") - F.unix_micros("committed_at")
     totals = (
-        changes.stream()
+        changes.stateful_stream()
         .select(
             "change_id",
             utc_date("committed_at").alias("commit_date"),
