@@ -189,7 +189,7 @@ def test_updated_clusters_equal_fresh_ones(house):
     assert sorted(sync_clusters(house, NOTES).inputFiles()) == sorted(clusters.inputFiles())
 
 
-def test_merging_a_feed_again_writes_nothing(spark, sample_dir):
+def test_merging_a_feed_again_writes_nothing_unless_the_table_was_reloaded(spark, sample_dir):
     folder = TableFolder(spark, str(sample_dir))
     table = folder.as_bronze([PROVIDER]).bronze(PROVIDER.name)
     merge_changes(table, folder.read("provider_changes"), PROVIDER.key)
@@ -197,6 +197,10 @@ def test_merging_a_feed_again_writes_nothing(spark, sample_dir):
     merge_changes(table, folder.read("provider_changes"), PROVIDER.key)
     assert files_of(table) == written
 
+    table.overwrite(folder.read(PROVIDER.name))
+    merge_changes(table, folder.read("provider_changes"), PROVIDER.key)
+    assert_same_rows(table.read().collect(), expected.merge_provider_changes(Directory(sample_dir)))
+
 
 def test_consolidated_gold_has_no_orphans_and_loses_nothing(spark, house, sample_dir):
     folder = TableFolder(spark, str(sample_dir))

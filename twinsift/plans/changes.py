@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ def merge_changes(table: Table, changes: DataFrame, key: str) -> None:
 
     The table ``NAME_applied_changes`` logs what was applied, deletes included, so a change that
     comes late cannot revive a removed record. It is written last: after a stop in between, the
-    same changes are simply applied again.
+    same changes are simply applied again. A table that was loaded anew starts a new log.
     """
     log = Table(table.spark, f"{table.name}_applied_changes")
     winners = latest_changes(changes, key)
-    if log.exists():
+    history = table.stamp() or uuid.uuid4().hex
+    has_history = log.stamp() == history
+    if has_history:
         applied = log.read().toDF("applied_key", "applied_at", "applied_id")
         is_superseded = F.expr(
             f"{key} = applied_key AND ({', '.join(CHANGE_ORDER)}) <= (applied_at, applied_id)"
@@ -29,5 +33,8 @@ def merge_changes(table: Table, changes: DataFrame, key: str) -> None:
     winners = materialize(winners)
     if change_count := winners.count():
         keys = broadcast_if_small(winners.select(key), change_count)
-        table.overwrite(with_changes(table.read(), winners, keys))
-        log.append(winners.select(key, *CHANGE_ORDER))
+        table.overwrite(with_changes(table.read(), winners, keys), history)
+        if has_history:
+            log.append(winners)
+        else:
+            log.overwrite(winners.select(key, *CHANGE_ORDER), history)
