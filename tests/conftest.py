@@ -12,7 +12,6 @@ from twinsift.sources.lakehouse import Lakehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, so that reliance on it shows."""
-    scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "6g")
@@ -24,8 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
