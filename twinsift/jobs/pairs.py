@@ -34,8 +34,8 @@ def similar_provider_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_pairs_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the provider pairs down to the lowest analysed threshold.
 
-    A few misses would be tolerable here, but none occur: records share so many common tokens
-    that the exact rare-token join proposes fewer pairs than MinHash bands would.
+    A few misses would be tolerable here, but none occur: the exact join splits its crowded
+    buckets and so stays close to linear even at this floor.
     """
     return _provider_pairs(TableFolder(spark, data_dir), min(REPORT_THRESHOLDS))
 

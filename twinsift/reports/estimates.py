@@ -35,8 +35,8 @@ FREQUENT_ONE_IN = 1_000
 FREQUENT_MIN_COUNT = 10
 # Sampled copies to expect of a text that is just frequent; it is missed once in e**32 times.
 EXPECTED_SIGHTINGS = 32
-# With 6,000 records a share has a standard error of at most 0.65 percentage points.
-RATE_SAMPLE_SIZE = 6_000
+# With 4,500 records a share has a standard error of at most 0.75 percentage points.
+RATE_SAMPLE_SIZE = 4_500
 RECALL_SAMPLE_SIZE = 1_000
 
 TOTALS_SCHEMA = "entity_name string, total_record_count bigint"
@@ -77,7 +77,10 @@ def frequent_texts(tables: Tables) -> DataFrame:
 
 
 def duplicate_rates(tables: Tables, sample_size: int = RATE_SAMPLE_SIZE) -> DataFrame:
-    """Per entity the share of sampled records that have a duplicate anywhere in the table."""
+    """Per entity the share of sampled records that have a duplicate anywhere in the table.
+
+    Only the records within reach of the sample take part in the search.
+    """
     index = token_index(tables)
     totals = dict(row_counts(tables).collect())
     about_twice = index.where(_draw() * by_entity(totals) < 2 * sample_size)
