@@ -170,10 +170,14 @@ def _balanced_postings(
     postings = postings.select(*POSTING)
     settled, heaviest = [], 0.0
     while load.avoidable > worth_a_pass and len(settled) < MAX_SPLITS:
-        staying, postings = _split_crowded(load.marking(postings), nodes, measure)
+        staying, moved = _split_crowded(load.marking(postings), nodes, measure)
+        after = _Load.of(moved)
+        if after.avoidable >= load.avoidable:
+            # The crowded sets really are alike, and further tokens will not tell them apart.
+            break
         settled.append(staying)
         heaviest = max(heaviest, load.heaviest_after_split)
-        load = _Load.of(postings)
+        postings, load = moved, after
     return stack([*settled, postings]), max(heaviest, load.heaviest) > PAIRS_PER_TASK
 
 
