@@ -78,6 +78,20 @@ def greedy_removals(edges: DataFrame) -> DataFrame:
     return stack(removed).distinct()
 
 
+def lowest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges that a task holds, and the lowest node that each is connected to.
+
+    Roots are hooked under lower roots until no edge joins two of them.
+    """
+    ids, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    root = np.arange(len(ids))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return ids, ids[root]
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("least(record_id, other_id) AS low", "greatest(record_id, other_id) AS high")
     return edges.where("record_id != other_id").selectExpr("entity_name", *ends).distinct()
@@ -105,15 +119,9 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _lowest_connected(edges: pa.Table) -> pa.Table:
-    """Components of one entity's edges, by hooking roots under lower roots until none differ."""
-    ids, ends = np.unique(np.stack([edges["low"], edges["high"]]), return_inverse=True)
-    root = np.arange(len(ids))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
+    ids, lowest = lowest_reachable(np.asarray(edges["low"]), np.asarray(edges["high"]))
     names = pa.repeat(edges["entity_name"][0], len(ids))
-    return pa.table({"entity_name": names, "record_id": ids, "cluster_id": ids[root]})
+    return pa.table({"entity_name": names, "record_id": ids, "cluster_id": lowest})
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
