@@ -47,6 +47,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the exclusive end of each maximal run of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

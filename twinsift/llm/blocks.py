@@ -9,7 +9,7 @@ texts are shuffled once however many passes read them, because Spark reuses that
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,22 @@ def block_count(docs: DataFrame) -> int:
     return max(cores(docs.sparkSession), math.ceil(size / BLOCK_BYTES))
 
 
+def summed(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum over all batches of ``count``, an array of a fixed ``size``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(map(count, batches), np.zeros(size, np.int64))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = rows.mapInArrow(per_task, "cell bigint, count bigint")
+    cells, sums = map(np.asarray, partial.groupBy("cell").sum("count").toArrow())
+    totals = np.zeros(size, np.int64)
+    totals[cells] = sums
+    return totals
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket that owns each well-mixed 64-bit hash, by its upper half."""
     return ((hashes.view(np.uint64) >> 32) * buckets >> 32).view(np.int64)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.llm.arrays import ranges, run_starts
+from twinsift.llm.blocks import summed
 from twinsift.llm.texts import ROW_BYTES, UNPUNCTUATED, Words, corpus, gram_hashes, slices
 from twinsift.operators.relational import stack
 
@@ -137,18 +138,12 @@ def _word_surprise(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The bits of information in each of the items' words, by its share of the corpus."""
     shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"], SEARCHED_AT_ONCE):
-                codes = _coded(Words(batch["text"][rows], UNPUNCTUATED), shared.value)
-                counts += np.bincount(codes - UNKNOWN, minlength=size)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial = docs.select("text").mapInArrow(count, "word bigint, count bigint")
-    words, totals = map(np.asarray, partial.groupBy("word").sum("count").toArrow())
-    counts = np.ones(size)
-    counts[words] += totals
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        texts = batch["text"]
+        parts = (Words(texts[rows], UNPUNCTUATED) for rows in slices(texts, SEARCHED_AT_ONCE))
+        return sum(np.bincount(_coded(part, shared.value) + 1, minlength=size) for part in parts)
+
+    counts = summed(docs.select("text"), count, size) + 1
     return np.log2(counts.sum() / counts[1:])
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm import decontamination, packing, substring_dedup, suffix_dedup
+from twinsift.llm import decontamination, packing, pii, simhash, substring_dedup, suffix_dedup
+from twinsift.llm.language_model import BloomLanguageModel
+from twinsift.llm.quality import QualityClassifier
+from twinsift.llm.toxicity import ToxicityClassifier
 from twinsift.sources.folder import TableFolder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+KEY_SETTING = "spark.twinsift.pseudonym.secret"
+DEMONSTRATION_KEY = "demonstration only"
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +35,49 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash, in hex, and the first document of its near-duplicates."""
+    groups = simhash.near_duplicate_groups(TableFolder(spark, data_dir).read("documents"))
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text with pseudonyms for personal identifiers, and their number."""
+    docs = TableFolder(spark, data_dir).read("documents")
+    result = pii.pseudonymized(F.col("text"), pseudonym_key(spark))
+    return docs.select("doc_id", F.inline(F.array(result)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learned from four fifths of the labels."""
+    docs = TableFolder(spark, data_dir).read("documents")
+    return _predictions(quality_classifier(spark, data_dir).scores(docs), GOOD_FROM)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model learned from six sevenths of the documents."""
+    docs = TableFolder(spark, data_dir).read("documents")
+    held_out = _in_fold(2, of=7)
+    model = BloomLanguageModel.fit(docs.where(~held_out))
+    return model.scores(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of the labels."""
+    tables = TableFolder(spark, data_dir)
+    docs = tables.read("documents")
+    classifier = ToxicityClassifier.fit(docs, _training_labels(tables, "toxic"))
+    return _predictions(classifier.scores(docs), TOXIC_FROM)
+
+
 def repeated_word_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 13-word runs that an earlier document holds, and account for what is left."""
     docs = TableFolder(spark, data_dir).read("documents")
@@ -53,3 +104,32 @@ def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     pieces = packing.decompose(packing.tokenize(docs, tokenizer, END_OF_DOCUMENT))
     checked = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return packing.number_sequences(checked).withColumn("offset", F.lit(0).cast("bigint"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier learned from the folder's documents and four fifths of its labels."""
+    tables = TableFolder(spark, data_dir)
+    return QualityClassifier.fit(tables.read("documents"), _training_labels(tables, "quality"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.twinsift.pseudonym.secret``; without it, a public one and a warning."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is unset: anyone can undo the pseudonyms.", KEY_SETTING)
+    return DEMONSTRATION_KEY
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the written ``doc_id`` leaves this remainder; false for a null."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
+
+
+def _training_labels(tables: TableFolder, column: str) -> DataFrame:
+    labels = tables.read("labels").where(~_in_fold(0, of=5))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)

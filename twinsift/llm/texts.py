@@ -37,6 +37,14 @@ def corpus(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until it clashes with no column of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def precedence(doc_ids: Texts) -> np.ndarray:
     """Document ids for deciding which comes first: a null comes last."""
     return np.asarray(doc_ids.fill_null(LAST_ID))
@@ -49,11 +57,13 @@ def slices(texts: Texts, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
-def per_text(measure: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str) -> Column:
+def per_text(
+    measure: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str, size: int = SLICE_BYTES
+) -> Column:
     """A column of one number per text, computed slice by slice. Only the text leaves the JVM."""
 
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([measure(texts[rows]) for rows in slices(texts)]))
+        return pa.array(np.concatenate([measure(texts[rows]) for rows in slices(texts, size)]))
 
     return F.arrow_udf(measured, kind)(text)
 
