@@ -31,10 +31,11 @@ from twinsift.operators.relational import first_rows
 
 DICTIONARY_BYTES = 64 << 10
 WINDOWS_PER_DICTIONARY = 5000
+TRAINING_SAMPLES = 8
 COMPRESSED_AT_ONCE = 6 << 20
-# A window is typical of toxic text if this share of the documents with it are toxic, after adding
-# a few imagined documents that are toxic at the overall rate.
-TYPICAL_SHARE, IMAGINED_DOCUMENTS = 0.55, 2
+# A window is typical of toxic text if the toxic share of its documents lies this far from the
+# overall rate towards 1, after adding a few imagined documents that are toxic at the overall rate.
+TYPICAL_LEAD, IMAGINED_DOCUMENTS = 0.45, 3
 # Zstandard does not try to compress very short inputs.
 PADDING = bytes(32)
 LEFTOVER_CHOICES, SAVING_CHOICES = range(4), range(1, 7)
@@ -70,7 +71,7 @@ class Dictionaries:
         )
         counts = usage.groupBy("window").agg(*(F.sum(name).alias(name) for name in ("docs", "toxic")))
         share = (F.col("toxic") + IMAGINED_DOCUMENTS * rate) / (F.col("docs") + IMAGINED_DOCUMENTS)
-        sides = counts.withColumn("is_typical", share >= max(TYPICAL_SHARE, (1 + rate) / 2))
+        sides = counts.withColumn("is_typical", share > rate + TYPICAL_LEAD * (1 - rate))
         sides = sides.where("is_typical OR docs > toxic")
         order = [F.desc("docs"), "window"]
         chosen = first_rows(sides, ["is_typical"], order, WINDOWS_PER_DICTIONARY, "rank").collect()
@@ -184,13 +185,15 @@ def _usage(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.
 
 
 def _trained(windows: list[bytes]) -> bytes:
-    """A dictionary for the windows. Too few for the trainer are a dictionary as they stand."""
+    """A dictionary for the windows. Room that the trainer leaves goes to the commonest windows
+    that it cut or left out, which are all of them if they were too few to train on."""
+    samples = [b"".join(windows[first::TRAINING_SAMPLES]) for first in range(TRAINING_SAMPLES)]
     try:
-        samples = [b"".join(windows[first::8]) for first in range(8)]
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=6, split_point=1.0)
+        content = trained.as_bytes()
     except zstandard.ZstdError:
-        return b"".join(windows)
-    return trained.as_bytes()
+        content = b""
+    return b"".join([content, *(its for its in windows if its not in content)])[:DICTIONARY_BYTES]
 
 
 def _lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
