@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def encoder():
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1, max_size=4))
+@example(["J\u030cob <|ENDOFTEXT|> <|endoftext|>a.", "", "b", ".c"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert encoder._splits_at_words
     assert encoder.encode(pa.array(texts)) == encoder._whole(pa.array(texts))

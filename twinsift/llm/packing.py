@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from twinsift.llm.arrays import offsets_of
-from twinsift.llm.texts import LOWER_CASE, SPACE, Words, as_binary, as_bytes, corpus, slices
+from twinsift.llm.texts import SPACE, Words, as_binary, as_bytes, corpus, slices
 from twinsift.operators.keys import numbered
 from twinsift.runtime import materialize
 
@@ -121,13 +121,16 @@ class _Encoder:
         return pa.array(self._ids(texts.to_pylist()), pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        words = Words(_with_marks_set_apart(texts), LOWER_CASE)
+        words = Words(_with_marks_set_apart(texts))
         coded = words.spelled().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        spelled = pc.ascii_rtrim(coded.dictionary.view(pa.string()), " ")
+        # Case can matter beside a combining accent, and in the name of a special token.
+        folded = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled)
+        distinct = folded.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids([word[:-1].decode() for word in new])))
+        self._known.update(zip(new, self._ids([word.decode() for word in new])))
         ids = pa.array([self._known[word] for word in distinct], pa.binary())
         data, offsets = as_bytes(ids.take(coded.indices))
         return as_binary(data, offsets[words.offsets])
