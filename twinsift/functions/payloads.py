@@ -25,13 +25,15 @@ def payload_fields(payload: Column | str) -> Column:
     """The top-level fields of a JSON object as a map of texts; null for anything else.
 
     Spark's parser stops after the first value and would overlook trailing text, so the payload
-    is parsed as the first of exactly two list items, the second being an end mark.
+    is parsed as the first of exactly two list items, the second being an end mark. The mark holds
+    the payload's own digest, which no payload can contain.
     """
-    enclosed = F.concat(F.lit("["), payload, F.lit(f',{{"{END_MARK}":""}}]'))
+    digest = F.md5(payload)
+    enclosed = F.concat(F.lit("["), payload, F.lit(f',{{"{END_MARK}":"'), digest, F.lit('"}]'))
     parsed = F.from_json(enclosed, "array<map<string,string>>", STRICT_JSON)
 
     def first_of_two(items: Column) -> Column:
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[END_MARK].isNotNull()
+        is_whole = (F.size(items) == 2) & (F.get(items, 1)[END_MARK] == digest)
         return F.when(is_whole, F.get(items, 0))
 
     return F.transform(F.array(parsed), first_of_two)[0]
