@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from twinsift.operators.relational import look_up, stack
 from twinsift.runtime import materialize
 
 EDGES_PER_TASK = 1_000_000
+# What a task knows of a record, ordered by how much that of a lower neighbour decides.
+REMOVED, UNKNOWN, PENDING, KEPT = range(4)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -125,20 +128,35 @@ def _lowest_connected(edges: pa.Table) -> pa.Table:
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one key range of edges in order and name the records that certainly go."""
-    kept, removed, first = set(), set(), None
-    previous = None
-    for batch in batches:
-        for entity, high, low, has_lower in zip(*batch.to_pydict().values()):
-            record, neighbour = (entity, high), (entity, low)
-            first = first or record
-            # The range before this one may hold further edges of the first record.
-            if record not in (previous, first):
-                kept.add(record)
-            previous = record
-            if neighbour not in removed:
-                kept.discard(record)
-                if neighbour in kept or not has_lower:
-                    removed.add(record)
-    if removed:
-        yield pa.record_batch(list(map(pa.array, zip(*removed))), names=list(RECORD))
+    """Name the records that certainly go, from one key range of edges in order."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    for number, entity in enumerate(edges["entity_name"].unique()):
+        own = edges.filter(pc.equal(edges["entity_name"], entity))
+        ids, (high, low) = np.unique(np.stack([own["high"], own["low"]]), return_inverse=True)
+        fate = np.full(len(ids), UNKNOWN)
+        fate[low[np.asarray(own["has_lower"].is_null())]] = KEPT
+        fate[high] = PENDING
+        # The range before this one may hold further edges of the first record.
+        if number == 0:
+            fate[high[0]] = REMOVED if (fate[low[high == high[0]]] == KEPT).any() else UNKNOWN
+        _decide(fate, high, low)
+        gone = ids[fate == REMOVED]
+        yield pa.record_batch([pa.repeat(entity, len(gone)), gone], list(RECORD))
+
+
+def _decide(fate: np.ndarray, high: np.ndarray, low: np.ndarray) -> None:
+    """Settle the pending records in rounds over all edges. What is left when a round settles
+    few are chains, in which each record waits for the one before; they are walked in order."""
+    outcome = np.array([KEPT, UNKNOWN, PENDING, REMOVED])
+    before = math.inf
+    while (waiting := fate[high] == PENDING).any():
+        high, low = high[waiting], low[waiting]
+        records, firsts = np.unique(high, return_index=True)
+        if len(high) < 0.9 * before:
+            fate[records] = outcome[np.maximum.reduceat(fate[low], firsts)]
+        else:
+            for record, neighbours in zip(records, np.split(low, firsts[1:])):
+                fate[record] = outcome[fate[neighbours].max()]
+        before = len(high)
