@@ -39,11 +39,13 @@ def labels_of(spark, rows):
 
 def fitted(spark, kind, example):
     docs = frame(spark, [(n, example(n)[0]) for n in range(100, 700)] + odd_rows())
-    labels = [(n, example(n)[1]) for n in (*range(100, 700), 100)] + [(None, 1), (4, None), (999, 0)]
-    return kind.fit(docs, labels_of(spark, labels))
+    labels = [(n, example(n)[1]) for n in (*range(100, 700), 100)]
+    return kind.fit(docs, labels_of(spark, [*labels, (None, 1), (4, None), (999, 0)]))
 
 
-@pytest.fixture(scope="module", params=[(QualityClassifier, graded), (ToxicityClassifier, moderated)])
+@pytest.fixture(
+    scope="module", params=[(QualityClassifier, graded), (ToxicityClassifier, moderated)]
+)
 def trained(request, spark):
     return fitted(spark, *request.param), request.param[1]
 

@@ -52,7 +52,9 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
 
 
 @pytest.mark.parametrize("bytes_per_pass", [decontamination.ITEM_BYTES_PER_PASS, 1500])
-def test_each_leak_gets_the_score_of_a_full_alignment(spark, benchmark, monkeypatch, bytes_per_pass):
+def test_each_leak_gets_the_score_of_a_full_alignment(
+    spark, benchmark, monkeypatch, bytes_per_pass
+):
     monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", bytes_per_pass)
     found = benchmark_matches(frame(spark, odd_rows() + leaky_rows()), benchmark).collect()
     expected = []

@@ -31,7 +31,8 @@ def exact_scores(training, rows):
 
     def stored(gram):
         unit = min(len(gram), 2)
-        return 0.75 * unit * 2 ** (counts[gram] // unit).bit_length() - 0.5 if counts[gram] >= unit else 0
+        level = (counts[gram] // unit).bit_length()
+        return 0.75 * unit * 2**level - 0.5 if level else 0
 
     def chance(gram):
         if len(gram) == 1:
@@ -73,9 +74,10 @@ def test_the_filter_never_reads_low_and_rarely_high():
 
 def test_the_baseline_is_exact_and_the_model_is_close_to_exact_counts(scores):
     expected = in_order(exact_scores(TRAINING, SCORED))
-    assert [row[:3] for row in scores] == [row[:3] for row in expected]
-    assert [row[3] for row in scores] == pytest.approx([row[3] for row in expected], rel=1e-9)
-    assert [row[4] for row in scores] == pytest.approx([row[4] for row in expected], rel=0.02, abs=3)
+    assert scores == [
+        (*counts, pytest.approx(base, rel=1e-9), pytest.approx(score, rel=0.02, abs=3))
+        for *counts, base, score in expected
+    ]
 
 
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(scores):

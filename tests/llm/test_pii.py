@@ -83,7 +83,8 @@ def pseudonyms(spark):
 def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
     domain = [list(symbols) for symbols in product(range(3), range(10), range(7))]
     rows = spark.createDataFrame([(symbols,) for symbols in domain], "symbols array<int>")
-    images = [row[0] for row in rows.select(feistel(rows.symbols, F.lit([3, 10, 7]), KEY)).collect()]
+    permuted = rows.select(feistel(rows.symbols, F.lit([3, 10, 7]), KEY))
+    images = [row[0] for row in permuted.collect()]
     assert sorted(images) == domain
     assert sum(image == symbols for image, symbols in zip(images, domain)) < 8
 

@@ -63,7 +63,9 @@ def test_the_whole_run_packs_most_documents_and_no_two_copies(spark, tables):
     ("job", "label", "accuracy"),
     [(jobs.quality_scores, "quality", 0.97), (jobs.toxicity_scores, "toxic", 0.92)],
 )
-def test_held_out_labels_are_predicted_and_never_learned(spark, tables, tmp_path, job, label, accuracy):
+def test_held_out_labels_are_predicted_and_never_learned(
+    spark, tables, tmp_path, job, label, accuracy
+):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
@@ -73,8 +75,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, tables, tmp_path
     (tmp_path / "documents.parquet").symlink_to(tables.path("documents"))
     rows = job(spark, str(tmp_path)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
-    right = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
-    assert sum(right) >= accuracy * len(right)
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    assert sum(row.predicted == truth[row.doc_id] for row in judged) >= accuracy * len(judged)
 
 
 def test_the_language_model_learns_from_all_but_the_held_out_documents(spark, tables):

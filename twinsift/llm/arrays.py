@@ -15,6 +15,7 @@ PRIME_4 = 0x85EBCA77C2B2AE63
 PRIME_5 = 0x27D4EB2F165667C5
 SEED = 42
 STRIPE_BYTES = 32
+LOWER_HALF = 0xFFFFFFFF
 
 
 class Groups:
@@ -115,7 +116,7 @@ def xxh64(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
         hashes[at] = _rotated(hashes[at] ^ lane, 27) * PRIME_1 + PRIME_4
     tails = lanes[starts + (sizes & ~7)]
     at = np.flatnonzero(sizes & 4 > 0)
-    hashes[at] = _rotated(hashes[at] ^ (tails[at] & 0xFFFFFFFF) * PRIME_1, 23) * PRIME_2 + PRIME_3
+    hashes[at] = _rotated(hashes[at] ^ (tails[at] & LOWER_HALF) * PRIME_1, 23) * PRIME_2 + PRIME_3
     tails[at] >>= 32
     for offset in range(3):
         at = np.flatnonzero(sizes & 3 > offset)

@@ -102,7 +102,8 @@ def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     its ``offset`` is 0. ``tokenizer_dir`` defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.decompose(packing.tokenize(docs, tokenizer, END_OF_DOCUMENT))
-    checked = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    checked = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.number_sequences(checked).withColumn("offset", F.lit(0).cast("bigint"))
 
 

@@ -30,6 +30,8 @@ DAY_RADICES = (17, 4297)
 # Areas 001-899 without 666, groups 01-99 and serials 0001-9999.
 SOCIAL_SECURITY_RADICES = (898, 99, 9999)
 UNASSIGNED_AREA = 666
+# International calling codes: their first digits tell whether they have one, three or two.
+CALLING_CODE = r"\+[17]|\+(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[58]|9[679]|\d)\d"
 # A match may not be part of a longer word or number, but a time may follow a date.
 BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<!\d[.-](?=\d))", r"(?!(?!T\d)[A-Za-z0-9]|(?<=\d)[.-]\d)"
 
@@ -153,7 +155,7 @@ def _address(value: Column, permute: Permutation) -> Column:
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
-    country, national = _cut(value, r"\+[17]|\+(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[58]|9[679]|\d)\d")
+    country, national = _cut(value, CALLING_CODE)
     return F.concat(country, _other_digits(national, permute))
 
 
@@ -202,7 +204,9 @@ def _date_format(layout: str) -> Format:
 
 FORMATS = (
     Format("email", r"[\w.%+\p{L}-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("secret", r"""(?i:token|secret|key|password)["']? ?[:=] ?["']?[0-9a-f]{32,128}""", _secret),
+    Format(
+        "secret", r"""(?i:token|secret|key|password)["']? ?[:=] ?["']?[0-9a-f]{32,128}""", _secret
+    ),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _iban, _is_iban),
     Format(
         "card",

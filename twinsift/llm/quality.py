@@ -157,7 +157,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     hashes, places = words.hashes(), words.places()
     owners = words.text_numbers().astype(np.uint64) << FEATURE_BITS
-    opening, closing = SHAPES[words.data[words.starts[:-1]]], SHAPES[words.data[words.starts[1:] - 2]]
+    opening, closing = (SHAPES[words.data[at]] for at in (words.starts[:-1], words.starts[1:] - 2))
     repeats = (hashes == np.roll(hashes, 1)) & (places > 0)
     shapes = mixed((opening.astype(np.uint64) << 8 | closing) << 1 | repeats)
     border, pairs = 1 << SHAPE_FEATURE_BITS, []

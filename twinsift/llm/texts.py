@@ -58,7 +58,10 @@ def slices(texts: Texts, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def per_text(
-    measure: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str, size: int = SLICE_BYTES
+    measure: Callable[[pa.Array], np.ndarray],
+    kind: str,
+    text: Column | str,
+    size: int = SLICE_BYTES,
 ) -> Column:
     """A column of one number per text, computed slice by slice. Only the text leaves the JVM."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.arrays import as_matrix, as_vectors
-from twinsift.llm.arrays import distinct
+from twinsift.llm.arrays import LOWER_HALF, distinct
 from twinsift.llm.supervised import Logistic, SampleBound, labelled_sample
 from twinsift.llm.texts import UNPUNCTUATED, Words, as_binary, corpus, per_text, slices
 from twinsift.operators.relational import first_rows
@@ -67,18 +67,17 @@ class Dictionaries:
         """Train each on the commonest windows of its kind, counted over a labelled sample."""
         rate = sample.agg(F.avg("label")).first()[0] or 0.0
         usage = sample.select("text", "label").mapInArrow(
-            lambda batches: _usage(batches, window_words), "window binary, docs bigint, toxic bigint"
+            lambda batches: _usage(batches, window_words), "window binary, docs long, toxic long"
         )
-        counts = usage.groupBy("window").agg(*(F.sum(name).alias(name) for name in ("docs", "toxic")))
+        counts = usage.groupBy("window").sum().toDF(*usage.columns)
         share = (F.col("toxic") + IMAGINED_DOCUMENTS * rate) / (F.col("docs") + IMAGINED_DOCUMENTS)
         sides = counts.withColumn("is_typical", share > rate + TYPICAL_LEAD * (1 - rate))
         sides = sides.where("is_typical OR docs > toxic")
         order = [F.desc("docs"), "window"]
         chosen = first_rows(sides, ["is_typical"], order, WINDOWS_PER_DICTIONARY, "rank").collect()
         chosen.sort(key=lambda row: row.rank)
-        toxic, ordinary = (
-            [b" " + row.window for row in chosen if row.is_typical == side] for side in (True, False)
-        )
+        toxic = [b" " + row.window for row in chosen if row.is_typical]
+        ordinary = [b" " + row.window for row in chosen if not row.is_typical]
         content = _trained(toxic)
         shortest = int(np.median(_lengths(content, toxic))) if toxic else 0
         return cls(content, _trained(ordinary), shortest, window_words)
@@ -97,7 +96,8 @@ class Dictionaries:
             suspects[(leftovers[codes] <= choice.leftover) & (savings[codes] >= choice.saving)]
             for choice in choices
         )
-        return np.column_stack([np.bincount(its, minlength=len(texts)) for its in (owners, *flagged)])
+        counts = [np.bincount(its, minlength=len(texts)) for its in (owners, *flagged)]
+        return np.column_stack(counts)
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,8 @@ class ToxicityClassifier:
         """The probability that a text is toxic. Null and blank texts share one score."""
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            return self.calibration(_evidence(*self.dictionaries.measure(texts, (self.thresholds,)).T))
+            windows, flagged = self.dictionaries.measure(texts, (self.thresholds,)).T
+            return self.calibration(_evidence(windows, flagged))
 
         return per_text(probabilities, "double", text, COMPRESSED_AT_ONCE)
 
@@ -170,7 +171,7 @@ def _windows(texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray
 
 def _once_per_text(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = distinct(owners.astype(np.int64) << 32 | codes)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return pairs >> 32, pairs & LOWER_HALF
 
 
 def _usage(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
