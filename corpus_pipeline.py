@@ -1,6 +1,6 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate, protect and pack.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
+Each stage is a function of ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` has the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they got.
 A null text counts as empty and stays null, and an empty table passes through as an empty table.
 """
