@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tests.support.directory import CHILDREN, ENTITIES, FEEDS
 
-TABLES = [*ENTITIES, *FEEDS, "documents", "embeddings"]
+TABLES = [*ENTITIES, *FEEDS, "provider_change_vectors", "documents", "embeddings"]
 FIRST_KEY = 2**41
 MIDNIGHT = datetime(2026, 1, 20, tzinfo=UTC)
 CHAIN = range(FIRST_KEY, FIRST_KEY + 9)
@@ -28,6 +28,7 @@ def write_with_odd_rows(source, target):
     added = {name: _children(name) for name in CHILDREN} | {
         "provider": _providers(),
         "provider_vectors": _vectors("provider_id", embedded_at=MIDNIGHT),
+        "provider_change_vectors": _vectors("change_id", embedded_at=MIDNIGHT),
         "embeddings": _vectors("vec_id"),
         "provider_changes": _changes(),
         "landing_rows": _landing_rows(),

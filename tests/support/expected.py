@@ -699,3 +699,16 @@ def stream_change_activity(data):
     for day, rows in days.items():
         late = sum(row["published_at"] - row["committed_at"] > timedelta(days=1) for row in rows)
         yield *day, len(rows), len({row["provider_id"] for row in rows}), late
+
+
+@expects
+def text_keyed_table_to_gold(data):
+    name, key = "network_participation", "participation_id"
+    firsts = {row[key]: row for row in reversed(data.records(name).values())}
+    keys = sorted(each for each in firsts if each is not None)
+    columns = [column for column in data.compared(name) if column != key]
+    sets = {place: set(words(text_of(firsts[each], columns))) for place, each in enumerate(keys)}
+    lists = Ranking.of_sets(sets).lists()
+    best = {at: (keys[to], score) for at, rank, to, score in lists if rank == 1 and score >= 0.93}
+    gold_rows = original_rule(sets, lists, 0.93)
+    return [(each, gold_rows[at], *best.get(at, (None, None))) for at, each in enumerate(keys)]

@@ -5,9 +5,19 @@ from collections import Counter
 from hashlib import md5
 
 import numpy as np
+import xxhash
 from pytest import approx
 
-from tests.support.directory import ENTITIES, SWEEP, THRESHOLDS, Ranking, cosine, grouped, words
+from tests.support.directory import (
+    ENTITIES,
+    SWEEP,
+    THRESHOLDS,
+    Ranking,
+    cosine,
+    grouped,
+    original_rule,
+    words,
+)
 from tests.support.expected import blocked_address_candidates, share, silver_combined_text
 
 TOLERANCES = {}
@@ -105,6 +115,55 @@ def vector_topk_approximate(data, rows):
     assert_close_lists(rows, exact, lambda a, b: units[a] @ units[b], math.inf, 0.95, 0.05)
 
 
+@tolerates
+def redetect_model_vectors(data, rows):
+    returned = data.vectors("provider_change_vectors")
+    vectors = dict(data.existing_vectors)
+    for key, change in data.latest_changes.items():
+        vectors.pop(key, None)
+        if change["change_type"] != "delete" and change["change_id"] in returned:
+            vectors[key] = returned[change["change_id"]]
+    units = {key: np.array(each) / np.linalg.norm(each) for key, each in vectors.items()}
+    exact = Ranking.of_vectors(vectors).lists()
+    assert_close_lists(rows, exact, lambda a, b: units[a] @ units[b], math.inf, 0.95, 0.05)
+    assert sorted(rows) == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
+
+    def places(lists):
+        return {(key, rank, round(score, 5)) for key, rank, _, score in lists if score >= 0.75}
+
+    altered = places(exact) - places(Ranking.of_vectors(data.existing_vectors).lists())
+    assert len(altered & places(rows)) >= 0.9 * len(altered)
+
+
+def assert_dense_detection(data, name, rows):
+    sets, threshold = data.sets(name), THRESHOLDS[name]
+    assert sorted(row.record_id for row in rows) == list(sets)
+    units = {row.record_id: np.array(row.embedding) for row in rows if row.embedding is not None}
+    assert units.keys() == {key for key, tokens in sets.items() if tokens}
+    assert all(abs(np.linalg.norm(each) - 1) < 1e-6 for each in units.values())
+    found = [
+        (row.record_id, rank, *place)
+        for row in rows
+        for rank, place in enumerate(zip(row.candidate_ids, row.search_scores), start=1)
+    ]
+    exact = Ranking.of_vectors({key: each.tolist() for key, each in units.items()})
+    assert_close_lists(found, exact.lists(), lambda a, b: units[a] @ units[b], math.inf, 0, 0.05)
+    scores = {(key, rank): score for key, rank, _, score in found}
+    held = [scores[key, rank] > s - 1.5e-6 for key, rank, _, s in exact.lists() if s >= threshold]
+    assert sum(held) >= 0.95 * len(held)
+    duplicated = {key for key, *_ in data.ranking(name).lists(1, 0.9)}
+    noticed = {key for key, _, other, _ in found if cosine(sets[key], sets[other]) >= 0.9}
+    assert len(noticed) >= 0.9 * len(duplicated)
+    assert all(cosine(sets[a], sets[b]) >= 0.5 for a, _, b, score in found if score >= threshold)
+    assert {row.record_id: row.gold_rows for row in rows} == original_rule(sets, found, threshold)
+
+
+@tolerates
+def plugged_model_to_gold(data, rows):
+    for name in ENTITIES:
+        assert_dense_detection(data, name, [row for row in rows if row.entity_name == name])
+
+
 @tolerates
 def approximate_search_recall(data, rows):
     sample = sorted(data.vectors(), key=lambda key: md5(str(key).encode()).hexdigest())[:1000]
@@ -189,6 +248,14 @@ def embed_with_external_model(data, rows):
         assert by_text.setdefault(text, row.embedding) == row.embedding
         length = row.embedding and np.linalg.norm(row.embedding)
         assert length == (approx(1, abs=1e-5) if words(text) else None)
+    different_sets = {frozenset(words(text)) for text in by_text} - {frozenset()}
+    assert len({tuple(each) for each in by_text.values() if each}) >= len(different_sets)
+
+
+@tolerates
+def embed_with_stand_in_model(data, rows):
+    embed_with_external_model(data, rows)
+    assert all(row.model_name.startswith("untrained") for row in rows)
 
 
 @tolerates
@@ -224,6 +291,17 @@ def learned_embedding_candidates(data, rows):
     duplicated = {key for key, _, _, score in by_tokens if score >= 0.9}
     noticed = {key for key, _, other, _ in rows if cosine(sets[key], sets[other]) >= 0.85}
     assert len(duplicated & noticed) >= 0.95 * len(duplicated)
+    holders = Counter(token for tokens in sets.values() for token in tokens)
+
+    def direction(token):
+        digest = xxhash.xxh64_intdigest(token.encode(), 42)
+        weight = math.sqrt(math.log1p(min(512, len(sets) / holders[token])))
+        return weight * np.array([(digest >> bit & 1) * 2 - 1 for bit in range(64)])
+
+    sums = {key: sum(map(direction, tokens)) for key, tokens in sets.items() if tokens}
+    units = {key: each / np.linalg.norm(each) for key, each in sums.items()}
+    exact = Ranking.of_vectors({key: each.tolist() for key, each in units.items()}).lists()
+    assert_close_lists(rows, exact, lambda a, b: units[a] @ units[b], math.inf, 0.95, 0.05)
 
 
 @tolerates

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from twinsift.sources import lakehouse
 from twinsift.sources.lakehouse import Lakehouse, Table
 
 
@@ -61,3 +62,15 @@ def test_attached_files_are_never_changed(spark, house, tmp_path):
     tables[2].drop()
     assert (ids(tables[0]), ids(tables[1]), tables[2].exists()) == ([0, 1, 5], [0], False)
     assert sorted((tmp_path / "given").iterdir()) == files
+
+
+def test_a_table_in_parts_takes_appends_and_may_be_emptied(spark, house, monkeypatch):
+    monkeypatch.setattr(lakehouse, "PART_BYTES", 400)
+    table = house.silver("numbers")
+    table.overwrite(spark.range(20))
+    table.replace_rows(spark.range(3), spark.range(1), stamp="it's cut")
+    table.append(spark.range(20, 22))
+    assert all(lakehouse.PART_COLUMN in path for path in table.read().inputFiles())
+    assert (table.read().columns, ids(table)) == (["id"], [0, *range(3, 22)])
+    table.replace_rows(spark.range(21), spark.range(0), stamp="it's emptied")
+    assert (ids(table), table.stamp()) == ([21], "it's emptied")

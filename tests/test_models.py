@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from twinsift.embeddings import model_embedding
+from twinsift.jobs.texts import embed_with_external_model
 from twinsift.learning.pretrained import onnx_embedding
 from twinsift.learning.text_embedding import TextEmbeddingModel
 from twinsift.operators.records import record_texts
@@ -90,3 +91,15 @@ def test_a_learned_embedding_finds_the_duplicates_that_tokens_find(spark, sample
 
     by_tokens = pairs(num_results=2, min_score=0.9)
     assert by_tokens and by_tokens <= pairs(embedding=model.as_embedding(), num_results=8)
+
+
+def test_long_texts_without_a_common_token_score_low(spark, house, sample_dir):
+    model = TextEmbeddingModel.fit(record_texts(TableFolder(spark, sample_dir).tables([PROVIDER])))
+    texts = [" ".join(f"{stem}{number}" for number in range(4000)) for stem in "ab"]
+    one, other, longer = vectors_of(house, model.as_embedding(), [*texts, f"{texts[0]} more"])
+    assert abs(np.dot(one, other)) < 0.4 and np.dot(one, longer) > 0.99
+
+
+def test_a_missing_model_is_an_error(spark, sample_dir):
+    with pytest.raises(LookupError, match="spark.twinsift.model.dir"):
+        embed_with_external_model(spark, str(sample_dir))

@@ -1,5 +1,6 @@
 """The token-set searches against brute force, with the limits for large tables turned down."""
 
+import math
 import random
 from itertools import combinations
 
@@ -10,7 +11,16 @@ from tests.support.directory import Ranking, components, cosine, grouped
 from tests.support.expected import rarity, with_sizes
 from tests.support.frames import crowded_sets, list_rows, set_index
 from tests.support.tolerances import assert_close_lists
-from twinsift.operators import block_search, neighbourhood, set_join, set_search, tiles, token_order
+from twinsift.operators import (
+    block_search,
+    crowds,
+    neighbourhood,
+    set_join,
+    set_search,
+    tiles,
+    token_order,
+)
+from twinsift.operators.candidate_lists import ranked
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.families import Families
 from twinsift.reports.duplicates import cluster_cohesion
@@ -31,6 +41,16 @@ def regime(request, monkeypatch):
         monkeypatch.setattr(token_order, "CENSUS_RECORDS", 50)
         monkeypatch.setattr(token_order, "MAX_BROADCAST_TOKENS", 20)
         monkeypatch.setattr(tiles, "JOIN_TILE_ROWS", 16)
+        monkeypatch.setattr(crowds, "DENSE_PAIRS_PER_SET", math.inf)
+
+
+@pytest.fixture(params=["by_the_join", "in_tiles"])
+def dense_buckets(request, monkeypatch):
+    """Where dense buckets are scored."""
+    in_tiles = request.param == "in_tiles"
+    monkeypatch.setattr(crowds, "DENSE_PAIRS_PER_SET", 0 if in_tiles else math.inf)
+    monkeypatch.setattr(crowds, "BUNDLE_TILE_ROWS", 20)
+    monkeypatch.setattr(set_join, "DENSE_FROM", 6)
 
 
 @pytest.mark.parametrize("floor", [0.7, 0.9])
@@ -76,7 +96,7 @@ def test_graph_answers(spark, regime):
     assert_same_rows(found.collect(), survivors)
 
 
-def test_pairs_are_counted_without_being_listed(spark):
+def test_pairs_are_counted_without_being_listed(spark, dense_buckets):
     thresholds, expected = [0.8, 0.923077, 0.95, 1.0], []
     for threshold in thresholds:
         pairs = [pair[:2] for pair in RANKING.pairs(threshold)]
@@ -87,7 +107,9 @@ def test_pairs_are_counted_without_being_listed(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.9, 0.95, 0.97])
-def test_cohesion_of_families_that_link_inside_or_only_through_others(spark, threshold):
+def test_cohesion_of_families_that_link_inside_or_only_through_others(
+    spark, dense_buckets, threshold
+):
     sets = SETS | {max(SETS) + 1: set(range(30, 42))}
     best = Ranking.of_sets(sets).best
     others = {key: dict(best(key, floor=threshold)) for key in sets}
@@ -129,8 +151,8 @@ def test_splitting_lowers_the_pairs_to_look_at(spark, monkeypatch):
     nodes = DuplicateGraph.of_index(set_index(spark, sets), 0.87).sets
 
     def pairs_looked_at():
-        postings, _ = set_join._balanced_postings(nodes, None, set_join.PLAIN)
-        return set_join._bucket_load(postings).selectExpr("sum(pairs)").first()[0]
+        postings = set_join.balanced_postings(nodes, None).rows
+        return set_join.bucket_load(postings).selectExpr("sum(pairs)").first()[0]
 
     unsplit = pairs_looked_at()
     monkeypatch.setattr(set_join, "PAIRS_PER_CORE", 0)
@@ -153,7 +175,7 @@ def test_blocks_are_searched_whole_when_cut_into_tiles(spark, monkeypatch, settl
 
 def test_filled_lists_hold_up_when_the_table_spans_many_windows(spark, monkeypatch):
     monkeypatch.setattr(neighbourhood, "WINDOW_ROWS", 64)
-    monkeypatch.setattr(neighbourhood, "SETS_PER_RANGE", 250)
+    monkeypatch.setattr(neighbourhood, "SETS_PER_SQUARED_RANGE", 15)
     chance = random.Random(4)
     # A serial number, a day and a few categories; a third of the sets differ in the serial alone.
     sets = {}
@@ -172,3 +194,56 @@ def test_lists_are_filled_even_if_nothing_is_shared(spark, count):
     rows = list_rows(lists)
     assert len(rows) == count * min(3, count - 1)
     assert all(row.search_score == 0 for row in rows)
+
+
+def assert_filled_well(spark, sets, recall):
+    found = list_rows(set_search.filled_lists(set_index(spark, sets), 3, 0.95))
+    exact = Ranking.of_sets(sets).lists()
+    assert any(0.75 <= score < 0.95 for *_, score in exact)
+    assert_close_lists(found, exact, lambda a, b: cosine(sets[a], sets[b]), 0.95, recall, 0.1)
+
+
+@pytest.mark.parametrize("size", [40, 400])
+def test_long_sets_meet_although_their_rarest_tokens_differ(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbourhood, "WINDOW_ROWS", 16)
+    chance, sets = random.Random(size), {}
+    for pair in range(60):
+        shared = set(chance.sample(range(20 * size), size * 4 // 5))
+        for key in (pair, 100 + pair):
+            sets[key] = shared | {-size * key - own for own in range(1, size // 5 + 1)}
+    assert_filled_well(spark, sets, recall=1)
+
+
+def test_partners_meet_in_runs_of_a_token_far_longer_than_a_window(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhood, "WINDOW_ROWS", 32)
+    chance, sets = random.Random(5), {}
+    for key in range(0, 3000, 4):
+        common = {10 * column + chance.randrange(10) for column in range(10)}
+        sets |= {own: common | {1000 + own, 9000 + own} for own in range(key, key + 4)}
+    assert_filled_well(spark, sets, recall=0.99)
+
+
+def test_filled_lists_do_not_depend_on_partitions_or_batches(spark):
+    chance, found = random.Random(6), []
+    sets = {key: set(chance.sample(range(4000), 9)) | {key % 7} for key in range(1500)}
+    for partitions, batch_rows in ((2, 10_000), (8, 37)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        index = set_index(session, sets).repartition(partitions)
+        found.append(sorted(list_rows(set_search.filled_lists(index, 3, 0.95))))
+    assert found[0] == found[1]
+
+
+def test_links_among_variants_that_share_their_differences_grow_linearly(spark):
+    def links_among(count):
+        chance = random.Random(7)
+        sets = {key: {*range(60), *chance.sample(range(100, 140), 5)} for key in range(count)}
+        nodes = DuplicateGraph.of_index(set_index(spark, sets), 0.9).sets
+        best = crowds.best_links(nodes, 3)
+        assert_same_rows(list_rows(ranked(best, 3)), Ranking.of_sets(sets).lists(3, 0.9))
+        bundles = crowds.bundled_links(nodes).selectExpr("count(*)", "sum(other_copies)").first()
+        assert bundles[1] == count * (count - 1)
+        return best.count(), bundles[0]
+
+    assert all(more < 2.5 * fewer for fewer, more in zip(links_among(300), links_among(600)))

@@ -1,27 +1,39 @@
 """The steps on stored tables: what they write, and how they behave when run again."""
 
+from dataclasses import replace
 from datetime import date
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import expected
 from tests.support.compare import assert_same_rows
-from tests.support.directory import Directory, Ranking, components, hashed_vector, words
+from tests.support.directory import (
+    Directory,
+    Ranking,
+    components,
+    hashed_vector,
+    original_rule,
+    words,
+)
 from tests.support.frames import crowded_sets, list_rows
 from twinsift.embeddings import CHARACTER_TRIGRAMS, HASHED_COUNTS, WORD_TOKENS
-from twinsift.operators.gold_rules import apply_rule, tally_of_lists
+from twinsift.learning.pretrained import stand_in_embedding
+from twinsift.operators.gold_rules import RULES, apply_rule, tally_of_lists
 from twinsift.operators.relational import literal_rows
 from twinsift.plans import bronze
 from twinsift.plans.analyze import REPORT, REPORT_COLUMNS, analyze
+from twinsift.plans.candidates import Search
 from twinsift.plans.changes import merge_changes
 from twinsift.plans.clusters import sync_clusters
 from twinsift.plans.consolidate import UNASSIGNED, write_consolidated
-from twinsift.plans.detect import Search, detect
+from twinsift.plans.detect import detect
 from twinsift.plans.gold import deduplicate
-from twinsift.plans.run import run_all
+from twinsift.plans.run import run_all, run_table
 from twinsift.plans.thresholds import store_thresholds
 from twinsift.registry import CONTACT, DIGITAL_PRESENCE, DIRECTORY, FULL_DIRECTORY, PROVIDER, Entity
+from twinsift.sources import lakehouse
 from twinsift.sources.folder import TableFolder
 from twinsift.sources.lakehouse import Table
 
@@ -212,3 +224,82 @@ def test_consolidated_gold_has_no_orphans_and_loses_nothing(spark, house, sample
     assert contacts.join(providers, "provider_id", "left_anti").isEmpty()
     set_aside = house.gold(UNASSIGNED).read().count() + decisions.where("NOT is_kept").count()
     assert contacts.count() + set_aside == folder.read(CONTACT.name).count()
+
+
+def gold_keys(house, entity):
+    return sorted(row[entity.key] for row in house.gold(entity.name).read().collect())
+
+
+def gold_of_full_lists(texts, threshold, rule="original"):
+    lists = ranking_of(texts).lists()
+    rows = original_rule(texts, lists, threshold)
+    flagged = {key for key, *_, score in lists if score >= threshold}
+    repeats = {
+        "original": rows.get,
+        "distinct": lambda key: rows[key] > 0,
+        "strict": lambda key: key not in flagged,
+    }
+    return sorted(key for key in texts for _ in range(repeats[rule](key)))
+
+
+@pytest.mark.parametrize("threshold", [0.95, 0.8], ids=["searched", "below_the_search"])
+@pytest.mark.parametrize("min_score", [0.95, None], ids=["cut", "full"])
+def test_gold_is_always_that_of_full_exact_lists(house, min_score, threshold):
+    store_notes(house, texts := note_texts(1))
+    detect(house, [NOTES], Search(min_score=min_score))
+    for rule in RULES:
+        deduplicate(house, [replace(NOTES, threshold=threshold)], rule, keep_candidates=True)
+        assert gold_keys(house, NOTES) == gold_of_full_lists(texts, threshold, rule)
+
+
+def test_steps_skip_lists_that_cannot_answer_them(house):
+    store_notes(house, note_texts(1))
+    detect(house, [NOTES], Search(replace(WORD_TOKENS, name="of_my_own"), min_score=0.95))
+    outcomes = analyze(house, [NOTES]) + deduplicate(house, [NOTES])
+    assert [each.outcome for each in outcomes] == ["cut_candidates", "incomplete_candidates"]
+    assert not house.analysis(REPORT).exists() and not house.gold(NOTES.name).exists()
+
+
+def test_one_change_rewrites_one_partition_of_each_table(spark, house, monkeypatch):
+    monkeypatch.setattr(lakehouse, "PART_BYTES", 800)
+    search, texts = Search(min_score=0.85), note_texts(1) | {-1000: "x y z"}
+    store_notes(house, texts)
+    detect(house, [NOTES], search)
+    tables = [of(NOTES.name) for of in (house.bronze, house.silver, house.index, house.candidates)]
+
+    def change(number, key, text):
+        ddl = "`note id` bigint, body string, change_id bigint"
+        row = literal_rows(spark, [(key, text, number)], ddl)
+        row = row.selectExpr("*", "timestamp(0) AS committed_at", "'update' AS change_type")
+        detect(house, [NOTES], search, {NOTES.name: merge_changes(tables[0], row, NOTES.key)})
+        texts[key] = text
+        return files_of(*tables)
+
+    before, after = change(1, -1001, "x y z"), change(2, -1001, "x y z w")
+    for old, new, owners in zip(before, after, (1, 1, 1, 2)):
+        rewritten = {path.split("/")[-2] for path in set(old) ^ set(new)}
+        assert 1 <= len(rewritten) <= owners and len(set(old) & set(new)) >= 2
+    assert_same_rows(list_rows(tables[3].read()), ranking_of(texts).lists(3, 0.85))
+    assert_same_rows(tables[0].read().collect(), texts.items())
+
+
+@pytest.mark.parametrize("embedding", [WORD_TOKENS, stand_in_embedding(4)], ids=["sets", "vectors"])
+def test_a_table_keyed_by_uuids_goes_to_gold_from_where_it_lies(spark, house, embedding):
+    texts = dict(enumerate(note_texts(1).values()))
+    keys = sorted(str(UUID(int=key * 0x9E3779B97F4A7C15 << 50)) for key in texts)
+    rows = [(keys[key], text, 1) for key, text in texts.items()] + [(None, "", 0), (keys[9], "", 2)]
+    house.create_schema("crm")
+    source = house.table("crm", "people")
+    source.overwrite(literal_rows(spark, rows, "id string, body string, line int"))
+    files = files_of(source)
+    options = {"first_by": "line", "catalog": house.catalog, "embedding": embedding}
+    account = run_table(spark, f"spark_catalog.{source.name}", "id", ["line"], 1.0, **options)
+
+    kept = [keys[key] for key in gold_of_full_lists(texts, 1.0)]
+    assert gold_keys(house, *account.entities) == kept
+    report = house.analysis(REPORT).read().select("entity_name", "total_record_count").distinct()
+    assert report.collect() == [("people", len(texts))]
+    left_out = house.analysis("people_left_out").read().select("line", "left_out_for")
+    assert sorted(left_out.collect()) == [(0, "null_key"), (2, "repeated_key")]
+    assert files_of(source) == files and not house.bronze("people").exists()
+    assert [table.name for table in spark.catalog.listTables(house.namespace("crm"))] == ["people"]

@@ -7,6 +7,9 @@ from tests.support import expected, tolerances
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Directory
 from twinsift.plans.bronze import loaded_records
+from twinsift.plans.candidates import Search
+from twinsift.plans.changes import with_last_change
+from twinsift.plans.detect import detect
 from twinsift.registry import DIRECTORY, PROVIDER
 from twinsift.sources.folder import TableFolder
 from twinsift.streaming import arrivals, ingest, monitors
@@ -79,7 +82,17 @@ def test_older_changes_may_come_last_and_twice(spark, folder, data, tmp_path):
         ingest.upsert_silver(house, PROVIDER, feed("silver"))
         monitors.count_changes(house, feed("activity"), PROVIDER.key)
         silver = house.silver(PROVIDER.name).read()
+        silver = with_last_change(silver, house.bronze(PROVIDER.name), PROVIDER.key)
         rows = silver.select(PROVIDER.key, "combined_data", "last_change_id").collect()
     assert_same_rows(rows, expected.stream_silver_upsert(data))
     activity = monitors.change_activity(house).collect()
     assert_same_rows(activity, expected.stream_change_activity(data))
+
+
+def test_detecting_between_deliveries_loses_no_change(folder, data):
+    house = folder.as_bronze([PROVIDER])
+    for feed in replay(folder.read("provider_changes")):
+        detect(house, [PROVIDER], Search(min_score=0.95))
+        ingest.upsert_silver(house, PROVIDER, feed)
+    texts = house.silver(PROVIDER.name).read().select(PROVIDER.key, "combined_data")
+    assert_same_rows(texts.collect(), data.current_texts.items())

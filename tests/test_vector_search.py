@@ -6,12 +6,16 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, dense_index, list_rows
-from twinsift.operators import tiles, vector_cells, vector_search
+from twinsift.operators import cell_tree, tiles, vector_cells, vector_search
+from twinsift.operators.cell_tree import CellTree, at_home, visiting
 from twinsift.operators.metrics import INVERSE_L2
-from twinsift.operators.vector_cells import Cells, learn_cells
+from twinsift.operators.vector_cells import cell_count, learn_cells
+from twinsift.plans.vectors import detect_on_vectors
+from twinsift.registry import Entity
 
 VECTORS = clumped_vectors(seed=1)
 RANKING = Ranking.of_vectors(VECTORS)
+THING = Entity("thing", "id")
 
 
 @pytest.fixture(params=["one_cell", "many_cells"])
@@ -48,13 +52,51 @@ def test_probing_every_cell_is_exact(spark):
     assert_same_rows(list_rows(lists), RANKING.lists())
 
 
-def test_stored_cells_serve_a_later_search(spark, house):
-    index = dense_index(spark, VECTORS)
-    stored = house.silver("cells").overwrite(learn_cells(index, 25).as_frame(spark))
-    lists = vector_search.nearest_vectors_approximate(index, 3, 1, Cells.from_frame(stored))
+def assert_nearly_exact(lists, vectors):
     found = set(list_rows(lists))
-    assert len(found) == 3 * len(VECTORS)
-    assert len(found & set(RANKING.lists())) > 0.85 * len(found)
+    assert len(found) == 3 * len(vectors)
+    assert len(found & set(Ranking.of_vectors(vectors).lists())) > 0.9 * len(found)
+
+
+@pytest.mark.parametrize("top_cells", [1000, 20], ids=["one_level", "two_levels"])
+def test_stored_cells_serve_later_searches(spark, house, monkeypatch, top_cells):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    monkeypatch.setattr(cell_tree, "TOP_CELLS", top_cells)
+    assert_nearly_exact(detect_on_vectors(house, THING, dense_index(spark, VECTORS)), VECTORS)
+    centres = house.index("thing_vectors").companion("cells")
+    assert len(CellTree.from_frame(centres.read()).levels) == (top_cells == 20)
+
+    monkeypatch.delattr(CellTree, "learn")
+    moved = {key: [value + 0.01 for value in VECTORS[key - 1]] for key in range(7, 601, 9)}
+    after = {key: vector for key, vector in VECTORS.items() if key % 10} | moved
+    refreshed = detect_on_vectors(house, THING, dense_index(spark, after))
+    assert_nearly_exact(refreshed, after)
+    again = detect_on_vectors(house, THING, dense_index(spark, after))
+    assert sorted(again.inputFiles()) == sorted(refreshed.inputFiles())
+
+
+def test_lists_stay_full_when_an_index_grows_from_nothing_and_shrinks(spark, house, monkeypatch):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    detect_on_vectors(house, THING, dense_index(spark, {}))
+    for vectors in (VECTORS, dict(list(VECTORS.items())[-5:])):
+        assert_nearly_exact(detect_on_vectors(house, THING, dense_index(spark, vectors)), vectors)
+
+
+def test_comparisons_per_vector_stay_flat_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 20)
+
+    def comparisons(count):
+        points = np.random.default_rng(count).normal(size=(count, 16))
+        index = dense_index(spark, dict(enumerate(points.tolist())))
+        located = CellTree.learn(index).locate(index, probes=4)
+        return visiting(located).join(at_home(located).select("cell"), "cell").count() / count
+
+    assert comparisons(6000) < 1.2 * comparisons(600)
+
+
+def test_the_number_of_cells_is_never_lowered_in_silence(spark):
+    with pytest.raises(ValueError, match="too many"):
+        learn_cells(dense_index(spark, VECTORS), cell_count(10**12))
 
 
 def test_cells_do_not_depend_on_partitioning(spark, monkeypatch):

@@ -18,7 +18,8 @@ from twinsift.learning.pretrained import onnx_embedding
 from twinsift.operators.gold_rules import RULES
 from twinsift.plans import bronze
 from twinsift.plans.analyze import REPORT, analyze
-from twinsift.plans.detect import Search, detect
+from twinsift.plans.candidates import Search
+from twinsift.plans.detect import detect
 from twinsift.plans.gold import deduplicate
 from twinsift.plans.outcomes import Outcome, finished
 from twinsift.plans.run import run_all
@@ -76,11 +77,11 @@ def _insert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     search = Search(_embedding(spark, options), options.num_results, options.min_score)
-    _show(detect(Lakehouse(spark, options.catalog), options.registry, search))
+    _show(detect(_house(spark, options), options.registry, search))
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
-    house = Lakehouse(spark, options.catalog)
+    house = _house(spark, options)
     outcomes = analyze(house, options.registry)
     _show(outcomes)
     if finished(options.registry, outcomes):
@@ -88,7 +89,7 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
-    house = Lakehouse(spark, options.catalog)
+    house = _house(spark, options)
     registry = with_thresholds(options.registry, dict(options.threshold))
     store_thresholds(house, dict(options.threshold))
     _show(deduplicate(house, registry, options.rule, options.keep_candidates))
@@ -106,13 +107,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         embedding=_embedding(spark, options),
         rule=options.rule,
         location=options.location,
+        outside=options.table,
     )
     _show(account.outcomes)
     account.layers().show(SHOWN_ROWS, truncate=False)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = available_jobs()[options.name](spark, options.data)
+    job = available_jobs()[options.name]
+    target = {"catalog": options.catalog} if options.catalog else {}
+    if target and "catalog" not in inspect.signature(job).parameters:
+        raise ValueError(f"The job {options.name} takes no catalog.")
+    result = job(spark, options.data, **target)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -124,8 +130,14 @@ def _show(outcomes: Sequence[Outcome]) -> None:
         print(f"{each.step} {each.entity_name}: {each.outcome}")
 
 
+def _house(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(spark, options.catalog).reading(*options.table)
+
+
 def _embedding(spark: SparkSession, options: argparse.Namespace) -> Embedding:
-    return onnx_embedding(spark, options.model) if options.model else BUILT_IN[options.embedding]
+    if options.model:
+        return onnx_embedding(spark, options.model, probes=options.probes)
+    return BUILT_IN[options.embedding]
 
 
 def _registry_file(path: str) -> list[Entity]:
@@ -146,9 +158,17 @@ def _parser() -> argparse.ArgumentParser:
         default=FULL_DIRECTORY,
         help="a JSON list of entities (default: the provider directory)",
     )
+    target.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        metavar="CATALOG.SCHEMA.TABLE",
+        help="read this entity's table where it lies instead of from bronze",
+    )
     placing.add_argument("--location", help="the folder for layers that have to be created")
     searching.add_argument("--embedding", choices=BUILT_IN, default=WORD_TOKENS.name)
     searching.add_argument("--model", help="a folder with model.onnx and tokenizer.json")
+    searching.add_argument("--probes", type=int, help="search a model's vectors approximately")
     searching.add_argument("--num-results", type=int, default=NUM_RESULTS)
     ruling.add_argument("--rule", choices=RULES, default="original")
     ruling.add_argument(
@@ -184,5 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run a ready-made job")
     job.add_argument("name", choices=available_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="a folder of NAME.parquet tables")
+    job.add_argument("--catalog", help="where the job stores its tables (default: a new one)")
     job.add_argument("--output", help="a new folder for the result (default: show some rows)")
     return parser

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ class SetEmbedding:
     name: str
     pieces: Callable[[Column], Column]
     is_costly: bool = False
+    probes: ClassVar[None] = None
 
     def encode(self, text: Column) -> Column:
         """The features of a text."""
@@ -50,31 +52,27 @@ class SetEmbedding:
 class DenseEmbedding:
     """Compares the vectors that ``encode`` gives; a null vector matches nothing.
 
-    ``approximate`` searches learned cells instead of all vectors. With ``is_costly`` each distinct
-    text is encoded once.
+    The search is exact unless ``probes`` is set. It then looks into that many cells of the index
+    per record, and may miss a duplicate. With ``is_costly`` each distinct text is encoded once.
     """
 
     name: str
     encode: Callable[[Column], Column]
     metric: Metric = COSINE
-    approximate: bool = False
+    probes: int | None = None
     is_costly: bool = False
 
     def __post_init__(self) -> None:
-        if self.approximate and self.metric is not COSINE:
+        if self.probes and self.metric is not COSINE:
             raise ValueError("The approximate search scores by cosine only.")
 
-    def fill_lists(self, indexes: list[DataFrame], count: int, exact_from: Column) -> DataFrame:
-        """Each record's ``count`` best others, however low."""
-        return self.search(indexes, count, vector_search.ANY_SCORE)
-
     def search(
         self, indexes: list[DataFrame], count: int, floor: float, focus: DataFrame | None = None
     ) -> DataFrame:
         """Each record's best others from ``floor`` up, among the pairs that touch ``focus``."""
-        if not self.approximate:
+        if not self.probes:
             return vector_search.nearest_vectors(stack(indexes), count, self.metric, floor, focus)
-        lists = stack(vector_search.nearest_vectors_approximate(one, count) for one in indexes)
+        lists = vector_search.nearest_vectors_approximate(stack(indexes), count, focus=focus)
         return lists.where(F.col("search_score") >= floor)
 
 
@@ -87,12 +85,12 @@ BUILT_IN = {each.name: each for each in (WORD_TOKENS, CHARACTER_TRIGRAMS, HASHED
 
 
 def model_embedding(
-    name: str, load_model: Callable[[], TextModel], batch_size: int = 256, approximate: bool = True
+    name: str, load_model: Callable[[], TextModel], batch_size: int = 256, probes: int | None = None
 ) -> DenseEmbedding:
     """Plug in any model that turns a list of texts into a matrix with one row per text.
 
     ``load_model`` runs once per task on the executors. Vectors are scaled to length 1, and a text
-    without tokens gets none.
+    without tokens gets none. Setting ``probes`` trades an exact search for a far cheaper one.
     """
 
     def encode(text: Column) -> Column:
@@ -108,4 +106,4 @@ def model_embedding(
 
         return F.when(spaced_tokens(text) != "", vectors(text))
 
-    return DenseEmbedding(name, encode, approximate=approximate, is_costly=True)
+    return DenseEmbedding(name, encode, probes=probes, is_costly=True)

@@ -1,6 +1,6 @@
 """Ready-made jobs for a provider directory, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the tables as ``NAME.parquet`` and is only read. A job that writes does so in a
-new lakehouse under the cluster's shared folder. To work on a catalog of your own, call the steps
-in ``twinsift.plans`` that the job is made of.
+new lakehouse under the cluster's shared folder, unless it takes a ``catalog`` and is given one. For
+the others, call the steps in ``twinsift.plans`` that they are made of on a catalog of your own.
 """

@@ -17,48 +17,53 @@ from twinsift.sources.lakehouse import Lakehouse
 KEPT_WITHOUT_DUPLICATE = "duplicate_of IS NULL AS is_kept"
 
 
-def gold_one_row_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_one_row_per_record(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
     """Write the addresses that the original rule keeps, but each only once."""
-    return _gold_by_rule(TableFolder(spark, data_dir), ADDRESS, "distinct")
+    return _gold_by_rule(TableFolder(spark, data_dir), catalog, ADDRESS, "distinct")
 
 
-def gold_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_strict(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """Write only the licences that have no duplicate at all."""
-    return _gold_by_rule(TableFolder(spark, data_dir), LICENSE, "strict")
+    return _gold_by_rule(TableFolder(spark, data_dir), catalog, LICENSE, "strict")
 
 
-def gold_survivor(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_survivor(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """Write gold without the records that have a duplicate with a lower key, and log those."""
     tables = TableFolder(spark, data_dir).tables(DIRECTORY)
     found = DuplicateGraph.of_tables(tables).duplicates()
-    return _publish(tables, found, KEPT_WITHOUT_DUPLICATE, "duplicate_of", "search_score")
+    return _publish(catalog, tables, found, KEPT_WITHOUT_DUPLICATE, "duplicate_of", "search_score")
 
 
-def greedy_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_survivors(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """Deduplicate so that every removed record has a surviving direct duplicate, even in chains."""
     tables = TableFolder(spark, data_dir).tables([PROVIDER, ADDRESS])
     found = DuplicateGraph.of_tables(tables).greedy_survivors()
-    return _publish(tables, found, "survivor_id = record_id AS is_kept", "survivor_id")
+    return _publish(catalog, tables, found, "survivor_id = record_id AS is_kept", "survivor_id")
 
 
-def gold_with_review_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_with_review_overrides(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
     """Deduplicate providers by threshold, except where a pair was confirmed or rejected by hand."""
     folder = TableFolder(spark, data_dir)
     tables = folder.tables([PROVIDER])
     verdicts = latest_verdicts(folder.read("match_reviews"))
     found = survivors_with_verdicts(DuplicateGraph.of_tables(tables), verdicts)
-    decisions = _publish(tables, found, KEPT_WITHOUT_DUPLICATE, "duplicate_of", "decided_by")
+    columns = (KEPT_WITHOUT_DUPLICATE, "duplicate_of", "decided_by")
+    decisions = _publish(catalog, tables, found, *columns)
     return decisions.drop("entity_name").withColumnRenamed("record_id", PROVIDER.key)
 
 
-def _gold_by_rule(folder: TableFolder, entity: Entity, rule: str) -> DataFrame:
+def _gold_by_rule(folder: TableFolder, catalog: str | None, entity: Entity, rule: str) -> DataFrame:
     table = folder.read(entity.name)
     tally = tally_of_graph(DuplicateGraph.of_tables({entity: table}))
-    gold = Lakehouse.scratch(folder.spark).gold(entity.name)
+    gold = Lakehouse.target(folder.spark, catalog).gold(entity.name)
     return gold.overwrite(apply_rule(table, entity.key, tally, rule))
 
 
-def _publish(tables: Tables, found: DataFrame, *columns_sql: str) -> DataFrame:
+def _publish(catalog: str | None, tables: Tables, found: DataFrame, *columns_sql: str) -> DataFrame:
     decisions = materialize(found.selectExpr(*RECORD, *columns_sql))
-    write_survivors(Lakehouse.scratch(found.sparkSession), tables, decisions)
+    write_survivors(Lakehouse.target(found.sparkSession, catalog), tables, decisions)
     return decisions

@@ -9,9 +9,10 @@ from twinsift.embeddings import HASHED_COUNTS
 from twinsift.operators.candidate_lists import LIST_COLUMNS
 from twinsift.operators.changes import current_rows, text_changes
 from twinsift.operators.records import record_texts
+from twinsift.plans.candidates import Search
 from twinsift.plans.changes import merge_changes
 from twinsift.plans.clusters import sync_clusters
-from twinsift.plans.detect import Search, detect
+from twinsift.plans.detect import detect
 from twinsift.plans.silver import sync_index
 from twinsift.registry import PROVIDER, SIMILAR_FROM
 from twinsift.runtime import materialize, spread
@@ -35,10 +36,12 @@ def silver_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_embedding_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the providers' vectors, then sync them with the feed, embedding only new texts."""
-    before, after = _texts_before_and_after(TableFolder(spark, data_dir))
+    folder = TableFolder(spark, data_dir)
+    before, after = _texts_before_and_after(folder)
+    named = folder.read("provider_changes").select(PROVIDER.key).distinct()
     index = Lakehouse.scratch(spark).index(PROVIDER.name)
     first = sync_index(index, spread(before), HASHED_COUNTS)
-    return sync_index(index, after, HASHED_COUNTS).rows.select(
+    return sync_index(index, after, HASHED_COUNTS, named).rows.select(
         F.col("record_id").alias(PROVIDER.key),
         (F.col("embedded_in") != first.version).alias("was_embedded"),
         F.col("features").alias("embedding"),
@@ -51,8 +54,7 @@ def redetect_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     house = folder.as_bronze([PROVIDER])
     search = Search(min_score=SIMILAR_FROM)
     detect(house, [PROVIDER], search)
-    _apply_feed(house, folder)
-    detect(house, [PROVIDER], search)
+    detect(house, [PROVIDER], search, {PROVIDER.name: _apply_feed(house, folder)})
     return house.candidates(PROVIDER.name).read().select(*LIST_COLUMNS)
 
 
@@ -61,17 +63,16 @@ def incremental_cluster_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     house = folder.as_bronze([PROVIDER])
 
-    def clusters(name: str) -> DataFrame:
-        stored = sync_clusters(house, PROVIDER)
+    def clusters(name: str, changed: DataFrame | None = None) -> DataFrame:
+        stored = sync_clusters(house, PROVIDER, changed)
         return stored.selectExpr(f"record_id AS {PROVIDER.key}", f"cluster_id AS {name}")
 
     before = materialize(clusters("old_cluster_id"))
-    _apply_feed(house, folder)
-    return before.join(clusters("new_cluster_id"), PROVIDER.key, "full")
+    return before.join(clusters("new_cluster_id", _apply_feed(house, folder)), PROVIDER.key, "full")
 
 
-def _apply_feed(house: Lakehouse, folder: TableFolder) -> None:
-    merge_changes(house.bronze(PROVIDER.name), folder.read("provider_changes"), PROVIDER.key)
+def _apply_feed(house: Lakehouse, folder: TableFolder) -> DataFrame:
+    return merge_changes(house.bronze(PROVIDER.name), folder.read("provider_changes"), PROVIDER.key)
 
 
 def _texts_before_and_after(folder: TableFolder) -> tuple[DataFrame, DataFrame]:

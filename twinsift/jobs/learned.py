@@ -16,9 +16,11 @@ from twinsift.learning.pair_classifier import (
 from twinsift.learning.text_embedding import TextEmbeddingModel
 from twinsift.learning.threshold import best_threshold, labelled_pairs, threshold_quality
 from twinsift.operators.candidate_lists import LIST_COLUMNS
+from twinsift.operators.cell_tree import PROBES
 from twinsift.operators.pairs import PAIR, value_index
 from twinsift.operators.records import record_texts, token_index
-from twinsift.plans.detect import Search, detect
+from twinsift.plans.candidates import Search
+from twinsift.plans.detect import detect
 from twinsift.plans.thresholds import store_thresholds
 from twinsift.registry import PROVIDER, SIMILAR_FROM
 from twinsift.runtime import fresh_folder, materialize, spread
@@ -26,10 +28,12 @@ from twinsift.sources.folder import TableFolder
 from twinsift.sources.lakehouse import Lakehouse
 
 
-def learned_record_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_record_embedding(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
     """Learn an embedding from the providers' own texts, store it, and embed them with it."""
     texts = spread(record_texts(TableFolder(spark, data_dir).tables([PROVIDER])))
-    stored = Lakehouse.scratch(spark).analysis("provider_text_embedding")
+    stored = Lakehouse.target(spark, catalog).analysis("provider_text_embedding")
     TextEmbeddingModel.fit(texts).save(stored)
     return texts.select(
         F.col("record_id").alias(PROVIDER.key),
@@ -46,21 +50,29 @@ def learned_embedding_candidates(spark: SparkSession, data_dir: str) -> DataFram
     folder = TableFolder(spark, data_dir)
     model = TextEmbeddingModel.fit(spread(record_texts(folder.tables([PROVIDER]))))
     house = folder.as_bronze([PROVIDER])
-    detect(house, [PROVIDER], Search(model.as_embedding()))
+    detect(house, [PROVIDER], Search(model.as_embedding(PROBES)))
     return house.candidates(PROVIDER.name).read().select(*LIST_COLUMNS)
 
 
-def learned_match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the provider threshold from judged pairs, store it, and test it on held-out ones."""
+def learned_match_threshold(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
+    """Learn the provider threshold from judged pairs, store it, and test it on held-out ones.
+
+    A threshold of 0 would make all providers duplicates; it is reported but not stored.
+    """
     folder = TableFolder(spark, data_dir)
     labelled = labelled_pairs(token_index(folder.tables([PROVIDER])), folder.read("match_reviews"))
     labelled = materialize(labelled.select("token_score", "is_match", "is_held_out"))
     threshold = best_threshold(labelled.where("NOT is_held_out"), default=PROVIDER.threshold)
-    store_thresholds(Lakehouse.scratch(spark), {PROVIDER.name: threshold})
+    if threshold > 0:
+        store_thresholds(Lakehouse.target(spark, catalog), {PROVIDER.name: threshold})
     return threshold_quality(labelled, threshold)
 
 
-def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_pair_classifier(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
     """Learn to tell duplicates from lookalikes, and rescore the similar and held-out pairs."""
     folder = TableFolder(spark, data_dir)
     providers = folder.read(PROVIDER.name)
@@ -73,7 +85,7 @@ def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = fresh_folder(spark, "pair-classifier")
     model.save(model_path)
     quality = held_out_error(labelled, model).withColumn("model_path", F.lit(model_path))
-    Lakehouse.scratch(spark).analysis("pair_classifier_quality").overwrite(quality)
+    Lakehouse.target(spark, catalog).analysis("pair_classifier_quality").overwrite(quality)
 
     held_out = with_match_probability(labelled.where("is_held_out"), model).selectExpr(
         *PAIR, "is_match AS held_out_label", "match_probability"

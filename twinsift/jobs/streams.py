@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.operators.candidate_lists import LIST_COLUMNS
 from twinsift.operators.records import RECORD
 from twinsift.plans.bronze import loaded_records
-from twinsift.plans.detect import Search, detect
+from twinsift.plans.candidates import Search
+from twinsift.plans.changes import with_last_change
+from twinsift.plans.detect import detect
 from twinsift.registry import DIRECTORY, PROVIDER
 from twinsift.sources.folder import TableFolder
 from twinsift.sources.lakehouse import Lakehouse
@@ -34,6 +36,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in replay(folder.read("provider_changes")):
         ingest.upsert_silver(house, PROVIDER, feed)
     silver = house.silver(PROVIDER.name).read()
+    silver = with_last_change(silver, house.bronze(PROVIDER.name), PROVIDER.key)
     return silver.select(PROVIDER.key, "combined_data", "last_change_id")
 
 

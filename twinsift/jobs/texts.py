@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from twinsift.embeddings import DenseEmbedding
 from twinsift.functions.text import tokens
 from twinsift.functions.vectors import hashed_counts
-from twinsift.learning.pretrained import configured_embedding
+from twinsift.learning.pretrained import configured_embedding, stand_in_embedding
 from twinsift.operators.records import RECORD, record_texts, records
 from twinsift.operators.token_weights import sparse_vectors
 from twinsift.plans.silver import sync_index, write_silver
@@ -26,7 +26,8 @@ RECORD_VECTORS = "record_vectors"
 def silver_combined_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver tables, which give every record the one text by which it is compared."""
     house = TableFolder(spark, data_dir).as_bronze(DIRECTORY)
-    silver = concurrently(spark, lambda entity: write_silver(house, entity), DIRECTORY)
+    concurrently(spark, lambda entity: write_silver(house, entity), DIRECTORY)
+    silver = [house.silver(entity.name).read() for entity in DIRECTORY]
     return records(dict(zip(DIRECTORY, silver)), "combined_data")
 
 
@@ -47,7 +48,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_reports.identical_groups(TableFolder(spark, data_dir).tables(DIRECTORY))
 
 
-def embed_records_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_records_hashed(
+    spark: SparkSession, data_dir: str, catalog: str | None = None
+) -> DataFrame:
     """Store a fixed-length vector for every record, made by hashing and needing no model."""
     texts = spread(record_texts(TableFolder(spark, data_dir).tables(DIRECTORY)))
     vectors = texts.select(
@@ -55,7 +58,7 @@ def embed_records_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(tokens("combined_data")).alias("token_count"),
         hashed_counts("combined_data").alias("embedding"),
     )
-    return Lakehouse.scratch(spark).silver(RECORD_VECTORS).overwrite(vectors)
+    return Lakehouse.target(spark, catalog).silver(RECORD_VECTORS).overwrite(vectors)
 
 
 def weighted_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,10 @@ def weighted_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_external_model(
-    spark: SparkSession, data_dir: str, embedding: DenseEmbedding | None = None
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str | None = None,
+    embedding: DenseEmbedding | None = None,
 ) -> DataFrame:
     """Store each record's vector from a plugged-in model, which sees each distinct text once.
 
@@ -75,6 +81,12 @@ def embed_with_external_model(
     """
     embedding = embedding or configured_embedding(spark)
     texts = record_texts(TableFolder(spark, data_dir).tables(DIRECTORY))
-    index = sync_index(Lakehouse.scratch(spark).silver(RECORD_VECTORS), texts, embedding).rows
+    table = Lakehouse.target(spark, catalog).silver(RECORD_VECTORS)
+    index = sync_index(table, texts, embedding).rows
     model_name = F.lit(embedding.name).alias("model_name")
     return index.select(*RECORD, model_name, F.col("features").alias("embedding"))
+
+
+def embed_with_stand_in_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse ``embed_with_external_model`` with an untrained model, which needs no weights."""
+    return embed_with_external_model(spark, data_dir, embedding=stand_in_embedding())

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-import logging
+import hashlib
 import os
 import posixpath
+import re
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from twinsift.embeddings import DenseEmbedding, TextModel, model_embedding
-from twinsift.functions.vectors import DIMENSIONS
+from twinsift.functions.text import TOKEN_SEPARATORS
 
 MODEL_SETTING = "spark.twinsift.model.dir"
 WINDOW_TOKENS = 256
 WINDOWS_AT_ONCE = 64
-HASH_MULTIPLIER = 2_654_435_761
-
-logger = logging.getLogger(__name__)
+DIGEST_BITS = 128
 
 
 def onnx_embedding(
-    spark: SparkSession, model_dir: str, window_tokens: int = WINDOW_TOKENS
+    spark: SparkSession,
+    model_dir: str,
+    window_tokens: int = WINDOW_TOKENS,
+    probes: int | None = None,
 ) -> DenseEmbedding:
     """The encoder in ``model_dir``, which holds ``model.onnx`` and ``tokenizer.json``.
 
@@ -30,19 +32,21 @@ def onnx_embedding(
     """
     spark.sparkContext.addFile(model_dir, recursive=True)
     name = posixpath.basename(model_dir.rstrip("/"))
-    return model_embedding(name, lambda: load_onnx_model(SparkFiles.get(name), window_tokens))
+    return model_embedding(
+        name, lambda: load_onnx_model(SparkFiles.get(name), window_tokens), probes=probes
+    )
 
 
 def configured_embedding(spark: SparkSession) -> DenseEmbedding:
-    """The encoder that ``spark.twinsift.model.dir`` names.
+    """The encoder that ``spark.twinsift.model.dir`` names. No weights ship with this package."""
+    if not (model_dir := spark.conf.get(MODEL_SETTING, None)):
+        raise LookupError(f"Set {MODEL_SETTING} to a folder with model.onnx and tokenizer.json.")
+    return onnx_embedding(spark, model_dir)
 
-    No weights ship with this package. Without the setting, a warning is logged and an untrained
-    encoder of byte trigrams takes the model's place, under a name that says so.
-    """
-    if model_dir := spark.conf.get(MODEL_SETTING, None):
-        return onnx_embedding(spark, model_dir)
-    logger.warning("%s is not set; embedding with untrained byte trigrams.", MODEL_SETTING)
-    return model_embedding("untrained_byte_trigrams", lambda: byte_trigram_vectors)
+
+def stand_in_embedding(probes: int | None = None) -> DenseEmbedding:
+    """An untrained model, plugged in like a real one, for trying things out without weights."""
+    return model_embedding("untrained_token_signs", lambda: token_sign_vectors, probes=probes)
 
 
 def load_onnx_model(folder: str, window_tokens: int = WINDOW_TOKENS) -> TextModel:
@@ -90,12 +94,13 @@ def load_onnx_model(folder: str, window_tokens: int = WINDOW_TOKENS) -> TextMode
     return model
 
 
-def byte_trigram_vectors(texts: list[str]) -> np.ndarray:
-    """Signed, hashed counts of each text's byte trigrams: a model that needs no weights."""
-    encoded = [f" {text.lower()} ".encode() for text in texts]
-    data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
-    rows = np.repeat(np.arange(len(texts)), [len(each) for each in encoded])
-    mixed = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * HASH_MULTIPLIER >> 24
-    signs = ((mixed & 1) * 2 - 1) * (rows[:-2] == rows[2:])
-    places = rows[:-2] * DIMENSIONS + (mixed >> 1) % DIMENSIONS
-    return np.bincount(places, signs, len(texts) * DIMENSIONS).reshape(-1, DIMENSIONS)
+def token_sign_vectors(texts: list[str]) -> np.ndarray:
+    """The sum of one random sign vector per distinct token, which nearly keeps set cosines."""
+
+    def vector(text: str) -> np.ndarray:
+        tokens = set(re.split(TOKEN_SEPARATORS, text.lower(), flags=re.ASCII)) - {""}
+        digests = b"".join(hashlib.md5(token.encode()).digest() for token in tokens)
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, DIGEST_BITS)
+        return 2.0 * bits.sum(axis=0) - len(tokens)
+
+    return np.array([vector(text) for text in texts])

@@ -1,16 +1,14 @@
 """A dense embedding learned from a table's own texts, without labels or an outside model.
 
-Tokens are hashed to a fixed number of slots and weighted by rarity. As in latent semantic
-analysis (Deerwester et al., 1990), the leading dimensions are the principal components of the
-slots' co-occurrence, which capture specialities, titles and the like. Those alone would confuse
-colleagues, so the other dimensions are a random projection of what the components leave
-unexplained: names, numbers and dates.
+Every token has a random direction, the signs of its hash, and a text's embedding is the weighted
+sum over its distinct tokens (random indexing; Kanerva et al., 2000). The weights are learned: a
+token counts the less, the more texts have it. Directions of different tokens cancel instead of
+piling up, so texts without a common token score near zero however long they are.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,90 +17,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.embeddings import DenseEmbedding
-from twinsift.functions.arrays import as_matrix, as_unit_vectors, as_vectors, flattened
-from twinsift.functions.text import tokens
-from twinsift.functions.vectors import DIMENSIONS, position_counts
+from twinsift.functions.arrays import as_unit_vectors, flattened, positions_in
+from twinsift.functions.text import hashed_set, tokens
+from twinsift.functions.vectors import DIMENSIONS
 from twinsift.sources.lakehouse import Table
 
-# The model's size depends on these alone, not on the table. The last slot is set for every text
-# that has tokens; it counts the texts and carries the offset that centres the embedding.
-SLOTS = 512
-ANY_TOKEN = SLOTS - 1
-COMPONENTS = 16
-PROJECTION_SEED = 0
+# Tokens in a smaller share of the texts all count alike and are not stored. So the model holds at
+# most 512 times the tokens of an average text, whatever the size of the table.
+RARE_SHARE = 1 / 512
 
 
 @dataclass(frozen=True)
 class TextEmbeddingModel:
-    """One vector per slot. A text's embedding is the sum over its slots, scaled to length 1."""
+    """The hashes of the common ``tokens`` in ascending order, and the share of texts with each."""
 
-    slot_vectors: np.ndarray
+    tokens: np.ndarray
+    shares: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, dimensions: int = DIMENSIONS) -> TextEmbeddingModel:
-        """Learn from the ``combined_data`` of all rows, in one pass."""
-        together = _co_occurrence(texts)
-        shares = together[:ANY_TOKEN, :ANY_TOKEN] / max(1, together[ANY_TOKEN, ANY_TOKEN])
-        mean = shares.diagonal()
-        weights = np.sqrt(np.log1p(1 / mean.clip(min=1 / SLOTS)))
-        covariance = (shares - np.outer(mean, mean)) * np.outer(weights, weights)
-        components = np.linalg.eigh(covariance).eigenvectors[:, -COMPONENTS:]
-        shape = (ANY_TOKEN, dimensions - COMPONENTS)
-        sketch = np.random.default_rng(PROJECTION_SEED).choice([-1, 1], shape) / np.sqrt(shape[1])
-        unexplained = sketch - components @ (components.T @ sketch)
-        vectors = weights[:, None] * np.hstack([components, unexplained])
-        # Stopping just short of the mean leaves a direction even to a perfectly average text.
-        return cls(np.vstack([vectors, -0.99 * mean @ vectors]))
+    def fit(cls, texts: DataFrame) -> TextEmbeddingModel:
+        """Learn from the ``combined_data`` of all rows."""
+        held = texts.select(F.explode(hashed_set(tokens("combined_data"))).alias("token"))
+        shares = held.groupBy("token").agg((F.count("*") / max(1, texts.count())).alias("share"))
+        return cls._of(shares.where(F.col("share") > RARE_SHARE))
 
     def save(self, table: Table) -> None:
-        """Store the model as a table of slots."""
-        rows = pa.table({"slot": np.arange(SLOTS), "vector": as_vectors(self.slot_vectors)})
+        """Store the model as a table of tokens."""
+        rows = pa.table({"token": self.tokens, "share": self.shares})
         table.overwrite(table.spark.createDataFrame(rows).coalesce(1))
 
     @classmethod
     def load(cls, table: Table) -> TextEmbeddingModel:
         """The model that ``save`` stored."""
-        return cls(as_matrix(table.read().toArrow().sort_by("slot")["vector"]))
+        return cls._of(table.read())
 
     def encode(self, text: Column) -> Column:
         """The unit vector of a text; null without tokens."""
-        slot_vectors = self.slot_vectors
 
         @F.arrow_udf("array<double>")
-        def summed(slots: pa.Array) -> pa.Array:
-            values, rows, sizes = flattened(slots)
-            sums = [np.bincount(rows, each[values], len(sizes)) for each in slot_vectors.T]
+        def summed(sets: pa.Array) -> pa.Array:
+            hashes, rows, sizes = flattened(sets)
+            is_common, places = positions_in(self.tokens, hashes)
+            shares = np.full(len(hashes), RARE_SHARE)
+            shares[is_common] = self.shares[places]
+            weights = np.sqrt(np.log1p(1 / shares))
+            signed = (weights * ((hashes >> bit & 1) * 2 - 1) for bit in range(DIMENSIONS))
+            sums = [np.bincount(rows, terms, len(sizes)) for terms in signed]
             return as_unit_vectors(np.column_stack(sums))
 
-        return summed(_slots(text))
+        return summed(hashed_set(tokens(text)))
 
-    def as_embedding(self) -> DenseEmbedding:
+    def as_embedding(self, probes: int | None = None) -> DenseEmbedding:
         """The model as an embedding for detection, named after its weights."""
-        digest = hashlib.sha256(self.slot_vectors.tobytes()).hexdigest()[:12]
-        return DenseEmbedding(f"learned_{digest}", self.encode, approximate=True)
+        digest = hashlib.sha256(self.tokens.tobytes() + self.shares.tobytes()).hexdigest()[:12]
+        return DenseEmbedding(f"learned_{digest}", self.encode, probes=probes)
 
-
-def _slots(text: Column | str) -> Column:
-    def slots_of(token: Column) -> Column:
-        return F.array(F.pmod(F.hash(token), F.lit(ANY_TOKEN)), F.lit(ANY_TOKEN))
-
-    return F.array_distinct(F.flatten(F.transform(tokens(text), slots_of)))
-
-
-def _co_occurrence(texts: DataFrame) -> np.ndarray:
-    """How many texts fill each two slots. Tasks send one matrix each, whatever they read."""
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((SLOTS, SLOTS))
-        for batch in batches:
-            filled = position_counts(batch["slots"], SLOTS).astype(np.float32)
-            counts += filled.T @ filled
-        cells = np.flatnonzero(np.triu(counts))
-        yield pa.record_batch({"cell": cells, "texts": counts.ravel()[cells]})
-
-    slots = texts.select(_slots("combined_data").alias("slots"))
-    partials = slots.mapInArrow(partial_counts, "cell bigint, texts double")
-    totals = partials.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()
-    upper = np.zeros((SLOTS, SLOTS))
-    upper.ravel()[np.asarray(totals["cell"])] = totals["texts"]
-    return np.maximum(upper, upper.T)
+    @classmethod
+    def _of(cls, rows: DataFrame) -> TextEmbeddingModel:
+        return cls(*map(np.asarray, rows.select("token", "share").toArrow().sort_by("token")))

@@ -16,16 +16,11 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return first_rows(changes, [key], [F.desc(name) for name in CHANGE_ORDER])
 
 
-def with_changes(table: DataFrame, winners: DataFrame, keys: DataFrame) -> DataFrame:
-    """``table`` after one change for each of ``keys``: a delete removes a row, others set it."""
-    untouched = table.join(keys, keys.columns, "left_anti").select(*table.columns)
-    return untouched.unionByName(winners.where(IS_UPSERT).select(*table.columns))
-
-
 def current_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``table`` after a feed of changes that are all newer than it."""
+    """``table`` after a feed of newer changes: a delete removes a row, and any other sets it."""
     winners = latest_changes(changes, key)
-    return with_changes(table, winners, winners.select(key))
+    untouched = table.join(winners, key, "left_anti").select(*table.columns)
+    return untouched.unionByName(winners.where(IS_UPSERT).select(*table.columns))
 
 
 def text_changes(old: DataFrame, new: DataFrame) -> DataFrame:

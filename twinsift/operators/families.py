@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import fingerprint, rounded_sql
+from twinsift.operators.crowds import bundled_links
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.records import RECORD
 from twinsift.operators.relational import look_up
-from twinsift.operators.set_join import similar_sets
 from twinsift.runtime import materialize
 
 
@@ -60,11 +60,11 @@ class Families:
         return cls(sets, materialize(heads.select("family", "head.*", "copies", "inner_score")))
 
     def links(self) -> DataFrame:
-        """All links between heads, and from a head to itself if its family's sets link.
+        """The bundled links between heads, and from a head to itself if its family's sets link.
 
-        ``other_copies`` counts the records of the other ``family``.
+        ``other_copies`` counts the records of the families that a link leads to.
         """
-        between = similar_sets(self.heads, carry=["family", "copies"])
+        between = bundled_links(self.heads).join(self.heads.select(*RECORD, "family"), list(RECORD))
         inner = self.heads.where("inner_score >= floor")
         return between.select(*RECORD, "family", "other_id", "other_copies", "search_score").union(
             inner.select(*RECORD, "family", "record_id", "copies", "inner_score")

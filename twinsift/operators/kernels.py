@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from twinsift.functions.arrays import Lists, flattened, positions_in
 from twinsift.functions.text import SCORE_SCALE
@@ -19,10 +20,15 @@ Scorer = Callable[[Lists], Callable[[Lists], np.ndarray]]
 Screen = Callable[[Lists], Callable[[Lists, np.ndarray], np.ndarray]]
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-LINK_SCHEMA = "entity_name string, record_id bigint, other_id bigint, search_score double"
 SCORES_AT_ONCE = 500_000
 
 
+def link_schema(records: DataFrame) -> str:
+    """The columns of links between the given records."""
+    key = dict(records.dtypes)["record_id"]
+    return f"entity_name string, record_id {key}, other_id {key}, search_score double"
+
+
 def set_cosines(targets: Lists) -> Callable[[Lists], np.ndarray]:
     """Cosine of token sets. Common tokens are counted by a matrix product, rare ones by lookup."""
     values, holders, target_sizes = flattened(targets)
@@ -93,7 +99,7 @@ def best_in_tile(
 
 
 def link_rows(queries: pa.Table, targets: pa.Table, matches: Matches) -> pa.Table:
-    """Matches as rows of ``LINK_SCHEMA``."""
+    """Matches as rows of ``link_schema``."""
     rows, columns, scores = matches
     links = queries.select(["entity_name", "record_id"]).take(rows)
     links = links.append_column("other_id", targets["record_id"].take(columns))

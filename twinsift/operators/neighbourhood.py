@@ -6,12 +6,14 @@ have to compare nearly all pairs. This is a sorted-neighbourhood search (Hernand
 second, ... onwards, and under its tokens commonest first. The filings are sorted, and every set is
 scored, whole, against the few hundred filed around it. Sets that share a rare token, or a run of
 common ones, lie side by side. Scores are always true scores, and the exact join supplies every
-partner from the duplicate threshold up.
+partner from the duplicate threshold up. The result depends on the sets alone, not on the number of
+cores, partitions or rows per batch.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,19 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.kernels import LINK_SCHEMA, best_in_tile, link_rows, set_cosines
+from twinsift.operators.kernels import best_in_tile, link_rows, link_schema, set_cosines
 from twinsift.operators.relational import first_rows, literal_rows, stack
-from twinsift.runtime import cores
 
 # Filings start only at tokens that can be the first shared one of a pair scoring this much.
 LOWEST_SOUGHT_SCORE = 0.75
-MAX_RARE_FILINGS = 7
+# Two long sets that score so much share many of those tokens, so each is filed under about this
+# many of them, drawn by the token's own hash. The chance of meeting does not fall with the length.
+DRAWN_FILINGS = 32
 
 WINDOW_ROWS = 320
 OVERLAP_ROWS = 24
-SETS_PER_RANGE = 200_000
-MIN_SETS_PER_RANGE = 1_000
-MAX_RANGES = 50_000
+# The number of ranges and their size both grow with the square root of the table.
+SETS_PER_SQUARED_RANGE = 128
 SAMPLED_SETS_PER_RANGE = 16
 MIN_SAMPLED_SETS = 2_000
 
@@ -56,8 +58,7 @@ def nearby_sets(nodes: DataFrame, count: int) -> DataFrame:
     Every node gets at least ``count`` different partners if its entity has that many.
     """
     node_count = nodes.count()
-    width = min(cores(nodes.sparkSession), node_count // MIN_SETS_PER_RANGE + 1)
-    ranges = min(MAX_RANGES, width * (node_count // (width * SETS_PER_RANGE) + 1))
+    ranges = max(1, math.isqrt(node_count // SETS_PER_SQUARED_RANGE))
     borders = _range_borders(nodes, node_count, ranges) if ranges > 1 else []
     filings = _filings(nodes)
     placed = [_with_range(filings, borders), _openers(nodes, ranges, count + 1)]
@@ -66,10 +67,10 @@ def nearby_sets(nodes: DataFrame, count: int) -> DataFrame:
     ordered = (
         stack(placed)
         .repartitionById(ranges, "range")
-        .sortWithinPartitions("head", "tail", F.size("features"), "record_id")
+        .sortWithinPartitions("head", "tail", F.size("features"), "record_id", "entity_name")
         .select("entity_name", "record_id", "features", "head", "is_commonest")
     )
-    return ordered.mapInArrow(lambda batches: _scan(batches, count), LINK_SCHEMA)
+    return ordered.mapInArrow(lambda batches: _scan(batches, count), link_schema(nodes))
 
 
 def _filings(nodes: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _filings(nodes: DataFrame) -> DataFrame:
         token = f"coalesce(get(tokens, start + direction * {distance}), 0)"
         tail = f"shiftleft({tail}, {bits}) | ({token} & {2**bits - 1})"
     return (
-        nodes.selectExpr("*", f"explode(sequence(-1, least({MAX_RARE_FILINGS - 1}, {spare}))) AS n")
+        nodes.selectExpr("*", f"explode(sequence(-1, {spare})) AS n")
+        .where(f"n < 0 OR pmod(hash(get(tokens, n)), 65536L) * {spare} < 65536 * {DRAWN_FILINGS}")
         .selectExpr("*", "pmod(n, size(tokens)) AS start", "if(n < 0, -1, 1) AS direction")
         .selectExpr(
             "entity_name",
@@ -143,18 +145,35 @@ def _openers(nodes: DataFrame, ranges: int, count: int) -> DataFrame:
     )
 
 
+def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The filings, less those under a rare token that nobody else is filed under."""
+    last, follows_its_like = [], True
+    for batch in batches:
+        rows = pa.Table.from_batches([*last, batch])
+        same_head = np.append(follows_its_like, np.diff(rows["head"].to_numpy()) == 0)
+        is_useful = same_head[:-1] | same_head[1:] | np.asarray(rows["is_commonest"])[:-1]
+        yield rows[:-1].filter(is_useful)
+        last, follows_its_like = [batch[-1:]], same_head[-1]
+    yield from (pa.Table.from_batches([batch]) for batch in last)
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Consecutive rows of one entity, each time with the few rows that follow them."""
-    for batch in batches:
-        # A rare token that nobody else is filed under leads to no partner.
-        same_head = np.diff(batch["head"].to_numpy()) == 0
-        has_company = np.append(same_head, True) | np.append(True, same_head)
-        is_useful = has_company | np.asarray(batch["is_commonest"])
-        rows = pa.Table.from_batches([batch]).filter(is_useful)
-        for entity in pc.unique(rows["entity_name"]):
-            run = rows.filter(pc.equal(rows["entity_name"], entity))
-            for start in range(0, run.num_rows, WINDOW_ROWS):
-                yield run.slice(start, WINDOW_ROWS), run.slice(start, WINDOW_ROWS + OVERLAP_ROWS)
+    waiting = defaultdict(list)
+
+    def cut(entity: str, least_rows: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+        run = pa.concat_tables(waiting[entity]).combine_chunks()
+        while run.num_rows >= least_rows:
+            yield run[:WINDOW_ROWS], run[: WINDOW_ROWS + OVERLAP_ROWS]
+            run = run[WINDOW_ROWS:]
+        waiting[entity] = [run]
+
+    for rows in _with_company(batches):
+        for entity in pc.unique(rows["entity_name"]).to_pylist():
+            waiting[entity].append(rows.filter(pc.equal(rows["entity_name"], entity)))
+            yield from cut(entity, WINDOW_ROWS + OVERLAP_ROWS)
+    for entity in waiting:
+        yield from cut(entity, 1)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:

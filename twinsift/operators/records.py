@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from twinsift.functions.text import combined_text, hashed_set, quoted, tokens
-from twinsift.operators.relational import literal_rows, stack
+from twinsift.operators.relational import first_rows, literal_rows, stack
 from twinsift.registry import Entity
 from twinsift.runtime import materialize, spread
 
@@ -21,15 +22,39 @@ def record_text(entity: Entity, table: DataFrame) -> Column:
     return combined_text(table, entity.compared(table.columns)).alias("combined_data")
 
 
+def taking_part(entity: Entity, table: DataFrame) -> DataFrame:
+    """The rows that count as records: all, or the first of each key if keys cannot be trusted."""
+    if entity.first_by is None:
+        return table
+    key, order = quoted(entity.key), F.asc_nulls_last(quoted(entity.first_by))
+    return first_rows(table.where(f"{key} IS NOT NULL"), [key], [order, F.xxhash64("*")])
+
+
+def key_type(entity: Entity, table: DataFrame) -> str:
+    """The type in which a table's keys are carried: ``bigint`` for integers, else ``string``."""
+    return "bigint" if isinstance(table.schema[entity.key].dataType, IntegralType) else "string"
+
+
 def tagged(entity: Entity, table: DataFrame, *columns: Column | str) -> DataFrame:
     """``entity_name``, ``record_id`` and the given columns of a table."""
     name = F.expr(f"'{entity.name}' AS entity_name")
-    return table.select(name, F.expr(f"bigint({quoted(entity.key)}) AS record_id"), *columns)
+    key = F.expr(f"{key_type(entity, table)}({quoted(entity.key)}) AS record_id")
+    return table.select(name, key, *columns)
+
+
+def stack_keyed(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """The rows of all frames. If only some have text in the columns ``keys``, all get text."""
+    frames = list(frames)
+    if len({frame.schema[keys[0]].dataType for frame in frames}) > 1:
+        as_text = {key: F.col(key).cast("string") for key in keys}
+        frames = [frame.withColumns(as_text) for frame in frames]
+    return stack(frames)
 
 
 def records(tables: Tables, *columns: str) -> DataFrame:
     """Every record of every table, with columns that all tables have."""
-    return stack(tagged(entity, table, *columns) for entity, table in tables.items())
+    frames = (tagged(entity, table, *columns) for entity, table in tables.items())
+    return stack_keyed(frames, "record_id")
 
 
 def record_texts(tables: Tables, *columns: str) -> DataFrame:

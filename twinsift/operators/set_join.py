@@ -13,6 +13,9 @@ changes the result:
 * a bucket is split by the *next* token that two sets must share, again and again while it pays;
 * what is still large is salted into tiles of bounded size.
 
+Where a bucket's sets really are alike, its pairs are links and no filter removes them. The module
+``crowds`` scores such buckets in place for the searches that need not list every link.
+
 A *node* is one set that takes part. It has ``entity_name``, an orderable ``record_id``, its
 ``tokens`` and the ``floor`` that its partners must reach.
 """
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +41,8 @@ PAIRS_PER_POSTING = 100
 PAIRS_PER_CORE = 50_000_000
 PAIRS_PER_TASK = 20_000_000
 MAX_SPLITS = 5
+# A bucket is dense if it makes this many pairs per posting.
+DENSE_FROM = 24
 
 ROLES = ("is_query", "is_target")
 
@@ -87,6 +93,15 @@ WEIGHTED = Measure(
 )
 
 
+class Postings(NamedTuple):
+    """The ``rows`` that enter the join, whether a bucket is too large for one task, and about how
+    many pairs dense buckets make. If the rows name a ``crowd``, no pair within one is proposed."""
+
+    rows: DataFrame
+    needs_tiles: bool
+    dense_pairs: float
+
+
 def as_nodes(sets: DataFrame, floor: Column | float, measure: Measure = PLAIN) -> DataFrame:
     """Number and store non-empty sets whose ``tokens`` all follow one order.
 
@@ -115,11 +130,17 @@ def similar_sets(
     left out if that many other targets with lower keys score at least as high, which preserves
     each node's best ``partners``, its lowest partner and all connected components.
     """
+    return verified_links(nodes, balanced_postings(nodes, partners, measure), carry, measure)
+
+
+def verified_links(
+    nodes: DataFrame, postings: Postings, carry: Sequence[str] = (), measure: Measure = PLAIN
+) -> DataFrame:
+    """The links among the pairs that meet in a bucket of ``postings``."""
     own = ("record_id", "mass", *carry)
     queries = nodes.select("node", "entity_name", "floor", *own, *measure.arrays)
     targets = nodes.selectExpr(*[f"{name} AS other_{name}" for name in ("node", "tokens", *own)])
-    proposed = _proposed_pairs(nodes, partners, measure)
-    scored = proposed.join(queries, "node").join(targets, "other_node")
+    scored = _proposed_pairs(postings).join(queries, "node").join(targets, "other_node")
     score = rounded_sql(f"{measure.shared} / sqrt(mass * other_mass)")
     return scored.where(f"{score} >= floor").selectExpr(
         "entity_name",
@@ -131,10 +152,11 @@ def similar_sets(
     )
 
 
-def _proposed_pairs(nodes: DataFrame, partners: int | None, measure: Measure) -> DataFrame:
+def _proposed_pairs(balanced: Postings) -> DataFrame:
     """The distinct node pairs that share a bucket and pass the size and sketch bounds."""
-    postings, needs_tiles = _balanced_postings(nodes, partners, measure)
-    sides = ("node", "mass", "lost", "sketch")
+    postings, needs_tiles, _ = balanced
+    apart_in = "crowd" if "crowd" in postings.columns else "node"
+    sides = dict.fromkeys(("node", "mass", "lost", "sketch", apart_in))
     # Two lanes per bucket keep the join from pairing postings of which neither is near.
     asking = postings.where("is_query").selectExpr(
         *sides, "bound", f"bucket ^ if({IS_NEAR}, 0, 1) AS lane"
@@ -150,16 +172,14 @@ def _proposed_pairs(nodes: DataFrame, partners: int | None, measure: Measure) ->
         met = asking.join(offering.hint("merge"), "lane")
     most_shared = """least(mass - lost, other_mass - other_lost,
                            (mass + other_mass - bit_count(sketch ^ other_sketch)) * 0.5D)"""
-    possible = met.where(
-        f"pow({most_shared}, 2) >= bound * bound * mass * other_mass AND node != other_node"
+    possible = met.where(f"{apart_in} != other_{apart_in}").where(
+        f"pow({most_shared}, 2) >= bound * bound * mass * other_mass"
     )
     return possible.select("node", "other_node").distinct()
 
 
-def _balanced_postings(
-    nodes: DataFrame, partners: int | None, measure: Measure
-) -> tuple[DataFrame, bool]:
-    """All postings after relieving crowded buckets, and whether some still need tiles."""
+def balanced_postings(nodes: DataFrame, partners: int | None, measure: Measure = PLAIN) -> Postings:
+    """All postings after relieving crowded buckets."""
     postings = _first_postings(nodes, measure)
     worth_a_pass = PAIRS_PER_CORE * cores(nodes.sparkSession)
     load = _Load.of(postings)
@@ -168,7 +188,7 @@ def _balanced_postings(
         if load.avoidable > worth_a_pass or load.heaviest > PAIRS_PER_TASK:
             load = _Load.of(postings)
     postings = postings.select(*POSTING)
-    settled, heaviest = [], 0.0
+    settled, heaviest, dense_pairs = [], 0.0, load.dense
     while load.avoidable > worth_a_pass and len(settled) < MAX_SPLITS:
         staying, moved = _split_crowded(load.marking(postings), nodes, measure)
         after = _Load.of(moved)
@@ -178,7 +198,8 @@ def _balanced_postings(
         settled.append(staying)
         heaviest = max(heaviest, load.heaviest_after_split)
         postings, load = moved, after
-    return stack([*settled, postings]), max(heaviest, load.heaviest) > PAIRS_PER_TASK
+    needs_tiles = max(heaviest, load.heaviest) > PAIRS_PER_TASK
+    return Postings(stack([*settled, postings]), needs_tiles, dense_pairs)
 
 
 def _first_postings(nodes: DataFrame, measure: Measure) -> DataFrame:
@@ -223,13 +244,14 @@ def _advance(postings: DataFrame, measure: Measure) -> DataFrame:
     return _with_steps(moved, measure)
 
 
-def _bucket_load(postings: DataFrame) -> DataFrame:
+def bucket_load(postings: DataFrame) -> DataFrame:
     """Per bucket the pairs it would cost, and whether splitting it is cheaper than that."""
     pairs = f"""double(count_if(is_query AND {IS_NEAR})) * count_if(is_target) + count(*)
         + double(count_if(is_query AND NOT {IS_NEAR})) * count_if(is_target AND {IS_NEAR})"""
     return postings.groupBy("bucket").agg(
         F.expr(f"{pairs} AS pairs"),
         F.expr(f"{pairs} > {PAIRS_PER_POSTING} * sum(steps) AS is_worth_splitting"),
+        F.expr(f"{pairs} > {DENSE_FROM} * count(*) AS is_dense"),
         F.expr(f"pow(count_if({IS_COMPLETE}), 2) AS complete_pairs"),
     )
 
@@ -242,16 +264,19 @@ class _Load:
     heaviest: float
     avoidable: float
     heaviest_after_split: float
+    dense: float
 
     @classmethod
     def of(cls, postings: DataFrame) -> _Load:
-        buckets = _bucket_load(postings).where(f"is_worth_splitting OR pairs > {CROWDED_PAIRS}")
-        crowded = materialize(buckets)
-        count, *costs = crowded.selectExpr(
-            "count(*)",
+        is_crowded = f"is_worth_splitting OR pairs > {CROWDED_PAIRS}"
+        buckets = materialize(bucket_load(postings).where(f"is_dense OR {is_crowded}"))
+        crowded = buckets.where(is_crowded)
+        count, *costs = buckets.selectExpr(
+            f"count_if({is_crowded})",
             "max(pairs)",
             "sum(if(is_worth_splitting, pairs, 0))",
             "max(if(is_worth_splitting, complete_pairs, pairs))",
+            "sum(if(is_dense, pairs, 0))",
         ).first()
         return cls(broadcast_if_small(crowded, count), *(cost or 0.0 for cost in costs))
 

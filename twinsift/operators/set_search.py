@@ -13,6 +13,7 @@ from twinsift.operators.candidate_lists import (
     ranked,
     searchable,
 )
+from twinsift.operators.crowds import best_links
 from twinsift.operators.neighbourhood import nearby_sets
 from twinsift.operators.records import RECORD
 from twinsift.operators.relational import first_rows, look_up, stack
@@ -38,7 +39,7 @@ def nearest_sets(
         index = order.within_reach(index, focus, floor)
     records = searchable(index, within)
     nodes = as_nodes(order.applied(leading_copies(records, count)), floor)
-    return lists_for_all_copies(records, nodes, similar_sets(nodes, count), count)
+    return lists_for_all_copies(records, nodes, best_links(nodes, count), count)
 
 
 def filled_lists(index: DataFrame, count: int, exact_from: Column | float) -> DataFrame:
@@ -49,10 +50,8 @@ def filled_lists(index: DataFrame, count: int, exact_from: Column | float) -> Da
     """
     records = searchable(index)
     nodes = as_nodes(TokenOrder.of(index).applied(leading_copies(records, count)), exact_from)
-    links = similar_sets(nodes, count).unionByName(nearby_sets(nodes, count))
-    # A record has few links, all in different tasks, so limiting them before the shuffle would
-    # cost a sort and save nothing.
-    return lists_for_all_copies(records, nodes, links.repartition("record_id"), count)
+    links = best_links(nodes, count).unionByName(nearby_sets(nodes, count))
+    return lists_for_all_copies(records, nodes, links, count)
 
 
 def best_matches(

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from twinsift.operators.kernels import LINK_SCHEMA, Scorer, Screen, best_in_tile, link_rows
+from twinsift.operators.kernels import Scorer, Screen, best_in_tile, link_rows, link_schema
 from twinsift.operators.relational import broadcast_if_small
 from twinsift.runtime import cores, materialize, shuffle_width
 
@@ -39,6 +39,23 @@ class Tiling:
         right = self.right.repartition(self.partitions, *self.keys)
         return left.join(right.hint("merge"), self.keys)
 
+    def grouped(self, mirrored: bool = False) -> GroupedData:
+        """Both sides by tile, for ``sides_of`` to part. With ``mirrored``, the sides are the same
+        and only one of every two tiles that mirror each other is kept."""
+        both = self.left.selectExpr("*", "true AS is_query").unionByName(
+            self.right.selectExpr("*", "false AS is_query"), allowMissingColumns=True
+        )
+        if mirrored:
+            both = both.where("left_part <= right_part")
+        return both.repartition(self.partitions, *self.keys).groupBy(*self.keys)
+
+
+def sides_of(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
+    """The left and the right rows of one grouped tile."""
+    members = pa.Table.from_batches(batches).combine_chunks()
+    is_query = members["is_query"].to_numpy()
+    return members.filter(is_query), members.filter(~is_query)
+
 
 def tile(
     left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], rows: int
@@ -104,25 +121,15 @@ def search_tiles(
         return side.select([name for name in side.columns if name in (*on, *SEARCH_COLUMNS)])
 
     tiling = tile(needed(queries), needed(targets), on, ("record_id", "record_id"), rows)
-    both = tiling.left.selectExpr("*", "true AS is_query").unionByName(
-        tiling.right.selectExpr("*", "false AS is_query"), allowMissingColumns=True
-    )
-    if pairs_once:
-        both = both.where("left_part <= right_part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = pa.Table.from_batches(batches).combine_chunks()
-        is_query = members["is_query"].to_numpy()
-        is_mirrored = pairs_once and members["left_part"][0] == members["right_part"][0]
-        sides = members.filter(is_query), members.filter(~is_query)
-        for asking, offered in _screened(*sides, screen):
+        for asking, offered in _screened(*sides_of(batches), screen):
             links = link_rows(asking, offered, best_in_tile(asking, offered, scorer, count))
-            if is_mirrored:
+            if pairs_once and asking["left_part"] == asking["right_part"]:
                 links = links.filter(pc.less(links["record_id"], links["other_id"]))
             yield from links.to_batches()
 
-    tiles = both.repartition(tiling.partitions, *tiling.keys).groupBy(*tiling.keys)
-    return tiles.applyInArrow(search, LINK_SCHEMA)
+    return tiling.grouped(mirrored=pairs_once).applyInArrow(search, link_schema(queries))
 
 
 def _screened(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,15 +16,18 @@ from twinsift.functions.arrays import as_matrix, as_vectors, unit_rows
 from twinsift.functions.vectors import is_non_zero
 from twinsift.runtime import materialize
 
-# Bounds the centres that are broadcast: 64 MB at 64 dimensions.
+# The most centres that may be broadcast: 64 MB at 64 dimensions. A cell tree has no such limit.
 MAX_CELLS = 2**17
 MANY_SEEDS = 1_000
 SAMPLED_VECTORS_PER_CELL = 128
 SAMPLED_PASSES = 2
+SETTLED_SHARE = 0.08
 DISTANCES_AT_ONCE = 2_000_000
 # Sums are taken in fixed point, so the order in which tasks finish cannot change a result.
 FIXED_POINT = 2.0**26
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -41,29 +45,12 @@ class Cells:
         def place(features: pa.Array) -> pa.Array:
             centres, means = shared.value
             points = unit_rows(as_matrix(features))
-            cells = _nearest(points, centres)[:, 0]
+            cells = _nearest(points, centres)[:, 0].astype(np.int32)
             distances = ((points - means[cells]) ** 2).sum(axis=1)
             return pa.StructArray.from_arrays([cells, distances], ["cell_id", "squared_distance"])
 
         return index.withColumn("place", place("features")).select(*index.columns, "place.*")
 
-    def as_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per cell, to be stored."""
-        columns = {
-            "cell_id": np.arange(len(self.sizes), dtype=np.int32),
-            "centre": as_vectors(self.centres),
-            "mean": as_vectors(self.means),
-            "vector_count": self.sizes,
-        }
-        return spark.createDataFrame(pa.table(columns))
-
-    @classmethod
-    def from_frame(cls, stored: DataFrame) -> Cells:
-        """The cells that ``as_frame`` described."""
-        rows = stored.toArrow().sort_by("cell_id")
-        sizes = rows["vector_count"].to_numpy()
-        return cls(as_matrix(rows["centre"]), as_matrix(rows["mean"]), sizes)
-
     def directions(self) -> np.ndarray:
         """The means scaled to length 1, leaving out any that have none."""
         return unit_rows(self.means[self.means.any(axis=1)])
@@ -71,53 +58,60 @@ class Cells:
 
 def cell_count(vector_count: int) -> int:
     """The square root of the number of vectors, which balances cells against their size."""
-    return min(MAX_CELLS, math.ceil(math.sqrt(vector_count)))
+    return math.ceil(math.sqrt(vector_count))
 
 
 def nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
     """The ``count`` cells nearest to ``features``, nearest first."""
     shared = spark.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def nearest(features: pa.Array) -> pa.Array:
         return as_vectors(_nearest(unit_rows(as_matrix(features)), shared.value, count))
 
     return nearest("features")
 
 
-def learn_cells(
-    index: DataFrame, count: int, settled_share: float = 0.08, max_passes: int = 50
-) -> Cells:
+def learn_cells(index: DataFrame, count: int, max_passes: int = 50) -> Cells:
     """Start from the ``count`` vectors with the lowest keys and move the centres to their means.
 
-    Stops when at most ``settled_share`` of the vectors are nearer to another cell's mean than to
-    their own. Each pass scans ``index`` once and shuffles only per-task sums.
+    Stops when few vectors are nearer to another cell's mean than to their own, or with a warning
+    after ``max_passes``. Each pass scans ``index`` once and shuffles only per-task sums.
     """
-    seeds = _lowest_keys(index, min(count, MAX_CELLS)).select("features").toArrow()
-    if not seeds.num_rows:
-        return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
-    centres = unit_rows(as_matrix(seeds["features"]))
-    cells, _ = _measure(index, centres, centres)
-    for _ in range(max_passes):
-        following, moved = _measure(index, cells.means, cells.centres)
-        if moved <= settled_share * cells.sizes.sum():
-            break
-        cells = following
+    if count > MAX_CELLS:
+        raise ValueError(f"{count} centres are too many to broadcast; learn a CellTree instead.")
+    cells, is_settled = _moved_to_means(index, count, max_passes)
+    if not is_settled:
+        logger.warning("The cells have not settled after %s passes.", max_passes)
     return cells
 
 
 def sampled_cells(index: DataFrame, vector_count: int, count: int) -> Cells:
     """Cells that are good enough for a search, from a few passes over a sample of the index."""
-    step = max(1, vector_count // (SAMPLED_VECTORS_PER_CELL * max(1, min(count, MAX_CELLS))))
+    step = max(1, vector_count // (SAMPLED_VECTORS_PER_CELL * max(1, count)))
     sample = index.where(is_non_zero("features"))
     if step > 1:
         sample = materialize(sample.where(f"pmod(xxhash64(record_id), {step}) = 0"))
-    return learn_cells(sample, count, max_passes=SAMPLED_PASSES)
+    return _moved_to_means(sample, count, SAMPLED_PASSES)[0]
+
+
+def _moved_to_means(index: DataFrame, count: int, passes: int) -> tuple[Cells, bool]:
+    seeds = _lowest_keys(index, count).select("features").toArrow()
+    if not seeds.num_rows:
+        return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64)), True
+    centres = unit_rows(as_matrix(seeds["features"]))
+    cells, _ = _measure(index, centres, centres)
+    for _ in range(passes):
+        following, moved = _measure(index, cells.means, cells.centres)
+        if moved <= SETTLED_SHARE * cells.sizes.sum():
+            return cells, True
+        cells = following
+    return cells, False
 
 
 def _lowest_keys(index: DataFrame, count: int) -> DataFrame:
     """The ``count`` first rows. If they are many, not every task sends that many to be merged."""
-    if count > MANY_SEEDS:
+    if count > MANY_SEEDS and dict(index.dtypes)["record_id"] == "bigint":
         share = min(0.25, count / max(1, index.count()))
         for cut_off in index.approxQuantile("record_id", [3 * share], share):
             index = index.where(F.col("record_id") <= cut_off)
@@ -126,15 +120,13 @@ def _lowest_keys(index: DataFrame, count: int) -> DataFrame:
 
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     half_squares = (centres * centres).sum(axis=1) / 2
-    nearest = np.empty((len(points), count), np.int32)
-    height = max(1, DISTANCES_AT_ONCE // len(centres))
+    nearest = np.empty((len(points), count), np.int64)
+    height, cells = max(1, DISTANCES_AT_ONCE // len(centres)), np.arange(len(centres))
     for start in range(0, len(points), height):
-        closeness = points[start : start + height] @ centres.T - half_squares
-        for place in range(count):
-            # Equal centres must tie whatever the shape of the product, hence the margin.
-            best = (closeness >= closeness.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)
-            nearest[start : start + height, place] = best
-            closeness[np.arange(len(best)), best] = -np.inf
+        # Equal centres must tie whatever the shape of the product, hence the rounding.
+        distances = np.rint((half_squares - points[start : start + height] @ centres.T) * 1e9)
+        ranked = np.partition(distances.astype(np.int64) * len(centres) + cells, count - 1, axis=1)
+        nearest[start : start + height] = np.sort(ranked[:, :count], axis=1) % len(centres)
     return nearest
 
 

@@ -7,7 +7,6 @@ All vectors must be finite and of one length, and non-zero for the cosine.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +24,12 @@ from twinsift.operators.candidate_lists import (
     ranked,
     searchable,
 )
+from twinsift.operators.cell_tree import PROBES, CellTree, at_home, search_cells, visiting
 from twinsift.operators.metrics import COSINE, Metric
 from twinsift.operators.records import RECORD, tagged
+from twinsift.operators.relational import look_up, stack
 from twinsift.operators.tiles import search_tile_rows, search_tiles
-from twinsift.operators.vector_cells import (
-    DISTANCES_AT_ONCE,
-    Cells,
-    cell_count,
-    nearest_cells,
-    sampled_cells,
-)
+from twinsift.operators.vector_cells import DISTANCES_AT_ONCE, MAX_CELLS, sampled_cells
 from twinsift.registry import Entity
 from twinsift.runtime import materialize
 
@@ -42,7 +37,6 @@ ANY_SCORE = -1.0
 # An exact search sends a query to a cell only if that buys it thousands of comparisons.
 EXACT_CELL_VECTORS = 8_192
 QUERIES_PER_EXACT_CELL = 16
-MIN_PROBES = 16
 
 
 def vector_index(
@@ -73,20 +67,35 @@ def nearest_vectors(
     if focus is None:
         links = exact_links(leading, leading, count, metric, floor)
     else:
-        changed = searchable(focus).select("fingerprint").distinct()
-        inside = materialize(leading.join(changed, "fingerprint", "left_semi"))
+        inside = _copies_of(focus, leading)
         links = exact_links(inside, leading, count, metric, floor)
         links = links.unionByName(exact_links(leading, inside, count, metric, floor))
     return lists_for_all_copies(records, leading, links, count)
 
 
 def nearest_vectors_approximate(
-    index: DataFrame, count: int, probes: int | None = None, cells: Cells | None = None
+    index: DataFrame, count: int, probes: int = PROBES, focus: DataFrame | None = None
 ) -> DataFrame:
-    """Like ``nearest_vectors`` by cosine for one entity, looking only into the nearest cells."""
+    """Like ``nearest_vectors`` by cosine, looking only into each vector's ``probes`` nearest cells.
+
+    A stored index names them in its column ``cells``. For any other, which must hold one entity,
+    they are learned first. With ``focus``, only the cells that its records probe are shuffled.
+    """
     records = searchable(index)
     leading = materialize(leading_copies(records, count))
-    links = approximate_links(leading, leading, count, probes, cells)
+    if "cells" not in index.columns:
+        leading = materialize(CellTree.learn(leading).locate(leading, max(probes, count + 1)))
+    if focus is None:
+        asking, links = leading, search_cells(visiting(leading), at_home(leading), count)
+    else:
+        asking = _copies_of(focus, leading)
+        visited = visiting(asking).select("entity_name", "cell").distinct()
+        hosts = materialize(look_up(at_home(leading), visited, visited.columns, "left_semi"))
+        links = search_cells(visiting(asking), hosts, count)
+    if "cells" in index.columns:
+        links = _with_short_lists_filled(links, asking, leading, count)
+    if focus is not None:
+        links = links.unionByName(search_cells(hosts, visiting(asking), count))
     return lists_for_all_copies(records, leading, links, count)
 
 
@@ -111,13 +120,16 @@ def exact_links(
     """Links that include each query's ``count`` best targets from ``floor`` up.
 
     ``count=None`` gives every such pair of a table with itself, once. A cell is skipped when the
-    plane between it and the query's own lies farther away than any partner still wanted. How much
-    that saves depends on the data: most for a high floor or clustered vectors, nothing for the
-    distant neighbours of evenly spread ones, where the approximate search is the tool to use.
+    plane between it and the query's own lies farther away than any partner still wanted. In a table
+    searched against itself from a floor, half that distance will do: one side of every pair lies
+    that near the plane, and its visit serves both. How much this saves depends on the data: most
+    for a high floor or clustered vectors, nothing for the distant neighbours of evenly spread ones,
+    where the approximate search is the tool to use.
     """
     target_count = targets.count()
     query_count = target_count if queries is targets else queries.count()
     wanted = min(target_count // EXACT_CELL_VECTORS, query_count // QUERIES_PER_EXACT_CELL)
+    wanted = min(wanted, MAX_CELLS)
     rows = search_tile_rows(targets, target_count)
 
     def search(asking: DataFrame, offered: DataFrame, *on: str) -> DataFrame:
@@ -132,45 +144,52 @@ def exact_links(
     shared = targets.sparkSession.sparkContext.broadcast(directions)
     offered = _in_home_cells(targets, shared, metric, floor)
     asking = offered if queries is targets else _in_home_cells(queries, shared, metric, floor)
-    at_home = search(asking, offered, "cell")
-    if count is not None and floor == ANY_SCORE:
-        lists = materialize(ranked(at_home, count))
-        at_home, last_places = as_links(lists), as_links(lists.where(f"candidate_rank = {count}"))
+    near = search(asking, offered, "cell")
+    if count is None:
+        visits = _visits(asking, shared, metric, reach=0.5)
+        ends = ("least(record_id, other_id) AS low", "greatest(record_id, other_id) AS high")
+        far = search(visits, offered, "cell").selectExpr("entity_name", *ends, "search_score")
+        return near.union(far.groupBy(far.columns[:-1]).max("search_score"))
+    if floor == ANY_SCORE:
+        lists = materialize(ranked(near, count))
+        near, last_places = as_links(lists), as_links(lists.where(f"candidate_rank = {count}"))
         asking = asking.join(last_places, list(RECORD), "left").selectExpr(
             *RECORD, "features", "cell", "coalesce(search_score, floor) AS floor"
         )
-    visits = _visits(asking, shared, metric, later_cells_only=count is None)
-    return at_home.unionByName(search(visits, offered, "cell"))
+    elif queries is targets:
+        visits = _visits(asking, shared, metric, reach=0.5)
+        return stack([near, search(visits, offered, "cell"), search(offered, visits, "cell")])
+    return near.unionByName(search(_visits(asking, shared, metric, reach=1), offered, "cell"))
 
 
 def approximate_links(
-    queries: DataFrame,
-    targets: DataFrame,
-    count: int,
-    probes: int | None = None,
-    cells: Cells | None = None,
+    queries: DataFrame, targets: DataFrame, count: int, probes: int = PROBES
 ) -> DataFrame:
     """Links to each query's best targets in its ``probes`` nearest cells, with true scores.
 
-    This is an inverted-file search (Jegou et al., 2011) over about ``sqrt(N)`` cells, which are
-    learned unless ``cells`` learned earlier from these targets are given. Only filled cells are
-    probed and at least ``count + 1`` of them, so every list is full.
+    This is an inverted-file search (Jegou et al., 2011). Only filled cells are probed and at least
+    ``count + 1`` of them, so every list is full.
     """
-    target_count = targets.count()
-    cells = cells or sampled_cells(targets, target_count, cell_count(target_count))
-    centres = cells.centres[cells.sizes > 0]
-    probes = max(count + 1, probes or max(MIN_PROBES, math.isqrt(2 * len(centres))))
-    nearest = nearest_cells(targets.sparkSession, centres, min(probes, len(centres)))
-    offered = materialize(targets.withColumn("cells", nearest))
-    asking = offered if queries is targets else materialize(queries.withColumn("cells", nearest))
-    return search_tiles(
-        asking.withColumn("cell", F.explode("cells")),
-        offered.withColumn("cell", F.get("cells", 0)),
-        ["entity_name", "cell"],
-        COSINE.scorer,
-        search_tile_rows(offered, target_count * probes),
-        count,
-    )
+    tree, probes = CellTree.learn(targets), max(probes, count + 1)
+    asking, offered = (materialize(tree.locate(side, probes)) for side in (queries, targets))
+    return search_cells(visiting(asking), at_home(offered), count)
+
+
+def _copies_of(focus: DataFrame, leading: DataFrame) -> DataFrame:
+    wanted = searchable(focus).select("fingerprint").distinct()
+    return materialize(leading.join(wanted, "fingerprint", "left_semi"))
+
+
+def _with_short_lists_filled(
+    links: DataFrame, queries: DataFrame, targets: DataFrame, count: int
+) -> DataFrame:
+    """Search exactly for the few queries whose cells deletions have all but emptied."""
+    lists = materialize(ranked(links, count))
+    full = as_links(lists.where(f"candidate_rank = {count}"))
+    short = queries.join(full, list(RECORD), "left_anti")
+    if short.isEmpty():
+        return as_links(lists)
+    return as_links(lists).unionByName(exact_links(materialize(short), targets, count))
 
 
 def _in_home_cells(
@@ -188,10 +207,8 @@ def _in_home_cells(
     return materialize(vectors.select(*RECORD, "features", cell, F.lit(floor).alias("floor")))
 
 
-def _visits(
-    queries: DataFrame, directions: Broadcast, metric: Metric, later_cells_only: bool
-) -> DataFrame:
-    """Each query once for every other ``cell`` in which a target could reach its ``floor``."""
+def _visits(queries: DataFrame, directions: Broadcast, metric: Metric, reach: float) -> DataFrame:
+    """Each query once for every other ``cell`` within ``reach`` times the radius of its floor."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = directions.value
@@ -202,9 +219,8 @@ def _visits(
                 along = metric.points(strip["features"]) @ axes.T
                 apart = np.sqrt((2 - 2 * axes[home[:, 0]] @ axes.T).clip(min=0)) + 1e-6
                 to_plane = (np.take_along_axis(along, home, axis=1) - along) / apart
-                in_reach = to_plane <= metric.radius(strip["floor"].to_numpy())[:, None]
-                cells = np.arange(len(axes))
-                in_reach &= cells > home if later_cells_only else cells != home
+                in_reach = to_plane <= reach * metric.radius(strip["floor"].to_numpy())[:, None]
+                in_reach &= np.arange(len(axes)) != home
                 reached = as_lists(np.nonzero(in_reach)[1].astype(np.int32), in_reach.sum(axis=1))
                 yield strip.append_column("reached", reached)
 

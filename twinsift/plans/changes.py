@@ -7,34 +7,49 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.changes import CHANGE_ORDER, latest_changes, with_changes
+from twinsift.operators.changes import CHANGE_ORDER, IS_UPSERT, latest_changes
 from twinsift.operators.relational import broadcast_if_small
 from twinsift.runtime import materialize
 from twinsift.sources.lakehouse import Table
 
+LOG = "applied_changes"
 
-def merge_changes(table: Table, changes: DataFrame, key: str) -> None:
+
+def merge_changes(table: Table, changes: DataFrame, key: str) -> DataFrame:
     """Apply each key's latest change, unless the table has seen that one or a newer one.
 
     The table ``NAME_applied_changes`` logs what was applied, deletes included, so a change that
     comes late cannot revive a removed record. It is written last: after a stop in between, the
     same changes are simply applied again. A table that was loaded anew starts a new log.
+
+    Returns the keys that the changes name, for the steps that follow. Those of superseded changes
+    are among them, in case an earlier attempt stopped before those steps.
     """
-    log = Table(table.spark, f"{table.name}_applied_changes")
-    winners = latest_changes(changes, key)
+    log = table.companion(LOG)
+    latest = latest_changes(changes, key).withColumn("is_news", F.lit(True))
     history = table.stamp() or uuid.uuid4().hex
     has_history = log.stamp() == history
     if has_history:
-        applied = log.read().toDF("applied_key", "applied_at", "applied_id")
-        is_superseded = F.expr(
-            f"{key} = applied_key AND ({', '.join(CHANGE_ORDER)}) <= (applied_at, applied_id)"
-        )
-        winners = winners.join(applied, is_superseded, "left_anti")
-    winners = materialize(winners)
-    if change_count := winners.count():
-        keys = broadcast_if_small(winners.select(key), change_count)
-        table.overwrite(with_changes(table.read(), winners, keys), history)
+        applied = latest_changes(log.read(), key).toDF(key, "applied_at", "applied_id")
+        is_news = f"(({', '.join(CHANGE_ORDER)}) > (applied_at, applied_id)) OR applied_id IS NULL"
+        latest = latest.join(applied, key, "left").withColumn("is_news", F.expr(is_news))
+    latest = materialize(latest)
+    named, news = latest.selectExpr("count(*)", "count_if(is_news)").first()
+    if news:
+        winners = latest.where("is_news")
+        keys = broadcast_if_small(winners.select(key), news)
+        table.replace_rows(keys, winners.where(IS_UPSERT), history)
         if has_history:
             log.append(winners)
         else:
             log.overwrite(winners.select(key, *CHANGE_ORDER), history)
+    return broadcast_if_small(latest.select(key), named)
+
+
+def with_last_change(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """Add ``last_change_id``: the change that set each key's row in ``table``, if any did."""
+    log = table.companion(LOG)
+    if not log.exists() or log.stamp() != table.stamp():
+        return rows.withColumn("last_change_id", F.lit(None).cast("bigint"))
+    applied = latest_changes(log.read(), key).select(key, "change_id")
+    return rows.join(applied.toDF(key, "last_change_id"), key, "left")

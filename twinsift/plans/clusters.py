@@ -15,23 +15,27 @@ from twinsift.runtime import materialize, spread
 from twinsift.sources.lakehouse import Lakehouse
 
 
-def sync_clusters(house: Lakehouse, entity: Entity) -> DataFrame:
+def sync_clusters(house: Lakehouse, entity: Entity, changed: DataFrame | None = None) -> DataFrame:
     """Bring ``silver.NAME_clusters`` in line with the bronze table, and return it.
 
     The first run clusters everything. Later runs search only around what changed, and write
-    nothing if nothing did.
+    only the records whose cluster did. Giving the ``changed`` keys spares comparing the table.
     """
     texts = record_texts({entity: house.bronze(entity.name).read()})
-    sync = sync_index(house.index(entity.name), spread(texts), WORD_TOKENS)
+    texts = spread(texts) if changed is None else texts
+    sync = sync_index(house.index(entity.name), texts, WORD_TOKENS, changed)
     table = house.silver(f"{entity.name}_clusters")
     stored, wanted = table.stamp(), f"{sync.version}/{entity.threshold}"
     if stored == wanted:
         return table.read()
-    if stored == f"{sync.previous_version}/{entity.threshold}":
-        clusters = _updated_clusters(table.read(), sync, entity.threshold)
-    else:
+    if stored != f"{sync.previous_version}/{entity.threshold}":
         clusters = DuplicateGraph.of_index(sync.rows, entity.threshold).clusters()
-    return table.overwrite(clusters.select(*RECORD, "cluster_id"), wanted)
+        return table.overwrite(clusters.select(*RECORD, "cluster_id"), wanted)
+    unchanged = table.read().join(sync.changed, list(RECORD), "left_anti")
+    clusters = _updated_clusters(table.read(), sync, entity.threshold)
+    moved = materialize(clusters.join(unchanged, clusters.columns, "left_anti"))
+    keys = moved.select("record_id").union(sync.changed.select("record_id"))
+    return table.replace_rows(keys, moved, wanted)
 
 
 def _updated_clusters(old: DataFrame, sync: IndexSync, threshold: float) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The silver layer: each record with its text, and the search index kept in step with it."""
+"""The silver layer: each record with its text, and the search index kept in step with it.
+
+Both can be told which keys have ``changed``, as a frame of one column. They then trust that no
+other row has, and neither compare nor rewrite the rest.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,17 @@ from pyspark.sql import functions as F
 
 from twinsift.embeddings import Embedding
 from twinsift.functions.text import combined_text, fingerprint
-from twinsift.operators.records import RECORD
+from twinsift.operators.candidate_lists import leading_copies, searchable
+from twinsift.operators.cell_tree import CellTree
+from twinsift.operators.records import RECORD, taking_part
 from twinsift.operators.relational import broadcast_if_small, look_up
 from twinsift.registry import Entity
 from twinsift.runtime import materialize, shuffle_width
 from twinsift.sources.lakehouse import Lakehouse, Table
 
+# Cells are learned anew once an index holds this many times the vectors they were learned for.
+OUTGROWN_AT = 4
+
 
 @dataclass(frozen=True)
 class IndexSync:
@@ -34,35 +43,74 @@ def with_text(entity: Entity, table: DataFrame, null_text: str | None = None) ->
     return table.withColumn("combined_data", text)
 
 
-def write_silver(house: Lakehouse, entity: Entity, null_text: str | None = None) -> DataFrame:
-    """Overwrite the entity's silver table from its bronze table, and return it."""
-    bronze = house.bronze(entity.name).read()
-    return house.silver(entity.name).overwrite(with_text(entity, bronze, null_text))
-
+def write_silver(
+    house: Lakehouse, entity: Entity, null_text: str | None = None, changed: DataFrame | None = None
+) -> DataFrame | None:
+    """Bring the entity's silver table in line with its bronze table.
 
-def sync_index(index: Table, texts: DataFrame, embedding: Embedding) -> IndexSync:
+    Returns ``changed`` if just those rows were written. It is ignored if the table is missing or
+    was made in another way.
+    """
+    bronze, silver = house.bronze(entity.name).read(), house.silver(entity.name)
+    recipe = (bronze.dtypes, entity.compared(bronze.columns), entity.first_by, null_text)
+    stamp = _digest(repr(recipe))
+    rows = with_text(entity, taking_part(entity, bronze), null_text)
+    if changed is None or silver.stamp() != stamp:
+        silver.overwrite(rows, stamp)
+        return None
+    silver.replace_rows(changed, rows.join(changed, entity.key, "left_semi"), stamp)
+    return changed
+
+
+def sync_index(
+    index: Table,
+    texts: DataFrame,
+    embedding: Embedding,
+    changed: DataFrame | None = None,
+    cells: CellTree | None = None,
+) -> IndexSync:
     """Bring a stored index in line with record ``texts``, embedding only new and changed ones.
 
     Each row keeps a digest of its text and embedding, and in ``embedded_in`` the index version
-    that made its features. An index that is in line already is not written.
+    that made its features. An index that is in line already is not written. For an approximate
+    search, rows also name their nearest cells, whose centres are kept in ``INDEX_cells``. They are
+    learned with the index; giving ``cells`` rebuilds it on those.
     """
-    model = hashlib.sha256(embedding.name.encode()).hexdigest()
+    model = _digest(f"{embedding.name}/{embedding.probes}")
     texts = texts.withColumn("digest", fingerprint(f"'{model}'", "combined_data"))
-    previous, version = index.stamp(), f"{model[:8]}-{uuid.uuid4().hex}"
-    if previous is None or not previous.startswith(model[:8]):
-        return IndexSync(index.overwrite(_embedded(texts, embedding, version), version), version)
+    previous, version = index.stamp(), f"{model}-{uuid.uuid4().hex}"
+    if cells or previous is None or not previous.startswith(model):
+        rows = _embedded(texts, embedding, version)
+        return IndexSync(_write_index(index, rows, embedding, version, cells), version)
 
     stored = index.read()
-    wanted = texts.selectExpr(*RECORD, "digest AS wanted")
-    compared = wanted.join(stored, list(RECORD), "full")
-    changed = materialize(compared.where("wanted IS DISTINCT FROM digest").select(*RECORD))
-    change_count = changed.count()
+    differing = _differing(texts, stored, changed)
+    change_count = differing.count()
     if not change_count:
-        return IndexSync(stored, previous, previous, changed)
-    keys = broadcast_if_small(changed, change_count)
-    renewed = _embedded(texts.join(keys, list(RECORD), "left_semi"), embedding, version)
-    rows = stored.join(keys, list(RECORD), "left_anti").unionByName(renewed)
-    return IndexSync(index.overwrite(rows, version), version, previous, changed)
+        return IndexSync(stored, previous, previous, differing)
+    keys = broadcast_if_small(differing.select("record_id"), change_count)
+    renewed = _embedded(texts.join(keys, "record_id", "left_semi"), embedding, version)
+    if embedding.probes:
+        centres = index.companion("cells")
+        if stored.count() + change_count > OUTGROWN_AT * int(centres.stamp() or 0):
+            kept = stored.drop("cells").join(keys, "record_id", "left_anti")
+            rows = _write_index(index, renewed.unionByName(kept), embedding, version)
+            return IndexSync(rows, version, previous, differing)
+        renewed = _located(materialize(renewed), CellTree.from_frame(centres.read()), embedding)
+    return IndexSync(index.replace_rows(keys, renewed, version), version, previous, differing)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def _differing(texts: DataFrame, stored: DataFrame, among: DataFrame | None) -> DataFrame:
+    sides = texts.selectExpr(*RECORD, "digest AS wanted"), stored.select(*RECORD, "digest")
+    if among is not None:
+        sides = (side.join(among.toDF("record_id"), "record_id", "left_semi") for side in sides)
+    wanted, held = sides
+    compared = wanted.join(held, list(RECORD), "full")
+    return materialize(compared.where("wanted IS DISTINCT FROM digest").select(*RECORD))
 
 
 def _embedded(texts: DataFrame, embedding: Embedding, version: str) -> DataFrame:
@@ -72,3 +120,25 @@ def _embedded(texts: DataFrame, embedding: Embedding, version: str) -> DataFrame
         encoded = distinct.repartition(shuffle_width(texts.sparkSession)).select("digest", features)
         texts, features = look_up(texts, encoded, ["digest"]), "features"
     return texts.select(*RECORD, "digest", features, F.lit(version).alias("embedded_in"))
+
+
+def _write_index(
+    index: Table, rows: DataFrame, embedding: Embedding, version: str, cells: CellTree | None = None
+) -> DataFrame:
+    """Write a whole index. Its centres are gone meanwhile, so a stop leaves no wrong ones."""
+    if not embedding.probes:
+        return index.overwrite(rows, version)
+    rows, centres = materialize(rows), index.companion("cells")
+    cells = cells or CellTree.learn(materialize(leading_copies(searchable(rows), 0)))
+    centres.drop()
+    stored = index.overwrite(_located(rows, cells, embedding), version)
+    centres.overwrite(cells.as_frame(index.spark), str(stored.count()))
+    return stored
+
+
+def _located(rows: DataFrame, cells: CellTree, embedding: Embedding) -> DataFrame:
+    """The rows with their ``cells``, and the vectors of one cell side by side."""
+    located = cells.locate(rows.where("features IS NOT NULL"), embedding.probes)
+    rows = located.unionByName(rows.where("features IS NULL"), allowMissingColumns=True)
+    by_cell = rows.withColumn("cell", F.get("cells", 0)).hint("rebalance", "cell")
+    return by_cell.sortWithinPartitions("cell").drop("cell")

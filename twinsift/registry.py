@@ -28,10 +28,12 @@ REPORT_THRESHOLDS = (0.99, 0.98, 0.97, 0.96, 0.95, 0.94, 0.93, 0.92, 0.91, 0.90,
 class Entity:
     """A table whose records may repeat each other.
 
-    ``key`` names a unique, non-null integer column. It and the ``excluded`` columns are left out
-    of the comparison. Records scoring at least ``threshold`` are duplicates. ``schema`` (DDL) is
-    needed only to create and load the table. With ``exclude_by_substring`` a column is also left
-    out when its name is part of an excluded name, as older deployments have it.
+    ``key`` names a unique, non-null column; one that is not an integer is compared as text. It and
+    the ``excluded`` columns are left out of the comparison. Records scoring at least ``threshold``
+    are duplicates. ``schema`` (DDL) is needed only to create and load the table. With
+    ``exclude_by_substring`` a column is also left out when its name is part of an excluded name,
+    as older deployments have it. If keys may be null or repeated, ``first_by`` names the column by
+    which the one row of each key that takes part is chosen.
     """
 
     name: str
@@ -40,6 +42,7 @@ class Entity:
     threshold: float | None = None
     schema: str | None = None
     exclude_by_substring: bool = False
+    first_by: str | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name or "", re.ASCII):
@@ -49,8 +52,8 @@ class Entity:
         if isinstance(self.excluded, str):
             raise ValueError(f"The excluded columns of {self.name} must be a list of names.")
         object.__setattr__(self, "excluded", tuple(self.excluded))
-        if self.threshold is not None and not 0 < self.threshold <= 1:
-            raise ValueError(f"The threshold of {self.name} must be above 0 and at most 1.")
+        if self.threshold is not None:
+            check_threshold(self.name, self.threshold)
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -67,6 +70,12 @@ class Entity:
         return [name for name in columns if name not in left_out]
 
 
+def check_threshold(name: str, threshold: float) -> None:
+    """Refuse a threshold that no pair or every pair would reach."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold of {name} must be above 0 and at most 1.")
+
+
 def _declared(name: str, threshold: float) -> Entity:
     schema = ENTITY_SCHEMAS[name]
     return Entity(name, next(iter(column_types(schema))), (PARENT_KEY,), threshold, schema)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +47,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def staged_by(frame: DataFrame, column: str) -> Iterator[DataFrame]:
+    """``frame`` computed once into the shared folder, such that a filter on ``column`` reads only
+    its own files. The new folder that holds them is removed afterwards."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "staged")
+    try:
+        frame.write.partitionBy(column).parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def estimated_bytes(scan: DataFrame) -> int:
+    """The size of the files that a scan would read, from the optimizer; no job is run."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

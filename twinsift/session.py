@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+RELEASE_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,7 +19,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "twinsift") -> SparkSession:
     """The application's session. What ``spark-submit`` or the cluster has set takes priority."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    # What was submitted can be read only once the JVM runs, and this setting only before the start.
+    SparkContext._ensure_initialized()
+    releases = SparkConf().get(RELEASE_CHECKPOINTS, "true")
+    spark = SparkSession.builder.appName(name).config(RELEASE_CHECKPOINTS, releases).getOrCreate()
     given = spark.sparkContext.getConf()
     for setting, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(setting):

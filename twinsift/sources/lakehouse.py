@@ -2,18 +2,55 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriterV2, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.runtime import fresh_folder
+from twinsift.functions.text import quoted
+from twinsift.runtime import estimated_bytes, fresh_folder, materialize
 
 LAYERS = ("bronze", "silver", "analysis", "gold")
-STAMP_PROPERTY = "twinsift.stamp"
+# Properties are stored in hex, as Spark hides values that hold a word like "token".
+PROPERTIES = STAMP_PROPERTY, PARTS_PROPERTY = "twinsift.stamp.hex", "twinsift.parts.hex"
 ATTACHED_NOTE = "Registered in place; its files are never written."
+# Table formats that replace a table in one transaction.
+TRANSACTIONAL_FORMATS = ("delta", "iceberg")
+
+# A table that takes changes is partitioned by a hash of its key into parts of about this size.
+PART_BYTES = 256 << 20
+PART_COLUMN = "key_part"
+OUTGROWN_AT = 4
+
+
+@dataclass(frozen=True)
+class _Parts:
+    """The partitioning of a table into ``count`` parts by a hash of its column ``key``."""
+
+    count: int
+    key: str
+
+    def __str__(self) -> str:
+        return f"{self.count} by {self.key}"
+
+    @classmethod
+    def parse(cls, text: str | None) -> _Parts | None:
+        count, _, key = (text or "").partition(" by ")
+        return cls(int(count), key) if text else None
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART_COLUMN, self._number())
+
+    def holding(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.select(self._number()).distinct().collect()}
+
+    def _number(self) -> Column:
+        return F.pmod(F.xxhash64(quoted(self.key)), self.count).cast("int")
 
 
 @dataclass(frozen=True)
@@ -40,7 +77,13 @@ class Table:
         """The table's current rows, also if another session, such as a stream's, wrote them."""
         if self.exists():
             self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        is_in_parts = PART_COLUMN in rows.columns and PARTS_PROPERTY in self._properties()
+        return rows.drop(PART_COLUMN) if is_in_parts else rows
+
+    def companion(self, suffix: str) -> Table:
+        """The table beside this one whose name ends in ``suffix``."""
+        return Table(self.spark, f"{self.name}_{suffix}")
 
     def create(self, ddl: str) -> None:
         """Create the table empty, unless it is there already."""
@@ -58,7 +101,9 @@ class Table:
         elif self.spark.catalog.getTable(self.name).description == ATTACHED_NOTE:
             self.overwrite(self.read().unionByName(rows))
         else:
-            rows.select(self.read().columns).write.insertInto(self.name)
+            rows = rows.select(self.read().columns)
+            parts = _Parts.parse(self._properties().get(PARTS_PROPERTY))
+            (parts.added_to(rows) if parts else rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Replace the table by ``rows``, which may be computed from it, and return it.
@@ -66,21 +111,36 @@ class Table:
         The new rows are written beside the table and then take its name, so a failed write
         leaves the old rows whole. ``stamp`` is stored in the same step.
         """
-        if self.exists():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor.name}")
-            self._successor._write(rows, stamp)
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._promote_successor()
-        else:
-            self._write(rows, stamp)
+        return self._overwrite(rows, stamp, parts=None)
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+        """Put ``rows`` in place of all rows that have one of ``keys``, and return the table.
+
+        ``keys`` has one column of the table, and covers ``rows``. Only the partitions of those keys
+        are rewritten. A table that has outgrown its partitions, or has none yet, is first
+        rewritten whole. After a stop halfway, the same call finishes the work.
+        """
+        properties, stored, (key,) = self._properties(), self.read(), keys.columns
+        keys, rows = keys.to(stored[[key]].schema.toNullable()), rows.to(stored.schema.toNullable())
+        parts = _Parts.parse(properties.get(PARTS_PROPERTY))
+        whole = self.spark.table(self.name)
+        # Only a filter on the partitions makes Spark list their files.
+        size = estimated_bytes(whole.where(f"{PART_COLUMN} >= 0") if parts else whole)
+        needed = math.ceil(size / PART_BYTES)
+        if not parts or parts.key != key or needed > OUTGROWN_AT * parts.count:
+            rows = stored.join(keys, key, "left_anti").select(stored.columns).union(rows)
+            return self._overwrite(rows, stamp, _Parts(needed, key) if needed > 1 else None)
+        restamps = stamp is not None and stamp != properties.get(STAMP_PROPERTY)
+        if restamps:
+            self._set_stamp(f"{stamp} unfinished")
+        self._rewrite_parts(parts, keys, rows)
+        if restamps:
+            self._set_stamp(stamp)
         return self.read()
 
     def stamp(self) -> str | None:
-        """The stamp of the last overwrite, if the table exists and was given one."""
-        if not self.exists():
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        return dict(properties).get(STAMP_PROPERTY)
+        """The stamp of the last write, if the table exists and was given one."""
+        return self._properties().get(STAMP_PROPERTY)
 
     def drop(self) -> None:
         """Drop the table from the catalog, if it is there."""
@@ -91,12 +151,57 @@ class Table:
     def _format(self) -> str:
         return self.spark.conf.get("spark.sql.sources.default")
 
-    def _write(self, rows: DataFrame, stamp: str | None) -> None:
+    def _properties(self) -> dict[str, str]:
+        if not self.exists():
+            return {}
+        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return {name: bytes.fromhex(value).decode() for name, value in stored if name in PROPERTIES}
+
+    def _set_stamp(self, stamp: str) -> None:
+        assignment = f"'{STAMP_PROPERTY}' = '{stamp.encode().hex()}'"
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignment})")
+
+    def _overwrite(self, rows: DataFrame, stamp: str | None, parts: _Parts | None) -> DataFrame:
+        if self._format in TRANSACTIONAL_FORMATS:
+            self._writer(rows, stamp, parts).createOrReplace()
+        elif self.exists():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor.name}")
+            self._successor._write(rows, stamp, parts)
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._promote_successor()
+        else:
+            self._write(rows, stamp, parts)
+        return self.read()
+
+    def _write(self, rows: DataFrame, stamp: str | None, parts: _Parts | None) -> None:
         # A unique name keeps the files of a write that died from blocking the next attempt.
-        draft = f"{self.name}_{uuid.uuid4().hex[:8]}"
-        writer = rows.writeTo(draft).using(self._format)
-        (writer.tableProperty(STAMP_PROPERTY, stamp) if stamp else writer).create()
-        self._take_over(draft)
+        draft = self.companion(uuid.uuid4().hex[:8])
+        draft._writer(rows, stamp, parts).create()
+        self._take_over(draft.name)
+
+    def _writer(
+        self, rows: DataFrame, stamp: str | None, parts: _Parts | None
+    ) -> DataFrameWriterV2:
+        if parts:
+            rows = parts.added_to(rows).hint("rebalance", PART_COLUMN)
+        writer = rows.writeTo(self.name).using(self._format)
+        if parts:
+            writer = writer.partitionedBy(PART_COLUMN).option("partitionOverwriteMode", "dynamic")
+            writer = writer.tableProperty(PARTS_PROPERTY, str(parts).encode().hex())
+        return writer.tableProperty(STAMP_PROPERTY, stamp.encode().hex()) if stamp else writer
+
+    def _rewrite_parts(self, parts: _Parts, keys: DataFrame, rows: DataFrame) -> None:
+        touched = parts.holding(keys)
+        stored = self.spark.table(self.name).where(F.col(PART_COLUMN).isin(touched))
+        kept = stored.join(keys, parts.key, "left_anti").select(stored.columns)
+        contents = materialize(kept.union(parts.added_to(rows)).hint("rebalance", PART_COLUMN))
+        if self._format in TRANSACTIONAL_FORMATS:
+            contents.writeTo(self.name).overwrite(F.col(PART_COLUMN).isin(touched))
+            return
+        contents.write.insertInto(self.name, overwrite=True)
+        for emptied in touched - parts.holding(contents):
+            part = f"PARTITION ({PART_COLUMN} = {emptied})"
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {part}")
 
     def _promote_successor(self) -> None:
         self._take_over(self._successor.name)
@@ -104,6 +209,8 @@ class Table:
     def _take_over(self, other: str) -> None:
         name_within_catalog = ".".join(self.name.split(".")[-2:])
         self.spark.sql(f"ALTER TABLE {other} RENAME TO {name_within_catalog}")
+        if PARTS_PROPERTY in self._properties():
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
 
 @dataclass(frozen=True)
@@ -112,11 +219,13 @@ class Lakehouse:
 
     If the session knows a Spark catalog called ``catalog``, the layers are its schemas
     (``catalog.bronze``). Otherwise they are databases of the session catalog
-    (``catalog_bronze``).
+    (``catalog_bronze``). ``outside`` has the full names of the tables that are read where they lie
+    instead of from the bronze layer.
     """
 
     spark: SparkSession
     catalog: str
+    outside: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z_]\w*", self.catalog or "", re.ASCII):
@@ -129,6 +238,24 @@ class Lakehouse:
         house.create_layers(fresh_folder(spark, "lakehouse"))
         return house
 
+    @classmethod
+    def target(cls, spark: SparkSession, catalog: str | None) -> Lakehouse:
+        """The named catalog with its layers created, or a scratch lakehouse if none is named."""
+        if catalog is None:
+            return cls.scratch(spark)
+        house = cls(spark, catalog)
+        house.create_layers()
+        return house
+
+    def reading(self, *full_names: str) -> Lakehouse:
+        """This lakehouse with each ``catalog.schema.table`` in the role of a bronze table, under
+        the last part of its name."""
+        for name in full_names:
+            if not re.fullmatch(r"\w+(\.\w+){2}", name, re.ASCII):
+                raise ValueError(f"A full table name reads catalog.schema.table: {name!r}")
+        added = {name.rpartition(".")[2]: name for name in full_names}
+        return replace(self, outside={**self.outside, **added})
+
     def namespace(self, layer: str) -> str:
         """The qualified name of a layer."""
         plugin = self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", None)
@@ -138,11 +265,15 @@ class Lakehouse:
     def create_layers(self, location: str | None = None) -> None:
         """Create the missing layers, under ``location`` or in the catalog's own warehouse."""
         for layer in LAYERS:
-            statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)}"
-            if location:
-                path = re.sub(r"['\\]", r"\\\g<0>", f"{location.rstrip('/')}/{layer}")
-                statement += f" LOCATION '{path}'"
-            self.spark.sql(statement)
+            self.create_schema(layer, location)
+
+    def create_schema(self, name: str, location: str | None = None) -> None:
+        """Create one schema beside the layers, unless it is there."""
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(name)}"
+        if location:
+            path = re.sub(r"['\\]", r"\\\g<0>", f"{location.rstrip('/')}/{name}")
+            statement += f" LOCATION '{path}'"
+        self.spark.sql(statement)
 
     def table(self, layer: str, name: str) -> Table:
         """The table ``name`` of a layer."""
@@ -150,6 +281,8 @@ class Lakehouse:
 
     def bronze(self, name: str) -> Table:
         """A table of records as they were loaded."""
+        if name in self.outside:
+            return Table(self.spark, self.outside[name])
         return self.table("bronze", name)
 
     def silver(self, name: str) -> Table:
@@ -170,4 +303,4 @@ class Lakehouse:
 
     def candidates(self, name: str) -> Table:
         """The duplicate candidates of the entity ``name``, which lie beside its bronze table."""
-        return self.bronze(f"{name}_duplicate_candidates")
+        return self.bronze(name).companion("duplicate_candidates")

@@ -34,9 +34,15 @@ def screen_arrivals(house: Lakehouse, entity: Entity, landing: FileFeed) -> None
         arrived = materialize(rows.withColumn("features", WORD_TOKENS.encode(text)))
         is_first = not seen.exists()
         seen.append(arrived if is_first else arrived.join(seen.read(), "arrival_id", "left_anti"))
-        _findings(house, entity).append(_earlier_duplicates(entity, on_file, seen.read(), arrived))
+        found = materialize(_earlier_duplicates(entity, on_file, seen.read(), arrived))
+        _findings(house, entity).append(found)
         new = seen.read().join(_findings(house, entity).read(), "arrival_id", "left_anti")
-        house.gold(f"{entity.name}_new_submissions").overwrite(new.drop("features"))
+        gold = house.gold(f"{entity.name}_new_submissions")
+        if gold.exists():
+            judged = arrived.select("arrival_id").union(found.select("arrival_id"))
+            gold.replace_rows(judged, new.join(judged, "arrival_id", "left_semi"))
+        else:
+            gold.overwrite(new.drop("features"))
 
     landing.drain(screen)
 

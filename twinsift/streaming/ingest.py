@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from twinsift.functions.text import combined_text
 from twinsift.plans.bronze import load_submissions, set_up
+from twinsift.plans.candidates import Search
 from twinsift.plans.changes import merge_changes
-from twinsift.plans.detect import Search, detect
-from twinsift.plans.silver import with_text
+from twinsift.plans.detect import detect
+from twinsift.plans.silver import write_silver
 from twinsift.registry import Entity
 from twinsift.sources.lakehouse import Lakehouse
 from twinsift.streaming.feeds import FileFeed
@@ -28,26 +27,25 @@ def load_bronze(house: Lakehouse, entities: Sequence[Entity], submissions: FileF
 
 
 def upsert_silver(house: Lakehouse, entity: Entity, changes: FileFeed) -> None:
-    """Apply landed changes to the silver table, which starts from bronze if it is missing.
+    """Apply landed changes to bronze and to silver, which starts from bronze if it is missing."""
 
-    Each row also holds ``last_change_id``, the change it comes from.
-    """
-    silver, bronze = house.silver(entity.name), house.bronze(entity.name).read()
-    if not silver.exists():
-        unchanged = F.lit(None).cast("bigint")
-        silver.overwrite(with_text(entity, bronze).withColumn("last_change_id", unchanged))
-    derived = {
-        "combined_data": combined_text(bronze, entity.compared(bronze.columns)),
-        "last_change_id": F.col("change_id"),
-    }
-    changes.drain(lambda batch, _: merge_changes(silver, batch.withColumns(derived), entity.key))
+    def upsert(batch: DataFrame, _: int) -> None:
+        keys = merge_changes(house.bronze(entity.name), batch, entity.key)
+        write_silver(house, entity, changed=keys)
+
+    changes.drain(upsert)
+    if not house.silver(entity.name).exists():
+        write_silver(house, entity)
 
 
 def refresh_candidates(house: Lakehouse, entity: Entity, changes: FileFeed, search: Search) -> None:
-    """Apply landed changes to bronze, then re-index and re-search only what they touch."""
+    """Apply landed changes to bronze, then re-index and re-search only what they touch.
+
+    Rows that reach bronze in another way are picked up by the next ``detect``.
+    """
 
     def refresh(batch: DataFrame, _: int) -> None:
-        merge_changes(house.bronze(entity.name), batch, entity.key)
-        detect(house, [entity], search)
+        keys = merge_changes(house.bronze(entity.name), batch, entity.key)
+        detect(house, [entity], search, {entity.name: keys})
 
     changes.drain(refresh)
