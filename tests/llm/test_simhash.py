@@ -106,7 +106,8 @@ def test_odd_and_hot_rows_fall_into_exactly_their_groups(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = frame(spark, odd_rows()).selectExpr("*", "map(1, 2) AS identity", "0 AS `Rank`")
+    others = ("map(1, 2) AS identity", "0 AS `Rank`", "1 AS `odd.name`")
+    docs = frame(spark, odd_rows()).selectExpr("*", *others)
     kept = drop_near_duplicates(docs)
     groups = groups_of([fingerprint(text) for _, text in odd_rows()], 3)
     firsts = {min(groups[value]): first for _, value, first in expected_rows(odd_rows())}

@@ -46,10 +46,10 @@ def drop_near_duplicates(
     Of rows that are equal in ``doc_id`` and ``text``, any one stays.
     """
     groups = _grouped(docs, shingle_words, max_distance)
-    identity = unused_name(docs, "identity")
+    identity, rank = unused_name(docs, "identity"), unused_name(docs, "rank")
     firsts = groups.where("identity = first").select(F.col("identity").alias(identity))
     kept = docs.withColumn(identity, _identity()).join(firsts, identity, "left_semi")
-    return first_rows(kept, [identity], ["doc_id"], rank=unused_name(docs, "rank"))[docs.columns]
+    return first_rows(kept, [identity], ["doc_id"], rank=rank).drop(identity, rank)
 
 
 def _identity() -> Column:

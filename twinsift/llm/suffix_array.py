@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from twinsift.llm.arrays import LOWER_HALF
+
 HOLE = -1
 NOTHING = -1
 SHORT_WAVE = 48
@@ -119,7 +121,7 @@ def _append_all(
     firsts = numbers.copy()
     firsts[1:] *= targets[1:] != targets[:-1]
     slots = heads[targets] + numbers - np.maximum.accumulate(firsts)
-    order[slots] = positions[tagged & 0xFFFFFFFF]
+    order[slots] = positions[tagged & LOWER_HALF]
     np.add.at(heads, targets, 1)
 
 

@@ -38,10 +38,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     """
     docs = corpus(docs)
     known = labels.where("label IS NOT NULL").join(docs, "doc_id", "left_semi")
+    known = materialize(known.groupBy("doc_id").agg(F.expr("max(int(boolean(label))) AS label")))
+    # Only about twice the wanted rows go on to the sort, which ends in one task.
+    share = (2 * bound.rows + 100) / max(1, known.count())
     drawn = (
-        known.groupBy("doc_id")
-        .agg(F.expr("max(int(boolean(label))) AS label"))
-        .withColumn("draw", F.xxhash64(F.col("doc_id").cast("bigint")))
+        known.withColumn("draw", F.xxhash64(F.col("doc_id").cast("bigint")))
+        .where(F.col("draw") / 2.0**64 + 0.5 <= share)
         .orderBy("draw")
         .limit(bound.rows)
     )

@@ -68,7 +68,8 @@ def per_text(
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([measure(texts[rows]) for rows in slices(texts, size)]))
 
-    return F.arrow_udf(measured, kind)(text)
+    column = F.col(text) if isinstance(text, str) else text
+    return F.arrow_udf(measured, kind)(column.cast("string"))
 
 
 def as_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
