@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from twinsift.functions.arrays import as_lists
-from twinsift.llm.arrays import Groups, list_values, run_starts
+from twinsift.functions.arrays import as_lists, flattened
+from twinsift.llm.arrays import LOWER_HALF, Groups, list_values, run_starts
 from twinsift.llm.texts import ROW_BYTES, corpus
 from twinsift.runtime import cores
 
@@ -52,10 +52,24 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes.view(np.uint64) >> 32) * buckets >> 32).view(np.int64)
 
 
+def shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys whose upper half is their bucket, so that only the lower half has to be shuffled.
+
+    Buckets multiply as the corpus grows, so about one key in 5,000 collides at any size.
+    """
+    return bucket_of(hashes, buckets) << 32 | hashes.view(np.int64) & LOWER_HALF
+
+
+def restored(rows: pa.Table) -> np.ndarray:
+    """The shortened keys whose lower halves are the ``keys`` of rows that name their ``bucket``."""
+    halves, owners, _ = flattened(rows["keys"])
+    return np.asarray(rows["bucket"], np.int64)[owners] << 32 | halves.view(np.uint32)
+
+
 def packed(name: str, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per target, in the column ``name``, with its share of each column as an array."""
     tagged = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets)))
-    targets, order = tagged >> 32, tagged & 0xFFFFFFFF
+    targets, order = tagged >> 32, tagged & LOWER_HALF
     firsts = run_starts(targets)
     sizes = np.diff(firsts, append=len(order))
     shares = {column: as_lists(values[order], sizes) for column, values in columns.items()}
@@ -105,9 +119,10 @@ class Blocks:
                 name: groups.spread(groups.fold(how, list_values(bucket[name])))[shared]
                 for name, how in folds.items()
             }
-            return packed("block", askers(bucket)[shared], keys=keys[shared], **totals)
+            rows = packed("block", askers(bucket)[shared], keys=keys[shared], **totals)
+            return rows.append_column("bucket", pa.repeat(bucket["bucket"][0], len(rows)))
 
-        schema = asked.select("block", "keys", *folds).schema
+        schema = asked.select("block", "keys", *folds, "bucket").schema
         return self._grouped(asked, "bucket").applyInArrow(answer, schema)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:

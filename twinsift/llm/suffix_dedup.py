@@ -38,7 +38,7 @@ from twinsift.llm.arrays import (
     run_starts,
     true_runs,
 )
-from twinsift.llm.blocks import Blocks, bucket_of, questions
+from twinsift.llm.blocks import Blocks, questions, restored, shortened
 from twinsift.llm.suffix_array import permuted_prefixes, suffix_array
 from twinsift.llm.texts import LAST_ID, as_binary, as_bytes, precedence
 
@@ -48,7 +48,7 @@ CROWD = 128
 HASHED_AT_ONCE = 1 << 15
 SHORTEST_WINDOW = 8
 
-ANCHORS = "bucket int, keys array<bigint>, homes array<int>, counts array<bigint>, block int"
+ANCHORS = "bucket int, keys array<int>, homes array<int>, counts array<bigint>, block int"
 PASSAGES = "home bigint, crowded boolean, doc bigint, block int, start bigint, passage binary"
 FINDINGS = "block int, start bigint, end bigint, doc bigint, nominee binary"
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
@@ -100,15 +100,15 @@ class _Router:
         segments = self._segments(block)
         anchors = segments.anchors
         homes = anchors.fold(np.minimum, segments.labels)
-        buckets = bucket_of(anchors.keys, self.buckets)
-        return questions(block, buckets, keys=anchors.keys, homes=homes, counts=anchors.sizes)
+        buckets, keys = anchors.keys >> 32, anchors.keys.astype(np.int32)
+        return questions(block, buckets, keys=keys, homes=homes, counts=anchors.sizes)
 
     def passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         segments = self._segments(block)
         anchors = segments.anchors
         shared = anchors.fold(np.minimum, segments.docs) < anchors.fold(np.maximum, segments.docs)
         homes, counts = anchors.fold(np.minimum, segments.labels), anchors.sizes.copy()
-        answered = np.searchsorted(anchors.keys, list_values(answers["keys"]))
+        answered = np.searchsorted(anchors.keys, restored(answers))
         shared[answered] = True
         homes[answered] = list_values(answers["homes"])
         counts[answered] = list_values(answers["counts"])
@@ -150,13 +150,13 @@ class _Router:
             ends=np.minimum(changes[runs + 1], np.repeat(stretch_ends, per_stretch)),
             docs=np.repeat(precedence(block["doc_id"])[rows], per_stretch),
             labels=np.repeat(labels.astype(np.int32), per_stretch),
-            anchors=Groups(mixed(anchors[runs]).view(np.int64)),
+            anchors=Groups(shortened(mixed(anchors[runs]), self.buckets)),
         )
 
 
 def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which the anchor changes, closed by the length, and the anchor from each."""
-    gram = 8 * max(1, window // 16)
+    gram = 8 * max(1, window // 12)
     changes, anchors = [], [np.empty(0, np.uint64)]
     for start in range(0, len(data) - window + 1, HASHED_AT_ONCE):
         lanes = eight_bytes(data[start : start + HASHED_AT_ONCE + window - 1]).copy()
