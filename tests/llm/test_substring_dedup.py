@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import frame, hot_rows, odd_rows, repeated_places, words_of
-from twinsift.llm import blocks
+from twinsift.llm import blocks, jobs, plain_sql
 from twinsift.llm.substring_dedup import difference_cover, remove_repeated_words
 
 
@@ -46,3 +47,11 @@ def test_a_shortest_match_is_found_at_every_pair_of_offsets(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_text_is_no_error(spark, rows):
     assert_exact(spark, rows)
+
+
+def test_the_job_equals_its_plain_sql(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(str(sample_dir / "documents.parquet")).create_view("documents")
+        expected = database.sql(plain_sql.REPEATED_WORD_RUNS).fetchall()
+    assert any(removed for _, _, removed, _ in expected)
+    assert sorted(jobs.repeated_word_dedup(spark, str(sample_dir)).collect()) == sorted(expected)

@@ -1,6 +1,7 @@
 """Suffix arrays and the removal of repeated byte strings, against brute force."""
 
 from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import frame, hot_rows, odd_rows, prose, repeated_places
-from twinsift.llm import blocks, suffix_dedup
+from twinsift.llm import blocks, jobs, suffix_dedup
 from twinsift.llm.suffix_array import permuted_prefixes, suffix_array
 from twinsift.llm.suffix_dedup import remove_repeated_bytes
 
@@ -75,3 +76,12 @@ def test_the_texts_are_shuffled_once_and_nominees_are_thinned_before_their_shuff
     plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.count("Scan ExistingRDD") == 1
     assert "1, Partial" in plan
+
+
+def test_the_job_accounts_for_every_sample_document(spark, sample_dir):
+    rows = spark.read.parquet(str(sample_dir / "documents.parquet"))["doc_id", "text"].collect()
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 50)
+    ]
+    assert sorted(jobs.suffix_array_dedup(spark, str(sample_dir)).collect()) == sorted(expected)

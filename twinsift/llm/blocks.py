@@ -92,9 +92,8 @@ class Blocks:
 
     def __init__(self, docs: DataFrame):
         self.count = block_count(docs)
-        identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        rows = corpus(docs).withColumn("block", F.pmod(identity, self.count).cast("int"))
-        self._blocks = self._grouped(rows, "block")
+        block = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
+        self._blocks = self._grouped(corpus(docs).withColumn("block", block), "block")
 
     def apply(self, visit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``visit`` makes of each block's ``doc_id``, ``text`` and ``block``."""

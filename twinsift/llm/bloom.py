@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from twinsift.llm.arrays import mixed, ranges
+from twinsift.llm.arrays import LOWER_HALF, mixed, ranges
 
 ENTRIES_PER_CELL = 4
 BITS_PER_ENTRY = 5
-LOWER_HALF = 0xFFFFFFFF
 HIGHEST_LEVEL = 63
 
 

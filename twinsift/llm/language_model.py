@@ -23,10 +23,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.arrays import as_lists, flattened, positions_in
+from twinsift.functions.arrays import as_lists, positions_in
 from twinsift.llm import bloom
 from twinsift.llm.arrays import Groups, chained, distinct, list_values, mixed, offsets_of, xxh64
-from twinsift.llm.blocks import BLOCK_BYTES, Blocks, askers, block_count, bucket_of, packed, questions
+from twinsift.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    askers,
+    block_count,
+    bucket_of,
+    packed,
+    questions,
+    restored,
+    shortened,
+)
 from twinsift.llm.texts import LOWER_CASE, Texts, Words, as_bytes, corpus, slices
 from twinsift.operators.relational import look_up
 from twinsift.runtime import materialize
@@ -59,7 +69,7 @@ class _Layout:
     buckets: int
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        return bucket_of(hashes, self.buckets) << 32 | hashes.view(np.int64) & bloom.LOWER_HALF
+        return shortened(hashes, self.buckets)
 
 
 class _Tokens:
@@ -120,7 +130,7 @@ class BloomLanguageModel:
         return cls(segments, layout, tokens, seen, common_from, 8 * cells)
 
     def scores(self, docs: DataFrame) -> DataFrame:
-        """Per row ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and
+        """Per row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and
         ``score``: the log10 probability of the text by add-one unigrams and by the model.
 
         A null or blank text is one end token. After training on no rows, both scores are 0.
@@ -165,10 +175,8 @@ class BloomLanguageModel:
 
         def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
             cells = list_values(segment["cells"]) if len(segment) else np.zeros(1, np.int64)
-            keys, rows, _ = flattened(asked["keys"])
-            keys = keys.astype(np.int64) & bloom.LOWER_HALF
-            levels = bloom.read_levels(cells, np.array([0, len(cells)]), keys)
-            keys |= np.asarray(asked["bucket"], np.int64)[rows] << 32
+            keys = restored(asked)
+            levels = bloom.read_levels(cells, np.array([0, len(cells)]), keys % (1 << 32))
             held = levels > 0
             return packed("block", askers(asked)[held], keys=keys[held], levels=levels[held])
 
@@ -240,7 +248,8 @@ def _partial_counts(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Itera
     """Per slice and bucket, a row that counts tokens and, per length, one that counts n-grams."""
 
     def rows(counted: pa.Table, place: int, absent: str, kind: pa.DataType) -> list[pa.RecordBatch]:
-        return counted.add_column(place, absent, pa.nulls(len(counted), pa.list_(kind))).to_batches()
+        nulls = pa.nulls(len(counted), pa.list_(kind))
+        return counted.add_column(place, absent, nulls).to_batches()
 
     for batch in batches:
         for part in slices(batch["text"], BLOCK_BYTES):
@@ -300,11 +309,12 @@ def _with_rare_tokens(partial: DataFrame, rare_counts: DataFrame) -> DataFrame:
     )
     totals = (
         look_up(rows, rare_counts, ["token"], "left")
+        .withColumn("log_count", F.expr("log10(coalesce(count, 0) + 1)"))
         .groupBy("doc_id", "digest")
         .agg(
             F.expr("max(own.n_tokens) AS n_tokens"),
             F.expr("max(own.n_known) + count(count) div count(own) AS n_known"),
-            F.expr("max(own.log_counts) + sum(log10(nvl(count, 0) + 1)) / count(own) AS log_counts"),
+            F.expr("max(own.log_counts) + sum(log_count) / count(own) AS log_counts"),
             F.expr("max(own.score) AS score"),
             F.expr("count(own) AS copies"),
         )

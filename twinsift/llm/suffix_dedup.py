@@ -51,7 +51,7 @@ SHORTEST_WINDOW = 8
 ANCHORS = "bucket int, keys array<int>, homes array<int>, counts array<bigint>, block int"
 PASSAGES = "home bigint, crowded boolean, doc bigint, block int, start bigint, passage binary"
 FINDINGS = "block int, start bigint, end bigint, doc bigint, nominee binary"
-RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -197,7 +197,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 def _search(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
     """The runs of repeated windows in a shard. A crowded passage is reported as repeated
     throughout, followed by its windows that are nominated to be spared."""
-    blocks, starts, docs, crowded = map(np.asarray, shard.select(["block", "start", "doc", "crowded"]))
+    crowded, docs, blocks, starts = map(np.asarray, shard.drop_columns(["home", "passage"]))
     sizes = np.asarray(pc.binary_length(shard["passage"]))
 
     def findings(rows, first, count, nominees=None) -> pa.RecordBatch:
@@ -254,7 +254,8 @@ def _cut(block: pa.Table, findings: pa.Table, window: int) -> pa.Table:
     firsts = run_starts(rows, np.cumsum(starts > np.roll(ends, 1)))
     starts, ends, rows = starts[firsts], np.maximum.reduceat(ends, firsts), rows[firsts]
 
-    spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+    in_text = [starts - offsets[rows], ends - offsets[rows]]
+    spans = pa.StructArray.from_arrays(in_text, ["start", "end"])
     spans_before = np.searchsorted(starts, offsets)
     kept_offsets = offsets - offsets_of(ends - starts)[spans_before]
     return pa.table(
