@@ -33,11 +33,15 @@ SHAPE_WEIGHT = 4.0
 SHAPE_FEATURE_BITS = 16
 TOLERANCE = 0.01
 MAX_EPOCHS = 200
-SHAPES = np.frombuffer(
-    bytes.maketrans(
-        (ascii_uppercase + digits + ascii_lowercase).encode() + bytes(range(128, 256)),
-        b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
-    ),
+# The bytes that look alike in a shape. Any other, such as a comma, stands for itself.
+SHAPE_CLASSES = (
+    ascii_uppercase.encode(),
+    ascii_lowercase.encode() + bytes(range(128, 256)),
+    digits.encode(),
+    rb"#$%&*+/<=>@[\]^_`{|}~",
+)
+SHAPES = np.array(
+    [next((alike[0] for alike in SHAPE_CLASSES if byte in alike), byte) for byte in range(256)],
     np.uint8,
 )
 
