@@ -112,11 +112,12 @@ def _select(scores: np.ndarray, count: int | None, floors: np.ndarray) -> list[M
     if count is None:
         rows, columns = np.divmod(np.flatnonzero(scores >= lowest[:, None]), scores.shape[1])
         return [(rows, columns, np.floor(scores[rows, columns] + 0.5))]
-    picked = []
+    picked, rows = [], np.arange(len(scores))
     for _ in range(min(count, scores.shape[1])):
         best = np.floor(scores.max(axis=1) + 0.5)
-        rows = np.flatnonzero(best >= lowest)
-        columns = (scores >= best[:, None] - 0.5).argmax(axis=1)[rows]
-        scores[rows, columns] = -np.inf
-        picked.append((rows, columns, best[rows]))
+        if not (reached := best >= lowest[rows]).all():
+            rows, scores, best = rows[reached], scores[reached], best[reached]
+        columns = (scores >= best[:, None] - 0.5).argmax(axis=1)
+        scores[np.arange(len(rows)), columns] = -np.inf
+        picked.append((rows, columns, best))
     return picked

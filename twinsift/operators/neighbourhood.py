@@ -32,6 +32,9 @@ LOWEST_SOUGHT_SCORE = 0.75
 # Two long sets that score so much share many of those tokens, so each is filed under about this
 # many of them, drawn by the token's own hash. The chance of meeting does not fall with the length.
 DRAWN_FILINGS = 32
+# Partners below that score are taken only from the filings under a set's few rarest tokens and its
+# commonest one.
+FILINGS_FOR_ANY_SCORE = 3
 
 WINDOW_ROWS = 320
 OVERLAP_ROWS = 24
@@ -68,7 +71,7 @@ def nearby_sets(nodes: DataFrame, count: int) -> DataFrame:
         stack(placed)
         .repartitionById(ranges, "range")
         .sortWithinPartitions("head", "tail", F.size("features"), "record_id", "entity_name")
-        .select("entity_name", "record_id", "features", "head", "is_commonest")
+        .select("entity_name", "record_id", "features", "head", "is_commonest", "floor")
     )
     return ordered.mapInArrow(lambda batches: _scan(batches, count), link_schema(nodes))
 
@@ -92,6 +95,7 @@ def _filings(nodes: DataFrame) -> DataFrame:
             f"{tail} AS tail",
             "xxhash64(record_id) AS salt",
             "n < 0 AS is_commonest",
+            f"if(n < {FILINGS_FOR_ANY_SCORE}, 0, {LOWEST_SOUGHT_SCORE}D) AS floor",
         )
     )
 
@@ -141,6 +145,7 @@ def _openers(nodes: DataFrame, ranges: int, count: int) -> DataFrame:
         "tokens AS features",
         *[f"{np.iinfo(np.int64).min}L AS {name}" for name in SortKey._fields],
         "true AS is_commonest",
+        "0D AS floor",
         f"explode(sequence(0, {ranges - 1})) AS range",
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.operators.candidate_lists import (
+    as_links,
     leading_copies,
     lists_for_all_copies,
     ranked,
@@ -50,7 +51,10 @@ def filled_lists(index: DataFrame, count: int, exact_from: Column | float) -> Da
     """
     records = searchable(index)
     nodes = as_nodes(TokenOrder.of(index).applied(leading_copies(records, count)), exact_from)
-    links = best_links(nodes, count).unionByName(nearby_sets(nodes, count))
+    exact = as_links(ranked(best_links(nodes, count), count))
+    # A record has only a few nearby links, all in different tasks, so limiting those before the
+    # shuffle would cost a sort and save nothing.
+    links = exact.unionByName(nearby_sets(nodes, count)).repartition("record_id")
     return lists_for_all_copies(records, nodes, links, count)
 
 

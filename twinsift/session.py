@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-RELEASE_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+# Spent checkpoints are removed, and building a plan does not record a stack trace per column.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,10 +23,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "twinsift") -> SparkSession:
     """The application's session. What ``spark-submit`` or the cluster has set takes priority."""
-    # What was submitted can be read only once the JVM runs, and this setting only before the start.
+    # What was submitted can be read only once the JVM runs.
     SparkContext._ensure_initialized()
-    releases = SparkConf().get(RELEASE_CHECKPOINTS, "true")
-    spark = SparkSession.builder.appName(name).config(RELEASE_CHECKPOINTS, releases).getOrCreate()
+    startup = {key: SparkConf().get(key, value) for key, value in STARTUP_SETTINGS.items()}
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     given = spark.sparkContext.getConf()
     for setting, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(setting):
