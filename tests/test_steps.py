@@ -176,7 +176,7 @@ def test_detection_recovers_from_a_stop_between_index_and_candidates(house, monk
     detect(house, [NOTES], search)
     store_notes(house, texts := edited(texts, 2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        failing_for(patch, "overwrite", "notes_duplicate_candidates")
+        failing_for(patch, "replace_rows", "notes_duplicate_candidates")
         detect(house, [NOTES], search)
     store_notes(house, texts := edited(texts, 3))
     detect(house, [NOTES], search)
