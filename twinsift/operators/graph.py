@@ -147,7 +147,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decide(fate: np.ndarray, high: np.ndarray, low: np.ndarray) -> None:
-    """Settle the pending records in rounds over all edges. What is left when a round settles
+    """Settle the pending records in sweeps over all edges. What is left when a sweep settles
     few are chains, in which each record waits for the one before; they are walked in order."""
     outcome = np.array([KEPT, UNKNOWN, PENDING, REMOVED])
     before = math.inf
