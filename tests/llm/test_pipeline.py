@@ -22,6 +22,7 @@ def test_each_stage_acts_on_the_case_planted_for_it(spark, tables):
     good = tables.read("documents").join(tables.read("labels").where("quality = 1"), "doc_id")
     words = good.where("lang = 'en' AND n_chars > 9000").orderBy("doc_id").first().text.split()
     own = [" ".join(words[first::4]) for first in range(4)]
+    # Made up for the test: clean text, junk, a near copy, a leak and personal data.
     rows = [
         (1, own[0]),
         (2, own[1].replace(" ", "### ")),
