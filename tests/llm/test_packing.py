@@ -32,7 +32,7 @@ def ids_of(rows, name=jobs.TOKENIZER_FILE):
 
 @pytest.fixture(scope="module")
 def encoder():
-    return packing._Encoder(tokenizer_file().read_text(encoding="utf-8"))
+    return packing._Encoder(tokenizer_file().read_text(encoding="utf-8"), {})
 
 
 @settings(deadline=None, database=None, max_examples=400)

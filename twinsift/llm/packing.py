@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from twinsift.llm.arrays import offsets_of
 from twinsift.llm.texts import SPACE, Words, as_binary, as_bytes, corpus, slices
 from twinsift.operators.keys import numbered
 from twinsift.runtime import materialize
 
 TOKEN = np.dtype("<u4")
-TOKENIZED_AT_ONCE = 2 << 20
-REMEMBERED_WORDS = 500_000
+TOKENIZED_AT_ONCE = 4 << 20
+WORDS_PER_CALL = 2_000
+REMEMBERED_WORDS = 1_000_000
 CLAUSE_MARKS = ".,;:!?"
 
 # Made-up text on which a tokenizer must give the same ids whole as word by word.
@@ -41,12 +41,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, and so the words it has encoded.
+    remembered = context.broadcast({})
     end = np.array(end_id, TOKEN).tobytes()
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or _Encoder(definition.value, remembered.value)
             for rows in slices(batch["text"], TOKENIZED_AT_ONCE):
                 ids = pc.binary_join_element_wise(encoder.encode(batch["text"][rows]), end, b"")
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
@@ -104,13 +106,13 @@ class _Encoder:
     Any other is given the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[bytes, bytes]):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = known
         probe = pa.array([PROBE])
         self._splits_at_words = self._by_word(probe) == self._whole(probe)
 
@@ -129,10 +131,13 @@ class _Encoder:
         distinct = folded.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids([word.decode() for word in new])))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary())
-        data, offsets = as_bytes(ids.take(coded.indices))
+        ids = list(map(self._known.get, distinct))
+        unknown = [at for at, its in enumerate(ids) if its is None]
+        for first in range(0, len(unknown), WORDS_PER_CALL):
+            new = unknown[first : first + WORDS_PER_CALL]
+            for at, its in zip(new, self._ids([distinct[at].decode() for at in new])):
+                ids[at] = self._known[distinct[at]] = its
+        data, offsets = as_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
         return as_binary(data, offsets[words.offsets])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -144,7 +149,7 @@ def _with_marks_set_apart(texts: pa.Array) -> pa.Array:
     """Put a space between a letter and a clause mark, which leaves far fewer distinct words."""
     data, offsets = as_bytes(texts)
     is_letter, is_mark = (
-        np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_lowercase, CLAUSE_MARKS)
+        np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_letters, CLAUSE_MARKS)
     )
     marks = np.flatnonzero(is_mark.take(data[1:])) + 1
     marks = marks[is_letter[data[marks - 1]]]
