@@ -9,12 +9,12 @@ texts are shuffled once however many passes read them, because Spark reuses that
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twinsift.functions.arrays import as_lists, flattened
@@ -63,7 +63,7 @@ def shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def restored(rows: pa.Table) -> np.ndarray:
     """The shortened keys whose lower halves are the ``keys`` of rows that name their ``bucket``."""
     halves, owners, _ = flattened(rows["keys"])
-    return np.asarray(rows["bucket"], np.int64)[owners] << 32 | halves.view(np.uint32)
+    return np.asarray(rows["bucket"], np.int64)[owners] << 32 | halves.astype(np.uint32)
 
 
 def packed(name: str, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -93,7 +93,7 @@ class Blocks:
     def __init__(self, docs: DataFrame):
         self.count = block_count(docs)
         block = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
-        self._blocks = self._grouped(corpus(docs).withColumn("block", block), "block")
+        self._blocks = self._by_block(corpus(docs).withColumn("block", block))
 
     def apply(self, visit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``visit`` makes of each block's ``doc_id``, ``text`` and ``block``."""
@@ -103,12 +103,17 @@ class Blocks:
         self, notes: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Like ``apply``, but ``visit`` also gets the ``notes`` that name the block."""
-        both = self._blocks.cogroup(self._grouped(notes, "block"))
+        both = self._blocks.cogroup(self._by_block(notes))
         return both.applyInArrow(lambda block, its: visit(_in_order(block), its), schema)
 
-    def answers(self, asked: DataFrame, **folds: np.ufunc) -> DataFrame:
+    def answers(
+        self, asked: DataFrame, on_arrival: Mapping[str, Column] | None = None, **folds: np.ufunc
+    ) -> DataFrame:
         """Tell each block which of its ``keys`` other blocks sent too, with the named columns
-        folded over all blocks. For any other key, the block's own figures are already final."""
+        folded over all blocks. For any other key, the block's own figures are already final.
+
+        ``on_arrival`` restores the columns that travel to the buckets in a shorter form.
+        """
 
         def answer(bucket: pa.Table) -> pa.Table:
             keys = list_values(bucket["keys"])
@@ -121,11 +126,12 @@ class Blocks:
             rows = packed("block", askers(bucket)[shared], keys=keys[shared], **totals)
             return rows.append_column("bucket", pa.repeat(bucket["bucket"][0], len(rows)))
 
-        schema = asked.select("block", "keys", *folds, "bucket").schema
-        return self._grouped(asked, "bucket").applyInArrow(answer, schema)
+        arrived = asked.repartitionById(self.count, "bucket").withColumns(dict(on_arrival or {}))
+        schema = arrived.select("block", "keys", *folds, "bucket").schema
+        return arrived.groupBy("bucket").applyInArrow(answer, schema)
 
-    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self.count, number).groupBy(number)
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.count, "block").groupBy("block")
 
 
 def _in_order(block: pa.Table) -> pa.Table:

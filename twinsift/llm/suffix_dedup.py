@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.llm.arrays import (
@@ -48,7 +48,7 @@ CROWD = 128
 HASHED_AT_ONCE = 1 << 15
 SHORTEST_WINDOW = 8
 
-ANCHORS = "bucket int, keys array<int>, homes array<int>, counts array<bigint>, block int"
+ANCHORS = "bucket int, keys array<int>, homes array<short>, counts array<bigint>, block int"
 PASSAGES = "home bigint, crowded boolean, doc bigint, block int, start bigint, passage binary"
 FINDINGS = "block int, start bigint, end bigint, doc bigint, nominee binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
@@ -66,7 +66,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"The window must have at least {SHORTEST_WINDOW} bytes.")
     blocks = Blocks(docs)
     router = _Router(window, blocks.count)
-    anchors = blocks.answers(blocks.apply(router.ask, ANCHORS), homes=np.minimum, counts=np.add)
+    whole_labels = F.transform("homes", lambda drawn: _label(drawn.cast("int"), F.col("block")))
+    anchors = blocks.answers(
+        blocks.apply(router.ask, ANCHORS), {"homes": whole_labels}, homes=np.minimum, counts=np.add
+    )
     findings = (
         blocks.apply_with(anchors, router.passages, PASSAGES)
         .repartition(blocks.count, "home")
@@ -99,7 +102,7 @@ class _Router:
     def ask(self, block: pa.Table) -> pa.Table:
         segments = self._segments(block)
         anchors = segments.anchors
-        homes = anchors.fold(np.minimum, segments.labels)
+        homes = (anchors.fold(np.minimum, segments.labels) >> 16).astype(np.int16)
         buckets, keys = anchors.keys >> 32, anchors.keys.astype(np.int32)
         return questions(block, buckets, keys=keys, homes=homes, counts=anchors.sizes)
 
@@ -116,7 +119,8 @@ class _Router:
         sent = anchors.spread(shared)
         starts, ends, labels = segments.starts[sent], segments.ends[sent], segments.labels[sent]
         salts = 1 << np.ceil(np.log2(anchors.spread(counts)[sent] / CROWD)).clip(0).astype(np.int64)
-        homes = anchors.spread(homes)[sent].astype(np.int64) << 32 | salts + labels % salts
+        salt = mixed(labels.astype(np.uint64)).view(np.int64) % salts
+        homes = anchors.spread(homes)[sent].astype(np.int64) << 32 | salts + salt
         skipped_bytes = starts - offsets_of(ends - starts)[:-1]
         firsts = run_starts(homes, labels, skipped_bytes)
         sizes = np.add.reduceat(ends - starts, firsts) + self.window - 1
@@ -144,16 +148,22 @@ class _Router:
         first_runs = np.searchsorted(changes, stretches, "right") - 1
         per_stretch = np.searchsorted(changes, stretch_ends) - first_runs
         runs = ranges(first_runs, per_stretch)
-        labels = mixed(stretches.view(np.uint64) ^ block["block"][0].as_py() << 32)
+        number = block["block"][0].as_py()
+        drawn = mixed(stretches.view(np.uint64) ^ number << 32).astype(np.int16)
         return _Segments(
             starts=np.maximum(changes[runs], np.repeat(stretches, per_stretch)),
             ends=np.minimum(changes[runs + 1], np.repeat(stretch_ends, per_stretch)),
             docs=np.repeat(precedence(block["doc_id"])[rows], per_stretch),
-            labels=np.repeat(labels.astype(np.int32), per_stretch),
+            labels=np.repeat(_label(drawn.astype(np.int32), number), per_stretch),
             anchors=Groups(shortened(mixed(anchors[runs]), self.buckets)),
         )
 
 
+def _label(drawn: np.ndarray | Column, block: int | Column) -> np.ndarray | Column:
+    """A stretch's label: 16 random bits, then 16 of its block, which need not be shuffled."""
+    return drawn * (1 << 16) + block % (1 << 16)
+
+
 def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which the anchor changes, closed by the length, and the anchor from each."""
     gram = 8 * max(1, window // 12)
