@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.arrays import Groups, list_values, offsets_of, widened
-from twinsift.llm.blocks import Blocks, bucket_of, questions
+from twinsift.llm.blocks import Blocks, bucket_of, questions, restored, shortened
 from twinsift.llm.texts import Words, gram_hashes, precedence, slices
 
 # Perfect difference sets: the smallest possible covers of these periods.
@@ -56,7 +56,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, period: int = 7) ->
     blocks = Blocks(docs)
     search = _Search(window, period, blocks.count)
     anchors = blocks.answers(
-        blocks.apply(search.ask_anchors, "bucket int, keys array<bigint>, block int")
+        blocks.apply(search.ask_anchors, "bucket int, keys array<int>, block int")
     )
     extended = blocks.apply_with(
         anchors,
@@ -95,7 +95,7 @@ class _Search:
 
     def ask_anchors(self, block: pa.Table) -> pa.Table:
         keys = self._anchors(self._read(block)).keys
-        return questions(block, bucket_of(keys, self.buckets), keys=keys)
+        return questions(block, keys >> 32, keys=keys.astype(np.int32))
 
     def ask_windows(self, block: pa.Table, shared_anchors: pa.Table) -> pa.Table:
         words = self._read(block)
@@ -142,13 +142,14 @@ class _Search:
 
     def _anchors(self, words: _BlockWords) -> Groups:
         firsts = np.flatnonzero(words.begins_anchor)
-        return Groups(gram_hashes(words.hashes, firsts, self.anchor_length).view(np.int64))
+        hashes = gram_hashes(words.hashes, firsts, self.anchor_length)
+        return Groups(shortened(hashes, self.buckets))
 
     def _extended(self, words: _BlockWords, shared_anchors: pa.Table) -> tuple[np.ndarray, Groups]:
         """The windows that contain an anchor of two documents: their first words and hashes."""
         anchors, docs = self._anchors(words), words.docs[words.begins_anchor]
         shared = anchors.fold(np.minimum, docs) < anchors.fold(np.maximum, docs)
-        shared[np.searchsorted(anchors.keys, list_values(shared_anchors["keys"]))] = True
+        shared[np.searchsorted(anchors.keys, restored(shared_anchors))] = True
         begins_shared = np.zeros(len(words.docs), bool)
         begins_shared[words.begins_anchor] = anchors.spread(shared)
         reaches_shared = widened(begins_shared[::-1], self.period)[::-1]
