@@ -27,7 +27,7 @@ from twinsift.functions.arrays import as_matrix, as_vectors
 from twinsift.llm.arrays import LOWER_HALF, distinct
 from twinsift.llm.supervised import Logistic, SampleBound, labelled_sample
 from twinsift.llm.texts import UNPUNCTUATED, Words, as_binary, corpus, per_text, slices
-from twinsift.operators.relational import first_rows
+from twinsift.runtime import materialize
 
 DICTIONARY_BYTES = 64 << 10
 WINDOWS_PER_DICTIONARY = 5000
@@ -69,15 +69,15 @@ class Dictionaries:
         usage = sample.select("text", "label").mapInArrow(
             lambda batches: _usage(batches, window_words), "window binary, docs long, toxic long"
         )
-        counts = usage.groupBy("window").sum().toDF(*usage.columns)
+        counts = materialize(usage.groupBy("window").sum().toDF(*usage.columns))
         share = (F.col("toxic") + IMAGINED_DOCUMENTS * rate) / (F.col("docs") + IMAGINED_DOCUMENTS)
-        sides = counts.withColumn("is_typical", share > rate + TYPICAL_LEAD * (1 - rate))
-        sides = sides.where("is_typical OR docs > toxic")
-        order = [F.desc("docs"), "window"]
-        chosen = first_rows(sides, ["is_typical"], order, WINDOWS_PER_DICTIONARY, "rank").collect()
-        chosen.sort(key=lambda row: row.rank)
-        toxic = [b" " + row.window for row in chosen if row.is_typical]
-        ordinary = [b" " + row.window for row in chosen if not row.is_typical]
+        is_typical = share > rate + TYPICAL_LEAD * (1 - rate)
+
+        def commonest(condition: Column) -> list[bytes]:
+            ordered = counts.where(condition).orderBy(F.desc("docs"), "window")
+            return [b" " + row.window for row in ordered.take(WINDOWS_PER_DICTIONARY)]
+
+        toxic, ordinary = commonest(is_typical), commonest(~is_typical & F.expr("docs > toxic"))
         content = _trained(toxic)
         shortest = int(np.median(_lengths(content, toxic))) if toxic else 0
         return cls(content, _trained(ordinary), shortest, window_words)
