@@ -17,11 +17,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from twinsift.functions.arrays import as_lists
-from twinsift.llm.arrays import chained, distinct, list_values, mixed, offsets_of
+from twinsift.llm.arrays import chained, distinct, mixed
 from twinsift.llm.supervised import Logistic, SampleBound, labelled_sample
 from twinsift.llm.texts import Words, corpus, per_text, slices
 
@@ -62,11 +61,10 @@ class QualityClassifier:
         bad (0). ``cost`` weighs the hinge loss. Without labels every text scores one half."""
         schema = "label int, draw bigint, calibrates boolean, features array<int>"
         sample = labelled_sample(docs, labels, bound).mapInArrow(_examples, schema).toArrow()
-        sample = sample.sort_by("draw")
-        rows, fitted = _rows(sample.filter(~pc.field("calibrates")))
+        rows, fitted = _rows(sample, calibrates=False)
         ratios = log_count_ratios(rows, fitted)
         weights, _ = fit_hinge(rows, ratios, 2 * fitted - 1, cost)
-        rows, expected = _rows(sample.filter(pc.field("calibrates")))
+        rows, expected = _rows(sample, calibrates=True)
         margins = np.array([weights[row] @ _unit(ratios[row]) for row in rows])
         calibration = Logistic.fit(margins[:, None], expected)
         return cls(ratios.astype(np.float32), weights.astype(np.float32), calibration)
@@ -139,9 +137,12 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / (np.sqrt(values @ values) or 1)
 
 
-def _rows(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    ends = offsets_of(np.asarray(pc.list_value_length(examples["features"])))[1:]
-    return np.split(list_values(examples["features"]), ends)[:-1], np.asarray(examples["label"])
+def _rows(examples: pa.Table, calibrates: bool) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features, not copied, and the labels of one side of the sample, in the order drawn."""
+    order = np.argsort(np.asarray(examples["draw"]), kind="stable")
+    order = order[np.asarray(examples["calibrates"])[order] == calibrates]
+    features = [np.asarray(row.values) for row in examples["features"]]
+    return [features[number] for number in order], np.asarray(examples["label"])[order]
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
