@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, odd_rows
-from twinsift.llm.pii import feistel, pseudonymize, pseudonymized
+from twinsift.llm.pii import date_format, feistel, pseudonymize, pseudonymized
 
 KEY = "a key for tests"
 
@@ -43,6 +43,9 @@ IDENTIFIERS = {
     "4111111111111111": passes_luhn,
     "4111 1111 1111 1111": passes_luhn,
     "3782-822463-10005": passes_luhn,
+    "3056 930902 5904": passes_luhn,
+    "BE68 5390 0754 7034": is_iban,
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": is_iban,
     "DE89 3704 0044 0532 0130 00": is_iban,
     "GB82WEST12345698765432": is_iban,
     "123-45-6789": shaped(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
@@ -50,14 +53,19 @@ IDENTIFIERS = {
     "192.0.2.255": IPv4Address,
     "+1 (017) 555-7713": shaped(r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     "017.555.7713": shaped(r"\d{3}\.\d{3}\.\d{4}"),
+    "1-017-555-7713": shaped(r"1-\d{3}-\d{3}-\d{4}"),
     "+49 30 1234567": shaped(r"\+49 \d\d \d{7}"),
     "+353 1 5550123": shaped(r"\+353 \d \d{7}"),
     "Jo.81@mail.example.com": shaped(r"[A-Z][a-z]\.\d\d@mail\.example\.com"),
     "señor+x@example.org": shaped(r"[a-z]{2}ñ[a-z]{2}\+[a-z]@example\.org"),
     f'token = "{"0123456789abcdef" * 2}': shaped(r'token = "[0-9a-f]{32}'),
+    f'TOKEN = "{"0123456789ABCDEF" * 2}': shaped(r'TOKEN = "[0-9A-F]{32}'),
     "2000-02-29": dated("%Y-%m-%d"),
     "29.02.2000": dated("%d.%m.%Y"),
     "02/29/2000": dated("%m/%d/%Y"),
+    "2000/02/29": dated("%Y/%m/%d"),
+    "29 February 2000": dated("%d %B %Y"),
+    "May 3, 1980": dated("%B %d, %Y"),
     "1900-01-01": dated("%Y-%m-%d"),
     "2099-12-31": dated("%Y-%m-%d"),
 }
@@ -102,6 +110,28 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     year, month, day = pseudonyms["2000-02-29"].split("-")
     assert pseudonyms["29.02.2000"] == f"{day}.{month}.{year}"
     assert pseudonyms["02/29/2000"] == f"{month}/{day}/{year}"
+    spelled = datetime.strptime(pseudonyms["29 February 2000"], "%d %B %Y")
+    assert spelled == datetime.fromisoformat(pseudonyms["2000-02-29"])
+    assert digits_of(pseudonyms["1-017-555-7713"]) == digits_of(pseudonyms["+1 (017) 555-7713"])
+    assert len({new.lower() for old, new in pseudonyms.items() if "token" in old.lower()}) == 1
+
+
+def test_neighbouring_words_and_values_hide_no_identifier(spark, pseudonyms):
+    cases = [
+        ("{} BANK", ["BE68 5390 0754 7034"]),
+        ("{} 12 times", ["BE68 5390 0754 7034"]),
+        ("{} {}", ["BE68 5390 0754 7034", "4111 1111 1111 1111"]),
+        ("{}-{}", ["192.0.2.255", "192.0.2.255"]),
+        ("{}-{}", ["29.02.2000", "02/29/2000"]),
+    ]
+    found = rewritten(spark, [text.format(*values) for text, values in cases])
+    expected = [text.format(*map(pseudonyms.get, values)) for text, values in cases]
+    assert [row.text for row in found] == expected
+
+
+def test_a_date_layout_of_ones_own_shares_the_pseudonyms(spark, pseudonyms):
+    [found] = rewritten(spark, ["29/02/2000"], formats=[date_format("dd/MM/yyyy")])
+    assert found.text == pseudonyms["29.02.2000"].replace(".", "/")
 
 
 def test_only_the_key_restores_a_text(spark):

@@ -11,10 +11,12 @@ plan; have ``spark.sql.redaction.string.regex`` match it to keep it out of Spark
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +29,58 @@ ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The 73,049 days of those two centuries as two digits.
 DAY_RADICES = (17, 4297)
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+DATE_FIELDS = {
+    "yyyy": r"\d{4}",
+    "MM": r"\d\d",
+    "MMMM": "|".join(MONTHS),
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+}
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 # Areas 001-899 without 666, groups 01-99 and serials 0001-9999.
 SOCIAL_SECURITY_RADICES = (898, 99, 9999)
 UNASSIGNED_AREA = 666
 # International calling codes: their first digits tell whether they have one, three or two.
 CALLING_CODE = r"\+[17]|\+(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[58]|9[679]|\d)\d"
-# A match may not be part of a longer word or number, but a time may follow a date.
-BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<!\d[.-](?=\d))", r"(?!(?!T\d)[A-Za-z0-9]|(?<=\d)[.-]\d)"
+# A match may not be part of a longer word, but a time may follow a date.
+BEFORE, AFTER = r"(?<![A-Za-z0-9])", r"(?!(?!T\d)[A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of identifier. Formats with one ``name`` share a permutation."""
+    """A kind of identifier. Formats with one ``name`` share a permutation.
+
+    Where one of the ``joiners`` ties a match to further digits, it is part of a longer number.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Permutation], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    joiners: str = ".-"
 
 
 def feistel(symbols: Column, radices: Column, key: str, undo: bool = False) -> Column:
@@ -108,6 +145,17 @@ def _card(value: Column, permute: Permutation) -> Column:
     return let(_other_digits(F.left(value, F.length(value) - 1), permute), checked)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, whatever follows. That of another country is taken
+    to be as long as it looks."""
+    known = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    other = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+    return rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(known)}|{other})"
+
+
 def _iban_remainder(value: Column) -> Column:
     def fold(total: Column, symbol: Column) -> Column:
         return F.concat_ws("", total, F.conv(symbol, 36, 10)).cast("int") % 97
@@ -155,7 +203,7 @@ def _address(value: Column, permute: Permutation) -> Column:
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
-    country, national = _cut(value, CALLING_CODE)
+    country, national = _cut(value, f"{CALLING_CODE}|1[.-]")
     return F.concat(country, _other_digits(national, permute))
 
 
@@ -174,56 +222,91 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 
 def _secret(value: Column, permute: Permutation) -> Column:
-    name, secret = _cut(value, ".*[^0-9a-f]")
+    name, secret = _cut(value, ".*[^0-9a-fA-F]")
     symbols = F.transform(matches(secret, "."), lambda digit: F.conv(digit, 16, 10))
     others = permute(symbols, F.array_repeat(F.lit(16), F.length(secret)))
-    return F.concat_ws("", name, F.transform(others, lambda symbol: F.lower(F.hex(symbol))))
+    in_its_case = let(
+        F.array_join(F.transform(others, lambda symbol: F.hex(symbol)), ""),
+        lambda upper: F.when(secret.rlike("[A-F]"), upper).otherwise(F.lower(upper)),
+    )
+    return F.concat(name, in_its_case)
+
 
+def date_format(layout: str) -> Format:
+    """Dates laid out with the ``DATE_FIELDS``, such as ``dd/MM/yyyy`` or ``MMMM d, yyyy``.
 
-def _date_format(layout: str) -> Format:
-    """Dates whose year, month and day stand where ``layout`` has Y, M and D."""
-    fields = {"Y": r"(\d{4})", "M": r"(\d\d)", "D": r"(\d\d)"}
-    pattern = "".join(fields.get(mark, f"[{mark}]") for mark in layout)
-    order = [mark for mark in layout if mark in fields]
-    to_iso = "-".join(f"${order.index(field) + 1}" for field in fields)
-    from_iso = layout.replace("Y", "$1").replace("M", "$2").replace("D", "$3")
+    The field ``d`` is read with or without a leading zero, and written without.
+    """
+    marks = re.findall("y+|M+|d+|.", layout)
+    pattern = "".join(f"({DATE_FIELDS[mark]})" if mark.isalpha() else f"[{mark}]" for mark in marks)
+    order = [mark[0] for mark in marks if mark.isalpha()]
     span = DAY_RADICES[1]
 
-    def day(value: Column) -> Column:
-        return F.regexp_replace(value, pattern, to_iso).try_cast("date")
+    def read(value: Column) -> Column:
+        year, month, day = (F.regexp_extract(value, pattern, order.index(its) + 1) for its in "yMd")
+        month = F.array_position(F.lit(MONTHS), month) if "MMMM" in marks else month
+        return F.concat_ws("-", year, month, day).try_cast("date")
+
+    def written(day: Column, mark: str) -> Column:
+        if not mark.isalpha():
+            return F.lit(mark)
+        if mark == "MMMM":
+            return F.element_at(F.lit(MONTHS), F.month(day))
+        field = {"y": F.year, "M": F.month, "d": F.day}[mark[0]]
+        return F.format_string(f"%0{len(mark)}d", field(day))
 
     def pseudonym(value: Column, permute: Permutation) -> Column:
-        number = F.datediff(day(value), F.lit(FIRST_DAY))
+        number = F.datediff(read(value), F.lit(FIRST_DAY))
         digits = permute(F.array(F.floor(number / span), number % span), F.lit(list(DAY_RADICES)))
         other = let(digits, lambda its: its[0] * span + its[1]).cast("int")
-        iso = F.date_add(F.lit(FIRST_DAY), other).cast("string")
-        return F.regexp_replace(iso, "-".join(fields.values()), from_iso)
+        return let(
+            F.date_add(F.lit(FIRST_DAY), other),
+            lambda day: F.concat(*(written(day, mark) for mark in marks)),
+        )
 
-    return Format("date", pattern, pseudonym, lambda value: day(value).between(FIRST_DAY, LAST_DAY))
+    def is_valid(value: Column) -> Column:
+        return read(value).between(FIRST_DAY, LAST_DAY)
+
+    return Format("date", pattern, pseudonym, is_valid, ".-" if "-" in layout else ".")
 
 
 FORMATS = (
     Format("email", r"[\w.%+\p{L}-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format(
-        "secret", r"""(?i:token|secret|key|password)["']? ?[:=] ?["']?[0-9a-f]{32,128}""", _secret
+        "secret",
+        r"""(?i:token|secret|key|password)["']? ?[:=] ?["']?"""
+        r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})",
+        _secret,
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _iban, _is_iban),
+    Format("iban", _iban_pattern(), _iban, _is_iban),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
         _card,
         lambda value: _luhn_remainder(value) == 0,
     ),
     Format("social security", r"\d{3}-\d\d-\d{4}", _social_security, _is_social_security),
-    Format("ip address", r"\d{1,3}(?:\.\d{1,3}){3}", _address, _is_address),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
+    Format("phone", r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ -]?\d){7,14}", _phone),
-    _date_format("Y-M-D"),
-    _date_format("D.M.Y"),
-    _date_format("M/D/Y"),
+    date_format("yyyy-MM-dd"),
+    date_format("yyyy/MM/dd"),
+    date_format("dd.MM.yyyy"),
+    date_format("MM/dd/yyyy"),
+    date_format("d MMMM yyyy"),
+    date_format("MMMM d, yyyy"),
+    Format("ip address", r"\d{1,3}(?:\.\d{1,3}){3}", _address, _is_address, joiners="."),
 )
 
 
+def _any_of(formats: Sequence[Format]) -> str:
+    """The pattern of a whole value in any of the formats, of which earlier ones are tried first."""
+    choices = []
+    for joiners, alike in groupby(formats, lambda kind: kind.joiners):
+        patterns = "|".join(kind.pattern for kind in alike)
+        choices.append(rf"(?<!\d[{joiners}](?=\d))(?:{patterns})(?!(?<=\d)[{joiners}]\d)")
+    return f"{BEFORE}(?:{'|'.join(choices)}){AFTER}"
+
+
 def pseudonymized(
     text: Column, key: str, formats: Sequence[Format] = FORMATS, undo: bool = False
 ) -> Column:
@@ -234,7 +317,7 @@ def pseudonymized(
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    pattern = f"{BEFORE}(?:{'|'.join(kind.pattern for kind in formats)}){AFTER}"
+    pattern = _any_of(formats)
 
     def pseudonym(value: Column) -> Column:
         def by(kind: Format) -> Column:
