@@ -74,6 +74,25 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark, benchmark
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 200, 4))
 
 
+@pytest.mark.parametrize("bytes_per_pass", [decontamination.ITEM_BYTES_PER_PASS, 5000])
+def test_a_template_of_many_items_ties_no_document_to_them_all(spark, monkeypatch, bytes_per_pass):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", bytes_per_pass)
+    template = " ".join(f"instruction{place}" for place in range(14))
+    items = [(number, f"{template} {prose(700 + number, 25)}") for number in range(30)]
+    rows = [(number, f"{prose(number, 150)} {template}") for number in range(20)]
+    rows += [(20, f"{prose(20, 50)} {items[3][1]}"), (21, edited(prose(705, 25), 1, 2))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = benchmark_matches(frame(spark, rows), benchmark).select("doc_id", "item_id")
+    assert sorted(found.collect()) == [(20, 3), (21, 5)]
+
+
+def test_a_passage_that_makes_up_most_of_many_items_is_a_leak(spark):
+    items = [(number, f"{ITEMS[7]} {prose(700 + number, 8)}") for number in range(30)]
+    docs = frame(spark, [(1, prose(1, 500)), (2, f"{prose(2, 50)} {edited(ITEMS[7], 1, 8)}")])
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert [row.doc_id for row in decontamination.decontaminate(docs, benchmark).collect()] == [1]
+
+
 def test_the_report_has_a_row_for_every_row(spark, benchmark):
     rows = odd_rows() + leaky_rows()
     report = contamination_report(frame(spark, rows), benchmark).collect()

@@ -6,6 +6,8 @@ without ASCII case and punctuation.
 
 An n-gram is rare if its *words* are unlikely to meet by chance, going by their counts in the whole
 corpus. Its own count plays no part, so an item that leaked into many documents keeps its seeds.
+A template that many items open or close with seeds nothing: it would join every document that
+quotes it to all of them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.llm.arrays import ranges, run_starts
+from twinsift.functions.arrays import positions_in
+from twinsift.llm.arrays import Groups, distinct, ranges, run_starts, widened
 from twinsift.llm.blocks import summed
 from twinsift.llm.texts import ROW_BYTES, UNPUNCTUATED, Words, corpus, gram_hashes, slices
 from twinsift.operators.relational import stack
@@ -41,13 +44,15 @@ class Criteria:
     copy if it reaches ``min_score`` times the item's perfect score, or as much as ``enough_words``
     verbatim words would. With less than ``min_words`` would, it is put down to chance, so shorter
     items match nothing. A seed has ``seed_bits`` of surprise, or is a longest seed from the rarer
-    half of its item.
+    half of its item. Wording that ``template_items`` different items share holds no surprise,
+    except in an item of which it makes up half or more.
     """
 
     min_score: float = 0.5
     enough_words: int = 13
     min_words: int = 6
     seed_bits: float = 26.0
+    template_items: int = 20
 
 
 def benchmark_matches(
@@ -65,7 +70,7 @@ def benchmark_matches(
     passes = max(1, math.ceil(size / ITEM_BYTES_PER_PASS))
     share = F.pmod(F.xxhash64("item_id", "text"), passes)
     shares = (items.where(share == number) for number in range(passes))
-    return stack(_matches(corpus(docs), its_items, criteria) for its_items in shares)
+    return stack(_matches(corpus(docs), sought, items, criteria) for sought in shares)
 
 
 def contamination_report(
@@ -110,13 +115,15 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax())
 
 
-def _matches(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+def _matches(docs: DataFrame, sought: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """One pass over the corpus, for the ``sought`` share of all ``items``."""
     context = docs.sparkSession.sparkContext
-    table = items.toArrow()
+    table = sought.toArrow()
     words = Words(table["text"], UNPUNCTUATED)
     coded = words.spelled().dictionary_encode()
     codes = np.asarray(coded.indices, np.int64)
     surprise = _word_surprise(docs, coded.dictionary)[codes]
+    surprise[_template_words(words, items, criteria.template_items)] = 0
     seeds = _seeds(words, codes, surprise, criteria.seed_bits)
     shared = context.broadcast((table["item_id"], coded.dictionary, codes, words.offsets, *seeds))
 
@@ -147,6 +154,34 @@ def _word_surprise(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.log2(counts.sum() / counts[1:])
 
 
+def _template_words(sought: Words, items: DataFrame, template_items: int) -> np.ndarray:
+    """Which of the ``sought`` words belong to a template, going by counts over all ``items``."""
+    firsts, grams = _longest_grams(sought)
+    kinds = Groups(grams)
+    shared, size = items.sparkSession.sparkContext.broadcast(kinds.keys), len(kinds.keys)
+
+    def holders(others: Words) -> np.ndarray:
+        starts, hashes = _longest_grams(others)
+        is_known, places = positions_in(shared.value, hashes)
+        held = distinct(places << 32 | others.text_numbers()[starts[is_known]])
+        return np.bincount(held >> 32, minlength=size)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        texts = batch["text"]
+        return sum(holders(Words(texts[rows], UNPUNCTUATED)) for rows in slices(texts))
+
+    opens_template = np.zeros(len(sought), bool)
+    counts = summed(items.select("text").distinct(), count, size)
+    opens_template[firsts] = kinds.spread(counts >= template_items)
+    covered, owners = widened(opens_template, SEED_LENGTHS[-1]), sought.text_numbers()
+    return covered & (2 * np.bincount(owners, covered, len(sought.counts)) < sought.counts)[owners]
+
+
+def _longest_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(words.remaining() >= SEED_LENGTHS[-1])
+    return firsts, gram_hashes(words.hashes(), firsts, SEED_LENGTHS[-1]).view(np.int64)
+
+
 def _seeds(
     items: Words, codes: np.ndarray, surprise: np.ndarray, seed_bits: float
 ) -> tuple[np.ndarray, np.ndarray]:
