@@ -79,9 +79,15 @@ def test_queries_from_another_table(spark, regime):
     assert_same_rows(list_rows(lists), expected)
 
 
-def test_graph_answers(spark, regime):
-    graph = DuplicateGraph.of_index(set_index(spark, SETS), 0.88)
-    others = {key: dict(RANKING.best(key, floor=0.88)) for key in sorted(SETS)}
+def variants(count):
+    """Near copies whose differences recur, so that no two are interchangeable."""
+    chance = random.Random(7)
+    return {key: {*range(60), *chance.sample(range(100, 140), 5)} for key in range(count)}
+
+
+def assert_graph_answers(spark, sets, floor):
+    graph, ranking = DuplicateGraph.of_index(set_index(spark, sets), floor), Ranking.of_sets(sets)
+    others = {key: dict(ranking.best(key, floor=floor)) for key in sorted(sets)}
     counts, survivors, kept = [], [], set()
     for key, scores in others.items():
         lowest = min((other for other in scores if other < key), default=None)
@@ -91,11 +97,21 @@ def test_graph_answers(spark, regime):
     found = graph.duplicates(5).select("record_id", "duplicates", "duplicate_of", "search_score")
     assert_same_rows(found.collect(), counts)
     found = graph.clusters().select("record_id", "cluster_id", "cluster_size")
-    assert_same_rows(found.collect(), with_sizes(components(SETS, others.get)))
+    assert_same_rows(found.collect(), with_sizes(components(sets, others.get)))
     found = graph.greedy_survivors().select("record_id", "survivor_id")
     assert_same_rows(found.collect(), survivors)
 
 
+def test_graph_answers(spark, regime):
+    assert_graph_answers(spark, SETS, 0.88)
+
+
+@pytest.mark.parametrize("dense_buckets", ["in_tiles"], indirect=True)
+@pytest.mark.parametrize(("sets", "floor"), [(SETS, 0.88), (variants(200), 0.95)])
+def test_graph_answers_when_crowds_are_thinned_in_tiles(spark, dense_buckets, sets, floor):
+    assert_graph_answers(spark, sets, floor)
+
+
 def test_pairs_are_counted_without_being_listed(spark, dense_buckets):
     thresholds, expected = [0.8, 0.923077, 0.95, 1.0], []
     for threshold in thresholds:
@@ -237,13 +253,12 @@ def test_filled_lists_do_not_depend_on_partitions_or_batches(spark):
 
 def test_links_among_variants_that_share_their_differences_grow_linearly(spark):
     def links_among(count):
-        chance = random.Random(7)
-        sets = {key: {*range(60), *chance.sample(range(100, 140), 5)} for key in range(count)}
+        sets = variants(count)
         nodes = DuplicateGraph.of_index(set_index(spark, sets), 0.9).sets
         best = crowds.best_links(nodes, 3)
         assert_same_rows(list_rows(ranked(best, 3)), Ranking.of_sets(sets).lists(3, 0.9))
         bundles = crowds.bundled_links(nodes).selectExpr("count(*)", "sum(other_copies)").first()
         assert bundles[1] == count * (count - 1)
-        return best.count(), bundles[0]
+        return best.count(), bundles[0], crowds.lowest_links(nodes, 3).count()
 
     assert all(more < 2.5 * fewer for fewer, more in zip(links_among(300), links_among(600)))

@@ -1,63 +1,78 @@
 """Searches that score crowds of alike token sets in place, instead of shuffling their pairs.
 
 The set join sends every proposed pair through three shuffles, and a group of near copies proposes
-quadratically many. Here the sets of dense buckets travel to tiles once, and only each set's best
-partners, or its totals per score, leave the tile. The answers are those of the join.
+quadratically many. Here the sets of dense buckets travel to tiles once, and only each set's best or
+lowest partners, or its totals per score, leave the tile. The answers are those of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twinsift.operators import tiles
 from twinsift.operators.graph import lowest_reachable
-from twinsift.operators.kernels import best_in_tile, link_rows, link_schema, set_cosines
+from twinsift.operators.kernels import Matches, best_in_tile, link_rows, link_schema, set_cosines
 from twinsift.operators.records import RECORD
 from twinsift.operators.relational import look_up
-from twinsift.operators.set_join import Postings, balanced_postings, bucket_load, verified_links
+from twinsift.operators.set_join import (
+    ROLES,
+    Postings,
+    balanced_postings,
+    bucket_load,
+    verified_links,
+)
 from twinsift.runtime import materialize
 
 # With fewer pairs in dense buckets than this for each set, shuffling them is linear work too.
 DENSE_PAIRS_PER_SET = 64
 BUNDLE_TILE_ROWS = 4_096
 STRIP_ROWS = 256
+CROWD = ("entity_name", "crowd")
 
 
 def best_links(nodes: DataFrame, count: int) -> DataFrame:
     """Links that include each node's ``count`` best partners from its floor up, with repeats."""
     postings = balanced_postings(nodes, count)
-    if not _has_crowds(nodes, postings):
+    if not has_crowds(nodes, postings):
         return verified_links(nodes, postings)
-    marked = materialize(_with_dense_pairs(postings.rows))
-    dense = marked.where("pairs IS NOT NULL")
-    # Buckets that hold mostly the same sets are likely to share their lowest hash, and merge.
-    names = dense.groupBy("bucket").agg(F.min(F.xxhash64("node")).alias("crowd"))
-    roles = (F.bool_or(role).alias(role) for role in ("is_query", "is_target"))
-    members = look_up(dense, names, ["bucket"]).groupBy("crowd", "node").agg(*roles)
-    members = _with_sets(members, nodes)
-    inside = tiles.search_tiles(
-        members.where("is_query"),
-        members.where("is_target"),
-        ["entity_name", "crowd"],
-        set_cosines,
-        tiles.SEARCH_TILE_ROWS,
-        count,
-    )
-    outside = postings._replace(rows=marked.where("pairs IS NULL"), needs_tiles=False)
+    asking, offered, outside = _set_apart(nodes, postings)
+    inside = tiles.search_tiles(asking, offered, CROWD, set_cosines, tiles.SEARCH_TILE_ROWS, count)
     return inside.unionByName(verified_links(nodes, outside))
 
 
+def lowest_links(nodes: DataFrame, count: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Distinct links that include each node's ``count`` partners with the lowest keys, and connect
+    whatever all links connect. They have the ``carry`` columns of both sides."""
+    postings = balanced_postings(nodes, count)
+    if not has_crowds(nodes, postings):
+        return verified_links(nodes, postings, carry)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip, targets, matches, groups in _strips(batches):
+            rows = matches[0]
+            kept = np.arange(len(rows)) - rows.searchsorted(rows) < count
+            kept[np.unique(rows * targets.num_rows + groups, return_index=True)[1]] = True
+            yield from link_rows(strip, targets, tuple(its[kept] for its in matches)).to_batches()
+
+    asking, offered, outside = _set_apart(nodes, postings)
+    inside = _tiled(asking, offered).applyInArrow(thinned, link_schema(nodes))
+    links = inside.unionByName(verified_links(nodes, outside)).distinct()
+    own = nodes.select(*RECORD, *carry)
+    others = own.toDF("entity_name", "other_id", *(f"other_{name}" for name in carry))
+    return look_up(links.join(own, list(RECORD)), others, ["entity_name", "other_id"])
+
+
 def bundled_links(nodes: DataFrame) -> DataFrame:
     """All links, with the ``copies`` of their target as ``other_copies``. Within a crowd, a node's
     links of equal score may be bundled into one, to their lowest key and with their total copies.
     Bundles still connect what the links connect."""
     postings = balanced_postings(nodes, None)
-    if not _has_crowds(nodes, postings):
+    if not has_crowds(nodes, postings):
         return verified_links(nodes, postings, ["copies"]).drop("copies")
     dense = _with_dense_pairs(postings.rows).where("pairs IS NOT NULL")
     heaviest = dense.groupBy("node").agg(F.expr("max(struct(pairs, bucket)).bucket AS crowd"))
@@ -65,17 +80,29 @@ def bundled_links(nodes: DataFrame) -> DataFrame:
     placed = postings.rows.join(members.select("node", "crowd"), "node", "left")
     placed = placed.withColumn("crowd", F.coalesce("crowd", "node"))
     between = verified_links(nodes, postings._replace(rows=placed), ["copies"]).drop("copies")
+    schema = f"{link_schema(nodes)}, other_copies bigint"
+    return between.unionByName(_tiled(members, members).applyInArrow(_bundles, schema))
 
-    on, ids = ["entity_name", "crowd"], ("record_id", "record_id")
-    tiling = tiles.tile(members, members, on, ids, BUNDLE_TILE_ROWS)
-    inside = tiling.grouped().applyInArrow(_bundles, f"{link_schema(nodes)}, other_copies bigint")
-    return between.unionByName(inside)
 
-
-def _has_crowds(nodes: DataFrame, postings: Postings) -> bool:
+def has_crowds(nodes: DataFrame, postings: Postings) -> bool:
+    """Whether the dense buckets make too many pairs for the join."""
     return postings.dense_pairs > 0 and postings.dense_pairs > DENSE_PAIRS_PER_SET * nodes.count()
 
 
+def _set_apart(nodes: DataFrame, postings: Postings) -> tuple[DataFrame, DataFrame, Postings]:
+    """The queries and the targets of each ``crowd``, and the postings left to the join."""
+    marked = materialize(_with_dense_pairs(postings.rows))
+    dense = marked.where("pairs IS NOT NULL")
+    # Buckets that hold mostly the same sets are likely to share their lowest hash, and merge.
+    names = dense.groupBy("bucket").agg(F.min(F.xxhash64("node")).alias("crowd"))
+    roles = (F.bool_or(role).alias(role) for role in ROLES)
+    members = look_up(dense, names, ["bucket"]).groupBy("crowd", "node").agg(*roles)
+    members = _with_sets(members, nodes)
+    outside = postings._replace(rows=marked.where("pairs IS NULL"), needs_tiles=False)
+    asking, offered = (members.where(role).drop(*ROLES) for role in ROLES)
+    return asking, offered, outside
+
+
 def _with_dense_pairs(postings: DataFrame) -> DataFrame:
     """Add the ``pairs`` that a posting's bucket makes, null unless it is dense."""
     dense = bucket_load(postings).where("is_dense").select("bucket", "pairs")
@@ -87,26 +114,43 @@ def _with_sets(members: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame
     return materialize(members.join(sets, "node"))
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A tile's links, bundled by node and score among targets that earlier links have connected.
+def _tiled(queries: DataFrame, targets: DataFrame) -> GroupedData:
+    ids = ("record_id", "record_id")
+    return tiles.tile(queries, targets, CROWD, ids, BUNDLE_TILE_ROWS).grouped()
 
-    Strips of queries start short, so that few links go out before the targets are connected.
+
+def _strips(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.Table, pa.Table, Matches, np.ndarray]]:
+    """A tile strip by strip: its queries, the targets, their matches by query and rising key, and
+    each match's group among the targets that earlier strips have connected.
+
+    Strips start short, so that few links go out before the targets are connected.
     """
     queries, targets = tiles.sides_of(batches)
     targets = targets.sort_by("record_id")
-    copies, groups = np.asarray(targets["copies"]), np.arange(targets.num_rows)
+    places = groups = np.arange(targets.num_rows)
     start, height = 0, 1
     while start < queries.num_rows:
         strip = queries.slice(start, height)
         rows, columns, scores = best_in_tile(strip, targets, set_cosines, None)
-        alike = {"row": rows, "score": scores, "group": groups[columns]}
-        links = pa.table({**alike, "column": columns, "copies": copies[columns]})
+        yield strip, targets, (rows, columns, scores), groups[columns]
+        reaches = np.zeros((strip.num_rows, len(places)), bool)
+        reaches[rows, groups[columns]] = True
+        rows, reached = np.nonzero(reaches)
+        ends = np.append(groups, reached), np.append(places, len(places) + rows)
+        groups = lowest_reachable(*ends)[1][: len(places)]
+        start, height = start + height, min(2 * height, STRIP_ROWS)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A tile's links, bundled by node and score among targets that earlier links have connected."""
+    for strip, targets, (rows, columns, scores), groups in _strips(batches):
+        alike = {"row": rows, "score": scores, "group": groups}
+        links = pa.table({**alike, "column": columns, "copies": targets["copies"].take(columns)})
         bundles = links.group_by(list(alike), use_threads=False).aggregate(
             [("column", "min"), ("copies", "sum")]
         )
-        rows, scores, reached, columns, totals = map(np.asarray, bundles)
+        rows, scores, _, columns, totals = map(np.asarray, bundles)
         bundled = link_rows(strip, targets, (rows, columns, scores))
         yield from bundled.append_column("other_copies", pa.array(totals)).to_batches()
-        ends = np.append(groups, reached), np.append(np.arange(len(groups)), len(groups) + rows)
-        groups = lowest_reachable(*ends)[1][: len(groups)]
-        start, height = start + height, min(2 * height, STRIP_ROWS)

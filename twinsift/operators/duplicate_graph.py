@@ -6,6 +6,7 @@ links. Facts are worked out per set and joined to the records once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from twinsift.operators import tiles
 from twinsift.operators.candidate_lists import fingerprinted, searchable
+from twinsift.operators.crowds import has_crowds, lowest_links
 from twinsift.operators.graph import connected_components, greedy_removals
 from twinsift.operators.pairs import PAIR
 from twinsift.operators.records import RECORD, Tables, token_index
-from twinsift.operators.relational import first_rows, look_up
-from twinsift.operators.set_join import as_nodes, similar_sets
+from twinsift.operators.relational import first_rows, look_up, stack
+from twinsift.operators.set_join import as_nodes, balanced_postings, similar_sets, verified_links
 from twinsift.operators.token_order import TokenOrder
 from twinsift.registry import threshold_of
 from twinsift.runtime import materialize
@@ -26,6 +28,8 @@ from twinsift.runtime import materialize
 CLUSTER = ("entity_name", "cluster_id")
 SET_PAIR = (*PAIR, "low_fingerprint", "high_fingerprint")
 PARTNER = ("entity_name", "other_id")
+# A further pass over crowds is tried if the last left at most this share of their pairs.
+WORTHWHILE_REMAINDER = 0.9
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ class DuplicateGraph:
         """Links between sets in both directions, and from each set with copies to itself.
 
         ``other_copies`` is the number of duplicates that the link gives each record of its set.
-        ``partners`` allows leaving out links as in ``similar_sets``.
+        With ``partners``, a set needs links only to that many of its lowest partners, and those
+        that hold its cluster together.
         """
         among_copies = self.sets.where("copies > 1").selectExpr(
             *RECORD,
@@ -83,8 +88,10 @@ class DuplicateGraph:
             "copies - 1 AS other_copies",
             "1D AS search_score",
         )
-        between_sets = similar_sets(self.sets, partners, carry=["fingerprint", "copies"])
-        return between_sets.unionByName(among_copies)
+        carry = ["fingerprint", "copies"]
+        if partners is None:
+            return similar_sets(self.sets, carry=carry).unionByName(among_copies)
+        return lowest_links(self.sets, partners, carry).unionByName(among_copies)
 
     def duplicates(self, up_to: int = 1) -> DataFrame:
         """Every record with its number of ``duplicates``, counted as far as ``up_to``.
@@ -167,28 +174,34 @@ class DuplicateGraph:
         """Every record with ``survivor_id``: itself if no lower duplicate is kept, else that one.
 
         A set whose lowest partner has no lower partner itself goes at once, which takes tight
-        groups of any size out before all links among the rest are listed.
+        groups of any size out. That is repeated while it thins crowds, and only then are all links
+        among the rest listed.
         """
-        lowest = materialize(
-            self.links(1)
-            .groupBy(*RECORD, "fingerprint")
-            .agg(F.least(F.min("other_id"), F.col("record_id")).alias("other_id"))
-        )
-        roots = lowest.where("other_id = record_id").selectExpr(*PARTNER, "true AS is_root")
-        marked = materialize(look_up(lowest, roots, PARTNER, "left"))
-        goes_at_once = F.expr("is_root IS NOT NULL AND other_id < record_id")
-        undecided = marked.where(~goes_at_once).withColumn("other_id", F.col("record_id"))
-        remaining = materialize(self.sets.join(undecided, "fingerprint", "left_semi"))
-        links = materialize(similar_sets(remaining, carry=["fingerprint"]).select(*lowest.columns))
-        choices = links.unionByName(undecided.drop("is_root"))
-        to_kept = choices.join(greedy_removals(links).toDF(*PARTNER), list(PARTNER), "left_anti")
-        survivors = (
-            to_kept.unionByName(marked.where(goes_at_once).drop("is_root"))
-            .groupBy("fingerprint")
-            .agg(F.min("other_id").alias("kept"))
-        )
+        remaining, settled, dense_pairs = self.sets, [], math.inf
+        while True:
+            settled.append(_gone_at_once(remaining))
+            remaining = materialize(remaining.join(settled[-1], "fingerprint", "left_anti"))
+            postings = balanced_postings(remaining, None)
+            has_stalled = postings.dense_pairs > WORTHWHILE_REMAINDER * dense_pairs
+            if has_stalled or not has_crowds(remaining, postings):
+                break
+            dense_pairs = postings.dense_pairs
+        own = remaining.selectExpr(*RECORD, "fingerprint", "record_id AS other_id")
+        links = materialize(verified_links(remaining, postings, ["fingerprint"])[own.columns])
+        removed = greedy_removals(links).toDF(*PARTNER)
+        to_kept = links.union(own).join(removed, list(PARTNER), "left_anti")
+        choices = stack([to_kept, *settled]).groupBy("fingerprint")
+        survivors = choices.agg(F.min("other_id").alias("kept"))
         return self._per_record(survivors, "coalesce(kept, record_id) AS survivor_id")
 
     def _per_record(self, per_set: DataFrame, *columns_sql: str) -> DataFrame:
         joined = look_up(self.records, per_set, ["fingerprint"], "left")
         return joined.selectExpr(*self.records.columns, *columns_sql)
+
+
+def _gone_at_once(sets: DataFrame) -> DataFrame:
+    """The sets whose lowest partner, ``other_id``, has a lower key and no lower partner itself."""
+    lower = lowest_links(sets, 1, ["fingerprint"]).where("other_id < record_id")
+    lowest = lower.groupBy(*RECORD, "fingerprint").agg(F.min("other_id").alias("other_id"))
+    lowest = materialize(lowest)
+    return look_up(lowest, lowest.select(*RECORD).toDF(*PARTNER), PARTNER, "left_anti")
