@@ -112,6 +112,20 @@ def test_graph_answers_when_crowds_are_thinned_in_tiles(spark, dense_buckets, se
     assert_graph_answers(spark, sets, floor)
 
 
+@pytest.mark.parametrize("dense_buckets", ["in_tiles"], indirect=True)
+def test_crowds_follow_the_order_of_composite_keys_with_nulls_first(spark, dense_buckets):
+    sets = variants(90)
+    key = "struct(if(record_id % 3 = 0, NULL, timestamp(-record_id)) AS at, record_id AS id)"
+    index = set_index(spark, sets).selectExpr("entity_name", f"{key} AS record_id", "features")
+    found = DuplicateGraph.of_index(index, 0.95).duplicates()
+    ranking, expected = Ranking.of_sets(sets), []
+    for own in sets:
+        keys = [own, *dict(ranking.best(own, floor=0.95))]
+        first = min(keys, key=lambda other: (1, -other) if other % 3 else (0, other))
+        expected.append((own, None if first == own else first))
+    assert_same_rows(found.select("record_id.id", "duplicate_of.id").collect(), expected)
+
+
 def test_pairs_are_counted_without_being_listed(spark, dense_buckets):
     thresholds, expected = [0.8, 0.923077, 0.95, 1.0], []
     for threshold in thresholds:

@@ -7,10 +7,11 @@ lowest partners, or its totals per score, leave the tile. The answers are those
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -51,20 +52,13 @@ def lowest_links(nodes: DataFrame, count: int, carry: Sequence[str] = ()) -> Dat
     postings = balanced_postings(nodes, count)
     if not has_crowds(nodes, postings):
         return verified_links(nodes, postings, carry)
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strip, targets, matches, groups in _strips(batches):
-            rows = matches[0]
-            kept = np.arange(len(rows)) - rows.searchsorted(rows) < count
-            kept[np.unique(rows * targets.num_rows + groups, return_index=True)[1]] = True
-            yield from link_rows(strip, targets, tuple(its[kept] for its in matches)).to_batches()
-
     asking, offered, outside = _set_apart(nodes, postings)
-    inside = _tiled(asking, offered).applyInArrow(thinned, link_schema(nodes))
-    links = inside.unionByName(verified_links(nodes, outside)).distinct()
-    own = nodes.select(*RECORD, *carry)
-    others = own.toDF("entity_name", "other_id", *(f"other_{name}" for name in carry))
-    return look_up(links.join(own, list(RECORD)), others, ["entity_name", "other_id"])
+    schema = "node bigint, other_node bigint, search_score double"
+    pairs = _tiled(asking, offered).applyInArrow(lambda tile: _thinned(tile, count), schema)
+    own = nodes.select("node", *RECORD, *carry)
+    others = own.drop("entity_name").toDF(*(f"other_{name}" for name in ("node", "id", *carry)))
+    inside = look_up(pairs.join(own, "node"), others, ["other_node"]).drop("node", "other_node")
+    return verified_links(nodes, outside, carry).unionByName(inside).distinct()
 
 
 def bundled_links(nodes: DataFrame) -> DataFrame:
@@ -120,21 +114,28 @@ def _tiled(queries: DataFrame, targets: DataFrame) -> GroupedData:
 
 
 def _strips(
-    batches: Iterator[pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.Table, pa.Table, Matches, np.ndarray]]:
     """A tile strip by strip: its queries, the targets, their matches by query and rising key, and
     each match's group among the targets that earlier strips have connected.
 
-    Strips start short, so that few links go out before the targets are connected.
+    Strips start short, so that few links go out before the targets are connected. A key may be a
+    struct, so sets are scored under their place among the targets.
     """
     queries, targets = tiles.sides_of(batches)
-    targets = targets.sort_by("record_id")
+    keys = targets.select(["record_id"]).flatten()
+    ascending = [(column, "ascending") for column in range(keys.num_columns)]
+    targets = targets.take(pc.sort_indices(keys, ascending, null_placement="at_start"))
     places = groups = np.arange(targets.num_rows)
+    own_places = pc.index_in(queries["node"], targets["node"]).fill_null(-1)
+    asking = queries.select(["features", "floor"]).append_column("record_id", own_places)
+    offered = targets.select(["features"]).append_column("record_id", pa.array(places))
     start, height = 0, 1
     while start < queries.num_rows:
         strip = queries.slice(start, height)
-        rows, columns, scores = best_in_tile(strip, targets, set_cosines, None)
-        yield strip, targets, (rows, columns, scores), groups[columns]
+        matches = best_in_tile(asking.slice(start, height), offered, set_cosines, None)
+        rows, columns, _ = matches
+        yield strip, targets, matches, groups[columns]
         reaches = np.zeros((strip.num_rows, len(places)), bool)
         reaches[rows, groups[columns]] = True
         rows, reached = np.nonzero(reaches)
@@ -143,6 +144,17 @@ def _strips(
         start, height = start + height, min(2 * height, STRIP_ROWS)
 
 
+def _thinned(tile: pa.Table, count: int) -> pa.Table:
+    """Per query of a tile, the links to its ``count`` lowest keys and one to each further group."""
+    links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for strip, targets, (rows, columns, scores), groups in _strips(tile.to_batches()):
+        kept = np.arange(len(rows)) - rows.searchsorted(rows) < count
+        kept[np.unique(rows * targets.num_rows + groups, return_index=True)[1]] = True
+        nodes, others = np.asarray(strip["node"]), np.asarray(targets["node"])
+        links.append((nodes[rows[kept]], others[columns[kept]], scores[kept]))
+    return pa.table(list(map(np.concatenate, zip(*links))), ["node", "other_node", "search_score"])
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A tile's links, bundled by node and score among targets that earlier links have connected."""
     for strip, targets, (rows, columns, scores), groups in _strips(batches):
