@@ -30,9 +30,8 @@ def exact_scores(training, rows):
     total = seen.total() + len(seen) + 1
 
     def stored(gram):
-        unit = min(len(gram), 2)
-        level = (counts[gram] // unit).bit_length()
-        return 0.75 * unit * 2**level - 0.5 if level else 0
+        level = counts[gram].bit_length()
+        return 0.75 * 2**level - 0.5 if level else 0
 
     def chance(gram):
         if len(gram) == 1:
@@ -86,6 +85,14 @@ def test_word_order_matters_to_the_model_but_not_to_the_baseline(scores):
     assert fluent[4] > jumbled[4] / 2
 
 
+def test_bigrams_and_trigrams_seen_once_are_credited(spark):
+    once = BloomLanguageModel.fit(frame(spark, [(1, "a b c"), (2, "d b e")]))
+    rows = [(1, "a b c"), (2, "a b e"), (3, "c b a")]
+    found = in_order(once.scores(frame(spark, rows)).collect())
+    all_seen, bigrams_seen, words_seen = (row[4] for row in found)
+    assert all_seen > bigrams_seen + 0.01 > words_seen + 0.02
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, scores, monkeypatch):
     monkeypatch.setattr(language_model, "MAX_BROADCAST_FILTER_BYTES", 0)
     monkeypatch.setattr(language_model, "MAX_BROADCAST_TOKENS", 40)

@@ -47,8 +47,8 @@ SCORED_AT_ONCE = 1 << 20
 # No word holds a space, so no word has these hashes.
 START, END = (xxhash.xxh64_intdigest(name) for name in (b"start of text", b"end of text"))
 # Heaps' law: a context seen c times has about FACTOR * c ** POWER distinct successors. The factor
-# is generous, because the n-grams that are too rare for the filter are left to the shorter context.
-SUCCESSOR_FACTOR, SUCCESSOR_POWER = 20.0, 0.7
+# is chosen by the likelihood of texts set aside from training.
+SUCCESSOR_FACTOR, SUCCESSOR_POWER = 6.0, 0.7
 
 PARTIAL_COUNTS = "bucket int, tokens array<bigint>, grams array<int>, counts array<int>"
 SEGMENTS = "bucket int, tokens array<bigint>, counts array<bigint>, cells array<bigint>"
@@ -106,10 +106,11 @@ class BloomLanguageModel:
     filter_bytes: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, min_count: int = 2) -> BloomLanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 3, min_count: int = 1) -> BloomLanguageModel:
         """Count all n-grams up to ``order`` in all rows of ``docs``, repeated rows included.
 
-        The filter's lowest level is 1 for tokens and ``min_count`` for longer n-grams.
+        The filter's lowest level is 1 for tokens and ``min_count`` for longer n-grams, so by
+        default it holds every n-gram that was counted.
         """
         layout = _Layout(order, min_count, block_count(docs))
         partial = corpus(docs).select("text").mapInArrow(
