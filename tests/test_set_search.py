@@ -253,6 +253,19 @@ def test_partners_meet_in_runs_of_a_token_far_longer_than_a_window(spark, monkey
     assert_filled_well(spark, sets, recall=0.99)
 
 
+def test_weak_partners_that_meet_only_under_a_later_token_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhood, "WINDOW_ROWS", 16)
+    # Three tokens of its own, six shared with three partners, and a commonest one that they lack.
+    sets = {}
+    for key in range(240):
+        member, group = divmod(key, 60)
+        own = {10_000 + 3 * key + n for n in range(3)}
+        sets[key] = own | {100 + 6 * group + n for n in range(6)} | {member}
+    exact = Ranking.of_sets(sets).lists()
+    assert {score for *_, score in exact} == {0.6}
+    assert_same_rows(list_rows(set_search.filled_lists(set_index(spark, sets), 3, 0.95)), exact)
+
+
 def test_filled_lists_do_not_depend_on_partitions_or_batches(spark):
     chance, found = random.Random(6), []
     sets = {key: set(chance.sample(range(4000), 9)) | {key % 7} for key in range(1500)}
