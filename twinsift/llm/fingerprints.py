@@ -18,9 +18,10 @@ from twinsift.llm.texts import corpus, unused_name
 SCALE = 8
 SHINGLE_WORDS = 5
 HASH_RANGE = 1 << 63
+WORD = r"\S+"
 
 
-def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+def sketch(text: Column, scale: int = SCALE, shingle_words: int | Column = SHINGLE_WORDS) -> Column:
     """The retained hashes of a text's lower-cased word shingles, distinct and ascending.
 
     A text with fewer words is one shingle. A null or blank text has an empty sketch, and so may
@@ -35,7 +36,7 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
         )
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    words = F.transform(matches(F.lower(text), r"\S+"), lambda word: F.xxhash64(word))
+    words = F.transform(matches(F.lower(text), WORD), lambda word: F.xxhash64(word))
     return F.sort_array(F.array_distinct(coarsened(let(words, shingles), scale)))
 
 
@@ -66,11 +67,35 @@ def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_W
     )
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """How much of one fingerprint another contains, from 0 to 1. A text too short for a sketch is
-    like itself only."""
+def exact_containment(part: Column, whole: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The share of all of one text's shingles that another text has; null for a blank ``part``.
+
+    A ``part`` with fewer words than a shingle is sought as one run of words.
+    """
+    return let(
+        F.least(F.regexp_count(part, F.lit(WORD)), F.lit(shingle_words)),
+        lambda length: containment(sketch(part, 1, length), sketch(whole, 1, length)),
+    )
+
+
+def likeness(
+    one: Column,
+    other: Column,
+    texts: tuple[Column, Column] | None = None,
+    shingle_words: int = SHINGLE_WORDS,
+) -> Column:
+    """How much of one fingerprint another contains, from 0 to 1.
+
+    Their ``texts`` are compared exactly where the first has no sketch or is shorter than a shingle.
+    Without them, or if it is blank, such a text is like itself only.
+    """
     if_short = one["digest"].eqNullSafe(other["digest"]).cast("double")
-    return F.coalesce(containment(one["sketch"], other["sketch"]), if_short)
+    estimate = F.coalesce(containment(one["sketch"], other["sketch"]), if_short)
+    if texts is None:
+        return estimate
+    hashes, words = F.size(one["sketch"]), F.regexp_count(texts[0], F.lit(WORD))
+    is_short = (hashes == 0) | ((hashes == 1) & (words < shingle_words))
+    return F.coalesce(F.when(is_short, exact_containment(*texts, shingle_words)), estimate)
 
 
 def printed(of: Column) -> Column:
