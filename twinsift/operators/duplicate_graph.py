@@ -19,7 +19,7 @@ from twinsift.operators.crowds import has_crowds, lowest_links
 from twinsift.operators.graph import connected_components, greedy_removals
 from twinsift.operators.pairs import PAIR
 from twinsift.operators.records import RECORD, Tables, token_index
-from twinsift.operators.relational import first_rows, look_up, stack
+from twinsift.operators.relational import first_rows, look_up, never_broadcast, stack
 from twinsift.operators.set_join import as_nodes, balanced_postings, similar_sets, verified_links
 from twinsift.operators.token_order import TokenOrder
 from twinsift.registry import threshold_of
@@ -141,7 +141,7 @@ class DuplicateGraph:
         seconds = members.toDF("high_fingerprint", "other_id")
         on, rows = ["high_fingerprint"], tiles.JOIN_TILE_ROWS
         if self.sets.where(f"copies > {rows}").isEmpty():
-            met = halves.join(seconds, on)
+            met = halves.join(never_broadcast(seconds), on)
         else:
             met = tiles.tile(materialize(halves), seconds, on, ("record_id", "other_id"), rows)
             met = met.joined()

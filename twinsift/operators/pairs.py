@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.text import hashed_set, set_cosine, stripped, tokens, value_text_sql
 from twinsift.operators.records import record_text, tagged
-from twinsift.operators.relational import first_rows
+from twinsift.operators.relational import first_rows, never_broadcast
 from twinsift.registry import Entity
 from twinsift.runtime import materialize, spread
 
@@ -41,7 +41,8 @@ def with_both_sides(pairs: DataFrame, records: DataFrame, *columns: str) -> Data
     """
     for side in ("low", "high"):
         renamed = [f"{name} AS {side}_{name}" for name in columns]
-        pairs = pairs.join(records.selectExpr(f"record_id AS {side}_id", *renamed), f"{side}_id")
+        described = records.selectExpr(f"record_id AS {side}_id", *renamed)
+        pairs = pairs.join(never_broadcast(described), f"{side}_id")
     return pairs
 
 
