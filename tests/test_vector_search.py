@@ -105,3 +105,29 @@ def test_cells_do_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(vector_cells, "MANY_SEEDS", 10)
     other = learn_cells(index.repartition(7), 20)
     assert np.array_equal(one.means, other.means) and np.array_equal(one.sizes, other.sizes)
+
+
+@pytest.mark.parametrize("floor", [-1.0, 0.3])
+def test_exact_search_does_not_copy_a_vector_for_each_cell_in_reach(spark, monkeypatch, floor):
+    monkeypatch.setattr(vector_search, "EXACT_CELL_VECTORS", 30)
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 24)).tolist()))
+    tile, shuffled = tiles.tile, []
+
+    def counting(left, right, *others):
+        shuffled.append(left.count() + right.count())
+        return tile(left, right, *others)
+
+    monkeypatch.setattr(tiles, "tile", counting)
+    lists = vector_search.nearest_vectors(dense_index(spark, vectors), 3, floor=floor)
+    assert_same_rows(list_rows(lists), Ranking.of_vectors(vectors).lists(3, floor))
+    assert sum(shuffled) == 2 * len(vectors)
+
+
+@pytest.mark.parametrize("shuffled_visits", [-1, 1000], ids=["in_place", "shuffled"])
+def test_visits_keep_entities_apart(spark, monkeypatch, shuffled_visits):
+    monkeypatch.setattr(vector_search, "EXACT_CELL_VECTORS", 120)
+    monkeypatch.setattr(vector_search, "SHUFFLED_VISITS", shuffled_visits)
+    index = dense_index(spark, VECTORS)
+    both = index.union(index.selectExpr("'other'", "record_id", "features"))
+    expected = [(name, *pair) for name in ("thing", "other") for pair in RANKING.pairs(0.6)]
+    assert_same_rows(vector_search.vector_pairs(both, 0.6).collect(), expected)
