@@ -289,3 +289,19 @@ def test_links_among_variants_that_share_their_differences_grow_linearly(spark):
         return best.count(), bundles[0], crowds.lowest_links(nodes, 3).count()
 
     assert all(more < 2.5 * fewer for fewer, more in zip(links_among(300), links_among(600)))
+
+
+@pytest.mark.parametrize("floor", [0.9, 0.95])
+def test_long_sets_without_rare_tokens_post_few_rows(spark, monkeypatch, floor):
+    for limit in ("CROWDED_PAIRS", "PAIRS_PER_CORE"):
+        monkeypatch.setattr(set_join, limit, 0)
+    monkeypatch.setattr(set_join, "PAIRS_PER_POSTING", 1)
+    chance, sets = random.Random(8), {}
+    for key in range(0, 600, 3):
+        tokens = chance.sample(range(400), chance.randint(10, 160))
+        lost, swapped = int(len(tokens) * (1 - floor**2)), int(len(tokens) * (1 - floor))
+        sets[key], sets[key + 1] = set(tokens), set(tokens[lost:])
+        sets[key + 2] = {*tokens[swapped:], *chance.sample(range(400), swapped)}
+    graph = DuplicateGraph.of_index(set_index(spark, sets), floor)
+    assert set_join.balanced_postings(graph.sets, 3).rows.count() < sum(map(len, sets.values())) / 2
+    assert_same_rows(graph.pairs().collect(), Ranking.of_sets(sets).pairs(floor))
