@@ -131,3 +131,18 @@ def test_visits_keep_entities_apart(spark, monkeypatch, shuffled_visits):
     both = index.union(index.selectExpr("'other'", "record_id", "features"))
     expected = [(name, *pair) for name in ("thing", "other") for pair in RANKING.pairs(0.6)]
     assert_same_rows(vector_search.vector_pairs(both, 0.6).collect(), expected)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_small_levels_are_descended_without_a_shuffle(spark, monkeypatch, capsys, key_type):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    monkeypatch.setattr(cell_tree, "TOP_CELLS", 20)
+    index = dense_index(spark, VECTORS)
+    index = index.withColumn("record_id", index["record_id"].cast(key_type))
+    tree = CellTree.learn(index)
+    in_tasks = tree.locate(index, 4).select("record_id", "cells")
+    in_tasks.explain()
+    assert tree.levels and "Exchange" not in capsys.readouterr().out
+    monkeypatch.setattr(cell_tree, "MAX_BROADCAST_VALUES", 0)
+    shuffled = tree.locate(index, 4).select("record_id", "cells")
+    assert sorted(in_tasks.collect()) == sorted(shuffled.collect())
