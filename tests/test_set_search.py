@@ -305,3 +305,19 @@ def test_long_sets_without_rare_tokens_post_few_rows(spark, monkeypatch, floor):
     graph = DuplicateGraph.of_index(set_index(spark, sets), floor)
     assert set_join.balanced_postings(graph.sets, 3).rows.count() < sum(map(len, sets.values())) / 2
     assert_same_rows(graph.pairs().collect(), Ranking.of_sets(sets).pairs(floor))
+
+
+def test_strangers_in_dense_buckets_do_not_travel_to_tiles(spark, monkeypatch):
+    chance = random.Random(9)
+    sets = {key: {100 * n + chance.randrange(12) for n in range(12)} for key in range(1500)}
+    sets |= {-key: {*range(2000, 2030), 3000 + key} for key in range(1, 101)}
+    search_tiles, travelling = tiles.search_tiles, set()
+
+    def recording(queries, *others):
+        travelling.update(row.record_id for row in queries.collect())
+        return search_tiles(queries, *others)
+
+    monkeypatch.setattr(tiles, "search_tiles", recording)
+    lists = set_search.nearest_sets(set_index(spark, sets), 3, 0.9)
+    assert_same_rows(list_rows(lists), Ranking.of_sets(sets).lists(3, 0.9))
+    assert travelling == set(range(-100, 0))
