@@ -321,3 +321,13 @@ def test_strangers_in_dense_buckets_do_not_travel_to_tiles(spark, monkeypatch):
     lists = set_search.nearest_sets(set_index(spark, sets), 3, 0.9)
     assert_same_rows(list_rows(lists), Ranking.of_sets(sets).lists(3, 0.9))
     assert travelling == set(range(-100, 0))
+
+
+def test_nearby_links_come_once_and_do_not_depend_on_waves(spark, monkeypatch):
+    chance = random.Random(10)
+    sets = {key: set(chance.sample(range(300), 9)) for key in range(1500)}
+    nodes = DuplicateGraph.of_index(set_index(spark, sets), 0.95).sets
+    at_once = sorted(neighbourhood.nearby_sets(nodes, 3).collect())
+    assert len(set(at_once)) == len(at_once) == 3 * len(sets)
+    monkeypatch.setattr(neighbourhood, "SETS_PER_WAVE", 1000)
+    assert sorted(neighbourhood.nearby_sets(nodes, 3).collect()) == at_once
