@@ -107,3 +107,17 @@ def test_empty_tables_are_no_error(spark, model):
     untrained = BloomLanguageModel.fit(frame(spark, []))
     assert untrained.scores(frame(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert model.scores(frame(spark, [])).count() == 0
+
+
+def test_only_a_share_of_the_texts_probes_at_a_time(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_FILTER_BYTES", 0)
+    shares = []
+
+    def counting(docs):
+        shares.append(docs.count())
+        return blocks.Blocks(docs)
+
+    monkeypatch.setattr(language_model, "Blocks", counting)
+    found = model.scores(frame(spark, [(key, f"word {key}") for key in range(200)])).collect()
+    assert sorted(row.doc_id for row in found) == list(range(200))
+    assert max(shares) < 100

@@ -7,7 +7,8 @@ n-gram is credited with more than its own beginning and end, which removes most
 errors. An exact add-one unigram score comes with it as a baseline.
 
 The filter grows with the corpus. It is broadcast if its counted size allows that; otherwise the
-probes travel to its segments, with the same result.
+probes travel to its segments, with the same result. Probes and answers are several times the size
+of their texts, so the texts are then scored in a few waves.
 """
 
 from __future__ import annotations
@@ -38,12 +39,13 @@ from twinsift.llm.blocks import (
     shortened,
 )
 from twinsift.llm.texts import LOWER_CASE, Texts, Words, as_bytes, corpus, slices
-from twinsift.operators.relational import look_up
+from twinsift.operators.relational import look_up, stack
 from twinsift.runtime import materialize
 
 MAX_BROADCAST_FILTER_BYTES = 96 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
 SCORED_AT_ONCE = 1 << 20
+PROBE_WAVES = 3
 # No word holds a space, so no word has these hashes.
 START, END = (xxhash.xxh64_intdigest(name) for name in (b"start of text", b"end of text"))
 # Heaps' law: a context seen c times has about FACTOR * c ** POWER distinct successors. The factor
@@ -145,7 +147,7 @@ class BloomLanguageModel:
             context.broadcast(tuple(map(np.asarray, common))),
         )
         fits = self.filter_bytes <= MAX_BROADCAST_FILTER_BYTES
-        partial = self._probe_copies(docs, scorer) if fits else self._probe_segments(docs, scorer)
+        partial = self._probe_copies(docs, scorer) if fits else self._probe_in_waves(docs, scorer)
         totals = _with_rare_tokens(partial, _vocabulary(self.segments).where(~is_common))
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(scorer.denominator)
         return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
@@ -164,6 +166,12 @@ class BloomLanguageModel:
 
         return corpus(docs).mapInArrow(scored, PARTIAL_SCORES)
 
+    def _probe_in_waves(self, docs: DataFrame, scorer: _Scorer) -> DataFrame:
+        """Score one share of the texts after another, each leaving only its scores on disk."""
+        texts, wave = corpus(docs), F.pmod(F.hash("doc_id", "text"), PROBE_WAVES)
+        shares = (texts.where(wave == number) for number in range(PROBE_WAVES))
+        return stack(materialize(self._probe_segments(share, scorer)) for share in shares)
+
     def _probe_segments(self, docs: DataFrame, scorer: _Scorer) -> DataFrame:
         """Send each block's distinct keys to the segments, and score with the levels they read."""
         blocks, layout = Blocks(docs), self.layout
