@@ -19,6 +19,7 @@ from twinsift.operators.candidate_lists import LIST_COLUMNS
 from twinsift.operators.cell_tree import PROBES
 from twinsift.operators.pairs import PAIR, value_index
 from twinsift.operators.records import record_texts, token_index
+from twinsift.operators.relational import never_broadcast
 from twinsift.plans.candidates import Search
 from twinsift.plans.detect import detect
 from twinsift.plans.thresholds import store_thresholds
@@ -90,5 +91,6 @@ def learned_pair_classifier(
     held_out = with_match_probability(labelled.where("is_held_out"), model).selectExpr(
         *PAIR, "is_match AS held_out_label", "match_probability"
     )
-    others = rescored_pairs(index, SIMILAR_FROM, model).join(held_out, list(PAIR), "left_anti")
+    rescored = rescored_pairs(index, SIMILAR_FROM, model)
+    others = rescored.join(never_broadcast(held_out), list(PAIR), "left_anti")
     return held_out.unionByName(others, allowMissingColumns=True)
