@@ -4,6 +4,7 @@ import math
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_same_rows
@@ -17,6 +18,7 @@ from twinsift.operators import (
     neighbourhood,
     set_join,
     set_search,
+    sieve,
     tiles,
     token_order,
 )
@@ -331,3 +333,37 @@ def test_nearby_links_come_once_and_do_not_depend_on_waves(spark, monkeypatch):
     assert len(set(at_once)) == len(at_once) == 3 * len(sets)
     monkeypatch.setattr(neighbourhood, "SETS_PER_WAVE", 1000)
     assert sorted(neighbourhood.nearby_sets(nodes, 3).collect()) == at_once
+
+
+def test_sets_without_a_partner_do_not_enter_the_join(spark):
+    chance = random.Random(11)
+    sets = {key: {100 * n + chance.randrange(40) for n in range(10)} for key in range(21_000)}
+    sets |= {-key: sets[key] | {5000} for key in range(1, 51)}
+    graph = DuplicateGraph.of_index(set_index(spark, sets), 0.9)
+    posting = set_join.balanced_postings(graph.sets, None).rows.select("node").distinct()
+    assert 100 <= posting.count() < 200
+    assert_same_rows(graph.pairs().collect(), [(-key, key, 0.953463) for key in range(1, 51)])
+
+
+@pytest.mark.parametrize(("floor", "task_postings", "longest"), [(0.7, 10**6, 96), (0.88, 30, 12)])
+def test_sieving_loses_no_pair(spark, monkeypatch, floor, task_postings, longest):
+    monkeypatch.setattr(set_join, "SIEVED_FROM", 1)
+    monkeypatch.setattr(set_join, "MAX_SPLITS", 2)
+    monkeypatch.setattr(set_join, "SIEVED_POSTINGS_PER_TASK", task_postings)
+    monkeypatch.setattr(set_join, "MAX_SIEVED_TOKENS", longest)
+    pairs = DuplicateGraph.of_index(set_index(spark, SETS), floor).pairs()
+    assert_same_rows(pairs.collect(), RANKING.pairs(floor))
+
+
+@pytest.mark.parametrize("pairs_per_move", [0, 1, 8])
+@pytest.mark.parametrize("floor", [0.5, 0.75, 0.9, 1.0])
+def test_a_bucket_split_in_its_task_keeps_every_partner(monkeypatch, floor, pairs_per_move):
+    monkeypatch.setattr(sieve, "PAIRS_PER_MOVE", pairs_per_move)
+    monkeypatch.setattr(sieve, "PAIRS_AT_ONCE", 50)
+    chance = random.Random(12)
+    codes = [sorted(chance.sample(range(-12, 12), chance.randrange(11))) for _ in range(500)]
+    shared = {"bucket": 0, "matched": 1, "bound": floor - token_order.ROUNDING_MARGIN}
+    rows = [{"node": n, "mass": len(its) + 1, "codes": its} | shared for n, its in enumerate(codes)]
+    (kept,) = sieve.partnered(pa.Table.from_pylist(rows).to_batches())
+    pairs = Ranking.of_sets({n: {100, *its} for n, its in enumerate(codes)}).pairs(floor)
+    assert {key for pair in pairs for key in pair[:2]} <= set(kept["node"].to_pylist())

@@ -187,7 +187,7 @@ class DuplicateGraph:
                 break
             dense_pairs = postings.dense_pairs
         own = remaining.selectExpr(*RECORD, "fingerprint", "record_id AS other_id")
-        links = materialize(verified_links(remaining, postings, ["fingerprint"])[own.columns])
+        links = materialize(verified_links(postings, ["fingerprint"])[own.columns])
         removed = greedy_removals(links).toDF(*PARTNER)
         to_kept = links.union(own).join(removed, list(PARTNER), "left_anti")
         choices = stack([to_kept, *settled]).groupBy("fingerprint")
