@@ -367,3 +367,14 @@ def test_a_bucket_split_in_its_task_keeps_every_partner(monkeypatch, floor, pair
     (kept,) = sieve.partnered(pa.Table.from_pylist(rows).to_batches())
     pairs = Ranking.of_sets({n: {100, *its} for n, its in enumerate(codes)}).pairs(floor)
     assert {key for pair in pairs for key in pair[:2]} <= set(kept["node"].to_pylist())
+
+
+def test_nearby_links_are_the_same_when_common_tokens_travel_as_codes(spark, monkeypatch):
+    chance = random.Random(13)
+    sets = {key: {*chance.sample(range(200), 9), 1000 + key} for key in range(600)}
+    nodes = DuplicateGraph.of_index(set_index(spark, sets), 0.95).sets
+    coded = nodes.select(neighbourhood._coder(nodes, len(sets))("tokens")).collect()
+    assert {(len(its.hashes), len(set(its.codes))) for (its,) in coded} == {(1, 9)}
+    with_codes = sorted(neighbourhood.nearby_sets(nodes, 3).collect())
+    monkeypatch.setattr(neighbourhood, "MAX_CODES", 0)
+    assert sorted(neighbourhood.nearby_sets(nodes, 3).collect()) == with_codes
