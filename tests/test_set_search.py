@@ -378,3 +378,19 @@ def test_nearby_links_are_the_same_when_common_tokens_travel_as_codes(spark, mon
     with_codes = sorted(neighbourhood.nearby_sets(nodes, 3).collect())
     monkeypatch.setattr(neighbourhood, "MAX_CODES", 0)
     assert sorted(neighbourhood.nearby_sets(nodes, 3).collect()) == with_codes
+
+
+def test_only_long_sets_with_a_likely_partner_are_shuffled_whole(spark, monkeypatch):
+    chance, shuffled = random.Random(14), []
+    sets = {key: set(chance.sample(range(3000), 500)) for key in range(1, 41)}
+    sets |= {-key: set(sorted(sets[key])[45:]) for key in (1, 2)}
+
+    def counting(side):
+        if {"tokens", "other_tokens"} & set(side.columns):
+            shuffled.append(side.count())
+        return side.hint("merge")
+
+    monkeypatch.setattr(set_join, "never_broadcast", counting)
+    pairs = DuplicateGraph.of_index(set_index(spark, sets), 0.95).pairs()
+    assert_same_rows(pairs.collect(), Ranking.of_sets(sets).pairs(0.95))
+    assert shuffled == [4, 4]
