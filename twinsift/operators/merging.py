@@ -15,7 +15,7 @@ from twinsift.functions.values import official_number
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.graph import connected_components
 from twinsift.operators.records import RECORD, Tables, token_sets
-from twinsift.operators.relational import look_up, with_column_once
+from twinsift.operators.relational import look_up, never_broadcast, with_column_once
 from twinsift.registry import PARENT_KEY, PROVIDER, Entity
 from twinsift.runtime import materialize
 
@@ -95,7 +95,7 @@ def provider_profiles(
     providers: DataFrame, children: Tables, clusters: DataFrame, labels: Mapping[Entity, str]
 ) -> DataFrame:
     """Per cluster its name, its size and, under ``labels``, its distinct records in each child."""
-    held = child_contents(children).join(clusters, PARENT_KEY)
+    held = child_contents(children).join(never_broadcast(clusters), PARENT_KEY)
     counts = [
         F.expr(f"count_if(entity_name = '{entity.name}' AND content IS NOT NULL) AS {label}")
         for entity, label in labels.items()
@@ -106,10 +106,12 @@ def provider_profiles(
         .groupBy("cluster_id")
         .agg(*counts)
     )
-    heads = providers.join(clusters.where(f"cluster_id = {PARENT_KEY}"), PARENT_KEY).selectExpr(
+    lowest = clusters.where(f"cluster_id = {PARENT_KEY}")
+    heads = providers.join(never_broadcast(lowest), PARENT_KEY).selectExpr(
         "cluster_id", "full_name", "cluster_size AS member_count"
     )
-    return heads.join(holdings, "cluster_id", "left").fillna(0, list(labels.values()))
+    profiles = heads.join(never_broadcast(holdings), "cluster_id", "left")
+    return profiles.fillna(0, list(labels.values()))
 
 
 def child_contents(children: Tables) -> DataFrame:
