@@ -58,7 +58,8 @@ def golden_records(
     providers: DataFrame, clusters: DataFrame, updated: str = "last_updated_date"
 ) -> DataFrame:
     """One row per cluster, each column from the most recently ``updated`` member that knows it."""
-    members = providers.join(clusters.select(PARENT_KEY, "cluster_id"), PARENT_KEY).withColumn(
+    membership = never_broadcast(clusters.select(PARENT_KEY, "cluster_id"))
+    members = providers.join(membership, PARENT_KEY).withColumn(
         "precedence", F.expr(f"struct({updated} IS NULL, -unix_date({updated}), {PARENT_KEY})")
     )
     values = [
