@@ -121,3 +121,17 @@ def test_only_a_share_of_the_texts_probes_at_a_time(spark, model, monkeypatch):
     found = model.scores(frame(spark, [(key, f"word {key}") for key in range(200)])).collect()
     assert sorted(row.doc_id for row in found) == list(range(200))
     assert max(shares) < 100
+
+
+def test_the_filter_never_passes_through_the_driver(spark, monkeypatch):
+    words = np.random.default_rng(1).integers(500, size=(20, 2000))
+    docs = frame(spark, [(key, " ".join(map(str, its))) for key, its in enumerate(words)])
+    fitted, broadcast, sizes = BloomLanguageModel.fit(docs), spark.sparkContext.broadcast, []
+
+    def weighing(value):
+        sizes.append(sum(part.nbytes for part in value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", weighing)
+    assert fitted.scores(docs).count() == 20
+    assert max(sizes) < fitted.segments.selectExpr("8 * sum(size(cells))").first()[0] / 4

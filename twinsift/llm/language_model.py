@@ -6,9 +6,10 @@ interpolated after Witten and Bell from the counts that repeated probes of the f
 n-gram is credited with more than its own beginning and end, which removes most of the filter's
 errors. An exact add-one unigram score comes with it as a baseline.
 
-The filter grows with the corpus. It is broadcast if its counted size allows that; otherwise the
-probes travel to its segments, with the same result. Probes and answers are several times the size
-of their texts, so the texts are then scored in a few waves.
+The filter grows with the corpus, so it never passes through the driver: probes travel to its
+segments, and one byte for each travels back. Only the levels of the most frequent keys, whose
+number has the same bound for any corpus, are broadcast, with the same result. Probes are larger
+than their texts, so the texts are scored in a few waves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -30,7 +32,6 @@ from twinsift.llm.arrays import Groups, chained, distinct, list_values, mixed, o
 from twinsift.llm.blocks import (
     BLOCK_BYTES,
     Blocks,
-    askers,
     block_count,
     bucket_of,
     packed,
@@ -44,8 +45,9 @@ from twinsift.runtime import materialize
 
 MAX_BROADCAST_FILTER_BYTES = 96 << 20
 MAX_BROADCAST_TOKENS = 1 << 20
-SCORED_AT_ONCE = 1 << 20
 PROBE_WAVES = 3
+# A key is frequent if it repeats and occurs at least once for this many blocks of training text.
+BLOCKS_PER_OCCURRENCE = 4
 # No word holds a space, so no word has these hashes.
 START, END = (xxhash.xxh64_intdigest(name) for name in (b"start of text", b"end of text"))
 # Heaps' law: a context seen c times has about FACTOR * c ** POWER distinct successors. The factor
@@ -53,7 +55,10 @@ START, END = (xxhash.xxh64_intdigest(name) for name in (b"start of text", b"end
 SUCCESSOR_FACTOR, SUCCESSOR_POWER = 6.0, 0.7
 
 PARTIAL_COUNTS = "bucket int, tokens array<bigint>, grams array<int>, counts array<int>"
-SEGMENTS = "bucket int, tokens array<bigint>, counts array<bigint>, cells array<bigint>"
+SEGMENTS = (
+    "bucket int, tokens array<bigint>, counts array<bigint>, cells array<bigint>,"
+    " frequent array<bigint>, levels array<tinyint>"
+)
 PARTIAL_SCORES = (
     "doc_id bigint, digest bigint, n_tokens bigint, n_known bigint, log_counts double,"
     " score double, rare array<bigint>"
@@ -98,14 +103,15 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """A fitted model. ``segments`` has, per bucket, its tokens' exact counts and its filter."""
+    """A fitted model. ``segments`` has, per bucket, its tokens' exact counts, its filter, and the
+    levels that the filter reads for its frequent keys."""
 
     segments: DataFrame
     layout: _Layout
     train_tokens: int
     distinct_tokens: int
     common_from: int
-    filter_bytes: int
+    frequent_bytes: int
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, min_count: int = 1) -> BloomLanguageModel:
@@ -129,8 +135,8 @@ class BloomLanguageModel:
         for _, lowest, its_tokens, its_total in sorted(bands.collect(), reverse=True):
             tokens, seen = tokens + its_total, seen + its_tokens
             common_from = lowest if seen <= MAX_BROADCAST_TOKENS else common_from
-        cells = segments.agg(F.sum(F.size("cells"))).first()[0] or 0
-        return cls(segments, layout, tokens, seen, common_from, 8 * cells)
+        frequent = segments.agg(F.sum(F.size("frequent"))).first()[0] or 0
+        return cls(segments, layout, tokens, seen, common_from, 9 * frequent)
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and
@@ -145,26 +151,18 @@ class BloomLanguageModel:
             self.layout,
             self.train_tokens + self.distinct_tokens + 1,
             context.broadcast(tuple(map(np.asarray, common))),
+            context.broadcast(self._frequent_levels()),
         )
-        fits = self.filter_bytes <= MAX_BROADCAST_FILTER_BYTES
-        partial = self._probe_copies(docs, scorer) if fits else self._probe_in_waves(docs, scorer)
+        partial = self._probe_in_waves(docs, scorer)
         totals = _with_rare_tokens(partial, _vocabulary(self.segments).where(~is_common))
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(scorer.denominator)
         return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
 
-    def _probe_copies(self, docs: DataFrame, scorer: _Scorer) -> DataFrame:
-        """Score where the texts lie, with a copy of the filter on every worker."""
-        table = self.segments.select("bucket", "cells").toArrow().sort_by("bucket")
-        segments = dict(zip(table["bucket"].to_pylist(), (its.values for its in table["cells"])))
-        cells = [np.asarray(segments.get(number, [0])) for number in range(self.layout.buckets)]
-        whole = (np.concatenate(cells), offsets_of(list(map(len, cells))))
-        shared = docs.sparkSession.sparkContext.broadcast(whole)
-
-        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from scorer.score(batch, lambda keys: bloom.read_levels(*shared.value, keys))
-
-        return corpus(docs).mapInArrow(scored, PARTIAL_SCORES)
+    def _frequent_levels(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys that many blocks would ask for, and what the filter reads for them."""
+        fits = self.frequent_bytes <= MAX_BROADCAST_FILTER_BYTES
+        entries = self.segments.selectExpr("inline(arrays_zip(frequent, levels))")
+        return tuple(map(np.asarray, entries.where(F.lit(fits)).toArrow().sort_by("frequent")))
 
     def _probe_in_waves(self, docs: DataFrame, scorer: _Scorer) -> DataFrame:
         """Score one share of the texts after another, each leaving only its scores on disk."""
@@ -177,23 +175,15 @@ class BloomLanguageModel:
         blocks, layout = Blocks(docs), self.layout
 
         def ask(block: pa.Table) -> pa.Table:
-            tokens = _Tokens(block["text"])
-            grams = [hashes[fits] for hashes, fits in tokens.grams(layout.order)]
-            keys = distinct(layout.keys(np.concatenate([tokens.hashes, *grams])))
+            keys = scorer.keys_to_probe(_Tokens(block["text"]))
             return questions(block, keys >> 32, keys=keys.astype(np.int32))
 
         def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
             cells = list_values(segment["cells"]) if len(segment) else np.zeros(1, np.int64)
             keys = restored(asked)
             levels = bloom.read_levels(cells, np.array([0, len(cells)]), keys % (1 << 32))
-            held = levels > 0
-            return packed("block", askers(asked)[held], keys=keys[held], levels=levels[held])
-
-        def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-            held = Groups(list_values(answers["keys"]))
-            levels = held.fold(np.maximum, list_values(answers["levels"]))
-            batches = scorer.score(block, lambda keys: _looked_up(held.keys, levels, keys))
-            return pa.Table.from_batches(batches)
+            in_order = as_lists(levels, np.asarray(pc.list_value_length(asked["keys"])))
+            return asked.select(["block", "bucket"]).append_column("levels", in_order)
 
         asked, segments = (
             rows.repartitionById(layout.buckets, "bucket").groupBy("bucket")
@@ -203,9 +193,9 @@ class BloomLanguageModel:
             )
         )
         answers = asked.cogroup(segments).applyInArrow(
-            answer, "block int, keys array<bigint>, levels array<tinyint>"
+            answer, "block int, bucket int, levels array<tinyint>"
         )
-        return blocks.apply_with(answers, scored, PARTIAL_SCORES)
+        return blocks.apply_with(answers, scorer.score, PARTIAL_SCORES)
 
 
 @dataclass(frozen=True)
@@ -215,26 +205,38 @@ class _Scorer:
     layout: _Layout
     denominator: int
     common_tokens: Broadcast
-
-    def score(self, docs: pa.RecordBatch | pa.Table, read: LevelReader) -> Iterator[pa.RecordBatch]:
-        for rows in slices(docs["text"], SCORED_AT_ONCE):
-            tokens = _Tokens(docs["text"][rows])
-            data, offsets = as_bytes(docs["text"][rows])
-            kinds = Groups(tokens.hashes.view(np.int64))
-            exact = kinds.spread(_looked_up(*self.common_tokens.value, kinds.keys))
-            is_rare = (exact == 0) & (tokens.places > 0)
-            levels = kinds.spread(read(self.layout.keys(kinds.keys)))
-            yield from pa.table(
-                {
-                    "doc_id": docs["doc_id"][rows],
-                    "digest": xxh64(data, offsets[:-1], np.diff(offsets)).view(np.int64),
-                    "n_tokens": np.diff(tokens.offsets) - 1,
-                    "n_known": tokens.summed(exact > 0),
-                    "log_counts": tokens.summed(np.log10(exact + 1)),
-                    "score": tokens.summed(np.log10(self._probabilities(tokens, levels, read))),
-                    "rare": as_lists(tokens.hashes[is_rare].view(np.int64), tokens.summed(is_rare)),
-                }
-            ).to_batches()
+    frequent_levels: Broadcast
+
+    def keys_to_probe(self, tokens: _Tokens) -> np.ndarray:
+        """The distinct keys of a block that were not broadcast, in ascending order."""
+        grams = [hashes[fits] for hashes, fits in tokens.grams(self.layout.order)]
+        keys = distinct(self.layout.keys(np.concatenate([tokens.hashes, *grams])))
+        return np.delete(keys, positions_in(keys, self.frequent_levels.value[0])[1])
+
+    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Score a block, given the levels of its ``keys_to_probe``, bucket by bucket."""
+        tokens = _Tokens(block["text"])
+        probed = self.keys_to_probe(tokens), list_values(answers.sort_by("bucket")["levels"])
+
+        def read(keys: np.ndarray) -> np.ndarray:
+            return _looked_up(*probed, keys) + _looked_up(*self.frequent_levels.value, keys)
+
+        data, offsets = as_bytes(block["text"])
+        kinds = Groups(tokens.hashes.view(np.int64))
+        exact = kinds.spread(_looked_up(*self.common_tokens.value, kinds.keys))
+        is_rare = (exact == 0) & (tokens.places > 0)
+        levels = kinds.spread(read(self.layout.keys(kinds.keys)))
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "digest": xxh64(data, offsets[:-1], np.diff(offsets)).view(np.int64),
+                "n_tokens": np.diff(tokens.offsets) - 1,
+                "n_known": tokens.summed(exact > 0),
+                "log_counts": tokens.summed(np.log10(exact + 1)),
+                "score": tokens.summed(np.log10(self._probabilities(tokens, levels, read))),
+                "rare": as_lists(tokens.hashes[is_rare].view(np.int64), tokens.summed(is_rare)),
+            }
+        )
 
     def _probabilities(self, tokens: _Tokens, levels: np.ndarray, read: LevelReader) -> np.ndarray:
         """Each token's probability after its context, from the shortest context to the longest."""
@@ -285,9 +287,19 @@ def _segment(partial: pa.Table, layout: _Layout) -> pa.Table:
 
     (tokens, counts), (grams, gram_counts) = totals("tokens"), totals("grams")
     levels = np.append(bloom.quantised(counts, 1), bloom.quantised(gram_counts, layout.min_count))
-    cells = bloom.build_segment(np.append(tokens, grams), levels)
-    arrays = [as_lists(values, [len(values)]) for values in (tokens, counts, cells)]
-    return pa.table([partial["bucket"][:1], *arrays], ["bucket", "tokens", "counts", "cells"])
+    keys, bucket = np.append(tokens, grams), partial["bucket"][:1]
+    cells = bloom.build_segment(keys, levels)
+    is_frequent = np.append(counts, gram_counts) >= max(2, layout.buckets / BLOCKS_PER_OCCURRENCE)
+    frequent = distinct(keys[is_frequent] % (1 << 32))
+    arrays = {
+        "tokens": tokens,
+        "counts": counts,
+        "cells": cells,
+        "frequent": bucket[0].as_py() << 32 | frequent,
+        "levels": bloom.read_levels(cells, np.array([0, len(cells)]), frequent),
+    }
+    lists = {name: as_lists(values, [len(values)]) for name, values in arrays.items()}
+    return pa.table({"bucket": bucket, **lists})
 
 
 def _vocabulary(segments: DataFrame) -> DataFrame:
