@@ -6,7 +6,8 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, dense_index, list_rows
-from twinsift.operators import cell_tree, tiles, vector_cells, vector_search
+from twinsift.operators import cell_screen, cell_tree, tiles, vector_cells, vector_search
+from twinsift.operators.candidate_lists import ranked
 from twinsift.operators.cell_tree import CellTree, at_home, visiting
 from twinsift.operators.metrics import INVERSE_L2
 from twinsift.operators.vector_cells import cell_count, learn_cells
@@ -146,3 +147,80 @@ def test_small_levels_are_descended_without_a_shuffle(spark, monkeypatch, capsys
     monkeypatch.setattr(cell_tree, "MAX_BROADCAST_VALUES", 0)
     shuffled = tree.locate(index, 4).select("record_id", "cells")
     assert sorted(in_tasks.collect()) == sorted(shuffled.collect())
+
+
+@pytest.fixture
+def whole_vectors(monkeypatch):
+    """How many whole vectors each search sends to its tiles."""
+    tile, sent = tiles.tile, []
+
+    def counting(left, right, *others):
+        sent.extend(side.count() for side in (left, right) if "features" in side.columns)
+        return tile(left, right, *others)
+
+    monkeypatch.setattr(tiles, "tile", counting)
+    return sent
+
+
+@pytest.mark.parametrize(("key_type", "tile_rows"), [("bigint", 1000), ("string", 30)])
+def test_screened_cells_give_the_same_lists_from_fewer_visits(
+    spark, monkeypatch, whole_vectors, key_type, tile_rows
+):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 20)
+    monkeypatch.setattr(tiles, "SEARCH_TILE_ROWS", tile_rows)
+    index = dense_index(spark, VECTORS)
+    index = index.union(index.where("record_id % 9 = 0"))
+    index = index.withColumn("record_id", index["record_id"].cast(key_type))
+    expected = list_rows(vector_search.nearest_vectors_approximate(index, 3))
+    unscreened = sum(whole_vectors)
+    monkeypatch.setattr(cell_screen, "SCREENED_FROM", 0)
+    found = list_rows(vector_search.nearest_vectors_approximate(index, 3))
+    assert sorted(found) == sorted(expected)
+    assert sum(whole_vectors) - unscreened < unscreened / 3
+
+
+@pytest.mark.parametrize("floor", [-1.0, 0.9])
+def test_a_few_exact_queries_leave_the_targets_in_place(spark, monkeypatch, whole_vectors, floor):
+    monkeypatch.setattr(vector_search, "SEARCH_TILE_ROWS", 100)
+    index = dense_index(spark, VECTORS)
+    both = index.union(index.selectExpr("'other'", "record_id + 1000", "features"))
+    links = vector_search.exact_links(index.where("record_id < 50"), both, 3, floor=floor)
+    expected = [row for row in RANKING.lists(3, floor) if row[0] < 50]
+    assert_same_rows(list_rows(ranked(links, 3)), expected)
+    assert not whole_vectors
+
+
+def test_cells_that_no_query_probes_are_not_shuffled(spark, monkeypatch, whole_vectors):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    index = dense_index(spark, VECTORS)
+    links = vector_search.approximate_links(index.where("record_id < 2"), index, 3, probes=4)
+    assert ranked(links, 3).count() == 6
+    assert sum(whole_vectors) < len(VECTORS) / 2
+
+
+def test_a_focused_search_screens_both_directions(spark, monkeypatch, whole_vectors):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 20)
+    index = dense_index(spark, VECTORS)
+    index = index.union(index.where("record_id % 9 = 0"))
+    focus = index.where("record_id % 4 > 0")
+    expected = list_rows(vector_search.nearest_vectors_approximate(index, 3, focus=focus))
+    unscreened = sum(whole_vectors)
+    monkeypatch.setattr(cell_screen, "SCREENED_FROM", 0)
+    found = list_rows(vector_search.nearest_vectors_approximate(index, 3, focus=focus))
+    assert sorted(found) == sorted(expected)
+    assert sum(whole_vectors) - unscreened < unscreened / 3
+
+
+def test_a_table_searched_against_itself_is_put_into_parcels_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "EXACT_CELL_VECTORS", 60)
+    monkeypatch.setattr(vector_search, "SHUFFLED_VISITS", -1)
+    in_parcels, copies = vector_search._in_parcels, []
+
+    def recording(vectors, vector_count):
+        copies.append(vector_count)
+        return in_parcels(vectors, vector_count)
+
+    monkeypatch.setattr(vector_search, "_in_parcels", recording)
+    lists = vector_search.nearest_vectors(dense_index(spark, VECTORS), 3, floor=0.9)
+    assert_same_rows(list_rows(lists), RANKING.lists(3, 0.9))
+    assert len(copies) == 1

@@ -17,6 +17,7 @@ from twinsift.operators import tiles
 from twinsift.operators.candidate_lists import fingerprinted, searchable
 from twinsift.operators.crowds import has_crowds, lowest_links
 from twinsift.operators.graph import connected_components, greedy_removals
+from twinsift.operators.key_filter import KeyFilter, is_worth_filtering, parted_by_size
 from twinsift.operators.pairs import PAIR
 from twinsift.operators.records import RECORD, Tables, token_index
 from twinsift.operators.relational import first_rows, look_up, never_broadcast, stack
@@ -59,11 +60,7 @@ class DuplicateGraph:
         order, identity = TokenOrder.of(index, within), [*within, *keep_apart]
         if focus is not None:
             index = order.within_reach(index, focus, threshold)
-        sets = (
-            searchable(index, within)
-            .groupBy("entity_name", *identity, "features")
-            .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
-        )
+        sets = _distinct_sets(searchable(index, within), ["entity_name", *identity, "features"])
         nodes = as_nodes(order.applied(fingerprinted(sets, identity)), threshold)
         return cls(fingerprinted(index, identity), nodes)
 
@@ -115,6 +112,12 @@ class DuplicateGraph:
             "if(lowest < record_id, lowest_score, NULL) AS search_score",
         )
 
+    def flagged(self) -> DataFrame:
+        """The records that have a duplicate. Few of the others are shuffled to find that out."""
+        linked = materialize(self.links(1).select("fingerprint").distinct())
+        likely = KeyFilter.of(linked).passing(self.records, "fingerprint")
+        return look_up(likely, never_broadcast(linked), ["fingerprint"], "left_semi")
+
     def lowest_duplicates(self, count: int) -> DataFrame:
         """Per ``fingerprint`` the ``count`` lowest keys among its copies and their duplicates."""
         members = self.records.selectExpr("fingerprint AS other_fingerprint", "record_id AS key")
@@ -199,6 +202,19 @@ class DuplicateGraph:
         return joined.selectExpr(*self.records.columns, *columns_sql)
 
 
+def _distinct_sets(records: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """The lowest key and the number of ``copies`` of the records that agree in ``alike``.
+
+    Most records of a large table have no copy, and are not shuffled to look for one.
+    """
+    sets = []
+    if is_worth_filtering(records.count()):
+        single, records = parted_by_size(records, alike, 1)
+        sets.append(single.select(*alike, "record_id", F.expr("1L AS copies")))
+    totals = F.min("record_id").alias("record_id"), F.count("*").alias("copies")
+    return stack([*sets, records.groupBy(*alike).agg(*totals)])
+
+
 def _gone_at_once(sets: DataFrame) -> DataFrame:
     """The sets whose lowest partner, ``other_id``, has a lower key and no lower partner itself."""
     lower = lowest_links(sets, 1, ["fingerprint"]).where("other_id < record_id")

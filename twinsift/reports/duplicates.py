@@ -31,8 +31,7 @@ def matches_across_providers(children: Tables) -> DataFrame:
     threshold = threshold_of(children)
 
     def having_duplicates(index: DataFrame, *within: str) -> DataFrame:
-        graph = DuplicateGraph.of_index(index, threshold, within)
-        return graph.duplicates().where("duplicates > 0").select(*index.columns)
+        return DuplicateGraph.of_index(index, threshold, within).flagged().select(*index.columns)
 
     flagged = materialize(having_duplicates(token_index(children, PARENT_KEY)))
     counted = {"flagged": flagged, "same_provider": having_duplicates(flagged, PARENT_KEY)}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.values import percent
-from twinsift.operators.candidate_lists import leading_copies, ranked, searchable
+from twinsift.operators.candidate_lists import leading_copies_in_place, ranked, searchable
 from twinsift.operators.records import (
     RECORD,
     Tables,
@@ -110,7 +110,7 @@ def recall_sample(index: DataFrame, size: int = RECALL_SAMPLE_SIZE) -> DataFrame
 
 def both_searches(index: DataFrame, sample: DataFrame) -> DataFrame:
     """The sample's candidate lists by each ``search``, ``exact`` and ``approximate``."""
-    targets = materialize(leading_copies(searchable(index), LIST_LENGTH))
+    targets = materialize(leading_copies_in_place(searchable(index), LIST_LENGTH))
     searches = {"exact": exact_links, "approximate": approximate_links}
 
     def lists(name: str) -> DataFrame:
