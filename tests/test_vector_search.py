@@ -6,10 +6,12 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, dense_index, list_rows
+from twinsift.functions.arrays import as_vectors
+from twinsift.functions.text import SCORE_SCALE
 from twinsift.operators import cell_screen, cell_tree, tiles, vector_cells, vector_search
 from twinsift.operators.candidate_lists import ranked
 from twinsift.operators.cell_tree import CellTree, at_home, visiting
-from twinsift.operators.metrics import INVERSE_L2
+from twinsift.operators.metrics import COSINE, INVERSE_L2
 from twinsift.operators.vector_cells import cell_count, learn_cells
 from twinsift.plans.vectors import detect_on_vectors
 from twinsift.registry import Entity
@@ -224,3 +226,32 @@ def test_a_table_searched_against_itself_is_put_into_parcels_once(spark, monkeyp
     lists = vector_search.nearest_vectors(dense_index(spark, VECTORS), 3, floor=0.9)
     assert_same_rows(list_rows(lists), RANKING.lists(3, 0.9))
     assert len(copies) == 1
+
+
+def test_cells_that_reach_most_others_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "EXACT_CELL_VECTORS", 120)
+    paired, is_mutual = vector_search.parcels.paired, []
+
+    def recording(left, right, *others):
+        is_mutual.append(left is right)
+        return paired(left, right, *others)
+
+    monkeypatch.setattr(vector_search.parcels, "paired", recording)
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 24)).tolist()))
+    index = dense_index(spark, vectors)
+    both = index.union(index.selectExpr("'other'", "record_id + 1000", "features"))
+    found = list_rows(vector_search.nearest_vectors(both, 3).where("entity_name = 'thing'"))
+    assert_same_rows(found, Ranking.of_vectors(vectors).lists(3))
+    assert is_mutual == [True]
+
+
+@pytest.mark.parametrize("metric", [COSINE, INVERSE_L2], ids=["cosine", "distance"])
+@pytest.mark.parametrize("noise", [1e-3, 1], ids=["close", "far"])
+def test_the_mutual_screen_keeps_whoever_just_reaches_its_floor(metric, noise):
+    points, shifts = np.random.default_rng(5).normal(size=(2, 700, 24))
+    sides = [as_vectors(points), as_vectors(points + noise * shifts)]
+    scores = np.floor(metric.scorer(sides[1])(sides[0]) + 0.5) / SCORE_SCALE
+    best = [scores.max(axis=1), scores.max(axis=0)]
+    assert all(kept.all() for kept in metric.mutual_screen(sides, best))
+    strangers = [sides[0], as_vectors(shifts)]
+    assert not any(kept.any() for kept in metric.mutual_screen(strangers, np.ones((2, 700))))
