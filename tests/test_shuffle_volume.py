@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.frames import clumped_vectors, crowded_sets, dense_index, set_index
 from twinsift.operators import key_filter, neighbourhood, set_join, set_search, vector_search
+from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import tally_of_graph
 from twinsift.runtime import materialize
@@ -144,3 +145,15 @@ def test_small_groups_are_scored_without_the_join(spark, monkeypatch):
         return set_search.nearest_sets(index, 3, 0.7, within=["owner"])
 
     assert filtered_share(spark, monkeypatch, lists) < 0.5
+
+
+@pytest.mark.parametrize(("tile_rows", "share"), [(1_000, 0.7), (70, 0.9)], ids=["whole", "tiled"])
+def test_a_vector_travels_to_its_own_cell_once(spark, monkeypatch, tile_rows, share):
+    monkeypatch.setattr("twinsift.operators.cell_tree.SEARCH_TILE_ROWS", tile_rows)
+    cells = "array_distinct(array(record_id % 5, if(record_id % 7 = 0, 0, record_id % 5))) AS cells"
+    located = dense_index(spark, clumped_vectors(seed=3, dimensions=128)).selectExpr("*", cells)
+    apart = search_cells(visiting(located), at_home(located), 3)
+    expected, all_bytes = with_bytes(spark, apart.collect)
+    found, fewer_bytes = with_bytes(spark, search_all_cells(located, 3).collect)
+    assert sorted(found) == sorted(expected)
+    assert fewer_bytes < share * all_bytes
