@@ -9,6 +9,7 @@ from twinsift.operators import key_filter, neighbourhood, set_join, set_search,
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import tally_of_graph
+from twinsift.reports.thresholds import list_saturation
 from twinsift.runtime import materialize
 
 
@@ -157,3 +158,13 @@ def test_a_vector_travels_to_its_own_cell_once(spark, monkeypatch, tile_rows, sh
     found, fewer_bytes = with_bytes(spark, search_all_cells(located, 3).collect)
     assert sorted(found) == sorted(expected)
     assert fewer_bytes < share * all_bytes
+
+
+def test_saturation_is_counted_without_shuffling_the_records(shuffling):
+    index = materialize(set_index(shuffling, mostly_strangers(3_000) | {-99: set()}))
+    graph = DuplicateGraph.of_index(index, 0.95)
+    _, link_bytes = with_bytes(shuffling, graph.links(4).collect)
+    entities = shuffling.sql("SELECT 'thing' AS entity_name")
+    rows, all_bytes = with_bytes(shuffling, list_saturation(graph, entities, [1, 2, 4]).collect)
+    assert sorted(row[1:] for row in rows) == [(1, 3_030, 49, 0), (2, 49, 11, 49), (4, 11, 11, 71)]
+    assert all_bytes - link_bytes < 4 * 3_000

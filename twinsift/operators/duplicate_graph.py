@@ -112,6 +112,18 @@ class DuplicateGraph:
             "if(lowest < record_id, lowest_score, NULL) AS search_score",
         )
 
+    def histogram(self, up_to: int) -> DataFrame:
+        """Per entity, how many ``records`` have each number of ``duplicates``, as far as ``up_to``.
+
+        All records count at 0, and each linked set moves its copies, so no record is shuffled.
+        """
+        found = F.expr(f"least(sum(other_copies), {up_to}) AS found")
+        linked = self.links(up_to).groupBy("entity_name", "fingerprint", "copies").agg(found)
+        moves = linked.selectExpr("entity_name", "stack(2, found, copies, 0L, -copies)")
+        counts = self.records.selectExpr("entity_name", "0L AS duplicates", "1L AS records")
+        by_number = counts.union(moves).groupBy("entity_name", "duplicates")
+        return by_number.agg(F.sum("records").alias("records"))
+
     def flagged(self) -> DataFrame:
         """The records that have a duplicate. Few of the others are shuffled to find that out."""
         linked = materialize(self.links(1).select("fingerprint").distinct())
