@@ -9,8 +9,11 @@ from twinsift.operators import key_filter, neighbourhood, set_join, set_search,
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import tally_of_graph
+from twinsift.plans.gold import write_survivors
+from twinsift.registry import Entity
 from twinsift.reports.thresholds import list_saturation
 from twinsift.runtime import materialize
+from twinsift.sources.lakehouse import Lakehouse
 
 
 def with_bytes(spark, action):
@@ -168,3 +171,23 @@ def test_saturation_is_counted_without_shuffling_the_records(shuffling):
     rows, all_bytes = with_bytes(shuffling, list_saturation(graph, entities, [1, 2, 4]).collect)
     assert sorted(row[1:] for row in rows) == [(1, 3_030, 49, 0), (2, 49, 11, 49), (4, 11, 11, 71)]
     assert all_bytes - link_bytes < 4 * 3_000
+
+
+def wide_rows(spark):
+    """Rows with a long value under the keys 1 to 1,999, of which 1 to 19 repeat, and null twice."""
+    columns = "int(nullif(id % 2000, 0)) AS `its id`", "sha2(string(id), 512) AS note"
+    return spark.range(2_020).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("words", [8, 2**19], ids=["crowded", "roomy"])
+def test_survivors_are_written_without_shuffling_their_rows(shuffling, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    house, tables = Lakehouse.scratch(shuffling), {Entity("thing", "its id"): wide_rows(shuffling)}
+    columns = "'thing' AS entity_name", "id AS record_id", "id % 50 != 7 AS is_kept"
+
+    def gold():
+        write_survivors(house, tables, shuffling.range(2_000).selectExpr(*columns))
+        return house.gold("thing").read()
+
+    assert filtered_share(shuffling, monkeypatch, gold) < 0.25
+    assert house.gold("thing").read().count() == 2_020 - 41
