@@ -191,3 +191,9 @@ def test_survivors_are_written_without_shuffling_their_rows(shuffling, monkeypat
 
     assert filtered_share(shuffling, monkeypatch, gold) < 0.25
     assert house.gold("thing").read().count() == 2_020 - 41
+
+
+def test_records_without_a_duplicate_are_not_shuffled_to_be_tallied(shuffling, monkeypatch):
+    index = set_index(shuffling, mostly_strangers(3_000) | {-99: set()})
+    graph = DuplicateGraph.of_index(index.union(index.where("record_id IN (2, 70)")), 0.99)
+    assert filtered_share(shuffling, monkeypatch, lambda: tally_of_graph(graph)) < 0.9

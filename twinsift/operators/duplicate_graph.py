@@ -210,7 +210,16 @@ class DuplicateGraph:
         return self._per_record(survivors, "coalesce(kept, record_id) AS survivor_id")
 
     def _per_record(self, per_set: DataFrame, *columns_sql: str) -> DataFrame:
-        joined = look_up(self.records, per_set, ["fingerprint"], "left")
+        """Every record with its set's facts. In a large table, few without any are shuffled."""
+        if is_worth_filtering(self.records.count()):
+            per_set = materialize(per_set)
+            known = KeyFilter.of(per_set.select("fingerprint"))
+            likely = known.passing(self.records, "fingerprint")
+            joined = look_up(likely, never_broadcast(per_set), ["fingerprint"], "left")
+            others = known.failing(self.records, "fingerprint")
+            joined = joined.unionByName(others, allowMissingColumns=True)
+        else:
+            joined = look_up(self.records, per_set, ["fingerprint"], "left")
         return joined.selectExpr(*self.records.columns, *columns_sql)
 
 
