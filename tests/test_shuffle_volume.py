@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from tests.support.frames import clumped_vectors, crowded_sets, dense_index, set_index
+from tests.support.compare import assert_same_rows
+from tests.support.directory import Ranking
+from tests.support.frames import clumped_vectors, crowded_sets, dense_index, list_rows, set_index
 from twinsift.operators import key_filter, neighbourhood, set_join, set_search, vector_search
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
@@ -197,3 +199,19 @@ def test_records_without_a_duplicate_are_not_shuffled_to_be_tallied(shuffling, m
     index = set_index(shuffling, mostly_strangers(3_000) | {-99: set()})
     graph = DuplicateGraph.of_index(index.union(index.where("record_id IN (2, 70)")), 0.99)
     assert filtered_share(shuffling, monkeypatch, lambda: tally_of_graph(graph)) < 0.9
+
+
+def test_a_focused_search_leaves_the_other_cells_in_place(shuffling, monkeypatch):
+    monkeypatch.setattr(key_filter, "FILTERED_FROM", 0)
+    vectors = dict(list(clumped_vectors(seed=3, dimensions=128).items())[50:])
+    index = dense_index(shuffling, vectors).selectExpr("*", "array(record_id % 30) AS cells")
+    key = min(vectors)
+
+    def lists():
+        focus = index.where(f"record_id = {key}")
+        return list_rows(vector_search.nearest_vectors_approximate(index, 3, focus=focus))
+
+    found, shuffled = with_bytes(shuffling, lists)
+    in_cell = Ranking.of_vectors({n: its for n, its in vectors.items() if n % 30 == key % 30})
+    assert_same_rows(*([row for row in rows if row[0] == key] for rows in (found, in_cell.lists())))
+    assert shuffled < 8 * 128 * len(vectors) / 2
