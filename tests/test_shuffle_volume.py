@@ -7,6 +7,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, crowded_sets, dense_index, list_rows, set_index
+from twinsift.jobs.vectors import _vectors_of_existing_providers
 from twinsift.operators import key_filter, neighbourhood, set_join, set_search, vector_search
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
@@ -15,6 +16,7 @@ from twinsift.plans.gold import write_survivors
 from twinsift.registry import Entity
 from twinsift.reports.thresholds import list_saturation
 from twinsift.runtime import materialize
+from twinsift.sources.folder import TableFolder
 from twinsift.sources.lakehouse import Lakehouse
 
 
@@ -215,3 +217,16 @@ def test_a_focused_search_leaves_the_other_cells_in_place(shuffling, monkeypatch
     in_cell = Ranking.of_vectors({n: its for n, its in vectors.items() if n % 30 == key % 30})
     assert_same_rows(*([row for row in rows if row[0] == key] for rows in (found, in_cell.lists())))
     assert shuffled < 8 * 128 * len(vectors) / 2
+
+
+def test_vectors_are_not_shuffled_to_meet_their_providers(shuffling, monkeypatch, tmp_path):
+    monkeypatch.setattr("twinsift.runtime.SPLITS_PER_CORE", 0)
+    folder = TableFolder(shuffling, str(tmp_path))
+    index = dense_index(shuffling, clumped_vectors(seed=3, dimensions=64))
+    columns = "nullif(record_id, 0) AS provider_id", "cast(features AS array<float>) AS embedding"
+    index.selectExpr(*columns).write.parquet(folder.path("provider_vectors"))
+    providers = shuffling.range(600).selectExpr("nullif(id % 590, 0) AS provider_id")
+    providers.write.parquet(folder.path("provider"))
+    rows, shuffled = with_bytes(shuffling, lambda: _vectors_of_existing_providers(folder).collect())
+    assert sorted(row.record_id for row in rows) == list(range(1, 590))
+    assert shuffled < 4 * 64 * 600 / 5
