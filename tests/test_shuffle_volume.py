@@ -230,3 +230,13 @@ def test_vectors_are_not_shuffled_to_meet_their_providers(shuffling, monkeypatch
     rows, shuffled = with_bytes(shuffling, lambda: _vectors_of_existing_providers(folder).collect())
     assert sorted(row.record_id for row in rows) == list(range(1, 590))
     assert shuffled < 4 * 64 * 600 / 5
+
+
+def test_two_sets_that_ask_for_each_other_meet_once(shuffling):
+    sets = {key: set(range(40 * key, 40 * key + 40)) for key in range(1, 1_001)}
+    sets |= {-key: its | {-key} for key, its in sets.items()}
+    nodes = DuplicateGraph.of_index(set_index(shuffling, sets), 0.98).sets
+    links = set_join.similar_sets(nodes).select("record_id", "other_id")
+    found, shuffled = with_bytes(shuffling, links.collect)
+    assert sorted(found) == [(key, -key) for key in sorted(sets)]
+    assert shuffled < 2.3 * 8 * 40 * len(sets)
