@@ -9,6 +9,7 @@ from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, crowded_sets, dense_index, list_rows, set_index
 from twinsift.jobs.vectors import _vectors_of_existing_providers
 from twinsift.operators import key_filter, neighbourhood, set_join, set_search, vector_search
+from twinsift.operators.candidate_lists import ranked
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import tally_of_graph
@@ -240,3 +241,12 @@ def test_two_sets_that_ask_for_each_other_meet_once(shuffling):
     found, shuffled = with_bytes(shuffling, links.collect)
     assert sorted(found) == [(key, -key) for key in sorted(sets)]
     assert shuffled < 2.3 * 8 * 40 * len(sets)
+
+
+def test_a_table_searched_against_itself_is_shuffled_once(spark):
+    vectors = clumped_vectors(seed=3, dimensions=128)
+    index = dense_index(spark, vectors)
+    links = vector_search.exact_links(index, index, 3, floor=0.95)
+    found, shuffled = with_bytes(spark, lambda: list_rows(ranked(links, 3)))
+    assert_same_rows(found, Ranking.of_vectors(vectors).lists(3, 0.95))
+    assert shuffled < 1.3 * 8 * 128 * len(vectors)
