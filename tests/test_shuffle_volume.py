@@ -12,7 +12,7 @@ from twinsift.operators import key_filter, neighbourhood, set_join, set_search,
 from twinsift.operators.candidate_lists import ranked
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
-from twinsift.operators.gold_rules import tally_of_graph
+from twinsift.operators.gold_rules import apply_rule, tally_of_graph
 from twinsift.plans.gold import write_survivors
 from twinsift.registry import Entity
 from twinsift.reports.thresholds import list_saturation
@@ -250,3 +250,14 @@ def test_a_table_searched_against_itself_is_shuffled_once(spark):
     found, shuffled = with_bytes(spark, lambda: list_rows(ranked(links, 3)))
     assert_same_rows(found, Ranking.of_vectors(vectors).lists(3, 0.95))
     assert shuffled < 1.3 * 8 * 128 * len(vectors)
+
+
+@pytest.mark.parametrize("rule", ["original", "strict"])
+def test_rows_with_the_usual_tally_are_not_shuffled_into_gold(shuffling, monkeypatch, rule):
+    columns = "nullif(id % 1990, 0) AS record_id", "3 AS candidates", "least(id % 99, 3) AS unlike"
+    tally = shuffling.range(5, 2_005).selectExpr(*columns)
+
+    def gold():
+        return apply_rule(wide_rows(shuffling), "its id", tally, rule)
+
+    assert filtered_share(shuffling, monkeypatch, gold) < 0.4
