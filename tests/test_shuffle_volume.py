@@ -9,7 +9,12 @@ from tests.support.directory import Ranking
 from tests.support.frames import clumped_vectors, crowded_sets, dense_index, list_rows, set_index
 from twinsift.jobs.vectors import _vectors_of_existing_providers
 from twinsift.operators import key_filter, neighbourhood, set_join, set_search, vector_search
-from twinsift.operators.candidate_lists import ranked
+from twinsift.operators.candidate_lists import (
+    leading_copies,
+    lists_for_all_copies,
+    ranked,
+    searchable,
+)
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import apply_rule, tally_of_graph
@@ -261,3 +266,13 @@ def test_rows_with_the_usual_tally_are_not_shuffled_into_gold(shuffling, monkeyp
         return apply_rule(wide_rows(shuffling), "its id", tally, rule)
 
     assert filtered_share(shuffling, monkeypatch, gold) < 0.4
+
+
+def test_only_large_groups_of_copies_are_shuffled_to_share_a_list(shuffling):
+    records = searchable(set_index(shuffling, mostly_strangers(3_000)))
+    leading = materialize(leading_copies(records, 1))
+    columns = "entity_name", "record_id", "-record_id AS other_id", "1D AS search_score"
+    lists = lists_for_all_copies(records, leading, leading.selectExpr(*columns), 1)
+    found, shuffled = with_bytes(shuffling, lambda: list_rows(lists))
+    assert sorted(found) == [(key, 1, -min(key, 3_000), 1) for key in range(-20, 3_009)]
+    assert shuffled < 3_000
