@@ -14,6 +14,7 @@ from twinsift.operators.candidate_lists import (
     lists_for_all_copies,
     ranked,
     searchable,
+    with_owner_columns,
 )
 from twinsift.operators.cell_tree import at_home, search_all_cells, search_cells, visiting
 from twinsift.operators.duplicate_graph import DuplicateGraph
@@ -276,3 +277,16 @@ def test_only_large_groups_of_copies_are_shuffled_to_share_a_list(shuffling):
     found, shuffled = with_bytes(shuffling, lambda: list_rows(lists))
     assert sorted(found) == [(key, 1, -min(key, 3_000), 1) for key in range(-20, 3_009)]
     assert shuffled < 3_000
+
+
+def test_records_without_a_list_are_not_shuffled_to_describe_lists(shuffling):
+    records = shuffling.range(20_000).selectExpr("'thing' AS entity_name", "id AS record_id")
+    index = records.selectExpr("*", "nullif(record_id DIV 3, 0) AS owner")
+    links = records.where("record_id < 9").selectExpr("*", "9L AS other_id", "1D AS search_score")
+
+    def described():
+        return with_owner_columns(ranked(links, 3), index, "owner").collect()
+
+    found, shuffled = with_bytes(shuffling, described)
+    assert {row.original_id: row.owner for row in found} == {n: n // 3 or None for n in range(9)}
+    assert len(found) == 9 and shuffled < 20_000
