@@ -206,8 +206,10 @@ def test_survivors_are_written_without_shuffling_their_rows(shuffling, monkeypat
 
 def test_records_without_a_duplicate_are_not_shuffled_to_be_tallied(shuffling, monkeypatch):
     index = set_index(shuffling, mostly_strangers(3_000) | {-99: set()})
-    graph = DuplicateGraph.of_index(index.union(index.where("record_id IN (2, 70)")), 0.99)
-    assert filtered_share(shuffling, monkeypatch, lambda: tally_of_graph(graph)) < 0.9
+    graph = DuplicateGraph.of_index(index.union(index.where("record_id IN (2, 70)")), 0.95)
+    links = materialize(graph.links(3))
+    monkeypatch.setattr(DuplicateGraph, "links", lambda *_: links)
+    assert filtered_share(shuffling, monkeypatch, lambda: tally_of_graph(graph)) < 0.5
 
 
 def test_a_focused_search_leaves_the_other_cells_in_place(shuffling, monkeypatch):
