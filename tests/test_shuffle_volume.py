@@ -21,6 +21,7 @@ from twinsift.operators.duplicate_graph import DuplicateGraph
 from twinsift.operators.gold_rules import apply_rule, tally_of_graph
 from twinsift.plans.gold import write_survivors
 from twinsift.registry import Entity
+from twinsift.reports.estimates import both_searches, recall_sample
 from twinsift.reports.thresholds import list_saturation
 from twinsift.runtime import materialize
 from twinsift.sources.folder import TableFolder
@@ -292,3 +293,16 @@ def test_records_without_a_list_are_not_shuffled_to_describe_lists(shuffling):
     found, shuffled = with_bytes(shuffling, described)
     assert {row.original_id: row.owner for row in found} == {n: n // 3 or None for n in range(9)}
     assert len(found) == 9 and shuffled < 20_000
+
+
+def test_recall_is_measured_without_shuffling_the_vectors(shuffling, monkeypatch):
+    monkeypatch.setattr(vector_search, "SEARCH_TILE_ROWS", 100)
+    vectors = clumped_vectors(seed=3, count=1_500, dimensions=128)
+    index = materialize(dense_index(shuffling, vectors))
+    sample = recall_sample(index, 50)
+    rows, shuffled = with_bytes(shuffling, both_searches(index, sample).collect)
+    keys = {row.record_id for row in sample.collect()}
+    expected = [row for row in Ranking.of_vectors(vectors).lists(3) if row[0] in keys]
+    for search in ("exact", "approximate"):
+        assert_same_rows([row[1:-1] for row in rows if row.search == search], expected)
+    assert shuffled < 8 * 128 * len(vectors) / 20

@@ -200,6 +200,36 @@ def test_cells_that_no_query_probes_are_not_shuffled(spark, monkeypatch, whole_v
     assert sum(whole_vectors) < len(VECTORS) / 2
 
 
+@pytest.mark.parametrize(("key_type", "top_cells"), [("bigint", 1000), ("string", 20)])
+def test_a_few_approximate_queries_find_the_same_lists_in_place(
+    spark, monkeypatch, whole_vectors, key_type, top_cells
+):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    monkeypatch.setattr(cell_tree, "TOP_CELLS", top_cells)
+    index = dense_index(spark, VECTORS)
+    opposite = dense_index(spark, {key: [-x for x in VECTORS[key]] for key in range(0, 600, 40)})
+    index = index.union(opposite).union(index.selectExpr("'other'", "record_id + 1000", "features"))
+    index = index.withColumn("record_id", index["record_id"].cast(key_type)).coalesce(1)
+
+    def lists():
+        links = vector_search.approximate_links(index.where("record_id LIKE '%1'"), index, 3, 4)
+        return sorted(ranked(links, 3).collect())
+
+    in_place = lists()
+    assert len(in_place) == 3 * 120 and not whole_vectors
+    monkeypatch.setattr(vector_search, "BROADCAST_QUERIES", 0)
+    assert lists() == in_place and whole_vectors
+
+
+def test_queries_too_many_to_broadcast_shuffle_only_their_cells(spark, monkeypatch, whole_vectors):
+    monkeypatch.setattr(cell_tree, "CELL_VECTORS", 8)
+    monkeypatch.setattr(vector_search, "BROADCAST_QUERIES", 1)
+    index = dense_index(spark, VECTORS)
+    links = vector_search.approximate_links(index.where("record_id < 2"), index, 3, probes=4)
+    assert ranked(links, 3).count() == 6
+    assert 0 < sum(whole_vectors) < len(VECTORS) / 2
+
+
 def test_a_focused_search_screens_both_directions(spark, monkeypatch, whole_vectors):
     monkeypatch.setattr(cell_tree, "CELL_VECTORS", 20)
     index = dense_index(spark, VECTORS)
